@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import NOMINAL_TREE, require
 from sigsieve.functions.numeric import quoted
+from sigsieve.functions.probabilities import signal_score
 from sigsieve.functions.text import first_line_fields, unquoted
 from sigsieve.models.classifier import Classifier, ModelEntry
 from sigsieve.operators.joins import lookup_join
@@ -101,11 +102,11 @@ def listed_paths(file_lists: DataFrame) -> DataFrame:
     return fields.select("list_id", unquoted(F.col("field")).alias("file_path")).where("file_path != ''").distinct()
 
 
-def file_outcomes(ntuple_files: DataFrame, status: DataFrame, scored: DataFrame, model: Classifier) -> DataFrame:
+def file_outcomes(ntuple_files: DataFrame, status: DataFrame, scored: DataFrame) -> DataFrame:
     """By `file_path`: the `status` of its most telling tree, and the number and mean score of its scored events."""
     ranked = F.lit(["score", "unreadable", "already_scored", "no_nominal", "empty"])
     rank = F.array_position(ranked, F.coalesce("status", F.lit("empty"))).cast("int")
-    sums = scored.groupBy(*TREE_KEY).agg(F.count("*").alias("n"), F.sum(quoted(model.score_columns[0])).alias("total"))
+    sums = scored.groupBy(*TREE_KEY).agg(F.count("*").alias("n"), F.sum(signal_score(F.col("probs"))).alias("total"))
     trees = status.select(*TREE_KEY, "status").join(sums, TREE_KEY, "left")
     return (
         ntuple_files.join(trees, "file_id", "left")

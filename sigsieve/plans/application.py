@@ -41,14 +41,15 @@ def _listed_trees(spark: SparkSession, data_dir: str, model: Classifier) -> Data
 
 
 def _score_trees(
-    collisions: DataFrame, model: Classifier, trees: DataFrame, output_dir: str
+    collisions: DataFrame, model: Classifier, trees: DataFrame, output_dir: str, keep_as: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the status of each of `trees`, the scored events and the problem files. Returns the first two."""
     status = store_table(application.with_status(trees, collisions), table_path(output_dir, "tree_status"))
 
     def write_scores() -> DataFrame:
         events = application.events_of(collisions, status.where("status = 'score'"))
-        return write_by_tree(application.with_scores(events, model), table_path(output_dir, "scored_collisions"))
+        scored = application.with_scores(events, model, keep_as)
+        return write_by_tree(scored, table_path(output_dir, "scored_collisions"))
 
     def report() -> None:
         append_problem_files(status.where("damaged"), output_dir)
@@ -102,9 +103,9 @@ def apply_listed_files(
     paths = entries.select("file_path").distinct()
     named = read_table(spark, data_dir, "ntuple_files").join(paths, "file_path", "left_semi")
     trees = application.listed_trees(named, [classifier]).where(in_tree(tree))
-    status, scored = _score_trees(collisions, classifier, trees, output_folder(spark, output_dir))
+    status, scored = _score_trees(collisions, classifier, trees, output_folder(spark, output_dir), keep_as="probs")
 
-    outcomes = checkpointed(application.file_outcomes(named, status, scored, classifier))
+    outcomes = checkpointed(application.file_outcomes(named, status, scored))
     return lookup_join(entries, outcomes, ["file_path"], spread_by="list_id", how="left").selectExpr(
         "list_id", "file_path", "ifnull(status, 'unknown') AS status", "ifnull(n_scored, 0) AS n_scored", "mean_score"
     )
