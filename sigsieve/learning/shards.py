@@ -7,7 +7,6 @@ blocks, and every later pass is a plain map over cached blocks whose sums are co
 from __future__ import annotations
 
 import math
-import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -25,6 +24,8 @@ from sigsieve.runtime import ship_library
 # One array per column, with a row per event; and under "fold" and "key", the events' common fold and a number that
 # tells this block from all others.
 Block = dict[str, np.ndarray]
+# Named statistics that add up over blocks.
+Sums = dict[str | int, np.ndarray]
 
 BLOCK_ROWS = 200_000
 # How many partial sums meet in one place.
@@ -81,18 +82,23 @@ def _to_numpy(column: pa.Array) -> np.ndarray:
     return to_matrix(column, len(column[0])) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
 
 
-def total(parts: RDD, add: Callable = operator.add):
+def add(a: Sums, b: Sums) -> Sums:
+    return a | b | {name: a[name] + b[name] for name in a.keys() & b.keys()}
+
+
+def total(parts: RDD[Sums]) -> Sums:
     """The sum of all elements, combined on the executors until at most `FAN_IN` partial sums are left."""
     return parts.treeReduce(add, depth=max(1, math.ceil(math.log(parts.getNumPartitions(), FAN_IN))))
 
 
-def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int) -> RDD:
-    """Turn pairs of ((key, shard number), value), at most one of each, into pairs of (key, sum over the shards).
+def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int, fan_in: int = FAN_IN) -> RDD:
+    """Turn pairs of ((key, shard number), sums) into pairs of (key, sums over all shards).
 
-    There are few keys and their values are large, so keys are salted: no task adds more than `FAN_IN` values of one.
+    There are few keys and their values are large. Shard numbers therefore serve as a salt that is coarsened stage by
+    stage, so that no task adds up more than `fan_in` shards' values of one key.
     """
     while n_shards > 1:
-        n_shards = math.ceil(n_shards / FAN_IN)
-        salted = pairs.map(lambda pair: ((pair[0][0], pair[0][1] // FAN_IN), pair[1]))
-        pairs = salted.reduceByKey(operator.add, n_partitions * n_shards)
+        n_shards = math.ceil(n_shards / fan_in)
+        salted = pairs.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
+        pairs = salted.reduceByKey(add, n_partitions * n_shards)
     return pairs.map(lambda pair: (pair[0][0], pair[1]))

@@ -25,31 +25,33 @@ class Tree:
     class_no: int
     nodes: np.ndarray
 
-    def leaves(self, columns: np.ndarray, missing: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
-        """The position of the leaf that each event reaches. `columns` has a row per input; `missing` masks their gaps.
+    def look_up(self, codes: np.ndarray, columns: np.ndarray, gaps: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
+        """For each event, the integer in `codes` of the leaf it reaches. `columns` has a row per input, `gaps` masks.
 
         Every split is decided for all events at once and picks between its subtrees' answers by arithmetic on narrow
         integers. That is several times faster than following each event's own path through memory.
         """
-        position = np.min_scalar_type(-len(self.nodes)).type
         features, yeses, noes, fallbacks = (self.nodes[field].tolist() for field in ("feature", "yes", "no", "missing"))
         thresholds = self.nodes["threshold"].astype(columns.dtype)
 
-        def reached_from(node: int) -> np.ndarray:
+        def below(node: int) -> np.ndarray:
             feature = features[node]
             if feature == LEAF:
-                return position(node)
-            below = {child: reached_from(child) for child in {yeses[node], noes[node], fallbacks[node]}}
-            yes, no = below[yeses[node]], below[noes[node]]
-            reached = no + (columns[feature] < thresholds[node]).view(np.int8) * (yes - no)
-            if missing and feature in missing:
-                reached += missing[feature].view(np.int8) * (below[fallbacks[node]] - reached)
+                return codes[node]
+            yes, no = below(yeses[node]), below(noes[node])
+            reached = (columns[feature] < thresholds[node]).view(np.int8) * (yes - no)
+            reached += no
+            if gaps and feature in gaps:
+                fallback = fallbacks[node]
+                instead = yes if fallback == yeses[node] else no if fallback == noes[node] else below(fallback)
+                reached += gaps[feature].view(np.int8) * (instead - reached)
             return reached
 
-        return np.broadcast_to(reached_from(0), columns.shape[1:])
+        return below(0) if len(features) > 1 else np.full(columns.shape[1], codes[0])
 
-    def values(self, columns: np.ndarray, missing: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
-        return self.nodes["value"].take(self.leaves(columns, missing))
+    def values(self, columns: np.ndarray, gaps: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
+        positions = np.arange(len(self.nodes), dtype=np.min_scalar_type(-len(self.nodes)))
+        return self.nodes["value"].take(self.look_up(positions, columns, gaps))
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,10 +77,9 @@ class Forest:
     def after_each_round(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """The margins, one row per event, as the rounds are added. The same array is updated from round to round."""
         columns = np.ascontiguousarray(inputs.T)
-        gaps = ~np.isfinite(columns)
-        missing = {int(feature): gaps[feature] for feature in np.flatnonzero(gaps.any(axis=1))}
+        gaps = {feature: mask for feature, mask in enumerate(~np.isfinite(columns)) if mask.any()}
         margins = np.zeros((self.n_outputs, len(inputs)))
         for _, trees in groupby(self.trees, key=lambda tree: tree.round_no):
             for tree in trees:
-                margins[tree.class_no] += tree.values(columns, missing)
+                margins[tree.class_no] += tree.values(columns, gaps)
             yield margins.T
