@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, is_dataclass, replace
 
 # Input variables of an event, in model order.
 FEATURES = (
@@ -144,24 +144,27 @@ class Config:
         return json.dumps(asdict(self), indent=2)
 
     @classmethod
-    def from_json(cls, text: str) -> Config:
-        """Read a configuration in which every setting that is left out keeps its default."""
+    def from_json(cls, text: str, defaults: Config | None = None) -> Config:
+        """Read a configuration. Settings that it leaves out keep their usual values, or those of `defaults`."""
         try:
-            return _from_mapping(cls, json.loads(text))
+            return _updated(defaults or cls(), json.loads(text))
         except (json.JSONDecodeError, TypeError) as error:
             raise ConfigError(f"malformed configuration: {error}") from error
 
 
-_SECTIONS = {"boosting": BoostingSettings, "net": NetSettings}
-
-
-def _from_mapping(kind: type, settings: object):
+def _updated(section, settings: object):
     require(isinstance(settings, dict), f"expected an object of settings, got {settings!r}")
-    unknown = sorted(set(settings) - {field.name for field in fields(kind)})
+    unknown = sorted(set(settings) - {field.name for field in fields(section)})
     require(not unknown, f"unknown settings: {', '.join(unknown)}")
-    values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
-    sections = {name: _from_mapping(section, values[name]) for name, section in _SECTIONS.items() if name in values}
-    return kind(**(values | sections))
+    changes = {}
+    for name, value in settings.items():
+        current = getattr(section, name)
+        require(isinstance(value, list) == isinstance(current, tuple), f"{name} has the wrong type: {value!r}")
+        if is_dataclass(current):
+            changes[name] = _updated(current, value)
+        else:
+            changes[name] = tuple(value) if isinstance(value, list) else value
+    return replace(section, **changes)
 
 
 DEFAULT_CONFIG = Config()

@@ -1,35 +1,37 @@
 """Training events as NumPy blocks that stay on the executors.
 
-Training reads the same events hundreds of times. They are therefore shuffled and converted once, into an RDD of dense
-blocks, and every later pass is a plain map over cached blocks whose sums are combined in a tree.
+Training reads the same events hundreds of times. They are therefore converted once, into an RDD of dense blocks, and
+every later pass is a plain map over cached blocks whose sums are combined in a tree. A shard is one partition of blocks.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsieve.functions.draws import random_bits
 from sigsieve.models.arrays import to_matrix
-from sigsieve.runtime import ship_library
+from sigsieve.runtime import shared_folder, ship_library
+from sigsieve.sources import files
 
-# One array per column, with a row per event; and under "fold" and "key", the events' common fold and a number that
-# tells this block from all others.
+# The arrays "features", "label", "weight" and "key", which is random, for some events of the one "fold".
 Block = dict[str, np.ndarray]
 # Named statistics that add up over blocks.
 Sums = dict[str | int, np.ndarray]
 
-BLOCK_ROWS = 200_000
+# Few enough events for a pass over one block to work within the processor's cache.
+BLOCK_ROWS = 80_000
 # How many partial sums meet in one place.
 FAN_IN = 64
+CHECKPOINT_EVERY = 10
 
 TRAIN_FOLD, TEST_FOLD = 0, 1
 
@@ -39,43 +41,41 @@ def split_fold() -> Column:
 
 
 def shard_count(n_events: int, n_cores: int, least_rows: int, most_rows: int) -> int:
-    """A shard per core, unless shards would be too small to be worth a task or too large for its memory."""
+    """A shard per core, unless shards would be too small to be worth a task or too large for one."""
     return max(min(n_cores, n_events // least_rows), math.ceil(n_events / most_rows), 1)
 
 
-def to_blocks(
-    events: DataFrame, columns: Sequence[str], n_shards: int, seed: int, convert: Callable[[Block], Block] = dict
-) -> RDD[Block]:
-    """Deal events at random into `n_shards` partitions of blocks, each of one `fold` and passed through `convert`.
+def keyed(events: DataFrame, seed: int, precision: str) -> DataFrame:
+    """The columns of a block, with features as 'float' or 'double' and with a random key that follows from `row_id`."""
+    key = F.shiftrightunsigned(random_bits(seed, "training", "row_id"), 1)
+    return events.select(F.col("features").cast(f"array<{precision}>"), "label", "weight", "fold", key.alias("key"))
 
-    Place and order follow from `row_id`, so a partition that is lost is rebuilt exactly as it was.
-    """
+
+def to_blocks(events: DataFrame, convert: Callable[[Block], Block] = dict) -> RDD[Block]:
+    """Cut each partition of `keyed` events into blocks, and pass those through `convert`."""
     ship_library(events.sparkSession)
-    dealt = events.select(*columns, "fold", F.shiftrightunsigned(random_bits(seed, "shard", "row_id"), 1).alias("key"))
-    ordered = dealt.repartition(n_shards, "key").sortWithinPartitions("fold", "key")
-    packed = ordered.mapInArrow(partial(_pack, convert=convert), "block binary")
+    packed = events.mapInArrow(partial(_pack, convert=convert), "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
 def _pack(batches: Iterable[pa.RecordBatch], convert: Callable[[Block], Block]) -> Iterator[pa.RecordBatch]:
-    for table in _gathered(batches):
-        columns = {name: _to_numpy(table[name].combine_chunks()) for name in table.column_names}
-        folds, starts = np.unique(columns["fold"], return_index=True)
-        for fold, start, end in zip(folds, starts, [*starts[1:], len(table)]):
-            block = {name: values[start:end] for name, values in columns.items()}
-            block.update(fold=int(fold), key=int(columns["key"][start]))
-            yield pa.record_batch({"block": [pickle.dumps(convert(block))]})
+    for gathered in _gathered(batches):
+        parts = [{name: _to_numpy(batch[name]) for name in batch.column_names} for batch in gathered]
+        folds = [part.pop("fold") for part in parts]
+        for fold in np.unique(np.concatenate(folds)).tolist():
+            block = {name: np.concatenate([p[name][f == fold] for p, f in zip(parts, folds)]) for name in parts[0]}
+            yield pa.record_batch({"block": [pickle.dumps(convert(block | {"fold": fold}))]})
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     waiting = []
-    for batch in batches:
+    for batch in filter(len, batches):
         waiting.append(batch)
         if sum(map(len, waiting)) >= BLOCK_ROWS:
-            yield pa.Table.from_batches(waiting)
+            yield waiting
             waiting = []
-    if any(map(len, waiting)):
-        yield pa.Table.from_batches(waiting)
+    if waiting:
+        yield waiting
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
@@ -88,7 +88,8 @@ def add(a: Sums, b: Sums) -> Sums:
 
 def total(parts: RDD[Sums]) -> Sums:
     """The sum of all elements, combined on the executors until at most `FAN_IN` partial sums are left."""
-    return parts.treeReduce(add, depth=max(1, math.ceil(math.log(parts.getNumPartitions(), FAN_IN))))
+    depth = math.ceil(math.log(max(parts.getNumPartitions(), 2), FAN_IN))
+    return parts.treeAggregate({}, add, add, depth)
 
 
 def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int, fan_in: int = FAN_IN) -> RDD:
@@ -102,3 +103,44 @@ def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int, fan_in: int = FAN_I
         salted = pairs.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
         pairs = salted.reduceByKey(add, n_partitions * n_shards)
     return pairs.map(lambda pair: (pair[0][0], pair[1]))
+
+
+class Evolving:
+    """A cached RDD that is replaced step by step; a context manager.
+
+    Every few steps it is checkpointed to the shared folder, which bounds both its lineage and the work that a lost
+    executor costs. The checkpoints are this object's own, and it removes each once a later one stands.
+    """
+
+    def __init__(self, spark: SparkSession, rdd: RDD):
+        shared_folder(spark)
+        self.spark, self.rdd = spark, rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_steps, self._checkpoint = 0, None
+
+    def __enter__(self) -> Evolving:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.rdd.unpersist()
+        self._replace_checkpoint(None)
+
+    def advance(self, step: Callable, measure: Callable[..., Sums]) -> Sums:
+        """Apply `step` to every element, and return the total of `measure` over the new ones."""
+        previous, self.rdd = self.rdd, self.rdd.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_steps += 1
+        is_due = self._n_steps % CHECKPOINT_EVERY == 0
+        if is_due:
+            self.rdd.checkpoint()
+        try:
+            measured = total(self.rdd.map(measure))
+        finally:
+            previous.unpersist()
+        if is_due:
+            self._replace_checkpoint(self.rdd.getCheckpointFile())
+        return measured
+
+    def _replace_checkpoint(self, path: str | None) -> None:
+        if self._checkpoint:
+            file_system, superseded = files.locate(self.spark, self._checkpoint)
+            file_system.delete(superseded, True)
+        self._checkpoint = path

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import DEFAULT_CONFIG, LUMINOSITY, Config
 from sigsieve.functions.angles import delta_phi, matched_angle
-from sigsieve.functions.numeric import all_finite, elements, finite_or_null, product_of, quoted
+from sigsieve.functions.numeric import all_finite, compiled_apart, elements, finite_or_null, product_of, quoted
 from sigsieve.operators.splitting import event_number_split
 
 DELTA_PHI_COLUMNS = tuple(f"new_phi{jet}_2ls" for jet in ("b1", "b2", "j1", "j2", "j3", "j4"))
@@ -75,8 +75,11 @@ def usable_scores(scored: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFra
 def yields_by_region(events: DataFrame, samples: DataFrame, regions: Mapping[str, Column]) -> DataFrame:
     """Events, expected yield and its error for every sample in every region, from one pass over the events."""
     names = F.lit(list(regions)).cast("array<string>")
-    verdicts = F.array(*regions.values()).cast("array<boolean>")
-    passing = events.select("sample_name", "weight", F.posexplode(verdicts).alias("region_no", "passes")).where("passes")
+    passing = (
+        events.withColumn("verdicts", compiled_apart(F.array(*regions.values()).cast("array<boolean>")))
+        .select("sample_name", "weight", F.posexplode_outer("verdicts").alias("region_no", "passes"))
+        .where("passes")
+    )
     unfilled = samples.select("sample_name", F.posexplode(names).alias("region_no", "region_name"))
     expected = F.col("weight") * LUMINOSITY
     return (
@@ -108,4 +111,4 @@ def with_delta_phis(jet_events: DataFrame) -> DataFrame:
     ]
     present = {name.lower() for name in jet_events.columns}
     new = {name: angle for name, angle in zip(DELTA_PHI_COLUMNS, angles) if name not in present}
-    return jet_events.withColumns({name: delta_phi(phi_met, angle).cast("float") for name, angle in new.items()})
+    return jet_events.withColumns({name: compiled_apart(delta_phi(phi_met, a).cast("float")) for name, a in new.items()})

@@ -19,9 +19,10 @@ COMPARED_LABELS = (0, 1)
 
 
 def _input_counts(events: DataFrame, names: Sequence[str]) -> DataFrame:
+    # A plain posexplode would make Spark build each array once more, just to check that it isn't empty.
     counts = (
         events.where(F.col("label").isin(*COMPARED_LABELS))
-        .select("label", "split", F.posexplode("features").alias("feature_no", "value"))
+        .select("label", "split", F.posexplode_outer("features").alias("feature_no", "value"))
         .where(F.col("value").between(0, 1))
         .groupBy("feature_no", "label", "split", closed_bin(F.col("value"), INPUT_BINS).alias("bin"))
         .agg(F.count("*").alias("n_events"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.functions.numeric import array_of, double_literal, quoted
+from sigsieve.functions.numeric import array_of, compiled_apart, double_literal, quoted
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,8 @@ class Scaler:
         unknown = [name for name in constants if name not in self.names]
         require(not unknown, f"the model has no inputs named {', '.join(unknown)}")
         raw = [double_literal(constants[name]) if name in constants else quoted(name) for name in self.names]
-        return array_of(
-            f"({x} - {double_literal(mean)}) / {double_literal(scale)}"
-            for x, mean, scale in zip(raw, self.means, self.scales)
-        )
+        means, scales = map(double_literal, self.means), map(double_literal, self.scales)
+        return compiled_apart(array_of(f"({x} - {mean}) / {scale}" for x, mean, scale in zip(raw, means, scales)))
 
 
 def feature_moments(events: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -26,9 +26,8 @@ from sigsieve.sources.commits import CommitLog
 from sigsieve.sources.event_files import append_problem_files, write_by_tree
 from sigsieve.sources.logs import read_file_lists
 from sigsieve.sources.model_store import list_models, load_model
-from sigsieve.sources.runs import store_table
 from sigsieve.sources.scored_outputs import ResumableScoring, ScoredTable
-from sigsieve.sources.tables import read_event_table, read_table, table_path
+from sigsieve.sources.tables import read_event_table, read_table, store_table, table_path
 
 log = logging.getLogger(__name__)
 

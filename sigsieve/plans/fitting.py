@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import Config
-from sigsieve.learning.boosting import BinnedEvents, Fit
+from sigsieve.learning.boosting import binned_events
 from sigsieve.learning.descent import Epoch, train_in_batches
+from sigsieve.learning.margins import Fit
 from sigsieve.learning.shards import TEST_FOLD, split_fold
 from sigsieve.models.arrays import n_margins
 from sigsieve.models.classifier import Classifier
@@ -45,7 +46,7 @@ def boosting_events(dataset: Dataset, config: Config) -> DataFrame:
 def fit_boosted(run: RunFolder, dataset: Dataset, config: Config, start_from: Forest | None = None) -> Classifier:
     """Train on the dataset's train split, stopping by its test split, and save the model and its metrics per round."""
     fit = Fit(config.boosting, tuple(range(len(dataset.scaler.names))), TEST_FOLD)
-    with BinnedEvents(boosting_events(dataset, config), config.boosting, TEST_FOLD, start_from) as binned:
+    with binned_events(boosting_events(dataset, config), config.boosting, TEST_FOLD, start_from) as binned:
         (boosted,) = binned.boost(len(config.model_classes), [fit])
     new_rounds = boosted.forest.rounds[-len(boosted.history) :]
     run.record_metrics({round_no: metrics._asdict() for round_no, metrics in zip(new_rounds, boosted.history)})

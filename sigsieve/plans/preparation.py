@@ -22,8 +22,7 @@ from sigsieve.sources.datasets import DatasetStore, configured_scaler
 from sigsieve.sources.event_files import append_problem_files, check_event_files, read_sound_events, write_by_tree
 from sigsieve.sources.events import EventChoice, collect_samples, read_events, read_regions, read_single_samples
 from sigsieve.sources.model_store import load_model_scaler
-from sigsieve.sources.runs import store_table
-from sigsieve.sources.tables import read_event_table, read_table, table_path
+from sigsieve.sources.tables import read_event_table, read_table, store_table, table_path
 
 log = logging.getLogger(__name__)
 

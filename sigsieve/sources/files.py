@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
 from contextlib import closing
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -55,13 +52,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def write_small_table(spark: SparkSession, path: str, table: pa.Table) -> None:
-    """Store a table that is in memory anyway, such as a model, as one Parquet file without starting a job."""
-    content = io.BytesIO()
-    pq.write_table(table, content)
-    write_bytes(spark, path, content.getvalue())
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     try:

@@ -10,11 +10,8 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from sigsieve.functions.names import score_prefix
 from sigsieve.models.arrays import n_margins
@@ -23,8 +20,7 @@ from sigsieve.models.nets import Net
 from sigsieve.models.trees import LEAF, NODE, Forest, Tree
 from sigsieve.operators.scaling import Scaler
 from sigsieve.runtime import collect_bounded, concurrently
-from sigsieve.sources import files
-from sigsieve.sources.tables import SCHEMAS, read_table, table_path
+from sigsieve.sources.tables import SCHEMAS, read_table, table_path, write_records
 
 # Models are sent to every executor, so their size is bounded when they are read.
 MAX_MODELS = 1_000
@@ -192,10 +188,6 @@ def _node_records(model: Classifier, tree: Tree) -> list[dict]:
     return records
 
 
-def write_records(spark: SparkSession, path: str, records: list[dict], schema: str) -> None:
-    files.write_small_table(spark, path, pa.Table.from_pylist(records, to_arrow_schema(DataType.fromDDL(schema))))
-
-
 def save_scaler(spark: SparkSession, folder: str, scaler: Scaler) -> None:
     records = [
         {"feature_no": no, "feature": name, "mean": mean, "scale": scale}

@@ -18,8 +18,8 @@ from sigsieve.operators.samples import MAX_SAMPLES
 from sigsieve.operators.scaling import Scaler
 from sigsieve.runtime import collect_bounded, output_folder
 from sigsieve.sources import files
-from sigsieve.sources.model_store import save_model, write_records
-from sigsieve.sources.tables import table_path
+from sigsieve.sources.model_store import save_model
+from sigsieve.sources.tables import store_table, table_path, write_records
 
 log = logging.getLogger(__name__)
 
@@ -91,12 +91,6 @@ def _or_null(value: float | None) -> float | None:
     return None if value is None or math.isnan(value) else value
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` to a new path and return them as read from there, so that they aren't computed again."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def append_results(lines: DataFrame, output_dir: str) -> None:
     """Add `line_text` to the results of each `run_name`: text files under `results/run_name=<name>`."""
     ordered = lines.repartition("run_name").sortWithinPartitions("run_name", "line_no").select("run_name", "line_text")

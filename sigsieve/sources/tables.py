@@ -1,12 +1,18 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`, in a data folder."""
+"""Tables: one Parquet file or folder each, named `<table>.parquet`. `SCHEMAS` has the layouts of a data folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from sigsieve.config import FACTORS, FEATURES, require
+from sigsieve.sources import files
 
 SCHEMAS = {
     "collisions": (
@@ -80,3 +86,23 @@ def read_event_table(
     if missing_columns(events, needed):
         events = require_columns(spark.read.parquet(path, mergeSchema=True), needed)
     return events
+
+
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a new path and return them as read from there, so that they aren't computed again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows that are in memory, as a constant of the plan; a list would be read by Python tasks on every use."""
+    layout = DataType.fromDDL(schema)
+    records = [dict(zip(layout.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
+def write_records(spark: SparkSession, path: str, records: list[dict], schema: str) -> None:
+    """Store records that are in memory anyway, such as a model, as one Parquet file without starting a job."""
+    content = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(DataType.fromDDL(schema))), content)
+    files.write_bytes(spark, path, content.getvalue())

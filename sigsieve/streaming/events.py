@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigsieve.config import DEFAULT_CONFIG, Config
 from sigsieve.functions.binning import flow_bin
+from sigsieve.functions.numeric import quoted
 from sigsieve.functions.probabilities import side, signal_score
 from sigsieve.models.classifier import Classifier
 from sigsieve.operators.application import with_scores
@@ -16,7 +17,7 @@ from sigsieve.operators.scaling import feature_moments, pool_moments, scaler_tab
 from sigsieve.operators.score_shapes import COARSE_BINS, bin_sums, expected_yields
 from sigsieve.sources.commits import CommitLog, KeyedTable
 from sigsieve.sources.events import EventChoice
-from sigsieve.sources.tables import require_columns, table_path
+from sigsieve.sources.tables import SCHEMAS, require_columns, table_path
 from sigsieve.streaming.arrivals import Arrivals
 
 _STATISTICS_SCHEMA = "scope string, feature string, n_events bigint, mean double, scale double"
@@ -33,6 +34,11 @@ def score_arriving_events(
     return arrivals.start(writer.option("path", table_path(output_dir, "scored_collisions")), output_dir, "scoring")
 
 
+def current_scored_events(spark: SparkSession, output_dir: str, model: Classifier) -> DataFrame:
+    schema = ", ".join([SCHEMAS["collisions"], *(f"{quoted(name)} float" for name in model.score_columns)])
+    return spark.read.schema(schema).parquet(table_path(output_dir, "scored_collisions")).drop("tree")
+
+
 def follow_scaler_statistics(
     spark: SparkSession, arrivals: Arrivals, output_dir: str, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> StreamingQuery:
