@@ -19,12 +19,15 @@ from sigsieve.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
+_JET_COLUMNS = ["phi_met", *(f"phi_{k}jet" for k in (1, 2, 3, 4)), *(f"pt_{k}jet" for k in ("1b", "2b", 1, 2, 3, 4))]
+_LAYOUTS = SCHEMAS | {"jet_events": "event_id bigint, tree_name string, " + ", ".join(f"{c} double" for c in _JET_COLUMNS)}
 
-def write_table(folder: Path, name: str, records: Iterable[dict], file_name: str | None = None) -> None:
+
+def write_table(folder: Path, name: str, records: Iterable[dict], file_name: str | None = None, **options) -> None:
     """Write records as a table of the known layout; columns that a record leaves out are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(DataType.fromDDL(SCHEMAS[name])))
-    pq.write_table(table, folder / f"{file_name or name}.parquet")
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(DataType.fromDDL(_LAYOUTS[name])))
+    pq.write_table(table, folder / f"{file_name or name}.parquet", **options)
 
 
 def read_records(path: str | Path) -> list[dict]:
