@@ -105,3 +105,21 @@ def pairwise_auc(is_positive: Sequence[bool], values: Sequence[float]) -> float
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def held_out_areas(rows: Iterable) -> list[float]:
+    """Each class's ROC area on the test split of rows with `split`, `label` and `probs`."""
+    tested = [row for row in rows if row.split == "test"]
+    labels, probs = np.array([row.label for row in tested]), np.array([row.probs for row in tested])
+    assert np.allclose(probs.sum(axis=1), 1)
+    return [pairwise_auc(labels == class_no, values) for class_no, values in enumerate(probs.T)]
+
+
+def assert_separates_classes(rows: Iterable) -> None:
+    areas = held_out_areas(rows)
+    assert areas[0] >= 0.85 and np.mean(areas) >= 0.78, areas
+
+
+def only_run(output_dir: str, kind: str = "runs") -> Path:
+    (folder,) = Path(output_dir, kind).glob("*/*")
+    return folder
