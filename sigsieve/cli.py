@@ -29,7 +29,8 @@ from sigsieve.session import build_session
 from sigsieve.sources import files
 
 _MODULES = (
-    preparation, boosted_training, net_training, searches, populations, model_reports, score_reports, application, watching,
+    preparation, boosted_training, net_training, searches, populations,
+    model_reports, score_reports, application, watching,
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -64,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.set_defaults(config=parameter.default)
             elif kind is not None:
                 is_required = parameter.default is parameter.empty
-                usage = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
+                optional = {"default": parameter.default, "help": "default: %(default)s"}
+                usage = {"required": True} if is_required else optional
                 command.add_argument("--" + parameter.name.replace("_", "-"), **usage, **kind)
         command.add_argument("--result", help="a new folder for the result table; without it, the first rows are shown")
     return parser

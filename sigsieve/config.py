@@ -114,7 +114,9 @@ class Config:
     signal_condition: str | None = None  # on m1, m2 and dm; picks the signal samples
     drop_variables: tuple[str, ...] = ()
     constant_variables: tuple[str, ...] = ()  # columns of zeros that pad exported matrices
+    train_share: float | None = None  # split at random; by default every fifth event number is held out
     scale_inputs: bool = True
+    scale_on_train: bool = False  # keep the test events out of the scaler
     use_weights: bool = True
     balance_weights: bool = False
     single_samples: tuple[str, ...] = SINGLE_SAMPLES
@@ -128,6 +130,7 @@ class Config:
         require(self.inputs, "no input variable is left")
         require(len(set(self.features)) == len(self.features), "a feature is listed twice")
         require(len(self.class_names) >= 2, "at least two classes are needed")
+        require(self.train_share is None or 0 < self.train_share <= 1, "train_share must lie in (0, 1]")
         require(self.signal_level in ("reco", "truth"), "signal_level must be 'reco' or 'truth'")
 
     @property

@@ -17,4 +17,5 @@ def closed_bin(value: Column, n_bins: int, low: Column | float = 0.0, high: Colu
 
 def flow_bin(value: Column, n_bins: int, low: Column | float = 0.0, high: Column | float = 1.0) -> Column:
     """Bin 0 holds the values below `low`, and bin `n_bins + 1` those from `high` on."""
-    return F.when(value < low, 0).when(value >= high, n_bins + 1).when(value < high, _inner_bin(value, n_bins, low, high))
+    inner = _inner_bin(value, n_bins, low, high)
+    return F.when(value < low, 0).when(value < high, inner).when(value >= high, n_bins + 1)

@@ -68,7 +68,8 @@ def chi2_p_value(statistic: str, degrees_of_freedom: str) -> Column:
                               (total, k) -> total + IF(k > 2, ln(k / 2D - 1), 0D))"""
     leading = f"exp({a} * ln({x}) - {x} - {log_gamma})"
     series = f"aggregate(sequence({_GAMMA_TERMS}, 1), 1D, (tail, k) -> 1 + tail * {x} / ({a} + k))"
-    fraction = f"aggregate(sequence({_GAMMA_TERMS}, 1), 0D, (tail, k) -> k * (k - {a}) / ({x} + 2 * k + 1 - {a} - tail))"
+    fraction = f"""aggregate(sequence({_GAMMA_TERMS}, 1), 0D,
+                             (tail, k) -> k * (k - {a}) / ({x} + 2 * k + 1 - {a} - tail))"""
     p_value = F.expr(f"""
         CASE WHEN {ndf} < 1 THEN NULL
              WHEN {x} <= 0 THEN 1D

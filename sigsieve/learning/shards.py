@@ -1,7 +1,7 @@
 """Training events as NumPy blocks that stay on the executors.
 
 Training reads the same events hundreds of times. They are therefore converted once, into an RDD of dense blocks, and
-every later pass is a plain map over cached blocks whose sums are combined in a tree. A shard is one partition of blocks.
+every later pass is a plain map over cached blocks whose sums are combined in a tree. A shard is a partition of blocks.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ def to_lists(rows: np.ndarray, present: np.ndarray) -> pa.ListArray:
 
 
 def log_softmax(margins: np.ndarray) -> np.ndarray:
-    """Log probabilities from one row of class margins per event. A single margin is the log-odds of the first of two."""
+    """Log probabilities from a row of class margins per event. A lone margin is the log-odds of the first of two."""
     if margins.shape[1] == 1:
         margins = np.stack([margins[:, 0], np.zeros_like(margins[:, 0])]).T
     shifted = margins - margins.max(axis=1, keepdims=True)

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sigsieve.config import Config, ConfigError
+from sigsieve.config import Config, ConfigError, require
 from sigsieve.functions.names import score_prefix
+from sigsieve.functions.probabilities import signal_score
 from sigsieve.models.arrays import n_margins, softmax, to_lists, to_matrix
 from sigsieve.operators.scaling import Scaler
 from sigsieve.runtime import ship_library
@@ -38,11 +39,14 @@ class ModelEntry(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
+    """With an `earlier` model, the last input is that model's score rather than a column of the events."""
+
     name: str
     run_dir: str
     scaler: Scaler
     class_names: tuple[str, ...]
     predictor: Predictor
+    earlier: Classifier | None = None
 
     def __post_init__(self) -> None:
         self.margins(np.zeros((2, len(self.input_names))))
@@ -55,6 +59,12 @@ class Classifier:
     def input_names(self) -> tuple[str, ...]:
         return self.scaler.names
 
+    @property
+    def needed_columns(self) -> tuple[str, ...]:
+        if self.earlier is None:
+            return self.input_names
+        return tuple(dict.fromkeys(self.input_names[:-1] + self.earlier.needed_columns))
+
     @property
     def prefix(self) -> str:
         return score_prefix(self.run_dir, self.kind)
@@ -76,10 +86,22 @@ class Classifier:
         margins, n_classes = np.asarray(self.predictor(inputs), np.float64), len(self.class_names)
         if margins.shape not in ((len(inputs), n_classes), (len(inputs), n_margins(n_classes))):
             raise ModelError(
-                f"model {self.name!r} gives margins of shape {margins.shape} for {len(inputs)} events and {n_classes} classes"
+                f"model {self.name!r} gives margins of shape {margins.shape} "
+                f"for {len(inputs)} events and {n_classes} classes"
             )
         return margins
 
+    def standardised(self, constants: Mapping[str, float] | None = None) -> Column:
+        """The array of the model's inputs for raw events. `constants` stand in for the values of their columns."""
+        constants = constants or {}
+        unknown = [name for name in constants if name not in self.needed_columns]
+        require(not unknown, f"the model has no inputs named {', '.join(unknown)}")
+        if self.earlier is None:
+            return self.scaler.standardised(constants)
+        shared = {name: value for name, value in constants.items() if name in self.earlier.needed_columns}
+        earlier_score = signal_score(self.earlier.probabilities(self.earlier.standardised(shared)))
+        return F.concat(self.scaler.select(self.input_names[:-1]).standardised(constants), F.array(earlier_score))
+
     def probabilities(self, standardised: Column | None = None) -> Column:
         """The array of class probabilities, from the raw input columns or from an array that is standardised already.
 
@@ -111,7 +133,7 @@ class Classifier:
             return to_lists(compute(inputs) if len(inputs) else np.empty((0,) * (depth + 1)), scored)
 
         ship_library(SparkSession.active())
-        standardised = self.scaler.standardised() if standardised is None else standardised
+        standardised = self.standardised() if standardised is None else standardised
         return F.arrow_udf(score, "array<" * depth + "double" + ">" * depth)(standardised)
 
 
@@ -122,7 +144,7 @@ def scored_by_each(events: DataFrame, models: Mapping[int | str, Classifier], ke
     """
     families = defaultdict(dict)
     for name, model in models.items():
-        families[model.scaler, model.class_names, model.kind][name] = model
+        families[model.scaler, model.earlier, model.class_names, model.kind][name] = model
     scores = [_probabilities_by_model(family) for family in families.values()]
     return events.select("*", F.explode(F.map_concat(*scores)).alias(key, "probs"))
 

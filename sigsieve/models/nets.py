@@ -86,7 +86,8 @@ class Net:
         error = error[:, : margins.shape[1]] * event_weights[:, None].astype(error.dtype)
 
         gradient = self.with_parameters(np.empty_like(self.parameters))
-        for (weights, _), (d_weights, d_bias), entering in reversed(list(zip(self.layers, gradient.layers, activations))):
+        backwards = reversed(list(zip(self.layers, gradient.layers, activations)))
+        for (weights, _), (d_weights, d_bias), entering in backwards:
             np.matmul(error.T, entering, out=d_weights)
             error.sum(axis=0, out=d_bias)
             if entering is not inputs:

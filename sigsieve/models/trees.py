@@ -25,7 +25,9 @@ class Tree:
     class_no: int
     nodes: np.ndarray
 
-    def look_up(self, codes: np.ndarray, columns: np.ndarray, gaps: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
+    def look_up(
+        self, codes: np.ndarray, columns: np.ndarray, gaps: Mapping[int, np.ndarray] | None = None
+    ) -> np.ndarray:
         """For each event, the integer in `codes` of the leaf it reaches. `columns` has a row per input, `gaps` masks.
 
         Every split is decided for all events at once and picks between its subtrees' answers by arithmetic on narrow

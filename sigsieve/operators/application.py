@@ -86,7 +86,7 @@ def with_scores_in(events: DataFrame, model: Classifier, trees: DataFrame) -> Da
         name: F.coalesce(quoted(name), score) if name in events.columns else score
         for name, score in _class_columns(model).items()
     }
-    probs = model.probabilities(F.when(F.col("_due"), model.scaler.standardised()))
+    probs = model.probabilities(F.when(F.col("_due"), model.standardised()))
     columns = dict.fromkeys([*events.columns, *merged])
     return marked.withColumn("_probs", probs).withColumns(merged).selectExpr(*map(quoted, columns))
 

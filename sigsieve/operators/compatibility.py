@@ -25,7 +25,8 @@ def shape_distances(histograms: DataFrame, keys: Sequence[str], n_bins: int) ->
     shared = (x > 0) & (y > 0)
     return (
         _paired(histograms, keys, ["n_events"])
-        .withColumns({"x": density("train_n_events", keys, 1 / n_bins), "y": density("test_n_events", keys, 1 / n_bins)})
+        .withColumn("x", density("train_n_events", keys, 1 / n_bins))
+        .withColumn("y", density("test_n_events", keys, 1 / n_bins))
         .groupBy(*keys)
         .agg(
             F.count_if(shared).cast("int").alias("n_bins"),

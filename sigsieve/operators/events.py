@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sigsieve.config import DEFAULT_CONFIG, LUMINOSITY, Config
 from sigsieve.functions.angles import delta_phi, matched_angle
 from sigsieve.functions.numeric import all_finite, compiled_apart, elements, finite_or_null, product_of, quoted
-from sigsieve.operators.splitting import event_number_split
+from sigsieve.operators.splitting import configured_split
 
 DELTA_PHI_COLUMNS = tuple(f"new_phi{jet}_2ls" for jet in ("b1", "b2", "j1", "j2", "j3", "j4"))
 
@@ -61,13 +61,15 @@ def is_selected(samples: Sequence[Sample], region: Column, config: Config, all_t
 def labelled(collisions: DataFrame, samples: Sequence[Sample], config: Config) -> DataFrame:
     """Add each event's `label`, its `weight`, which is the product of its factors, and its `split`."""
     weight = product_of(map(quoted, config.factors))
-    return collisions.withColumns({"label": sample_label(samples), "weight": weight, "split": event_number_split()})
+    return collisions.withColumns({"label": sample_label(samples), "weight": weight, "split": configured_split(config)})
 
 
 def usable_scores(scored: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The scored events with a known label and whole, finite lists of `factors` and `probs`. Adds `weight`."""
     n_classes, factors = len(config.class_names), elements("factors", len(config.factors))
-    shaped = F.expr(f"label BETWEEN 0 AND {n_classes - 1} AND size(factors) = {len(factors)} AND size(probs) = {n_classes}")
+    shaped = F.expr(
+        f"label BETWEEN 0 AND {n_classes - 1} AND size(factors) = {len(factors)} AND size(probs) = {n_classes}"
+    )
     finite = all_finite(factors + elements("probs", n_classes))
     return scored.where(shaped & finite).withColumn("weight", product_of(factors))
 
@@ -111,4 +113,5 @@ def with_delta_phis(jet_events: DataFrame) -> DataFrame:
     ]
     present = {name.lower() for name in jet_events.columns}
     new = {name: angle for name, angle in zip(DELTA_PHI_COLUMNS, angles) if name not in present}
-    return jet_events.withColumns({name: compiled_apart(delta_phi(phi_met, a).cast("float")) for name, a in new.items()})
+    deltas = {name: compiled_apart(delta_phi(phi_met, angle).cast("float")) for name, angle in new.items()}
+    return jet_events.withColumns(deltas)

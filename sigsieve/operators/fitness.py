@@ -58,7 +58,7 @@ def with_reported_values(lines: DataFrame) -> DataFrame:
         .withColumn("mass", F.when(is_significance, text.mass_text(line)))
         .withColumn("value", F.when(is_p_value, text.last_word(line)).when(is_significance, text.after_colon(line)))
         .withColumns({"mass": text.decimal_number(mass), "value": text.decimal_number(value)})
-        .withColumns({"metric": F.when(is_whole, metric), "mass": F.when(is_whole, mass), "value": F.when(is_whole, value)})
+        .withColumns({name: F.when(is_whole, F.col(name)) for name in ("metric", "mass", "value")})
     )
 
 

@@ -57,12 +57,13 @@ def with_preceding(
     summaries = rows.groupBy(*keys, "_section").agg(*(v.aggregate(v.term).alias(name) for name, v in values.items()))
     of_summaries = {name: v._replace(term=F.col(name)) for name, v in values.items()}
     carried = with_preceding(summaries, keys, ["_section"], None, of_summaries).drop(*values)
-    before = Window.partitionBy(*keys, "_section").orderBy(*order).rowsBetween(*earlier)
+    # The section leads because sorting is fastest when the first key tells most rows apart.
+    before = Window.partitionBy("_section", *keys).orderBy(*order).rowsBetween(*earlier)
     combined = {
         f"{name}_before": v.combine(F.col(f"{name}_before"), v.aggregate(v.term).over(before))
         for name, v in values.items()
     }
-    return rows.join(carried, [*keys, "_section"]).withColumns(combined).drop("_section")
+    return rows.join(carried, ["_section", *keys]).withColumns(combined).drop("_section")
 
 
 def counter_sections(rows: DataFrame, counter: str, size: int = ROWS_PER_SECTION) -> Column | None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.functions.probabilities import signal_score
@@ -27,7 +27,7 @@ PR_THRESHOLDS = 1000
 
 
 def _slice(value: str, per_unit: int) -> Column:
-    """A slice number that never falls as a probability rises. Slices narrow towards 0 and 1, where probabilities crowd."""
+    """A slice number that never falls as a probability rises. Slices narrow towards 0 and 1, where values crowd."""
     return F.expr(f"""
         floor({per_unit} * CASE WHEN {value} <= 0 THEN -1000D WHEN {value} >= 1 THEN 1000D
                                 ELSE ln(double({value}) / (1D - {value})) END)""")
@@ -65,14 +65,14 @@ def _share_of_pairs(pairs: str) -> Column:
 
 
 def roc_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact `auc` per `keys` and `class_no`: the share of positive-negative pairs ranked rightly, ties counting half.
+    """The exact `auc` per `keys` and `class_no`: the share of positive-negative pairs in order, ties counting half.
 
     It is null without pairs. Every element of `probs` is one class, so pass fewer elements for fewer classes.
     """
     group = [*keys, "class_no"]
     tallies = _with_tied_wins(_cases(scored, keys).groupBy(*group, "value").agg(*_tallies()))
     for per_unit in _SLICES[dict(tallies.dtypes)["value"]]:
-        tallies = _merge_runs_of_values(tallies.withColumn("slice", _slice("value", per_unit)), [*group, "slice"])
+        tallies = _merge_runs_of_values(tallies.withColumn("slice", _slice("value", per_unit)), ["slice", *group])
     merged = _merge_runs_of_values(tallies, group)
     return merged.select(*group, "n_positive", "n_negative", _share_of_pairs("wins").alias("auc"))
 
@@ -94,7 +94,8 @@ def approximate_roc_areas(scored: DataFrame, keys: Sequence[str], tolerance: flo
     merged = _merge_runs_of_values(_with_tied_wins(slices), group, F.expr("sum(IF(is_mixed, wins, 0)) AS doubt"))
     estimates = checkpointed(
         merged.select(
-            *group, "n_positive", "n_negative", _share_of_pairs("wins").alias("auc"), _share_of_pairs("doubt").alias("doubt")
+            *group, "n_positive", "n_negative",
+            _share_of_pairs("wins").alias("auc"), _share_of_pairs("doubt").alias("doubt"),
         )
     )
     doubtful = estimates.where(F.col("doubt") > tolerance).select(*keys)
@@ -111,7 +112,7 @@ def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = {"positives": running_sum(F.col("n_positive")), "negatives": running_sum(F.col("n_negative"))}
     return (
         with_preceding(tallies, group, [F.desc("value")], -_slice("value", _SLICES["float"][0]), sums)
-        .withColumns({"n_true": F.expr("positives_before + n_positive"), "n_false": F.expr("negatives_before + n_negative")})
+        .selectExpr("*", "positives_before + n_positive AS n_true", "negatives_before + n_negative AS n_false")
         .selectExpr(
             *group, "value AS threshold", "n_true", "n_false",
             "try_divide(n_true, positives_total) AS tpr", "try_divide(n_false, negatives_total) AS fpr",
@@ -123,7 +124,8 @@ def working_points(
     scored: DataFrame, keys: Sequence[str], percents: Sequence[int] = TARGET_PERCENTS, rank_error: float = 0.0005
 ) -> DataFrame:
     """Score cuts that keep about `percents` of the signal, with the exact shares of signal and background they keep."""
-    events = scored.select(*keys, "event_id", F.expr("label = 0 AS is_signal"), signal_score(F.col("probs")).alias("score"))
+    score = signal_score(F.col("probs")).alias("score")
+    events = scored.select(*keys, "event_id", F.expr("label = 0 AS is_signal"), score)
     quantiles = F.percentile_approx("score", [1 - percent / 100 for percent in percents], round(1 / rank_error))
     # A sketch may answer differently when computed again, so the cuts are fixed before events are counted against them.
     cuts = checkpointed(events.where("is_signal").groupBy(*keys).agg(quantiles.alias("cuts")))

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigsieve.config import require
 from sigsieve.functions.numeric import array_of, compiled_apart, double_literal, quoted
 
 
@@ -34,8 +33,6 @@ class Scaler:
     def standardised(self, constants: Mapping[str, float] | None = None) -> Column:
         """The array of (x - mean) / scale over the named columns. `constants` stand in for their columns' values."""
         constants = constants or {}
-        unknown = [name for name in constants if name not in self.names]
-        require(not unknown, f"the model has no inputs named {', '.join(unknown)}")
         raw = [double_literal(constants[name]) if name in constants else quoted(name) for name in self.names]
         means, scales = map(double_literal, self.means), map(double_literal, self.scales)
         return compiled_apart(array_of(f"({x} - {mean}) / {scale}" for x, mean, scale in zip(raw, means, scales)))

@@ -98,7 +98,7 @@ def score_densities(profile: DataFrame) -> DataFrame:
 def side_yields(profile: DataFrame) -> DataFrame:
     """Expected signal and background events per score bin, over train and test together."""
     # Each row also leaves an empty entry on the other side, so that a run always shows both.
-    entries = _train_and_test(profile).withColumnRenamed("side", "own").withColumn("side", F.explode(F.lit(list(SIDES))))
+    entries = _train_and_test(profile).withColumns({"own": F.col("side"), "side": F.explode(F.lit(list(SIDES)))})
     counts = rebin(entries, _BY_SIDE, F.when(F.col("side") == F.col("own"), closed_percent_bin(FINE_BINS)))
     counts = fill_bins(counts, _BY_SIDE, range(1, FINE_BINS + 1), EMPTY_BIN)
     return counts.select(*_BY_SIDE, "bin", "n_events", *expected_yields()).drop("error")
@@ -154,7 +154,8 @@ def histograms_in_test_range(scored: DataFrame) -> DataFrame:
 
 
 def _overlaps_test_range() -> Column:
-    return F.expr(f"bin BETWEEN 1 AND {COARSE_BINS} AND bin / {COARSE_BINS} > x_min AND (bin - 1) / {COARSE_BINS} < x_max")
+    n = COARSE_BINS
+    return F.expr(f"bin BETWEEN 1 AND {n} AND bin / {n} > x_min AND (bin - 1) / {n} < x_max")
 
 
 def normalised_in_test_range(histograms: DataFrame) -> DataFrame:
@@ -171,7 +172,8 @@ def normalised_in_test_range(histograms: DataFrame) -> DataFrame:
 
 def score_chi2_tests(histograms: DataFrame) -> DataFrame:
     """The chi-square test of train against test on the bins of `histograms_in_test_range` that overlap the range."""
-    return compatibility.chi2_tests(histograms.withColumn("bin", F.when(_overlaps_test_range(), F.col("bin"))), _BY_SIDE)
+    in_range = histograms.withColumn("bin", F.when(_overlaps_test_range(), F.col("bin")))
+    return compatibility.chi2_tests(in_range, _BY_SIDE)
 
 
 def score_distances(profile: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def significances(
         )
         .withColumns({"b": of_background("s"), "b_error": of_background("s_error")})
         .where(F.col("sample_name").isNotNull())
-        .withColumn("total_error", F.sqrt(F.expr("s_error * s_error + b_error * b_error") + (F.col("b") * systematic) ** 2))
+        .withColumn("total_error", F.hypot(F.hypot("s_error", "b_error"), F.col("b") * systematic))
         .withColumn("scaled_error", F.col("total_error") * F.col("b"))
         .select(
             *_BY_SAMPLE, F.col("bin").alias("cut_pct"), "s", "b", "s_error", "b_error", "total_error",
@@ -54,7 +54,8 @@ def cumulative_significances(
 ) -> DataFrame:
     """Each sample's significances at the `n_cuts` tightest cuts, added in quadrature."""
     per_cut = significances(profile, TIGHTEST_CUT + 1 - n_cuts, systematic)
-    return per_cut.groupBy(*_BY_SAMPLE).agg(*(F.expr(f"sqrt(sum({z} * {z})) AS {z}") for z in ("z_absolute", "z_scaled")))
+    in_quadrature = [F.expr(f"sqrt(sum({z} * {z})) AS {z}") for z in ("z_absolute", "z_scaled")]
+    return per_cut.groupBy(*_BY_SAMPLE).agg(*in_quadrature)
 
 
 def best_cuts(profile: DataFrame, systematic: float = BACKGROUND_SYSTEMATIC) -> DataFrame:

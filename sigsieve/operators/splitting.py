@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigsieve.config import SEED, require
+from sigsieve.config import SEED, Config, require
 from sigsieve.functions.draws import random_bits, uniform
 from sigsieve.operators.ordering import running_sum, with_preceding
 
@@ -26,6 +26,10 @@ def stable_split(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     return F.when(uniform(seed, "split", "row_id") < train_share, "train").otherwise("test")
 
 
+def configured_split(config: Config) -> Column:
+    return event_number_split() if config.train_share is None else stable_split(config.train_share)
+
+
 def _order_key(seed: int) -> Column:
     return random_bits(seed, "order", "row_id")
 

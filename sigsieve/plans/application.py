@@ -60,7 +60,7 @@ def _score_trees(
 
 def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, model: str, tree: str) -> DataFrame:
     classifier = load_model(spark, data_dir, model)
-    collisions = read_event_table(spark, data_dir, classifier.input_names).where(in_tree(tree))
+    collisions = read_event_table(spark, data_dir, classifier.needed_columns).where(in_tree(tree))
     trees = _listed_trees(spark, data_dir, classifier).where(in_tree(tree))
     _, scored = _score_trees(collisions, classifier, trees, output_folder(spark, output_dir))
     return scored.select("row_id", *TREE_KEY, *application.plain_score_columns(classifier))
@@ -97,7 +97,7 @@ def apply_listed_files(
 ) -> DataFrame:
     """Score a tree of just the files named in CSV lists, each file once, and tell what became of every entry."""
     classifier = load_model(spark, data_dir, model)
-    collisions = read_event_table(spark, data_dir, classifier.input_names).where(in_tree(tree))
+    collisions = read_event_table(spark, data_dir, classifier.needed_columns).where(in_tree(tree))
     entries = application.listed_paths(read_file_lists(spark, data_dir, csv_path))
     paths = entries.select("file_path").distinct()
     named = read_table(spark, data_dir, "ntuple_files").join(paths, "file_path", "left_semi")
@@ -119,8 +119,8 @@ def apply_with_constant_inputs(
 ) -> DataFrame:
     """Score all events as they are and with `variables` pinned to `value`, to see how far the model leans on those."""
     classifier = load_model(spark, data_dir, model)
-    pinned = classifier.scaler.standardised(dict.fromkeys(variables, value))
-    return read_event_table(spark, data_dir, classifier.input_names).select(
+    pinned = classifier.standardised(dict.fromkeys(variables, value))
+    return read_event_table(spark, data_dir, classifier.needed_columns).select(
         "row_id",
         signal_score(classifier.probabilities()).cast("float").alias("score"),
         signal_score(classifier.probabilities(pinned)).cast("float").alias("constant_score"),
@@ -136,7 +136,7 @@ def apply_custom_model(
     """
     classifier = load_model(spark, data_dir, model)
     probs = replace(classifier, predictor=predictor or classifier.predictor).probabilities()
-    scored = read_event_table(spark, data_dir, classifier.input_names).select("row_id", probs.alias("probs"))
+    scored = read_event_table(spark, data_dir, classifier.needed_columns).select("row_id", probs.alias("probs"))
     return scored.withColumn("predicted", most_probable(F.col("probs")))
 
 
@@ -154,7 +154,7 @@ def apply_in_instalments(
     """
     classifier = load_model(spark, data_dir, model)
     commits = CommitLog(spark, f"{output_folder(spark, output_dir)}/instalments/{classifier.prefix}")
-    scoring = ResumableScoring(commits, read_event_table(spark, data_dir, classifier.input_names), classifier)
+    scoring = ResumableScoring(commits, read_event_table(spark, data_dir, classifier.needed_columns), classifier)
     trees = application.scorable(_listed_trees(spark, data_dir, classifier))
     for stop_after in stops:
         n_instalments = max(n_instalments - scoring.run(trees, n_instalments, stop_after), 1)
@@ -172,7 +172,9 @@ def apply_resume_after_stop(
     return apply_in_instalments(spark, data_dir, output_dir, model, n_instalments=2, stops=(1, None, None))
 
 
-def apply_in_turn(spark: SparkSession, data_dir: str, models: Sequence[str], output_dir: str | None = None) -> DataFrame:
+def apply_in_turn(
+    spark: SparkSession, data_dir: str, models: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
     """Merge the class columns of each of `models` into the output folder's one scored table, and return that table.
 
     A model passes over the trees that it has scored before, so naming it again changes nothing.
@@ -180,8 +182,10 @@ def apply_in_turn(spark: SparkSession, data_dir: str, models: Sequence[str], out
     return _merge_scores(spark, data_dir, [load_model(spark, data_dir, model) for model in models], output_dir)
 
 
-def _merge_scores(spark: SparkSession, data_dir: str, models: Sequence[Classifier], output_dir: str | None) -> DataFrame:
-    needed = dict.fromkeys(name for model in models for name in model.input_names)
+def _merge_scores(
+    spark: SparkSession, data_dir: str, models: Sequence[Classifier], output_dir: str | None
+) -> DataFrame:
+    needed = dict.fromkeys(name for model in models for name in model.needed_columns)
     commits = CommitLog(spark, f"{output_folder(spark, output_dir)}/scored_table")
     table = ScoredTable(commits, read_event_table(spark, data_dir, needed))
     for model in models:
@@ -199,7 +203,7 @@ def append_model_scores(
     main_model: str = "bdt_main",
     untagged_model: str = "bdt_untagged",
 ) -> DataFrame:
-    """Put the scores of the main and the untagged model side by side; then let the main one catch up on what is left."""
+    """Put the scores of the main and the untagged model side by side; then let the main one catch up, if need be."""
     main, untagged = load_model(spark, data_dir, main_model), load_model(spark, data_dir, untagged_model)
     return _merge_scores(spark, data_dir, [main, untagged, main], output_dir).select(
         "row_id",

@@ -43,14 +43,20 @@ def boosting_events(dataset: Dataset, config: Config) -> DataFrame:
     return events.withColumns({"label": model_label(config), "fold": split_fold()})
 
 
-def fit_boosted(run: RunFolder, dataset: Dataset, config: Config, start_from: Forest | None = None) -> Classifier:
+def fit_boosted(
+    run: RunFolder,
+    dataset: Dataset,
+    config: Config,
+    start_from: Forest | None = None,
+    earlier: Classifier | None = None,
+) -> Classifier:
     """Train on the dataset's train split, stopping by its test split, and save the model and its metrics per round."""
     fit = Fit(config.boosting, tuple(range(len(dataset.scaler.names))), TEST_FOLD)
     with binned_events(boosting_events(dataset, config), config.boosting, TEST_FOLD, start_from) as binned:
         (boosted,) = binned.boost(len(config.model_classes), [fit])
     new_rounds = boosted.forest.rounds[-len(boosted.history) :]
     run.record_metrics({round_no: metrics._asdict() for round_no, metrics in zip(new_rounds, boosted.history)})
-    return run.save_trained(boosted.forest, dataset.scaler, config)
+    return run.save_trained(boosted.forest, dataset.scaler, config, earlier)
 
 
 class TrainedNet(NamedTuple):

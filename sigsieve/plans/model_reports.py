@@ -36,7 +36,7 @@ def _scored_events(
     spark: SparkSession, data_dir: str, config: Config, model: str, samples: DataFrame | None = None
 ) -> DataFrame:
     classifier = load_model(spark, data_dir, model)
-    events = read_events(spark, data_dir, config, samples, classifier.input_names)
+    events = read_events(spark, data_dir, config, samples, classifier.needed_columns)
     return events.withColumn("probs", classifier.probabilities())
 
 
@@ -54,7 +54,7 @@ def evaluate_stored_model(
     """Write a model's full report to a new evaluation folder without training, and return its headline figures."""
     classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "evals")
     run.save(classifier, config)
-    events = read_events(spark, data_dir, config, needed=classifier.input_names)
+    events = read_events(spark, data_dir, config, needed=classifier.needed_columns)
     probs = classifier.probabilities().alias("probs")
     scored = run.store("scores", events.select("row_id", "label", "split", "weight", probs))
     report = write_report(run, data_dir, classifier, scored, config, {"model": model})
@@ -109,7 +109,7 @@ def boosting_validation_curve(
 ) -> DataFrame:
     """Show how a boosted model's train and test error and log loss change as its rounds are added."""
     classifier, keys = load_model(spark, data_dir, model), ["round_no", "split"]
-    events = read_events(spark, data_dir, config, needed=classifier.input_names)
+    events = read_events(spark, data_dir, config, needed=classifier.needed_columns)
     staged = events.select("*", F.explode(classifier.probabilities_by_round()).alias("round_no", "probs"))
     return metrics.weighted_losses(staged, keys).select(*keys, "n_events", "error", "log_loss")
 
@@ -135,7 +135,7 @@ def variation_efficiencies(
 ) -> DataFrame:
     """Show how each systematic variation shifts the share of a sample that passes the score cut."""
     classifier, choice = load_model(spark, data_dir, model), EventChoice.resolve(spark, data_dir, config)
-    collisions = read_event_table(spark, data_dir, config.features + config.factors + classifier.input_names)
+    collisions = read_event_table(spark, data_dir, config.features + config.factors + classifier.needed_columns)
     scored = choice.apply(collisions, all_trees=True).withColumn("probs", classifier.probabilities())
     return metrics.cut_efficiencies(scored, cut, is_nominal(choice.samples))
 

@@ -18,7 +18,9 @@ from sigsieve.sources.logs import read_lines
 from sigsieve.sources.population import Population
 from sigsieve.sources.tables import read_table
 
-_TESTED_SCHEMA = "member_id bigint, search_id bigint, results_path string, min_p_value double, n_masses int, fitness double"
+_TESTED_SCHEMA = (
+    "member_id bigint, search_id bigint, results_path string, min_p_value double, n_masses int, fitness double"
+)
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,12 +91,18 @@ def derive_delta_phis(spark: SparkSession, data_dir: str, output_dir: str | None
     return written.select("event_id", "tree_name", *DELTA_PHI_COLUMNS)
 
 
-def salvage_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gather the sound ones among a folder's event files into a `collisions` table, and list the others as problems."""
+def salvage_event_files(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None, new_data_dir: str | None = None
+) -> DataFrame:
+    """Read a folder of event files in which some are damaged, add those to the problem files, and report on each.
+
+    With `new_data_dir`, the events of the sound files become the `collisions` table of that data folder.
+    """
     output_dir = output_folder(spark, output_dir)
-    checked = store_table(check_event_files(spark, data_dir), table_path(output_dir, "checked_files"))
+    checked = store_table(check_event_files(spark, files_dir), table_path(output_dir, "checked_files"))
     append_problem_files(checked.where(F.col("status") == "unreadable"), output_dir)
-    read_sound_events(spark, data_dir, checked).write.parquet(table_path(output_dir, "collisions"))
+    if new_data_dir:
+        read_sound_events(spark, files_dir, checked).write.parquet(table_path(new_data_dir, "collisions"))
     return checked
 
 

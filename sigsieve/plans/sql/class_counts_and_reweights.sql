@@ -5,4 +5,5 @@ WITH counts AS (
     GROUP BY ALL)
 SELECT split, label, side, n_events, (sum(n_events) OVER (PARTITION BY split, side))::BIGINT AS n_side, reweight
 FROM counts
-JOIN (SELECT label, sum(n_events) OVER () / nullif(n_events, 0) AS reweight FROM counts WHERE split = 'train') USING (label)
+JOIN (SELECT label, sum(n_events) OVER () / nullif(n_events, 0) AS reweight
+      FROM counts WHERE split = 'train') USING (label)

@@ -7,7 +7,8 @@ ranked AS (
               + (count(*) OVER (PARTITION BY model_name, split, class_no, value) - 1) / 2 AS place
     FROM cases),
 classes AS (
-    SELECT *, unnest([0, 1, 2, 3, 4]) AS class_no FROM (SELECT model_name, unnest(['train', 'test']) AS split FROM stored_models))
+    SELECT *, unnest([0, 1, 2, 3, 4]) AS class_no
+    FROM (SELECT model_name, unnest(['train', 'test']) AS split FROM stored_models))
 SELECT model_name, split, class_no, count(*) FILTER (label = class_no) AS n_positive,
        count(*) FILTER (label != class_no) AS n_negative, count(*) FILTER (predicted = class_no) AS n_predicted,
        (avg(place) FILTER (label = class_no) - (n_positive + 1) / 2) / nullif(n_negative, 0) AS auc

@@ -1,7 +1,9 @@
 WITH steps AS (
-    SELECT *, loss < least(lowest_before, 100) AS improves, unnest([5, 100]) AS patience FROM counted_steps WHERE kind = 'net'),
+    SELECT *, loss < least(lowest_before, 100) AS improves, unnest([5, 100]) AS patience
+    FROM counted_steps WHERE kind = 'net'),
 counters AS (
-    SELECT *, place - max(IF(improves, place, 0)) OVER (PARTITION BY training_id, patience ORDER BY place) AS idle FROM steps),
+    SELECT *, place - max(IF(improves, place, 0)) OVER (PARTITION BY training_id, patience ORDER BY place) AS idle
+    FROM steps),
 ends AS (
     SELECT training_id, patience, max(idle) > patience AS stopped,
            coalesce(min(step_no) FILTER (idle > patience), max(step_no)) AS last_step

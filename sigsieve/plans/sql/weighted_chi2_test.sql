@@ -1,7 +1,8 @@
 -- The p-value integrates the density of the square root of a chi-square variable by Simpson's rule.
 WITH bins AS (
     SELECT run_name, side, bin,
-           sum(IF(is_shown AND split = 'train', content, 0)) AS a, sum(IF(is_shown AND split = 'train', squares, 0)) AS u,
+           sum(IF(is_shown AND split = 'train', content, 0)) AS a,
+           sum(IF(is_shown AND split = 'train', squares, 0)) AS u,
            sum(IF(is_shown AND split = 'test', content, 0)) AS b, sum(IF(is_shown AND split = 'test', squares, 0)) AS v
     FROM ranged_bins GROUP BY ALL),
 totals AS (SELECT run_name, side, sum(a) AS ta, sum(b) AS tb FROM bins GROUP BY ALL),

@@ -1,4 +1,4 @@
-"""Prepared datasets: selected, standardised and shuffled events, stored with their scaler and reused while they hold."""
+"""Prepared datasets: selected, standardised and shuffled events, stored with their scaler and reused while sound."""
 
 from __future__ import annotations
 
@@ -49,7 +49,9 @@ class Dataset:
 
 
 def configured_scaler(events: DataFrame, config: Config, names: Sequence[str]) -> Scaler:
-    return fit_scaler(events, names) if config.scale_inputs else Scaler.identity(names)
+    if not config.scale_inputs:
+        return Scaler.identity(names)
+    return fit_scaler(events.where("split = 'train'") if config.scale_on_train else events, names)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class DatasetStore:
         return cls(spark, data_dir, f"{output_folder(spark, output_dir)}/datasets")
 
     def prepared(self, config: Config = DEFAULT_CONFIG) -> Dataset:
-        """All configured features, with label, factors and weight, in random order, stored by event-number split."""
+        """All configured features, with label, factors and weight, in random order, stored by split."""
 
         def build(events: DataFrame) -> Dataset:
             scaler = configured_scaler(events, config, config.features)
@@ -90,11 +92,11 @@ class DatasetStore:
         """The training inputs and then the constant variables, with `train_weight`, stored by an exact random split."""
 
         def build(events: DataFrame) -> Dataset:
+            events = with_exact_split(events, train_share, seed)
             scaler = configured_scaler(events, config, config.inputs)
             padded = F.concat(scaler.standardised(), array_of("0" for _ in config.constant_variables))
-            weighted = with_training_weights(with_exact_split(events, train_share, seed))
             train_weight = F.col("balanced_weight" if config.balance_weights else "unit_weight")
-            matrices = weighted.select(
+            matrices = with_training_weights(events).select(
                 "row_id", "label", "split", padded.alias("features"), "weight", train_weight.alias("train_weight")
             )
             return Dataset(matrices, scaler)
@@ -119,7 +121,9 @@ class DatasetStore:
             "entry_limit": config.entry_limit,
             "features": config.features,
             "factors": config.factors,
+            "train_share": config.train_share,
             "scale_inputs": config.scale_inputs,
+            "scale_on_train": config.scale_on_train,
             **details,
         }
         digest = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()[:16]

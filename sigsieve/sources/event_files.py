@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sigsieve.functions.numeric import quoted
 from sigsieve.operators.joins import lookup_join
-from sigsieve.sources.tables import SCHEMAS, table_path
+from sigsieve.sources.tables import SCHEMAS, small_table, table_path
 
 # A Parquet file ends with these bytes, and one without rows is no more than a small footer.
 _PARQUET_MAGIC = b"PAR1"
@@ -38,7 +38,8 @@ def check_event_files(spark: SparkSession, folder: str, schema: str = SCHEMAS["c
     """Each file's `file_path`, `status` ('read' or 'unreadable'), and the `n_rows` and `n_trees` that it delivers.
 
     Spark can skip what it fails to read, but it does so silently and keeps the rows before the damage. So every column
-    is decoded, and a file is sound only if as many rows come out as its footer promises.
+    is decoded, and a file is sound only if as many rows come out as its footer promises. The list of files is Spark's
+    own, since no scan shows files of zero bytes.
     """
     events = _readable_rows(spark, folder, schema)
     promised = events.groupBy("file_path").agg(F.count("*").alias("n_promised"))
@@ -50,14 +51,15 @@ def check_event_files(spark: SparkSession, folder: str, schema: str = SCHEMAS["c
         .groupBy("file_path")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("tree_name").cast("int").alias("n_trees"))
     )
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    is_small = F.col("length") <= _EMPTY_FILE_BYTES
+    contents = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     is_whole = F.expr(f"substring(content, -{len(_PARQUET_MAGIC)})") == F.lit(_PARQUET_MAGIC)
-    small = listing.where(is_small).select("_metadata.file_path", is_whole.alias("is_whole"))
-    large = listing.where(~is_small).select("_metadata.file_path", F.lit(False).alias("is_whole"))
+    small = contents.where(F.col("length") <= _EMPTY_FILE_BYTES)
+    # Scans spell a path without a host with one slash, where the listing has three.
+    listed = [[path.replace(":///", ":/", 1)] for path in events.inputFiles()]
     is_sound = "IF(n_promised IS NULL, is_whole, n_rows <=> n_promised)"
     return (
-        small.unionByName(large)
+        small_table(spark, listed, "file_path string")
+        .join(small.select("_metadata.file_path", is_whole.alias("is_whole")), "file_path", "left")
         .join(promised, "file_path", "left")
         .join(delivered, "file_path", "left")
         .selectExpr(

@@ -38,7 +38,9 @@ class EventChoice:
     selection_text: str | None
 
     @classmethod
-    def resolve(cls, spark: SparkSession, data_dir: str, config: Config, samples: DataFrame | None = None) -> EventChoice:
+    def resolve(
+        cls, spark: SparkSession, data_dir: str, config: Config, samples: DataFrame | None = None
+    ) -> EventChoice:
         """Look up the configured region, and `samples` or else the configuration's training samples."""
         if samples is None:
             samples = training_samples(read_table(spark, data_dir, "sample_registry"), config)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ from sigsieve.models.nets import Net
 from sigsieve.models.trees import LEAF, NODE, Forest, Tree
 from sigsieve.operators.scaling import Scaler
 from sigsieve.runtime import collect_bounded, concurrently
+from sigsieve.sources import files
 from sigsieve.sources.tables import SCHEMAS, read_table, table_path, write_records
 
 # Models are sent to every executor, so their size is bounded when they are read.
@@ -27,6 +29,7 @@ MAX_MODELS = 1_000
 MAX_TREE_NODES = 2_000_000
 MAX_INPUTS = 10_000
 
+_EARLIER_MODEL = "earlier_model"
 _SCALER_SCHEMA = "feature_no int, feature string, mean double, scale double"
 
 
@@ -64,7 +67,8 @@ def load_model(spark: SparkSession, data_dir: str, model: str | None) -> Classif
     held = load_models(spark, model)
     if len(held) != 1:
         raise ModelError(f"{model} is no run folder: it holds {len(held)} models")
-    return held[0]
+    earlier = f"{model}/{_EARLIER_MODEL}"
+    return replace(held[0], earlier=load_model(spark, data_dir, earlier)) if files.exists(spark, earlier) else held[0]
 
 
 def load_model_scaler(spark: SparkSession, data_dir: str, model: str) -> Scaler:
@@ -173,6 +177,8 @@ def save_model(spark: SparkSession, folder: str, model: Classifier) -> None:
     write_records(spark, table_path(folder, "tree_nodes"), nodes, SCHEMAS["tree_nodes"])
     write_records(spark, table_path(folder, "stored_models"), [record], SCHEMAS["stored_models"])
     save_scaler(spark, folder, model.scaler)
+    if model.earlier:
+        save_model(spark, f"{folder}/{_EARLIER_MODEL}", model.earlier)
 
 
 def _node_records(model: Classifier, tree: Tree) -> list[dict]:

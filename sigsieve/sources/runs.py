@@ -46,9 +46,11 @@ class RunFolder:
         day, time = f"{now:%Y-%m-%d}", f"{now:%H_%M_%S}_{uuid.uuid4().hex[:6]}"
         return cls(spark, output_dir, f"{output_dir}/{kind}/{day}/{time}", f"{day}_{time}")
 
-    def save_trained(self, predictor: Predictor, scaler: Scaler, config: Config) -> Classifier:
+    def save_trained(
+        self, predictor: Predictor, scaler: Scaler, config: Config, earlier: Classifier | None = None
+    ) -> Classifier:
         """Write a newly trained model with its scaler and configuration."""
-        model = Classifier(self.name, self.path, scaler, config.model_classes, predictor)
+        model = Classifier(self.name, self.path, scaler, config.model_classes, predictor, earlier)
         self.save(model, config)
         return model
 

@@ -44,7 +44,8 @@ class ResumableScoring:
         pending = checkpointed(trees.select(*TREE_KEY).join(finished, TREE_KEY, "left_anti"))
         # The ends are exact; the bounds between them only have to divide the work roughly.
         shares = [no / n_instalments for no in range(n_instalments)]
-        first, last, inner = pending.agg(F.min("file_id"), F.max("file_id"), F.percentile_approx("file_id", shares)).first()
+        bounds = pending.agg(F.min("file_id"), F.max("file_id"), F.percentile_approx("file_id", shares))
+        first, last, inner = bounds.first()
         if first is None:
             return 0
         ranges = list(pairwise(sorted({first - 1, *inner[1:], last})))[:stop_after]

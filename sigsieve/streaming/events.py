@@ -22,14 +22,16 @@ from sigsieve.streaming.arrivals import Arrivals
 
 _STATISTICS_SCHEMA = "scope string, feature string, n_events bigint, mean double, scale double"
 _HISTOGRAM_KEY = ["run_name", "split", "side", "bin"]
-_HISTOGRAM_SCHEMA = "run_name string, split string, side string, bin int, n_events bigint, expected double, error double"
+_HISTOGRAM_SCHEMA = (
+    "run_name string, split string, side string, bin int, n_events bigint, expected double, error double"
+)
 
 
 def score_arriving_events(
     spark: SparkSession, arrivals: Arrivals, output_dir: str, model: Classifier
 ) -> StreamingQuery:
     """Append every arriving event, with the model's class columns, to `scored_collisions`, by tree and exactly once."""
-    scored = with_scores(require_columns(arrivals.read(spark, "collisions"), model.input_names), model)
+    scored = with_scores(require_columns(arrivals.read(spark, "collisions"), model.needed_columns), model)
     writer = scored.withColumn("tree", F.col("tree_name")).writeStream.partitionBy("tree").format("parquet")
     return arrivals.start(writer.option("path", table_path(output_dir, "scored_collisions")), output_dir, "scoring")
 

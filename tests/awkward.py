@@ -89,7 +89,8 @@ def scored_events() -> list[dict]:
     names = ["C1N2_Wh_300.0_150.0", "C1N2_WhTruth_300.0_150.0", "C1N2_WhTruth_900.0_0.0", "C1N2_Whtruth_300.0_150.0"]
     events = [
         scored_event(
-            rng.choice([*edges, rng.random()]), rng.randrange(5), rng.choice([1e-5, 3e-5, -1e-5, 0.0]) * rng.uniform(1, 2),
+            rng.choice([*edges, rng.random()]), rng.randrange(5),
+            rng.choice([1e-5, 3e-5, -1e-5, 0.0]) * rng.uniform(1, 2),
             run_name="edges", split=rng.choice(["train", "test", "single"]), sample_name=rng.choice(names),
             batch_no=rng.randrange(4),
         )
@@ -115,7 +116,8 @@ def scored_events() -> list[dict]:
 
 
 def member(member_id: int, **values: object) -> dict:
-    place = {"member_id": member_id, "search_id": 1, "generation": 0, "member_no": member_id, "log_path": f"{member_id}.out"}
+    place = {"member_id": member_id, "search_id": 1, "generation": 0, "member_no": member_id}
+    place["log_path"] = f"{member_id}.out"
     genes = {"drop_variables": ["m_t"], "lam": 0.5, "alpha": 0.1, "max_depth": 4, "gamma": 0.0, "eta": 0.995}
     return place | genes | {"min_child_weight": 0.1, "colsample_bytree": 0.5, "n_rounds": 100} | values
 
@@ -146,7 +148,8 @@ def log_lines() -> list[dict]:
             "8.out": [f"{done}b"],
             "stray.out": [f"{done}a", "PValue in a log: 0.01"],
             "a/results.txt": [
-                "PValue signal KS: 0.2", "PValue background KS:\t.5\r", "PValue signal KS: nan", "PValue 1e", "PValue 1e999",
+                "PValue signal KS: 0.2", "PValue background KS:\t.5\r",
+                "PValue signal KS: nan", "PValue 1e", "PValue 1e999",
                 "PValue 1d", "pvalue 0.01", "PValue of the significance Wh_3_: 1.", f"{significance}300.0_1: 9",
                 f"{significance}3e2_2:  +1.5e0 ", f"{significance}300_3: nan", f"{significance}pilot: 2",
                 f"{significance}400_0: 1: 2", "significance Wh_5", "x" * 50_000 + " significance Wh_100_: 2",

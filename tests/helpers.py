@@ -20,7 +20,8 @@ from sigsieve.sources.tables import SCHEMAS
 NAN, INF = float("nan"), float("inf")
 
 _JET_COLUMNS = ["phi_met", *(f"phi_{k}jet" for k in (1, 2, 3, 4)), *(f"pt_{k}jet" for k in ("1b", "2b", 1, 2, 3, 4))]
-_LAYOUTS = SCHEMAS | {"jet_events": "event_id bigint, tree_name string, " + ", ".join(f"{c} double" for c in _JET_COLUMNS)}
+_JET_LAYOUT = "event_id bigint, tree_name string, " + ", ".join(f"{name} double" for name in _JET_COLUMNS)
+_LAYOUTS = SCHEMAS | {"jet_events": _JET_LAYOUT}
 
 
 def write_table(folder: Path, name: str, records: Iterable[dict], file_name: str | None = None, **options) -> None:
@@ -89,7 +90,7 @@ def assert_rows(got: DataFrame | Iterable[Sequence], wanted: Iterable[Sequence],
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     got, wanted = result.toArrow(), run_sql(statement, data_dir)
-    layouts = [[(field.name, getattr(field.type, "value_type", field.type)) for field in t.schema] for t in (got, wanted)]
+    layouts = [[(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema] for table in (got, wanted)]
     assert layouts[0] == layouts[1]
     assert_rows((row.values() for row in got.to_pylist()), (row.values() for row in wanted.to_pylist()))
 

@@ -26,16 +26,19 @@ def data_files(folder: str) -> set[Path]:
 
 def test_scored_events_keep_their_columns_and_skipped_trees_are_reported(spark, data_dir, out):
     application.apply_boosted_model(spark, data_dir, out)
-    collisions, written = read_table(spark, data_dir, "collisions"), spark.read.parquet(f"{out}/scored_collisions.parquet")
+    collisions = read_table(spark, data_dir, "collisions")
+    written = spark.read.parquet(f"{out}/scored_collisions.parquet")
     assert written.columns == [*collisions.columns, *load_model(spark, data_dir, "bdt_main").score_columns, "tree"]
     assert written.select(*collisions.columns).exceptAll(collisions).isEmpty()
     status = {(r["file_id"], r["tree_name"]): r["status"] for r in read_records(f"{out}/tree_status.parquet")}
-    assert (status[0, "Unfilled"], status[2, "Nominal"], status[3, "Nominal"]) == ("empty", "already_scored", "unreadable")
+    assert [status[0, "Unfilled"], status[2, "Nominal"]] == ["empty", "already_scored"]
+    assert status[3, "Nominal"] == "unreadable"
     assert read_records(f"{out}/problem_files.parquet") == [{"file_path": "/é.root"}]
 
 
 def test_one_tree_can_be_scored_alone(spark, data_dir):
-    assert {row.tree_name for row in application.apply_boosted_model(spark, data_dir, tree="JetScale_up").collect()} == {"JetScale_up"}
+    rows = application.apply_boosted_model(spark, data_dir, tree="JetScale_up").collect()
+    assert {row.tree_name for row in rows} == {"JetScale_up"}
 
 
 def test_nothing_is_overwritten(spark, data_dir, out):
@@ -62,7 +65,7 @@ def test_lists_are_read_from_csv_files_and_each_event_is_written_once(spark, dat
     (tmp_path / "lists/one.csv").write_text("/a.root,/a.root,/nowhere.root\r\n/h.root\r\n")
     (tmp_path / "lists/two.csv").write_text('"/a.root"')
     entries = application.apply_listed_files(spark, data_dir, out, csv_path=str(tmp_path / "lists"))
-    wanted = sorted(row["row_id"] for row in awkward.collisions() if (row["file_id"], row["tree_name"]) == (0, "Nominal"))
+    wanted = sorted(r["row_id"] for r in awkward.collisions() if (r["file_id"], r["tree_name"]) == (0, "Nominal"))
     scored = ("/a.root", "scored", len(wanted))
     assert_rows(entries.select("file_path", "status", "n_scored"), [scored, scored, ("/nowhere.root", "unknown", 0)])
     assert sorted(row["row_id"] for row in read_records(f"{out}/scored_collisions.parquet")) == wanted
@@ -120,5 +123,7 @@ def test_random_inputs_go_to_the_trees_unscaled(spark, tiny):
     rows = application.score_random_inputs(spark, tiny).collect()
     inputs = np.array([row.inputs for row in rows])
     assert inputs.shape == (100, 35) and 20 <= inputs.min() < 22 and 498 < inputs.max() < 500
-    assert np.array([row.probs for row in rows]) == pytest.approx(softmax(load_model(spark, tiny, "bdt_main").margins(inputs)))
-    assert rows == application.score_random_inputs(spark, tiny).collect() != application.score_random_inputs(spark, tiny, seed=1).collect()
+    margins = load_model(spark, tiny, "bdt_main").margins(inputs)
+    assert np.array([row.probs for row in rows]) == pytest.approx(softmax(margins))
+    assert rows == application.score_random_inputs(spark, tiny).collect()
+    assert rows != application.score_random_inputs(spark, tiny, seed=1).collect()

@@ -49,7 +49,7 @@ def greedy_tree(features, g, h, settings, depth=0):
         return slope(rows) ** 2 / (h[rows].sum() + settings.lam)
 
     everything, least = np.ones(len(g), bool), max(settings.min_child_weight, 1e-12)
-    cuts = [column < value for column in features.T for value in np.unique(column)] if depth < settings.max_depth else []
+    cuts = [column < value for column in features.T for value in np.unique(column) if depth < settings.max_depth]
     cuts = [cut for cut in cuts if min(h[cut].sum(), h[~cut].sum()) >= least]
     best = max(cuts, key=lambda cut: merit(cut) + merit(~cut), default=None)
     step = -slope(everything) / (h.sum() + settings.lam)
@@ -66,7 +66,8 @@ def test_boosting_matches_an_exhaustive_greedy_search(spark, sample, shard_rows,
     features, labels, is_test, weights = sample
     labels = np.minimum(labels, n_classes - 1)
     penalised = replace(EXHAUSTIVE, lam=1.5, alpha=0.7, gamma=0.8, min_child_weight=4.0, max_step=50.0, max_depth=4)
-    results = train(table(spark, (features, labels, is_test, weights)), n_classes, EXHAUSTIVE, penalised, shard_rows=shard_rows)
+    events = table(spark, (features, labels, is_test, weights))
+    results = train(events, n_classes, EXHAUSTIVE, penalised, shard_rows=shard_rows)
 
     fitted = ~is_test & (weights > 0)
     x, y, w = features[fitted], labels[fitted], weights[fitted]
@@ -80,7 +81,7 @@ def test_boosting_matches_an_exhaustive_greedy_search(spark, sample, shard_rows,
 
         probs = softmax(result.forest(features))
         losses, errors = -np.log(probs[np.arange(600), labels]), probs.argmax(axis=1) != labels
-        wanted = [np.average(of[rows], weights=weights[rows]) for rows in (~is_test, is_test) for of in (errors, losses)]
+        wanted = [np.average(of[at], weights=weights[at]) for at in (~is_test, is_test) for of in (errors, losses)]
         assert result.history[-1] == pytest.approx(wanted, abs=1e-5)
 
 

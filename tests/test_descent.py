@@ -27,7 +27,8 @@ IS_TEST = np.arange(1200) % 4 == 0
 def events(spark):
     """Signal is rare, but its events weigh ten times as much."""
     splits, weights = np.where(IS_TEST, "test", "train"), np.where(LABELS == 0, 10.0, 1.0)
-    return small_table(spark, zip(range(1200), FEATURES.tolist(), LABELS.tolist(), splits.tolist(), weights.tolist()), SCHEMA)
+    rows = zip(range(1200), FEATURES.tolist(), LABELS.tolist(), splits.tolist(), weights.tolist())
+    return small_table(spark, rows, SCHEMA)
 
 
 def mean_loss(net, rows):
@@ -40,7 +41,8 @@ def test_steps_on_the_whole_split_are_exact_adam_steps(events):
 
     net, m, v = start.with_parameters(start.parameters.astype(float)), 0, 0
     for t, step in enumerate(steps, start=1):
-        assert (step.train_loss, step.test_loss) == pytest.approx((mean_loss(net, ~IS_TEST), mean_loss(net, IS_TEST)), rel=1e-12)
+        assert step.train_loss == pytest.approx(mean_loss(net, ~IS_TEST), rel=1e-12)
+        assert step.test_loss == pytest.approx(mean_loss(net, IS_TEST), rel=1e-12)
         g = net.gradient(FEATURES[~IS_TEST], LABELS[~IS_TEST], np.full(900, 1 / 900))
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         net = net.with_parameters(net.parameters - 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8))
@@ -68,7 +70,8 @@ def test_averaged_shards_learn_and_test_labels_change_nothing(events):
     assert again[-1].net.parameters == pytest.approx(net.parameters, abs=1e-6)
 
     probs = Classifier("net", "", Scaler.identity("abc"), ("Signal", "b", "c"), net).probabilities(F.col("features"))
-    distances = score_distances(score_profile(events.withColumns({"probs": probs, "run_name": F.lit(""), "sample_name": F.lit("")})))
+    scored = events.withColumns({"probs": probs, "run_name": F.lit("run"), "sample_name": F.lit("sample")})
+    distances = score_distances(score_profile(scored))
     wanted = {"signal": epochs[-1].signal_distance, "background": epochs[-1].background_distance}
     assert dict(distances.select("side", "distance").collect()) == pytest.approx(wanted)
 
@@ -76,7 +79,8 @@ def test_averaged_shards_learn_and_test_labels_change_nothing(events):
 @pytest.mark.parametrize("weighting", ["class", "batch"])
 def test_weighting_makes_the_rare_class_count(events, weighting):
     def signal_recall(settings):
-        net = train_in_batches(events, Net.random([3, 8, 3], seed=0), replace(settings, batch_size=60), [10, 1, 1])[-1].net
+        settings = replace(settings, batch_size=60)
+        net = train_in_batches(events, Net.random([3, 8, 3], seed=0), settings, class_weights=[10, 1, 1])[-1].net
         return np.mean(net(FEATURES[LABELS == 0]).argmax(axis=1) == 0)
 
     assert signal_recall(replace(QUICK, weighting=weighting)) > signal_recall(QUICK) + 0.2

@@ -55,7 +55,8 @@ def test_chi2_p_value_holds_far_into_the_tail(spark):
     got = evaluate(spark, statistics.chi2_p_value("chi2", "ndf"), cases, "chi2 double, ndf int")
     assert got == pytest.approx([chi2_tail_in_closed_form(*case) for case in cases], rel=1e-10, abs=0)
     ends = [(0.0, 4), (2000.0, 4), (None, None), (1.0, 0)]
-    assert evaluate(spark, statistics.chi2_p_value("chi2", "ndf"), ends, "chi2 double, ndf int") == [1.0, 0.0, None, None]
+    got = evaluate(spark, statistics.chi2_p_value("chi2", "ndf"), ends, "chi2 double, ndf int")
+    assert got == [1.0, 0.0, None, None]
 
 
 def test_kolmogorov_p_value(spark):
@@ -84,7 +85,8 @@ def test_kolmogorov_p_value(spark):
 )
 def test_selections_follow_the_precedence_of_c(spark, condition, meaning):
     rows = list(itertools.product([-1.0, 0.0, 1.0, 2.0], repeat=3))
-    assert evaluate(spark, selection(condition, "abc"), rows, "a double, b double, c double") == [meaning(*r) for r in rows]
+    got = evaluate(spark, selection(condition, "abc"), rows, "a double, b double, c double")
+    assert got == [meaning(*row) for row in rows]
 
 
 # The attempts at injection are made up for the test.

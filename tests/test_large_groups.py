@@ -17,7 +17,8 @@ from tests.helpers import assert_rows, plan_of, write_table
 @pytest.mark.parametrize("section_size", [None, 1, 7])
 def test_running_aggregates_match_a_loop(spark, section_size):
     rng = random.Random(0)
-    rows = [(key, at, rng.choice([None, *range(-5, 9)])) for key, n in (("hot", 90), ("cold", 1)) for at in range(-3, n)]
+    ends = {"hot": 90, "cold": 1}
+    rows = [(key, at, rng.choice([None, *range(-5, 9)])) for key, end in ends.items() for at in range(-3, end)]
     section = F.floor(F.col("at") / section_size) if section_size else None
     values = {"sum": running_sum(F.col("x")), "min": running_min(F.col("x")), "max": running_max(F.col("x"))}
     got = with_preceding(small_table(spark, rows, "key string, at int, x int"), ["key"], ["at"], section, values)
@@ -26,7 +27,8 @@ def test_running_aggregates_match_a_loop(spark, section_size):
     for key, at, _ in rows:
         group = [(place, x) for other, place, x in rows if other == key and x is not None]
         before = [x for place, x in group if place < at]
-        wanted.append((key, at, sum(before), min(before, default=None), max(before, default=None), sum(x for _, x in group)))
+        total = sum(x for _, x in group)
+        wanted.append((key, at, sum(before), min(before, default=None), max(before, default=None), total))
     assert_rows(got.select("key", "at", "sum_before", "min_before", "max_before", "sum_total"), wanted)
 
 
@@ -46,10 +48,12 @@ def test_long_trainings_are_replayed_in_sections(spark, tmp_path):
 
 
 def test_large_generations_get_their_intervals_in_sections(spark):
-    members = spark.range(50).selectExpr("1 AS search_id", "0 AS generation", "id AS member_no", "double(id % 7 - 1) AS fitness")
+    rows = [(1, 0, no, no % 7 - 1.0) for no in range(50)]
+    members = small_table(spark, rows, "search_id bigint, generation int, member_no int, fitness double")
     columns = ["member_no", "range_from", "range_to", "chance"]
     whole = genetics.with_selection_intervals(members, None).select(*columns).collect()
-    assert_rows(genetics.with_selection_intervals(members, counter_sections(members, "member_no", 8)).select(*columns), whole)
+    in_sections = genetics.with_selection_intervals(members, counter_sections(members, "member_no", 8))
+    assert_rows(in_sections.select(*columns), whole)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

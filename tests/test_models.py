@@ -75,8 +75,10 @@ def test_nets_leave_events_with_gaps_unscored(spark):
     net = Net.from_layers([(np.eye(2), np.zeros(2))])
     model = Classifier("net", "", Scaler(("a", "b"), (1.0, 0.0), (2.0, 1.0)), ("Signal", "other"), net)
     mirrored = replace(model, predictor=net.with_parameters(-net.parameters))
-    events = small_table(spark, [(1.0, None), (1 + 2 * math.log(3), 0.0), (NAN, 0.0), (1.0, 0.0)], "a double, b double").coalesce(1)
-    assert [row[0] for row in events.select(model.probabilities()).collect()] == [None, pytest.approx([0.75, 0.25]), None, [0.5, 0.5]]
+    rows = [(1.0, None), (1 + 2 * math.log(3), 0.0), (NAN, 0.0), (1.0, 0.0)]
+    events = small_table(spark, rows, "a double, b double").coalesce(1)
+    probs = [row[0] for row in events.select(model.probabilities()).collect()]
+    assert probs == [None, pytest.approx([0.75, 0.25]), None, [0.5, 0.5]]
     both = scored_by_each(events, {"plain": model, "mirrored": mirrored}, "model").collect()
     assert [row.probs and row.probs[0] for row in both] == pytest.approx([None, None, 0.75, 0.25, None, None, 0.5, 0.5])
 

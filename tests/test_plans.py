@@ -39,7 +39,8 @@ def test_samples_trees_and_region_are_pushed_to_the_files(spark, tiny):
 
 
 def test_planning_an_application_reads_two_columns_of_the_events(spark, tiny):
-    assert "ReadSchema: struct<file_id:bigint,tree_name:string>" in explained(JOBS["tree_apply_status"](spark, tiny), "formatted")
+    plan = explained(JOBS["tree_apply_status"](spark, tiny), "formatted")
+    assert "ReadSchema: struct<file_id:bigint,tree_name:string>" in plan
 
 
 def test_selecting_and_standardising_stays_small_enough_for_the_jit(spark, tiny):

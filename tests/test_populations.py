@@ -35,7 +35,8 @@ def test_collecting_again_changes_only_what_is_new(spark, tiny, tmp_path, out):
     assert_rows(CommitLog(spark, f"{out}/unfinished_members").read("member_id bigint, reason string"), [(5, "no_log")])
 
     second = rated(tmp_path / "second", tiny, [awkward.member(1), awkward.member(2)], [7, 3])
-    assert_rows(populations.collect_fitness(spark, second, out).select("member_id", "fitness"), [(0, 1.0), (1, 7.0), (2, 3.0)])
+    merged = populations.collect_fitness(spark, second, out)
+    assert_rows(merged.select("member_id", "fitness"), [(0, 1.0), (1, 7.0), (2, 3.0)])
 
 
 def test_logs_can_be_read_from_text_files(spark, tiny, tmp_path):
@@ -44,14 +45,15 @@ def test_logs_can_be_read_from_text_files(spark, tiny, tmp_path):
     (logs / "0.out").write_text(f"starting\r\nDone, output saved to {logs}/run 1\r\n")
     (logs / "run 1/results.txt").write_text("significance Wh_300_0: 5\nPValue signal KS: 0.5\nsignificance Wh_300_0: 2")
     data_dir = data_folder(tmp_path / "data", tiny, search_members=[awkward.member(0, log_path=f"{logs}/0.out")])
-    assert_rows(populations.collect_fitness(spark, data_dir, logs_dir=str(logs)), [(0, 1, f"{logs}/run 1/results.txt", 0.5, 1, 600.0)])
+    collected = populations.collect_fitness(spark, data_dir, logs_dir=str(logs))
+    assert_rows(collected, [(0, 1, f"{logs}/run 1/results.txt", 0.5, 1, 600.0)])
 
 
 def test_resuming_keeps_stored_members_and_fills_the_gaps_once(spark, tiny, out):
     stored = {row.member_id: row for row in read_table(spark, tiny, "search_members").collect()}
     pool = populations.resume_search_pool(spark, tiny, out).collect()
     searches = {row.search_id for row in stored.values()}
-    assert sorted((row.search_id, row.member_no) for row in pool) == [(s, no) for s in sorted(searches) for no in range(100)]
+    assert sorted(row[:2] for row in pool) == [(search_id, no) for search_id in sorted(searches) for no in range(100)]
     kept, new = ([row for row in pool if row.status == status] for status in ("kept", "new"))
     assert {row.member_id for row in kept} == {no for no, row in stored.items() if row.generation == 0}
     assert all(row[gene] == stored[row.member_id][gene] for row in kept for gene in GENES)
@@ -67,7 +69,8 @@ def test_children_come_from_fit_parents_of_the_latest_generation(spark, tiny, tm
     unlike = {"drop_variables": ["amt2"], "lam": 1.9, "alpha": 0.9, "max_depth": 9, "gamma": 0.4, "eta": 0.999}
     unlike |= {"min_child_weight": 0.4, "colsample_bytree": 0.8, "n_rounds": 200}
     members = [awkward.member(no, generation=2, **(unlike if no == 3 else {})) for no in range(5)]
-    members += [awkward.member(5, generation=1), awkward.member(6, search_id=2), awkward.member(7, search_id=2, generation=1)]
+    members += [awkward.member(5, generation=1)]
+    members += [awkward.member(6, search_id=2), awkward.member(7, search_id=2, generation=1)]
     data_dir = rated(tmp_path / "data", tiny, members, [0, 1, -5, 3, None, 100, 1, None])
 
     children = populations.breed_next_generation(spark, data_dir, out).collect()
@@ -82,17 +85,21 @@ def test_children_come_from_fit_parents_of_the_latest_generation(spark, tiny, tm
 
 
 def test_draws_have_their_chances(spark, tiny, tmp_path):
-    members = read_table(spark, data_folder(tmp_path, tiny, search_members=map(awkward.member, (1, 3))), "search_members")
+    data_dir = data_folder(tmp_path, tiny, search_members=map(awkward.member, (1, 3)))
+    members = read_table(spark, data_dir, "search_members")
     intervals = genetics.with_selection_intervals(members.selectExpr("*", "double(member_no) AS fitness"), None)
     children = genetics.breed(intervals, n_children=6000).collect()
     couples = Counter((child.mother_no, child.father_no) for child in children)
-    assert {pair: n / 6000 for pair, n in couples.items()} == pytest.approx({(m, f): m * f / 16 for m, f in couples}, abs=0.02)
+    chances = {(mother, father): mother * father / 16 for mother in (1, 3) for father in (1, 3)}
+    assert {pair: n / 6000 for pair, n in couples.items()} == pytest.approx(chances, abs=0.02)
     assert Counter(child.cut for child in children) == pytest.approx(dict.fromkeys(range(9), 6000 / 9), rel=0.15)
-    assert Counter(gene for child in children for gene in child.mutated) == pytest.approx(dict.fromkeys(GENES, 120), rel=0.35)
+    mutations = Counter(gene for child in children for gene in child.mutated)
+    assert mutations == pytest.approx(dict.fromkeys(GENES, 120), rel=0.35)
 
 
 def results_of(out, run_name):
-    return [line for part in Path(out, f"results/run_name={run_name}").glob("*.txt") for line in part.read_text().splitlines()]
+    parts = Path(out, f"results/run_name={run_name}").glob("*.txt")
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_fitness_from_scores_follows_from_the_tests_and_significances(spark, small, tmp_path, out):
@@ -101,7 +108,8 @@ def test_fitness_from_scores_follows_from_the_tests_and_significances(spark, sma
     wanted = []
     for run in {row.run_name for row in tests}:
         lowest = min((row.p_value for row in tests if row.run_name == run and row.p_value is not None), default=None)
-        reach = {float(r.sample_name.split("_")[2]): r.z_scaled for r in sorted(significances) if r.run_name == run and "Wh_" in r.sample_name}
+        with_mass = [row for row in sorted(significances) if row.run_name == run and "Wh_" in row.sample_name]
+        reach = {float(row.sample_name.split("_")[2]): row.z_scaled for row in with_mass}
         is_overtrained = lowest is not None and lowest < 0.2
         wanted.append((run, lowest, len(reach), 0.0 if is_overtrained else sum((m * z for m, z in reach.items()), 0.0)))
     assert_rows(score_reports.fitness_from_scores(spark, small, out), wanted)

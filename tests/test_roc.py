@@ -23,12 +23,13 @@ def hard_scores():
         "crowded beyond floats": 0.2 + 1e-13 * lean,
         "out of range": 4 * lean - 2,
     }
-    rows = [(run, no, int(labels[no]), [x, 1 - x]) for run, scores in runs.items() for no, x in enumerate(scores.tolist())]
+    rows = [(run, no, int(labels[no]), [x, 1 - x]) for run in runs for no, x in enumerate(runs[run].tolist())]
     return rows + [("signal only", no, 0, [no / 7, 0.5]) for no in range(7)] + [("background only", 0, 1, [0.5, 0.5])]
 
 
 def table(spark, precision="float"):
-    return small_table(spark, hard_scores(), f"run string, event_id bigint, label int, probs array<{precision}>").repartition(5)
+    schema = f"run string, event_id bigint, label int, probs array<{precision}>"
+    return small_table(spark, hard_scores(), schema).repartition(5)
 
 
 def brute_force_areas(scored):
@@ -80,5 +81,6 @@ def test_the_approximate_jobs_agree_with_exact_counts(spark, small):
     assert_working_points_hold(points, read_scores(spark, small, "test"), "run_name")
 
     exact = roc.roc_areas(read_scores(spark, small, "train", "test"), ["run_name", "split"]).collect()
-    for estimate, area in zip(sorted(score_reports.approximate_roc_auc(spark, small).collect()), sorted(exact), strict=True):
+    estimates = score_reports.approximate_roc_auc(spark, small).collect()
+    for estimate, area in zip(sorted(estimates), sorted(exact), strict=True):
         assert tuple(estimate) == pytest.approx(tuple(area), abs=0.002)

@@ -44,16 +44,19 @@ def in_shuffled_deliveries(inbox, make_table, watch, n_deliveries=2):
 
 
 def test_arriving_events_are_scored_once(spark, data_dir, inbox, out):
-    got = in_shuffled_deliveries(inbox, awkward.collisions, lambda: watching.watch_and_score(spark, data_dir, inbox, out))
+    watch = partial(watching.watch_and_score, spark, data_dir, inbox, out)
+    got = in_shuffled_deliveries(inbox, awkward.collisions, watch)
     model = load_model(spark, data_dir, "bdt_main")
     scored = with_scores(read_table(spark, data_dir, "collisions"), model)
     assert_rows(got, scored.select("row_id", "tree_name", *plain_score_columns(model)).collect())
 
 
 def test_scaler_statistics_are_those_of_one_pass(spark, data_dir, inbox, out):
-    got = in_shuffled_deliveries(inbox, awkward.collisions, lambda: watching.watch_scaler_statistics(spark, data_dir, inbox, out))
+    watch = partial(watching.watch_scaler_statistics, spark, data_dir, inbox, out)
+    got = in_shuffled_deliveries(inbox, awkward.collisions, watch)
     events = read_events(spark, data_dir).withColumn("scope", F.expr("explode(array('all', string(label)))"))
-    assert_rows(got, scaling.scaler_table(scaling.feature_moments(events, FEATURES, ["scope"]), FEATURES, ["scope"]).collect())
+    moments = scaling.feature_moments(events, FEATURES, ["scope"])
+    assert_rows(got, scaling.scaler_table(moments, FEATURES, ["scope"]).collect())
 
 
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, data_dir, inbox, out, monkeypatch):
@@ -69,21 +72,25 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, data_dir, inb
         watching.watch_score_histograms(spark, inbox, out)
     deliver(inbox, "scored_events", records[1::2])
 
-    keys, profile = ["run_name", "split", "side"], score_shapes.score_profile(usable_scores(read_table(spark, data_dir, "scored_events")))
+    keys = ["run_name", "split", "side"]
+    profile = score_shapes.score_profile(usable_scores(read_table(spark, data_dir, "scored_events")))
     wanted = score_shapes.rebin(profile, keys, score_shapes.flow_percent_bin(20))
     wanted = wanted.select(*keys, "bin", "n_events", *score_shapes.expected_yields())
     assert_rows(watching.watch_score_histograms(spark, inbox, out), wanted.collect())
 
 
 def test_fitness_is_that_of_all_lines(spark, data_dir, inbox, out):
-    got = in_shuffled_deliveries(inbox, awkward.log_lines, lambda: watching.watch_fitness(spark, data_dir, inbox, out), 3)
-    wanted = fitness.evaluated_members(read_table(spark, data_dir, "search_members"), read_table(spark, data_dir, "log_lines"))
+    watch = partial(watching.watch_fitness, spark, data_dir, inbox, out)
+    got = in_shuffled_deliveries(inbox, awkward.log_lines, watch, 3)
+    members, lines = read_table(spark, data_dir, "search_members"), read_table(spark, data_dir, "log_lines")
+    wanted = fitness.evaluated_members(members, lines)
     assert_rows(got, wanted.select("member_id", "results_path", "fitness").collect())
 
 
 def test_late_lines_add_correct_and_remove_a_member_s_fitness(spark, data_dir, inbox, out):
     def after(path, line_no, text):
-        deliver(inbox, "log_lines", [{"file_path": path, "line_no": line_no, "line_text": text, "logged_at": awkward.NOON}])
+        line = {"file_path": path, "line_no": line_no, "line_text": text, "logged_at": awkward.NOON}
+        deliver(inbox, "log_lines", [line])
         return [tuple(row) for row in watching.watch_fitness(spark, data_dir, inbox, out).collect()]
 
     assert after("a/results.txt", 3, "significance Wh_100_0: 2") == []

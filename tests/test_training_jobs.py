@@ -75,7 +75,8 @@ def test_continued_boosting_keeps_the_old_trees_and_lowers_the_loss(spark, small
     assert sum(weights.get(r.row_id, 0) * math.log(r.probs[r.label] / r.base_probs[r.label]) for r in rows) > 0
     base, extended = load_model(spark, small, "bdt_shallow"), load_model(spark, small, str(only_run(out)))
     assert extended.scaler == base.scaler and len(extended.predictor.trees) > len(base.predictor.trees)
-    assert all(np.array_equal(old.nodes, kept.nodes) for old, kept in zip(base.predictor.trees, extended.predictor.trees))
+    for old, kept in zip(base.predictor.trees, extended.predictor.trees):
+        assert np.array_equal(old.nodes, kept.nodes)
 
 
 def test_only_a_fitting_model_is_continued(spark, tiny):
@@ -86,7 +87,9 @@ def test_only_a_fitting_model_is_continued(spark, tiny):
 
 
 def test_training_on_an_earlier_score(spark, small, out):
-    assert_separates_classes(boosted_training.train_on_earlier_score(spark, small, out).collect())
+    rows = boosted_training.train_on_earlier_score(spark, small, out).collect()
+    assert_separates_classes(rows)
+    assert_saved_model_agrees(spark, small, only_run(out), rows)
     assert json.loads((only_run(out) / "config.json").read_text())["earlier_model"] == "net_main"
     assert load_model(spark, small, str(only_run(out))).input_names[35:] == ("earlier_score",)
 
@@ -118,7 +121,8 @@ def test_a_faulty_configuration_does_not_stop_the_others(spark, tiny, tmp_path,
     texts = {"brief": BRIEF.to_json(), "broken": "{", "empty_region": '{"region": "out_of_reach"}'}
     for name, text in texts.items():
         (tmp_path / f"{name}.json").write_text(text)
-    outcomes = boosted_training.train_each_config(spark, tiny, str(tmp_path), out).select("config_name", "status", "n_features")
+    outcomes = boosted_training.train_each_config(spark, tiny, str(tmp_path), out)
+    outcomes = outcomes.select("config_name", "status", "n_features")
     assert_rows(outcomes, [("brief", "trained", 35), ("broken", "failed", None), ("empty_region", "failed", None)])
     assert names_in(only_run(out)) >= MODEL_FILES
     problems = [record["problem"] for record in read_records(only_run(out, "batches") / "trainings.parquet")]
