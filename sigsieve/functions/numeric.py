@@ -47,11 +47,12 @@ def product_of(terms: Iterable[str]) -> Column:
 
 
 def all_finite(terms: Iterable[str]) -> Column:
-    """True unless a term is null, NaN or infinite. Spark orders NaN above infinity, so one comparison covers both."""
-    return F.expr(" AND ".join(f"abs({term}) < double('inf')" for term in terms))
+    """True unless a term is null, NaN or infinite: only finite numbers leave a product that starts with 0 at 0."""
+    return product_of(["0", *terms]) == 0
 
 
 def finite_or_null(name: str) -> Column:
+    """Spark orders NaN above infinity, so one comparison rules out both."""
     return F.expr(f"IF(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
 
 

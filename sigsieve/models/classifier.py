@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsieve.config import Config, ConfigError, require
@@ -24,6 +25,9 @@ from sigsieve.runtime import ship_library
 # only if it has a true attribute `accepts_missing`.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
+# How much of models a task is sent at a time.
+MODEL_BYTES_PER_PASS = 128 * 2**20
+
 
 class ModelError(ConfigError):
     """A model is missing, or its parts don't fit together."""
@@ -137,16 +141,24 @@ class Classifier:
         return F.arrow_udf(score, "array<" * depth + "double" + ">" * depth)(standardised)
 
 
-def scored_by_each(events: DataFrame, models: Mapping[int | str, Classifier], key: str) -> DataFrame:
+def scored_by_each(
+    events: DataFrame, models: Mapping[int | str, Classifier], key: str, bytes_per_pass: int = MODEL_BYTES_PER_PASS
+) -> DataFrame:
     """Every event once per model, with the model's key in column `key` and its `probs`.
 
-    The events are read once, and models that share a scaler also share one transfer of their inputs to Python.
+    As many models as fit in `bytes_per_pass` share one pass over the events, and those among them that have the same
+    scaler also share one transfer of their inputs to Python.
     """
-    families = defaultdict(dict)
+    passes, room = [], -1
     for name, model in models.items():
-        families[model.scaler, model.earlier, model.class_names, model.kind][name] = model
-    scores = [_probabilities_by_model(family) for family in families.values()]
-    return events.select("*", F.explode(F.map_concat(*scores)).alias(key, "probs"))
+        size = getattr(model.predictor, "n_bytes", 0)
+        if size > room:
+            passes.append(defaultdict(dict))
+            room = bytes_per_pass
+        passes[-1][model.scaler, model.earlier, model.class_names, model.kind][name] = model
+        room -= size
+    scores = [F.map_concat(*map(_probabilities_by_model, families.values())) for families in passes]
+    return reduce(DataFrame.union, [events.select("*", F.explode(by_model).alias(key, "probs")) for by_model in scores])
 
 
 def _probabilities_by_model(family: Mapping[int | str, Classifier]) -> Column:

@@ -43,6 +43,10 @@ class Net:
     def with_parameters(self, parameters: np.ndarray) -> Net:
         return Net(self.sizes, parameters)
 
+    @property
+    def n_bytes(self) -> int:
+        return self.parameters.nbytes
+
     @property
     def layers(self) -> list[Layer]:
         """Views of the parameter vector."""

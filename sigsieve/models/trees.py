@@ -66,14 +66,16 @@ class Forest:
     kind: ClassVar[str] = "boosted"
     accepts_missing: ClassVar[bool] = True
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(tree.nodes.nbytes for tree in self.trees)
+
     @property
     def rounds(self) -> list[int]:
         return sorted({tree.round_no for tree in self.trees})
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        margins = np.zeros((len(inputs), self.n_outputs))
-        for margins in self.after_each_round(inputs):
-            pass
+        *_, margins = self.after_each_round(inputs)
         return margins
 
     def after_each_round(self, inputs: np.ndarray) -> Iterator[np.ndarray]:

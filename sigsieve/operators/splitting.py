@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sigsieve.config import SEED, Config, require
 from sigsieve.functions.draws import random_bits, uniform
 from sigsieve.operators.ordering import running_sum, with_preceding
+from sigsieve.runtime import checkpointed
 
 SPLITS = ("train", "test")
 TRAIN_SHARE = 0.8
@@ -38,11 +39,12 @@ def with_random_places(events: DataFrame, keys: list[str], seed: int = SEED) ->
     """Add `place`, an event's position from 0 in a uniformly random order of its group, and the group's `size`.
 
     The leading bits of the random sort key cut each group into equal sections, several for every shuffle partition.
+    The events are needed twice, to count and to rank, so they are checkpointed; pass only the columns that are wanted.
     """
     draw = _order_key(seed)
     n_sections = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SECTIONS_PER_PARTITION
     section = F.shiftright(draw, 64 - n_sections.bit_length())
-    counted = with_preceding(events, keys, [draw], section, {"events": running_sum(F.lit(1))})
+    counted = with_preceding(checkpointed(events), keys, [draw], section, {"events": running_sum(F.lit(1))})
     return counted.withColumnsRenamed({"events_before": "place", "events_total": "size"})
 
 

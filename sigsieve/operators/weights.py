@@ -20,14 +20,13 @@ def _by_split(values: Mapping[str, float | None]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("double"))
 
 
-def with_training_weights(events: DataFrame, weight: Column | None = None) -> DataFrame:
+def with_training_weights(events: DataFrame) -> DataFrame:
     """Add `unit_weight` and `balanced_weight`, both worked out per split.
 
     Unit weights have squares that sum to 1. Balanced weights also scale the signal to the background's total, and are
     null for signal whose total is 0. The few sums become constants of the plan, so no event is shuffled.
     """
-    weight = F.col("weight") if weight is None else weight
-    is_signal = F.col("label") == 0
+    weight, is_signal = F.col("weight"), F.col("label") == 0
     sums = events.groupBy("split").agg(
         F.sqrt(F.sum(weight * weight)).alias("norm"),
         F.try_divide(F.sum(F.when(~is_signal, weight).otherwise(0.0)), F.sum(F.when(is_signal, weight))).alias("boost"),

@@ -1,4 +1,4 @@
-"""Judging trained models, and the inputs they are trained on, by today's events."""
+"""Assessing trained models, and the inputs they are trained on, by today's events."""
 
 from __future__ import annotations
 

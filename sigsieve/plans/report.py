@@ -29,7 +29,7 @@ class Report(NamedTuple):
 def write_report(
     run: RunFolder, data_dir: str, model: Classifier, scored: DataFrame, config: Config, settings: Mapping[str, object]
 ) -> Report:
-    """Write the tables by which a model is judged, its results file, and its line among the run summaries.
+    """Write the tables by which a model is assessed, its results file, and its line among the run summaries.
 
     `scored` holds the train and test events with `label`, `weight` and `probs`, and should be stored already, since it
     is read several times. The configured signal samples are scored here.

@@ -6,5 +6,6 @@ events AS (
     SELECT IF(label BETWEEN 1 AND 4, 'SM', sample_name) AS series,
            greatest(floor(probs[1] * 100) - 49, 0)::INT AS bin, 139000 * weight AS term
     FROM preselected JOIN net_probs USING (row_id) WHERE is_nominal AND model_name = 'net_main')
-SELECT series, bin, count(term) AS n_events, coalesce(sum(term), 0) AS expected, coalesce(sqrt(sum(term * term)), 0) AS error
+SELECT series, bin, count(term) AS n_events, coalesce(sum(term), 0) AS expected,
+       coalesce(sqrt(sum(term * term)), 0) AS error
 FROM bins LEFT JOIN events USING (series, bin) GROUP BY ALL

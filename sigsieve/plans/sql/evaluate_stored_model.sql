@@ -1,9 +1,11 @@
 WITH events AS (SELECT * FROM main_scored WHERE is_nominal),
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY split ORDER BY score) + (count(*) OVER (PARTITION BY split, score) - 1) / 2 AS place
+    SELECT *, rank() OVER (PARTITION BY split ORDER BY score)
+              + (count(*) OVER (PARTITION BY split, score) - 1) / 2 AS place
     FROM events),
 bins AS (
-    SELECT side, floor(score * 20) AS bin, sum(IF(split = 'train', weight, 0)) AS a, sum(IF(split = 'test', weight, 0)) AS b
+    SELECT side, floor(score * 20) AS bin,
+           sum(IF(split = 'train', weight, 0)) AS a, sum(IF(split = 'test', weight, 0)) AS b
     FROM events WHERE score < 1 GROUP BY ALL),
 gaps AS (
     SELECT side, abs(sum(a) OVER (whole ORDER BY bin) / nullif(sum(a) OVER whole, 0)
@@ -18,7 +20,8 @@ figures AS (
     FROM events GROUP BY split
     UNION ALL
     SELECT 'signal_auc', split,
-           (avg(place) FILTER (label = 0) - (count(*) FILTER (label = 0) + 1) / 2) / nullif(count(*) FILTER (label > 0), 0)
+           (avg(place) FILTER (label = 0) - (count(*) FILTER (label = 0) + 1) / 2)
+               / nullif(count(*) FILTER (label > 0), 0)
     FROM ranked GROUP BY split
     UNION ALL
     SELECT 'ks_distance', side, max(gap) FROM gaps GROUP BY side)

@@ -1,4 +1,4 @@
--- Z squared is the integral over t from 0 to s of 2 ln(1 + tb / (b² + (t + b)σ²)). Where s is small beside b, the closed
+-- Z² is the integral over t from 0 to s of 2 ln(1 + tb / (b² + (t + b)σ²)). Where s is small beside b, the closed
 -- form cancels, and three-point Gauss quadrature of that integral is used instead.
 WITH cuts AS (SELECT *, unnest(range(50, 100))::INT AS cut_pct FROM usable_scores),
 above AS (SELECT *, IF(score >= cut_pct / 100, 139000 * weight, 0) AS term FROM cuts),

@@ -1,7 +1,8 @@
 WITH RECURSIVE units AS MATERIALIZED (
     SELECT model_name, layer_no, layer_no = n_layers AS is_last,
            unnest(layer.weights) AS weights, unnest(layer.bias) AS bias, generate_subscripts(layer.bias, 1) AS unit_no
-    FROM (SELECT model_name, len(layers) AS n_layers, unnest(layers) AS layer, generate_subscripts(layers, 1) AS layer_no
+    FROM (SELECT model_name, len(layers) AS n_layers,
+                 unnest(layers) AS layer, generate_subscripts(layers, 1) AS layer_no
           FROM stored_models)),
 forward AS (
     SELECT model_name, row_id, 1::BIGINT AS layer_no, false AS is_done, inputs

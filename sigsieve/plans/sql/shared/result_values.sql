@@ -9,5 +9,5 @@ WITH texts AS (
     WHERE suffix(file_path, '/results.txt') AND regexp_matches(line_text, 'PValue|significance'))
 SELECT file_path, line_no, metric, TRY_CAST(words[2] AS DOUBLE) AS mass, TRY_CAST(words[1] AS DOUBLE) AS value
 FROM texts
-WHERE words = list_filter(words, lambda word: regexp_full_match(word, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+WHERE words = list_filter(words, lambda word: regexp_full_match(word, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                                               AND isfinite(TRY_CAST(word AS DOUBLE)))

@@ -33,18 +33,21 @@ class CommitLog:
     spark: SparkSession
     root: str
 
-    def _names(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/{_MARKERS}")
+    def _newest_first(self) -> Iterator[str]:
+        return files.names_from_last(self.spark, f"{self.root}/{_MARKERS}")
 
     def next_number(self) -> int:
-        names = self._names()
-        return int(names[-1].partition("-")[0]) + 1 if names else 0
+        newest = next(self._newest_first(), None)
+        return int(newest.partition("-")[0]) + 1 if newest else 0
 
     def folders(self) -> list[str]:
         """The committed folders from the last snapshot on, oldest first."""
-        names = self._names()
-        start = max((at for at, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
-        return [f"{self.root}/{name}" for name in names[start:]]
+        folders = []
+        for name in self._newest_first():
+            folders.append(f"{self.root}/{name}")
+            if name.endswith(_SNAPSHOT):
+                break
+        return folders[::-1]
 
     @contextmanager
     def commit(self, number: int | None = None, snapshot: bool = False) -> Iterator[str]:

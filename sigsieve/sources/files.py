@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
@@ -24,12 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of a few files; none if the folder is missing."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order, each fetched only when asked for; none if the folder is missing."""
+    file_system, pattern = locate(spark, f"{folder}/*")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern)))
 
 
 def footprint(spark: SparkSession, path: str) -> dict[str, int] | None:

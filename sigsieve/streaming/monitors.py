@@ -7,6 +7,8 @@ to a stored history, and the batch operators work out afresh just the members or
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,29 +27,46 @@ _STATUS_SCHEMA = (
 )
 
 
-def _history_of(history: DataFrame, key: str, touched: DataFrame) -> DataFrame:
-    """The history of the touched keys. Their range goes to the scan, which skips the files of long-finished work."""
-    low, high = touched.agg(F.min(key), F.max(key)).first()
-    in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return in_range.join(touched.select(key).distinct(), key, "left_semi")
+@dataclass(frozen=True)
+class History:
+    """The rows of all batches so far. Every so often they are merged into files in the order of `key`."""
+
+    commits: CommitLog
+    schema: str
+    key: str
+    merge_every: int = 100
+
+    def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch, once even if it is replayed, and return its distinct keys."""
+        if len(self.commits.folders()) >= self.merge_every:
+            self.commits.append(self.rows().orderBy(self.key), 2 * batch_no, snapshot=True)
+        self.commits.append(rows, 2 * batch_no + 1)
+        return self.commits.read_latest(self.schema).select(self.key).distinct()
+
+    def rows(self) -> DataFrame:
+        return self.commits.read(self.schema)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys. Their range goes to the scan, which skips the files of long-finished work."""
+        low, high = keys.agg(F.min(self.key), F.max(self.key)).first()
+        return self.rows().where(F.col(self.key).between(F.lit(low), F.lit(high))).join(keys, self.key, "left_semi")
 
 
 def follow_fitness(spark: SparkSession, arrivals: Arrivals, output_dir: str, members: DataFrame) -> StreamingQuery:
     """Keep the fitness of `members` current while the lines of their logs and results files arrive, in any order."""
-    history, table = CommitLog(spark, f"{output_dir}/line_history"), _fitness_table(spark, output_dir)
+    history = History(CommitLog(spark, f"{output_dir}/line_history"), _LINE_SCHEMA, "file_path")
 
     def update(batch: DataFrame, batch_no: int) -> None:
         telling = fitness.done_lines(batch).union(fitness.results_lines(batch))
-        history.append(telling.select("file_path", "line_no", "line_text").distinct(), batch_no)
-        lines, arrived = history.read(_LINE_SCHEMA), history.read_latest(_LINE_SCHEMA).select("file_path").distinct()
+        arrived = history.add(telling.select("file_path", "line_no", "line_text").distinct(), batch_no)
 
         # A log is touched if it, or the results file that it names, has got a line.
-        logs = fitness.log_outcomes(fitness.done_lines(lines))
+        logs = fitness.log_outcomes(fitness.done_lines(history.rows()))
         watched = logs.withColumn("file_path", F.explode(F.array("log_path", "results_path")))
         touched = checkpointed(watched.join(arrived, "file_path", "left_semi").drop("file_path").distinct())
-        results = _history_of(lines, "file_path", touched.selectExpr("results_path AS file_path"))
+        results = history.rows_of(touched.selectExpr("results_path AS file_path").distinct())
         changed = touched.join(members, "log_path").join(fitness.results_fitness(results), "results_path", "left")
-        table.upsert(changed, removed=F.col("fitness").isNull(), number=batch_no)
+        _fitness_table(spark, output_dir).upsert(changed, removed=F.col("fitness").isNull(), number=batch_no)
 
     writer = arrivals.read(spark, "log_lines").writeStream.foreachBatch(update)
     return arrivals.start(writer, output_dir, "live_fitness")
@@ -63,12 +82,11 @@ def current_fitness(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def follow_losses(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep every training's latest loss, best step and steps without improvement current while loss records arrive."""
-    history, table = CommitLog(spark, f"{output_dir}/step_history"), _status_table(spark, output_dir)
+    history = History(CommitLog(spark, f"{output_dir}/step_history"), _STEP_SCHEMA, "training_id")
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        history.append(stopping.latest_records(batch), batch_no)
-        steps = _history_of(history.read(_STEP_SCHEMA), "training_id", history.read_latest(_STEP_SCHEMA))
-        table.upsert(stopping.training_status(steps), number=batch_no)
+        touched = history.add(stopping.latest_records(batch), batch_no)
+        _status_table(spark, output_dir).upsert(stopping.training_status(history.rows_of(touched)), number=batch_no)
 
     writer = arrivals.read(spark, "loss_history").writeStream.foreachBatch(update)
     return arrivals.start(writer, output_dir, "training_status")

@@ -80,6 +80,8 @@ def test_nets_leave_events_with_gaps_unscored(spark):
     probs = [row[0] for row in events.select(model.probabilities()).collect()]
     assert probs == [None, pytest.approx([0.75, 0.25]), None, [0.5, 0.5]]
     both = scored_by_each(events, {"plain": model, "mirrored": mirrored}, "model").collect()
+    apart = scored_by_each(events, {"plain": model, "mirrored": mirrored}, "model", bytes_per_pass=net.n_bytes)
+    assert [row.probs for row in apart.collect()] == [row.probs for row in both[::2] + both[1::2]]
     assert [row.probs and row.probs[0] for row in both] == pytest.approx([None, None, 0.75, 0.25, None, None, 0.5, 0.5])
 
 

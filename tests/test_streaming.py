@@ -1,6 +1,7 @@
 """Streams end where the batch operators do, whatever the order of arrival, and across restarts and replays."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,11 @@ from sigsieve.operators import fitness, scaling, score_shapes, stopping
 from sigsieve.operators.application import plain_score_columns, with_scores
 from sigsieve.operators.events import usable_scores
 from sigsieve.plans import watching
-from sigsieve.sources.commits import KeyedTable
+from sigsieve.sources.commits import CommitLog, KeyedTable
 from sigsieve.sources.events import read_events
 from sigsieve.sources.model_store import load_model
 from sigsieve.sources.tables import read_table
+from sigsieve.streaming.monitors import History
 from tests import awkward
 from tests.helpers import assert_rows, data_folder, write_table
 
@@ -103,3 +105,13 @@ def test_late_lines_add_correct_and_remove_a_member_s_fitness(spark, data_dir, i
 def test_training_status_is_that_of_all_records(spark, data_dir, inbox, out):
     got = in_shuffled_deliveries(inbox, awkward.loss_history, lambda: watching.watch_losses(spark, inbox, out), 3)
     assert_rows(got, stopping.training_status(read_table(spark, data_dir, "loss_history")).collect())
+
+
+def test_a_history_stays_whole_across_merges_and_replays(spark, out):
+    history = History(CommitLog(spark, out), "id bigint", "id", merge_every=2)
+    for batch_no in (0, 1, 2, 2, 3):
+        keys = history.add(spark.range(batch_no, batch_no + 2), batch_no)
+        assert_rows(keys, [(batch_no,), (batch_no + 1,)])
+    assert len(history.commits.folders()) == 2
+    assert sorted(row.id for row in history.rows().collect()) == [0, 1, 1, 2, 2, 3, 3, 4]
+    assert sorted(row.id for row in history.rows_of(keys).collect()) == [3, 3, 4]
