@@ -68,6 +68,7 @@ class RunFolder:
             for step_no, metrics in by_step.items()
             for metric, value in metrics.items()
         ]
+        write_records(self.spark, table_path(self.path, "metrics"), records, METRICS_SCHEMA)
         self._add_to("metrics", records, METRICS_SCHEMA)
 
     def record_summary(self, settings: Mapping[str, object], results: Mapping[str, float | None]) -> None:
