@@ -32,14 +32,14 @@ def array_of(terms: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(terms)}) AS array<double>)")
 
 
-def compiled_apart(wide: Column) -> Column:
-    """`wide` unchanged, but compiled on its own instead of being fused with the scan and filter before it.
+def unfused(wide: Column) -> Column:
+    """`wide` unchanged, but compiled apart from the scan and filter before it.
 
     Fusing arithmetic on dozens of columns gives one Java method of more than the 8,000 bytes up to which the JVM
-    compiles to machine code, and the whole stage then runs several times slower. Spark doesn't fuse array functions
-    that take a lambda, so the value is passed through one: a fold over no elements.
+    compiles to machine code, and the whole stage then runs several times slower. Spark doesn't fuse a projection that
+    holds a lambda, so `wide` is guarded by one that is always true. This works whatever the session's settings.
     """
-    return F.aggregate(F.array().cast("array<int>"), wide, lambda value, _: value)
+    return F.when(F.expr("forall(array(), nothing -> true)"), wide)
 
 
 def product_of(terms: Iterable[str]) -> Column:

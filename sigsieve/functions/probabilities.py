@@ -17,6 +17,11 @@ def signal_score(probs: Column) -> Column:
     return F.get(probs, 0).cast("double")
 
 
+def class_of(label: Column, n_classes: Column | int) -> Column:
+    """An event's class for a model of `n_classes`: to a model of two, all backgrounds are one."""
+    return F.least(label, F.lit(n_classes) - 1)
+
+
 def most_probable(probs: Column) -> Column:
     """The label with the largest probability; the lowest on ties."""
     return (F.array_position(probs, F.array_max(probs)) - 1).cast("int")

@@ -17,6 +17,7 @@ from sigsieve.config import Config, ConfigError, require
 from sigsieve.functions.names import score_prefix
 from sigsieve.functions.probabilities import signal_score
 from sigsieve.models.arrays import n_margins, softmax, to_lists, to_matrix
+from sigsieve.models.trees import Forest
 from sigsieve.operators.scaling import Scaler
 from sigsieve.runtime import ship_library
 
@@ -115,6 +116,7 @@ class Classifier:
 
     def probabilities_by_round(self) -> Column:
         """For boosted trees, a map from each round to the probabilities that it and all earlier rounds give."""
+        require(self.kind == Forest.kind, f"model {self.name!r} has no boosting rounds")
         return self.keyed_probabilities(self.predictor.rounds, self.predictor.after_each_round)
 
     def keyed_probabilities(self, keys: list, margins_of: Callable[[np.ndarray], Iterable[np.ndarray]]) -> Column:

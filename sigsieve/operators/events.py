@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import DEFAULT_CONFIG, LUMINOSITY, Config
 from sigsieve.functions.angles import delta_phi, matched_angle
-from sigsieve.functions.numeric import all_finite, compiled_apart, elements, finite_or_null, product_of, quoted
+from sigsieve.functions.numeric import all_finite, elements, finite_or_null, product_of, quoted, unfused
 from sigsieve.operators.splitting import configured_split
 
 DELTA_PHI_COLUMNS = tuple(f"new_phi{jet}_2ls" for jet in ("b1", "b2", "j1", "j2", "j3", "j4"))
@@ -78,7 +78,7 @@ def yields_by_region(events: DataFrame, samples: DataFrame, regions: Mapping[str
     """Events, expected yield and its error for every sample in every region, from one pass over the events."""
     names = F.lit(list(regions)).cast("array<string>")
     passing = (
-        events.withColumn("verdicts", compiled_apart(F.array(*regions.values()).cast("array<boolean>")))
+        events.withColumn("verdicts", unfused(F.array(*regions.values()).cast("array<boolean>")))
         .select("sample_name", "weight", F.posexplode_outer("verdicts").alias("region_no", "passes"))
         .where("passes")
     )
@@ -113,5 +113,5 @@ def with_delta_phis(jet_events: DataFrame) -> DataFrame:
     ]
     present = {name.lower() for name in jet_events.columns}
     new = {name: angle for name, angle in zip(DELTA_PHI_COLUMNS, angles) if name not in present}
-    deltas = {name: compiled_apart(delta_phi(phi_met, angle).cast("float")) for name, angle in new.items()}
+    deltas = {name: unfused(delta_phi(phi_met, angle).cast("float")) for name, angle in new.items()}
     return jet_events.withColumns(deltas)

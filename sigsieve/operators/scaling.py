@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigsieve.functions.numeric import array_of, compiled_apart, double_literal, quoted
+from sigsieve.functions.numeric import array_of, double_literal, quoted, unfused
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,11 @@ class Scaler:
         constants = constants or {}
         raw = [double_literal(constants[name]) if name in constants else quoted(name) for name in self.names]
         means, scales = map(double_literal, self.means), map(double_literal, self.scales)
-        return compiled_apart(array_of(f"({x} - {mean}) / {scale}" for x, mean, scale in zip(raw, means, scales)))
+        return array_of(f"({x} - {mean}) / {scale}" for x, mean, scale in zip(raw, means, scales))
+
+    def features(self) -> Column:
+        """`standardised`, for use as a column of its own rather than as the argument of a model."""
+        return unfused(self.standardised())
 
 
 def feature_moments(events: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

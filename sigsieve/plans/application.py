@@ -140,36 +140,42 @@ def apply_custom_model(
     return scored.withColumn("predicted", most_probable(F.col("probs")))
 
 
+def _resumable_scoring(spark: SparkSession, data_dir: str, output_dir: str | None, model: str) -> ResumableScoring:
+    classifier = load_model(spark, data_dir, model)
+    return ResumableScoring(
+        CommitLog(spark, f"{output_folder(spark, output_dir)}/instalments/{classifier.prefix}"),
+        read_event_table(spark, data_dir, classifier.needed_columns),
+        application.scorable(_listed_trees(spark, data_dir, classifier)),
+        classifier,
+    )
+
+
 def apply_in_instalments(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model: str = "bdt_main",
     n_instalments: int = 10,
-    stops: Sequence[int | None] = (None,),
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Score whatever trees the output folder still lacks, in instalments that outlast a stop, and sum up all its trees.
 
-    There is one run for each of `stops`, which ends after that many instalments, or with None when all is done.
+    `stop_after` ends this run after that many instalments, to fit a long scoring into short slots.
     """
-    classifier = load_model(spark, data_dir, model)
-    commits = CommitLog(spark, f"{output_folder(spark, output_dir)}/instalments/{classifier.prefix}")
-    scoring = ResumableScoring(commits, read_event_table(spark, data_dir, classifier.needed_columns), classifier)
-    trees = application.scorable(_listed_trees(spark, data_dir, classifier))
-    for stop_after in stops:
-        n_instalments = max(n_instalments - scoring.run(trees, n_instalments, stop_after), 1)
-    return scoring.events().groupBy(*TREE_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("row_id").alias("n_distinct"),
-        F.sum(quoted(classifier.score_columns[0])).alias("sum_score"),
-    )
+    scoring = _resumable_scoring(spark, data_dir, output_dir, model)
+    scoring.run(n_instalments, stop_after)
+    return scoring.summary()
 
 
 def apply_resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "bdt_main"
 ) -> DataFrame:
     """A restart drill: stop the scoring half way, resume it, run it once more, and sum up what the output holds."""
-    return apply_in_instalments(spark, data_dir, output_dir, model, n_instalments=2, stops=(1, None, None))
+    scoring = _resumable_scoring(spark, data_dir, output_dir, model)
+    scoring.run(n_instalments=2, stop_after=1)
+    scoring.run(n_instalments=1)
+    scoring.run(n_instalments=1)
+    return scoring.summary()
 
 
 def apply_in_turn(

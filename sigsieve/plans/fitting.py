@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import Config
+from sigsieve.functions.probabilities import class_of
 from sigsieve.learning.boosting import binned_events
 from sigsieve.learning.descent import Epoch, train_in_batches
 from sigsieve.learning.margins import Fit
@@ -25,7 +26,7 @@ from sigsieve.sources.runs import RunFolder
 
 def model_label(config: Config) -> Column:
     """The class that a model is trained to give an event."""
-    return F.least("label", F.lit(len(config.model_classes) - 1))
+    return class_of(F.col("label"), len(config.model_classes))
 
 
 def training_dataset(events: DataFrame, config: Config) -> Dataset:

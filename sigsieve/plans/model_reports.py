@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sigsieve.config import DEFAULT_CONFIG, Config
 from sigsieve.functions.binning import flow_bin
 from sigsieve.functions.names import sample_masses
-from sigsieve.functions.probabilities import SIDES, most_probable, signal_score
-from sigsieve.models.classifier import scored_by_each
+from sigsieve.functions.probabilities import SIDES, class_of, most_probable, signal_score
+from sigsieve.models.classifier import Classifier, scored_by_each
 from sigsieve.operators import input_shapes, metrics, roc, score_shapes
 from sigsieve.operators.events import is_nominal
 from sigsieve.operators.histograms import fill_bins, with_groups
@@ -32,12 +32,18 @@ COMPARED_SAMPLES = ("C1N2_Wh_300.0_150.0", "C1N2_Wh_350.0_200.0", "C1N2_Wh_400.0
 BACKGROUND_SERIES = "SM"
 
 
+def _events_for(
+    spark: SparkSession, data_dir: str, config: Config, model: Classifier, samples: DataFrame | None = None
+) -> DataFrame:
+    events = read_events(spark, data_dir, config, samples, model.needed_columns)
+    return events.withColumn("label", class_of(F.col("label"), len(model.class_names)))
+
+
 def _scored_events(
     spark: SparkSession, data_dir: str, config: Config, model: str, samples: DataFrame | None = None
 ) -> DataFrame:
     classifier = load_model(spark, data_dir, model)
-    events = read_events(spark, data_dir, config, samples, classifier.needed_columns)
-    return events.withColumn("probs", classifier.probabilities())
+    return _events_for(spark, data_dir, config, classifier, samples).withColumn("probs", classifier.probabilities())
 
 
 def _standardised(events: DataFrame, config: Config) -> DataFrame:
@@ -54,7 +60,7 @@ def evaluate_stored_model(
     """Write a model's full report to a new evaluation folder without training, and return its headline figures."""
     classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "evals")
     run.save(classifier, config)
-    events = read_events(spark, data_dir, config, needed=classifier.needed_columns)
+    events = _events_for(spark, data_dir, config, classifier)
     probs = classifier.probabilities().alias("probs")
     scored = run.store("scores", events.select("row_id", "label", "split", "weight", probs))
     report = write_report(run, data_dir, classifier, scored, config, {"model": model})
@@ -94,7 +100,7 @@ def compare_stored_models(spark: SparkSession, data_dir: str, config: Config = D
     """Score the same events with every stored model, and compare their ROC areas class by class."""
     models, keys = {model.name: model for model in load_models(spark, data_dir)}, ["model_name", "split"]
     scored = scored_by_each(read_events(spark, data_dir, config), models, "model_name")
-    scored = checkpointed(scored.select(*keys, "label", "probs"))
+    scored = checkpointed(scored.select(*keys, class_of(F.col("label"), F.size("probs")).alias("label"), "probs"))
     predicted = scored.groupBy(*keys, most_probable(F.col("probs")).alias("class_no")).agg(
         F.count("*").alias("n_predicted")
     )
@@ -109,7 +115,7 @@ def boosting_validation_curve(
 ) -> DataFrame:
     """Show how a boosted model's train and test error and log loss change as its rounds are added."""
     classifier, keys = load_model(spark, data_dir, model), ["round_no", "split"]
-    events = read_events(spark, data_dir, config, needed=classifier.needed_columns)
+    events = _events_for(spark, data_dir, config, classifier)
     staged = events.select("*", F.explode(classifier.probabilities_by_round()).alias("round_no", "probs"))
     return metrics.weighted_losses(staged, keys).select(*keys, "n_events", "error", "log_loss")
 

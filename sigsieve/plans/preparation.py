@@ -68,7 +68,7 @@ def prepare_single_samples(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, model: str = "bdt_main"
 ) -> DataFrame:
     """Load the configured signal samples for evaluation, standardised by a model's scaler rather than their own."""
-    features = load_model_scaler(spark, data_dir, model).standardised().alias("features")
+    features = load_model_scaler(spark, data_dir, model).features().alias("features")
     return read_single_samples(spark, data_dir, config).select("row_id", "sample_name", "label", features, "weight")
 
 
@@ -162,7 +162,7 @@ def quick_look_subset(
 ) -> DataFrame:
     """Draw at most `n_events` random events from each split, in single precision, for quick studies."""
     events = read_events(spark, data_dir, config)
-    features = configured_scaler(events, config, config.features).standardised().cast("array<float>")
+    features = configured_scaler(events, config, config.features).features().cast("array<float>")
     events = events.select(
         "row_id", "split", F.col("label").cast("bigint"), features.alias("features"), F.col("weight").cast("float")
     )

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets a task write its few trees or splits side by side, instead of sorting wide rows by them first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Searches and streams run the same few hundred plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets larger methods, which plans over many columns can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression triples the time it takes to build a plan.

@@ -39,7 +39,7 @@ class Dataset:
 
     @classmethod
     def standardise(cls, events: DataFrame, scaler: Scaler) -> Dataset:
-        return cls(events.withColumn("features", scaler.standardised()), scaler)
+        return cls(events.withColumn("features", scaler.features()), scaler)
 
     def restricted_to(self, names: Sequence[str]) -> Dataset:
         if tuple(names) == self.scaler.names:
@@ -80,7 +80,7 @@ class DatasetStore:
             scaler = configured_scaler(events, config, config.features)
             prepared = events.select(
                 "row_id", "sample_name", "entry_no", "label", "split", "weight",
-                scaler.standardised().alias("features"), array_of(map(quoted, config.factors)).alias("factors"),
+                scaler.features().alias("features"), array_of(map(quoted, config.factors)).alias("factors"),
             )
             return Dataset(shuffled(prepared, "split"), scaler)
 
@@ -94,7 +94,7 @@ class DatasetStore:
         def build(events: DataFrame) -> Dataset:
             events = with_exact_split(events, train_share, seed)
             scaler = configured_scaler(events, config, config.inputs)
-            padded = F.concat(scaler.standardised(), array_of("0" for _ in config.constant_variables))
+            padded = F.concat(scaler.features(), array_of("0" for _ in config.constant_variables))
             train_weight = F.col("balanced_weight" if config.balance_weights else "unit_weight")
             matrices = with_training_weights(events).select(
                 "row_id", "label", "split", padded.alias("features"), "weight", train_weight.alias("train_weight")

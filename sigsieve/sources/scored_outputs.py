@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigsieve.functions.numeric import quoted
 from sigsieve.models.classifier import Classifier
 from sigsieve.operators.application import TREE_KEY, events_of, with_scores, with_scores_in
 from sigsieve.runtime import checkpointed, concurrently
@@ -22,7 +23,7 @@ _TREE_SCHEMA = "file_id bigint, tree_name string"
 
 @dataclass(frozen=True)
 class ResumableScoring:
-    """One model's scores, written in instalments of whole trees.
+    """One model's scores for the events of `trees`, written in instalments of whole trees.
 
     An instalment commits its events together with the list of its trees. A stop therefore loses one instalment at
     most, leaves no part of a tree behind, and the next run can tell what is left without reading any scored event.
@@ -30,30 +31,38 @@ class ResumableScoring:
 
     commits: CommitLog
     collisions: DataFrame
+    trees: DataFrame
     model: Classifier
 
     def events(self) -> DataFrame:
         return self.commits.read(with_scores(self.collisions, self.model).schema, "events")
 
-    def run(self, trees: DataFrame, n_instalments: int, stop_after: int | None = None) -> int:
-        """Score those of `trees` that aren't finished, and return the number of instalments written.
+    def summary(self) -> DataFrame:
+        """For each written tree, its rows, its distinct events and the sum of its signal scores."""
+        return self.events().groupBy(*TREE_KEY).agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("row_id").alias("n_distinct"),
+            F.sum(quoted(self.model.score_columns[0])).alias("sum_score"),
+        )
+
+    def run(self, n_instalments: int, stop_after: int | None = None) -> None:
+        """Score the trees that aren't finished. All that a run knows of earlier ones is what they committed.
 
         Instalments are ranges of `file_id`, so each reads only its own files. `stop_after` ends the run early.
         """
         finished = self.commits.read(_TREE_SCHEMA, "trees")
-        pending = checkpointed(trees.select(*TREE_KEY).join(finished, TREE_KEY, "left_anti"))
+        pending = checkpointed(self.trees.select(*TREE_KEY).join(finished, TREE_KEY, "left_anti"))
         # The ends are exact; the bounds between them only have to divide the work roughly.
         shares = [no / n_instalments for no in range(n_instalments)]
         bounds = pending.agg(F.min("file_id"), F.max("file_id"), F.percentile_approx("file_id", shares))
         first, last, inner = bounds.first()
         if first is None:
-            return 0
+            return
         ranges = list(pairwise(sorted({first - 1, *inner[1:], last})))[:stop_after]
         for after, up_to in ranges:
             in_range = (F.col("file_id") > after) & (F.col("file_id") <= up_to)
             self._commit(self.collisions.where(in_range), pending.where(in_range))
             log.info("scored files %d to %d", after + 1, up_to)
-        return len(ranges)
 
     def _commit(self, collisions: DataFrame, trees: DataFrame) -> None:
         scored = with_scores(events_of(collisions, trees), self.model)

@@ -78,7 +78,7 @@ def test_only_the_model_s_own_inputs_can_be_pinned(spark, tiny):
 
 def test_a_crash_before_a_commit_loses_and_doubles_nothing(spark, tiny, out, monkeypatch):
     unbroken = application.apply_in_instalments(spark, tiny, n_instalments=1).collect()
-    partial = application.apply_in_instalments(spark, tiny, out, n_instalments=3, stops=[1]).collect()
+    partial = application.apply_in_instalments(spark, tiny, out, n_instalments=3, stop_after=1).collect()
     assert 0 < len(partial) < len(unbroken)
     finished = data_files(out)
 

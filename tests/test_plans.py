@@ -45,7 +45,7 @@ def test_planning_an_application_reads_two_columns_of_the_events(spark, tiny):
 
 def test_selecting_and_standardising_stays_small_enough_for_the_jit(spark, tiny):
     events = read_events(spark, tiny)
-    prepared = events.select("row_id", "label", "weight", fit_scaler(events, FEATURES).standardised())
+    prepared = events.select("row_id", "label", "weight", fit_scaler(events, FEATURES).features())
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(prepared, "codegen")))) < 8000
 
 

@@ -66,6 +66,10 @@ def test_trainings_in_one_output_folder_share_the_dataset_and_the_summaries(spar
 def test_boosted_binary(spark, small, out):
     assert_separates_sides(boosted_training.train_boosted_binary(spark, small, out).collect())
     assert load_model(spark, small, str(only_run(out))).class_names == ("Signal", "Background")
+    figures = model_reports.evaluate_stored_model(spark, small, model=str(only_run(out))).where("scope = 'test'")
+    assert dict(figures.select("metric", "value").collect())["log_loss"] == pytest.approx(
+        recorded(out, "test_log_loss")[-1], rel=1e-4
+    )
 
 
 def test_continued_boosting_keeps_the_old_trees_and_lowers_the_loss(spark, small, out):
