@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -51,11 +52,17 @@ def keyed(events: DataFrame, seed: int, precision: str) -> DataFrame:
     return events.select(F.col("features").cast(f"array<{precision}>"), "label", "weight", "fold", key.alias("key"))
 
 
-def to_blocks(events: DataFrame, convert: Callable[[Block], Block] = dict) -> RDD[Block]:
-    """Cut each partition of `keyed` events into blocks, and pass those through `convert`."""
+@contextmanager
+def cached_blocks(
+    events: DataFrame, storage: StorageLevel, convert: Callable[[Block], Block] = dict
+) -> Iterator[RDD[Block]]:
+    """Cut each partition of `keyed` events into blocks, pass those through `convert`, and keep them while in use."""
     ship_library(events.sparkSession)
-    packed = events.mapInArrow(partial(_pack, convert=convert), "block binary")
-    return packed.rdd.map(lambda row: pickle.loads(row.block))
+    packed = events.mapInArrow(partial(_pack, convert=convert), "block binary").rdd.persist(storage)
+    try:
+        yield packed.map(lambda row: pickle.loads(row.block))
+    finally:
+        packed.unpersist()
 
 
 def _pack(batches: Iterable[pa.RecordBatch], convert: Callable[[Block], Block]) -> Iterator[pa.RecordBatch]:

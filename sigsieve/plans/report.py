@@ -61,7 +61,8 @@ def write_report(
         lambda: run.store("score_histograms", score_shapes.score_densities(profile)),
         lambda: run.store("sample_histograms", score_shapes.sample_yields(profile)),
     )
-    run.write_results(p_value_lines(ks_tests).unionByName(significance_lines(significances)))
-    results = {f"{row.split}_signal_auc": row.auc for row in areas.collect()}
-    run.record_summary(settings, results | {f"{row.side}_ks_p_value": row.p_value for row in ks_tests.collect()})
+    lines = p_value_lines(ks_tests).unionByName(significance_lines(significances))
+    by_split, by_side, _ = concurrently(spark, areas.collect, ks_tests.collect, lambda: run.write_results(lines))
+    results = {f"{row.split}_signal_auc": row.auc for row in by_split}
+    run.record_summary(settings, results | {f"{row.side}_ks_p_value": row.p_value for row in by_side})
     return Report(profile, areas)
