@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 1_000_000
+# Bounds the broadcast list of salted keys. Smaller keys beyond it are joined without salt, and lose no rows.
 _HOT_KEYS = 100_000
 
 

@@ -1,5 +1,6 @@
 """End-to-end jobs.
 
-Every job is called as `job(spark, data_dir)` and returns its result as a DataFrame. Jobs that leave files behind also
-take an `output_dir`; without one they write to a new folder under `spark.checkpoint.dir`.
+A job takes a session and where its input lies, usually a `data_dir` of tables, and returns its result as a DataFrame.
+Jobs that leave files behind also take an `output_dir`; batch jobs without one write to a new folder under
+`spark.checkpoint.dir`. `fitting` and `report` hold the steps that the training jobs share.
 """
