@@ -34,7 +34,7 @@ BLOCK_ROWS = 80_000
 FAN_IN = 64
 CHECKPOINT_EVERY = 10
 
-TRAIN_FOLD, TEST_FOLD = 0, 1
+NO_FOLD, TRAIN_FOLD, TEST_FOLD = -1, 0, 1
 
 
 def split_fold() -> Column:

@@ -54,6 +54,7 @@ class Classifier:
     earlier: Classifier | None = None
 
     def __post_init__(self) -> None:
+        """Try the model, so that one that doesn't fit its classes fails here rather than on the executors."""
         self.margins(np.zeros((2, len(self.input_names))))
 
     @property

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import Config
 from sigsieve.functions.probabilities import class_of
-from sigsieve.learning.boosting import binned_events
+from sigsieve.learning.binning import binned_events
+from sigsieve.learning.boosting import boost
 from sigsieve.learning.descent import Epoch, train_in_batches
 from sigsieve.learning.margins import Fit
 from sigsieve.learning.shards import TEST_FOLD, split_fold
@@ -54,7 +55,7 @@ def fit_boosted(
     """Train on the dataset's train split, stopping by its test split, and save the model and its metrics per round."""
     fit = Fit(config.boosting, tuple(range(len(dataset.scaler.names))), TEST_FOLD)
     with binned_events(boosting_events(dataset, config), config.boosting, TEST_FOLD, start_from) as binned:
-        (boosted,) = binned.boost(len(config.model_classes), [fit])
+        (boosted,) = boost(binned, len(config.model_classes), [fit])
     new_rounds = boosted.forest.rounds[-len(boosted.history) :]
     run.record_metrics({round_no: metrics._asdict() for round_no, metrics in zip(new_rounds, boosted.history)})
     return run.save_trained(boosted.forest, dataset.scaler, config, earlier)

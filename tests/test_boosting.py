@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from sigsieve.config import BoostingSettings, ConfigError
-from sigsieve.learning import quantiles, shards
-from sigsieve.learning.boosting import BinnedEvents, binned_events
+from sigsieve.learning import boosting, quantiles, shards
+from sigsieve.learning.binning import binned_events
 from sigsieve.learning.margins import Fit, RoundTasks
 from sigsieve.models.arrays import softmax
 from sigsieve.sources.tables import small_table
@@ -36,7 +36,7 @@ def table(spark, sample):
 def train(events, n_classes, *settings, shard_rows=MANY_SHARDS, inputs=(0, 1, 2, 3), start_from=None):
     with binned_events(events, settings[0], 1, start_from, shard_rows) as binned:
         assert (binned.n_shards > 1) == (shard_rows == MANY_SHARDS)
-        return binned.boost(n_classes, [Fit(each, inputs, 1) for each in settings])
+        return boosting.boost(binned, n_classes, [Fit(each, inputs, 1) for each in settings])
 
 
 def greedy_tree(features, g, h, settings, depth=0):
@@ -93,6 +93,14 @@ def test_a_subsampled_model_does_not_depend_on_partitions_or_company(spark, samp
     assert not np.allclose(other_seed.forest(sample[0]), alone.forest(sample[0]))
 
 
+def test_shards_are_even_although_one_partition_holds_most_events(spark):
+    events = spark.range(100_000, numPartitions=10).where("id < 10000 OR id % 100 = 0")
+    events = events.selectExpr("id AS row_id", "array(1D) AS features", "0 AS label", "0 AS fold", "1D AS weight")
+    with binned_events(events, EXHAUSTIVE, shard_rows=(1090, 1090)) as binned:
+        sizes = [sum(len(block["label"]) for block in shard) for shard in binned.blocks.glom().collect()]
+    assert sum(sizes) == 10_900 and sizes == pytest.approx([1090] * 10, rel=0.15)
+
+
 def test_each_round_sees_its_own_share_of_the_events():
     block = {"key": np.random.default_rng(0).integers(2**32, size=20_000, dtype=np.uint32), "weight": np.ones(20_000)}
     first, second = (RoundTasks({}, {}, no).event_weights(block, BoostingSettings(subsample=0.9)) for no in (0, 1))
@@ -117,7 +125,7 @@ def test_continuing_gives_what_training_in_one_go_gives(spark, sample):
 def test_training_survives_the_loss_of_all_cached_data_and_cleans_up(spark, sample, monkeypatch):
     settings = replace(EXHAUSTIVE, n_rounds=5, max_depth=2, subsample=0.8)
     (undisturbed,) = train(table(spark, sample), 3, settings, shard_rows=ONE_SHARD)
-    context, grow_round = spark.sparkContext, BinnedEvents._grow_round
+    context, grow_round = spark.sparkContext, boosting.grow_round
 
     def lose_caches_then_grow(*arguments):
         for rdd_id in context._jsc.getPersistentRDDs():
@@ -125,7 +133,7 @@ def test_training_survives_the_loss_of_all_cached_data_and_cleans_up(spark, samp
         return grow_round(*arguments)
 
     monkeypatch.setattr(shards, "CHECKPOINT_EVERY", 2)
-    monkeypatch.setattr(BinnedEvents, "_grow_round", lose_caches_then_grow)
+    monkeypatch.setattr(boosting, "grow_round", lose_caches_then_grow)
     checkpoints = Path(urlparse(context.getCheckpointDir()).path)
     before = set(checkpoints.iterdir())
     (disturbed,) = train(table(spark, sample), 3, settings)
