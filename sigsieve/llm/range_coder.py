@@ -27,6 +27,8 @@ _TOTAL_BITS = _COUNT_BITS + _WEIGHT_BITS
 _ORDER2_BITS = 18
 _TRUST_BITS = 4
 _MAX_TRUST = (1 << _TRUST_BITS) - 1
+# What orders 1, 2 and 0 are credited with in a situation that hasn't come up lately; an id earns 256.
+_PRIOR_CREDIT = np.array([[64], [64], [896]])
 # A coder's interval is 62 bits wide, and sheds a code word whenever it has shrunk below 30.
 _WORD_BITS, _LOW_BITS = 32, 30
 _FULL, _NARROW = 1 << (_WORD_BITS + _LOW_BITS), 1 << _LOW_BITS
@@ -53,7 +55,7 @@ class _Mixture:
         self._table = np.zeros(alphabet + (1 << _ORDER2_BITS), np.int32)
         self._slots = np.zeros((2, lanes), np.intp)
         self._last = np.zeros(lanes, np.uint32)
-        self._credit = np.tile(np.array([[16], [16], [224]]), 2 << 2 * _TRUST_BITS)
+        self._credit = np.zeros((3, 2 << 2 * _TRUST_BITS), np.int64)
         self._set_weights()
         self._predict()
 
@@ -62,8 +64,8 @@ class _Mixture:
         self._cumulative, self._id_at = offsets_of(self._shares).astype(np.int32), None
 
     def _set_weights(self) -> None:
-        spare = (1 << _WEIGHT_BITS) - 3
-        self._weights = (1 + self._credit[:2] * spare // self._credit.sum(0)).astype(np.int32)
+        spare, credit = (1 << _WEIGHT_BITS) - 3, self._credit + _PRIOR_CREDIT
+        self._weights = (1 + credit[:2] * spare // credit.sum(0)).astype(np.int32)
 
     def _predict(self) -> None:
         entries = self._table.take(self._slots)
