@@ -118,7 +118,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame, broadcast_bytes: int
     kept = F.array_join(F.zip_with(lines, goes, lambda line, dropped: F.when(~dropped.eqNullSafe(True), line)), "\n")
     return joined.withColumns(
         {
-            "text": F.when(keep_runs.isNull(), F.col("text")).otherwise(kept),
+            "text": F.when(keep_runs.isNull() | F.isnull("text"), F.col("text")).otherwise(kept),
             "n_dropped": F.zeroifnull(F.array_size(F.array_remove(goes, False))).cast("long"),
             "n_lines": F.size(lines).cast("long"),
         }
