@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ def fit_quality_model(
 ) -> ByteNet:
     """Train on the whole texts of a pseudorandom sample of the documents (doc_id, text) with labels (doc_id, quality).
 
-    The sample holds at most `sample_documents` texts and `sample_bytes` in all. It is chosen on ids and lengths, so no
-    other text is shuffled or collected, and it doesn't depend on how the tables are laid out.
+    The sample holds at most `sample_documents` texts and `sample_bytes` in all, and one task fits the net to it. It is
+    chosen on ids and lengths, so no other text is shuffled, and it doesn't depend on how the tables are laid out.
 
     Labels other than 0 and 1 and rows without an id are ignored, and a null text is empty. Repeated rows count once,
     and of conflicting labels 0 holds. Without any labelled document, the net scores every text 0.5.
@@ -39,8 +41,16 @@ def fit_quality_model(
             chosen.append((row.doc_id, row.text_hash, row.quality, len(chosen)))
             room -= row.n_bytes
     chosen = small_table(docs.sparkSession, chosen, "doc_id bigint, text_hash bigint, quality int, place int")
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).distinct().toArrow().sort_by("place")
-    return train(sample["text"].combine_chunks(), sample["quality"].to_numpy(), settings)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("place")
+        net = train(sample["text"].combine_chunks(), sample["quality"].to_numpy(), settings)
+        return pa.table({"net": [pickle.dumps(net)]})
+
+    ship_library(docs.sparkSession)
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).distinct()
+    fitted = sample.groupBy().applyInArrow(fit, "net binary").collect()
+    return pickle.loads(fitted[0].net) if fitted else ByteNet.untrained(settings)
 
 
 def score_quality(docs: DataFrame, net: ByteNet, threshold: float = 0.5) -> DataFrame:
