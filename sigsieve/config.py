@@ -60,7 +60,7 @@ class BoostingSettings:
     alpha: float = 0.0  # L1 penalty on leaf values
     gamma: float = 0.0  # gain that a split must exceed
     min_child_weight: float = 0.0  # least curvature of the loss on either side of a split
-    max_step: float = 0.7  # bound on a leaf value before the learning rate; keeps unpenalised leaves finite
+    max_step: float | None = None  # bound on a leaf value before the learning rate
     subsample: float = 0.9  # share of the events that a round sees
     colsample_bytree: float = 0.8  # share of the inputs that a tree sees; always at least one input
     max_bins: int = 64
@@ -73,7 +73,7 @@ class BoostingSettings:
         require(2 <= self.max_bins <= 255, "max_bins must lie between 2 and 255")
         require(0 < self.subsample <= 1, "subsample must lie in (0, 1]")
         require(0 <= self.colsample_bytree <= 1, "colsample_bytree must lie in [0, 1]")
-        require(min(self.eta, self.max_step) > 0, "eta and max_step must be positive")
+        require(self.eta > 0 and (self.max_step is None or self.max_step > 0), "eta and max_step must be positive")
         require(min(self.lam, self.alpha, self.gamma, self.min_child_weight) >= 0, "penalties must not be negative")
 
 
@@ -92,10 +92,13 @@ class NetSettings:
     common_signal_normalisation: bool = False
     patience: int = 100  # epochs without a lower test loss that are tolerated
     stop_on_overtraining: bool = False
+    workers: int = 2  # copies of the net that train side by side; the result depends on this, not on the cluster
+    batches_per_sync: int = 100  # steps that a worker takes, at most about, before the copies are averaged
     seed: int = SEED
 
     def __post_init__(self) -> None:
         require(min(self.epochs, self.batch_size, self.units_per_input) >= 1, "sizes and epochs must be at least 1")
+        require(1 <= self.workers <= 256 and self.batches_per_sync >= 1, "1 to 256 workers must take a step or more")
         require(0 <= self.dropout < 1, "dropout must lie in [0, 1)")
         require(self.weighting in ("none", "class", "batch"), "weighting must be 'none', 'class' or 'batch'")
 

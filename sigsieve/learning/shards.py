@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +94,14 @@ def add(a: Sums, b: Sums) -> Sums:
     return a | b | {name: a[name] + b[name] for name in a.keys() & b.keys()}
 
 
+def tree_depth(parts: RDD) -> int:
+    """The levels that it takes to combine the partitions `FAN_IN` at a time."""
+    return math.ceil(math.log(max(parts.getNumPartitions(), 2), FAN_IN))
+
+
 def total(parts: RDD[Sums]) -> Sums:
     """The sum of all elements, combined on the executors until at most `FAN_IN` partial sums are left."""
-    depth = math.ceil(math.log(max(parts.getNumPartitions(), 2), FAN_IN))
-    return parts.treeAggregate({}, add, add, depth)
+    return parts.treeAggregate({}, add, add, tree_depth(parts))
 
 
 def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int, fan_in: int = FAN_IN) -> RDD:
@@ -112,18 +117,27 @@ def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int, fan_in: int = FAN_I
     return pairs.map(lambda pair: (pair[0][0], pair[1]))
 
 
+def singly(rdd: RDD) -> RDD:
+    """`rdd`, stored one element at a time. PySpark zips such RDDs as they are, and copies any others first."""
+    return rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+
+
 class Evolving:
-    """A cached RDD that is replaced step by step; a context manager.
+    """A state for each element of a `fixed` RDD, cached apart from it and replaced step by step; a context manager.
 
-    Every few steps it is checkpointed to the shared folder, which bounds both its lineage and the work that a lost
-    executor costs. The checkpoints are this object's own, and it removes each once a later one stands.
+    Every few steps the states are checkpointed to the shared folder, which bounds both their lineage and the work that
+    a lost executor costs. The checkpoints are this object's own, and it removes each once a later one stands.
     """
 
-    def __init__(self, spark: SparkSession, rdd: RDD):
+    def __init__(self, spark: SparkSession, fixed: RDD, states: RDD):
         shared_folder(spark)
-        self.spark, self.rdd = spark, rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self.spark, self._fixed, self.rdd = spark, fixed, singly(states).persist(StorageLevel.MEMORY_AND_DISK)
         self._n_steps, self._checkpoint = 0, None
 
+    @property
+    def pairs(self) -> RDD[tuple]:
+        return self._fixed.zip(self.rdd)
+
     def __enter__(self) -> Evolving:
         return self
 
@@ -132,8 +146,8 @@ class Evolving:
         self._replace_checkpoint(None)
 
     def advance(self, step: Callable, measure: Callable[..., Sums]) -> Sums:
-        """Apply `step` to every element, and return the total of `measure` over the new ones."""
-        previous, self.rdd = self.rdd, self.rdd.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        """Replace each state by `step` of its pair, and return the total of `measure` over the new states."""
+        previous, self.rdd = self.rdd, singly(self.pairs.map(step)).persist(StorageLevel.MEMORY_AND_DISK)
         self._n_steps += 1
         is_due = self._n_steps % CHECKPOINT_EVERY == 0
         if is_due:

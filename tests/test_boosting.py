@@ -5,11 +5,15 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from sigsieve.config import BoostingSettings, ConfigError
-from sigsieve.learning import boosting, quantiles, shards
+from sigsieve.config import BoostingSettings, Config, ConfigError
+from sigsieve.learning import boosting, shards
 from sigsieve.learning.binning import binned_events
+from sigsieve.learning.growing import LARGEST_STEP
 from sigsieve.learning.margins import Fit, RoundTasks
 from sigsieve.models.arrays import softmax
+from sigsieve.operators.scaling import Scaler, fit_scaler
+from sigsieve.plans.fitting import boosting_events
+from sigsieve.sources.datasets import Dataset
 from sigsieve.sources.tables import small_table
 
 SCHEMA = "row_id bigint, features array<double>, label int, fold int, weight double"
@@ -34,7 +38,7 @@ def table(spark, sample):
 
 
 def train(events, n_classes, *settings, shard_rows=MANY_SHARDS, inputs=(0, 1, 2, 3), start_from=None):
-    with binned_events(events, settings[0], 1, start_from, shard_rows) as binned:
+    with binned_events(events, settings[0], 1, start_from, shard_rows, least_shards=1) as binned:
         assert (binned.n_shards > 1) == (shard_rows == MANY_SHARDS)
         return boosting.boost(binned, n_classes, [Fit(each, inputs, 1) for each in settings])
 
@@ -53,7 +57,8 @@ def greedy_tree(features, g, h, settings, depth=0):
     cuts = [cut for cut in cuts if min(h[cut].sum(), h[~cut].sum()) >= least]
     best = max(cuts, key=lambda cut: merit(cut) + merit(~cut), default=None)
     step = -slope(everything) / (h.sum() + settings.lam)
-    values = np.full(len(g), settings.eta * np.clip(step, -settings.max_step, settings.max_step))
+    bound = settings.max_step or LARGEST_STEP
+    values = np.full(len(g), settings.eta * np.clip(step, -bound, bound))
     if best is not None and merit(best) + merit(~best) - merit(everything) > max(settings.gamma, 1e-6):
         for rows in (best, ~best):
             values[rows] = greedy_tree(features[rows], g[rows], h[rows], settings, depth + 1)
@@ -65,7 +70,7 @@ def greedy_tree(features, g, h, settings, depth=0):
 def test_boosting_matches_an_exhaustive_greedy_search(spark, sample, shard_rows, n_classes):
     features, labels, is_test, weights = sample
     labels = np.minimum(labels, n_classes - 1)
-    penalised = replace(EXHAUSTIVE, lam=1.5, alpha=0.7, gamma=0.8, min_child_weight=4.0, max_step=50.0, max_depth=4)
+    penalised = replace(EXHAUSTIVE, lam=1.5, alpha=0.7, gamma=0.8, min_child_weight=4.0, max_step=0.7, max_depth=4)
     events = table(spark, (features, labels, is_test, weights))
     results = train(events, n_classes, EXHAUSTIVE, penalised, shard_rows=shard_rows)
 
@@ -152,7 +157,20 @@ def test_sums_by_key_are_whole_over_several_stages(spark):
     assert sorted(summed.collect()) == [("a", {"n": 28, "m": 5}), ("b", {"n": 28})]
 
 
-def test_bins_hold_about_equal_shares_despite_outliers():
-    values = np.append(np.random.default_rng(4).normal(size=20_000), [1e30, -1e30, 0.0]).astype(np.float32)
-    edges = quantiles.bin_edges(quantiles.grid_counts(values[None, :])[0], 32)
-    assert np.bincount(edges.searchsorted(values)) == pytest.approx(np.full(32, len(values) / 32), rel=0.2)
+def test_a_huge_outlier_goes_through_scaler_and_binning_without_squeezing_the_bins(spark):
+    events = spark.range(40_000, numPartitions=3).selectExpr(
+        "id AS row_id", "IF(id = 0, 1e10, 100 + 30 * randn(4)) AS m_t", "0 AS label", "0 AS fold", "1D AS weight"
+    )
+    events = Dataset.standardise(events, fit_scaler(events, ["m_t"])).events
+    with binned_events(events, BoostingSettings()) as binned:
+        bins = np.concatenate([block["features"][0] for block in binned.blocks.collect()])
+        assert binned.n_shards > 1
+    assert np.bincount(bins) == pytest.approx(np.full(64, 40_000 / 64), rel=0.2)
+
+
+def test_balanced_sides_weigh_the_same_in_the_fit(spark):
+    rows = [(0, 3.0), (0, -1.0), (1, 2.0), (4, 7.0), (2, -5.0)]
+    events = small_table(spark, [(*row, "train") for row in rows], "label int, weight double, split string")
+    balanced = boosting_events(Dataset(events, Scaler.identity([])), Config(balance_weights=True)).collect()
+    signal, background = (sum(max(r.weight, 0) for r in balanced if bool(r.label) == side) for side in (False, True))
+    assert signal == pytest.approx(background)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigsieve.config import ConfigError, NetSettings
+from sigsieve.learning import descent
 from sigsieve.learning.descent import train_in_batches, train_on_whole_split
 from sigsieve.models.arrays import log_softmax
 from sigsieve.models.classifier import Classifier
@@ -16,6 +17,7 @@ from sigsieve.sources.tables import small_table
 SCHEMA = "row_id bigint, features array<double>, label int, split string, weight double"
 MANY_SHARDS = (1, 300)
 QUICK = NetSettings(epochs=6, batch_size=10, learning_rate=0.02)
+IN_TURNS = replace(QUICK, workers=3, batches_per_sync=15)
 
 _rng = np.random.default_rng(6)
 LABELS = _rng.choice(3, 1200, p=[0.08, 0.46, 0.46])
@@ -59,14 +61,14 @@ def test_without_train_events_fine_tuning_changes_nothing_and_training_is_refuse
 
 
 def test_averaged_shards_learn_and_test_labels_change_nothing(events):
-    epochs = train_in_batches(events, Net.random([3, 8, 3], seed=0), QUICK, shard_rows=MANY_SHARDS)
+    epochs = train_in_batches(events, Net.random([3, 8, 3], seed=0), IN_TURNS)
     net = epochs[-1].net
     assert [epoch.number for epoch in epochs] == list(range(6))
     assert epochs[-1].test_loss == pytest.approx(mean_loss(net, IS_TEST), rel=1e-5)
     assert np.mean(net(FEATURES).argmax(axis=1)[IS_TEST] == LABELS[IS_TEST]) > 0.75
 
     relabelled = events.withColumn("label", F.expr("IF(split = 'test', 0, label)"))
-    again = train_in_batches(relabelled, Net.random([3, 8, 3], seed=0), QUICK, shard_rows=MANY_SHARDS)
+    again = train_in_batches(relabelled, Net.random([3, 8, 3], seed=0), IN_TURNS)
     assert again[-1].net.parameters == pytest.approx(net.parameters, abs=1e-6)
 
     probs = Classifier("net", "", Scaler.identity("abc"), ("Signal", "b", "c"), net).probabilities(F.col("features"))
@@ -76,6 +78,23 @@ def test_averaged_shards_learn_and_test_labels_change_nothing(events):
     assert dict(distances.select("side", "distance").collect()) == pytest.approx(wanted)
 
 
+def test_the_net_depends_on_neither_cores_nor_layout(spark, events, monkeypatch):
+    def trained(rows, cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return train_in_batches(rows, Net.random([3, 8, 3], seed=0), replace(IN_TURNS, epochs=2))[-1].net.parameters
+
+    assert np.array_equal(trained(events.coalesce(1), 1), trained(events.repartition(7), 64))
+
+
+@pytest.mark.parametrize(("n_rows", "n_steps"), [(400, 10), (1200, 30)])
+def test_an_epoch_uses_every_train_event_in_steps_that_grow_with_them(events, monkeypatch, n_rows, n_steps):
+    turns, average = [], descent._average
+    monkeypatch.setattr(descent, "_average", lambda sums: turns.append(sums) or average(sums))
+    train_in_batches(events.where(f"row_id < {n_rows}"), Net.random([3, 3], seed=0), replace(IN_TURNS, epochs=1))
+    assert sum(turn["n_trained"] for turn in turns) == n_rows * 3 // 4
+    assert n_steps <= average(turns[-1]).n_steps <= n_steps + len(turns)
+
+
 @pytest.mark.parametrize("weighting", ["class", "batch"])
 def test_weighting_makes_the_rare_class_count(events, weighting):
     def signal_recall(settings):
