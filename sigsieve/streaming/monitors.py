@@ -1,100 +1,99 @@
 """Following running searches and trainings.
 
 A late row can undo an earlier one here: a restart replaces a step's loss, or an earlier done line names another results
-file. Sums in Spark's state store cannot be taken back like that. So each batch adds its rows, reduced to what matters,
-to a stored history, and the batch operators work out afresh just the members or trainings that it touches.
+file. So Spark's state keeps the few records that matter under each key, rather than sums, and the batch operators work
+out afresh just the keys that a batch touches. A batch costs what it changes, however long the history is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sigsieve.functions.numeric import finite_or_null
+from sigsieve.functions.text import announced_results
 from sigsieve.operators import fitness, stopping
 from sigsieve.runtime import checkpointed
-from sigsieve.sources.commits import CommitLog, KeyedTable
+from sigsieve.sources.commits import KeyedTable
 from sigsieve.streaming.arrivals import Arrivals
 
-_LINE_SCHEMA = "file_path string, line_no int, line_text string"
-_FITNESS_SCHEMA = "member_id bigint, results_path string, fitness double"
-_STEP_SCHEMA = "training_id bigint, step_no int, test_loss double, logged_at timestamp_ntz"
+# A long training is followed in stretches of steps, so that no state grows without bound.
+STEPS_PER_STRETCH = 4096
+
+_FITNESS_SCHEMA = "member_id bigint, done_line int, results_path string, fitness double"
 _STATUS_SCHEMA = (
-    "training_id bigint, n_steps bigint, last_step int, last_loss double, best_loss double, best_step int, "
-    "steps_since_best bigint"
+    "training_id bigint, stretch bigint, n_steps bigint, last_step int, last_loss double, best_loss double, "
+    "best_step int, steps_since_best bigint"
 )
 
 
-@dataclass(frozen=True)
-class History:
-    """The rows of all batches so far. Every so often they are merged into files in the order of `key`."""
-
-    commits: CommitLog
-    schema: str
-    key: str
-    merge_every: int = 100
-
-    def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch, once even if it is replayed, and return its distinct keys."""
-        if len(self.commits.folders()) >= self.merge_every:
-            self.commits.append(self.rows().orderBy(self.key), 2 * batch_no, snapshot=True)
-        self.commits.append(rows, 2 * batch_no + 1)
-        return self.commits.read_latest(self.schema).select(self.key).distinct()
-
-    def rows(self) -> DataFrame:
-        return self.commits.read(self.schema)
-
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of some keys. Their range goes to the scan, which skips the files of long-finished work."""
-        low, high = keys.agg(F.min(self.key), F.max(self.key)).first()
-        return self.rows().where(F.col(self.key).between(F.lit(low), F.lit(high))).join(keys, self.key, "left_semi")
-
-
 def follow_fitness(spark: SparkSession, arrivals: Arrivals, output_dir: str, members: DataFrame) -> StreamingQuery:
-    """Keep the fitness of `members` current while the lines of their logs and results files arrive, in any order."""
-    history = History(CommitLog(spark, f"{output_dir}/line_history"), _LINE_SCHEMA, "file_path")
-
-    def update(batch: DataFrame, batch_no: int) -> None:
-        telling = fitness.done_lines(batch).union(fitness.results_lines(batch))
-        arrived = history.add(telling.select("file_path", "line_no", "line_text").distinct(), batch_no)
-
-        # A log is touched if it, or the results file that it names, has got a line.
-        logs = fitness.log_outcomes(fitness.done_lines(history.rows()))
-        watched = logs.withColumn("file_path", F.explode(F.array("log_path", "results_path")))
-        touched = checkpointed(watched.join(arrived, "file_path", "left_semi").drop("file_path").distinct())
-        results = history.rows_of(touched.selectExpr("results_path AS file_path").distinct())
-        changed = touched.join(members, "log_path").join(fitness.results_fitness(results), "results_path", "left")
-        _fitness_table(spark, output_dir).upsert(changed, removed=F.col("fitness").isNull(), number=batch_no)
-
-    writer = arrivals.read(spark, "log_lines").writeStream.foreachBatch(update)
-    return arrivals.start(writer, output_dir, "live_fitness")
+    """Keep the fitness of `members` current while the lines of their logs and results files arrive, in any order.
+
+    The state of a results file holds its lines that give a value, and the done lines that name it.
+    """
+    lines = arrivals.read(spark, "log_lines")
+    mentions = fitness.done_lines(lines).select(
+        announced_results(F.col("line_text")).alias("results_path"),
+        F.struct(F.col("file_path").alias("log_path"), F.col("line_no").alias("done_line")).alias("mention"),
+    )
+    # Lines without a value become one blank line, which only shows that the file exists.
+    kept = [F.when(F.col("metric").isNotNull(), F.col(name)).alias(name) for name in ("line_no", "line_text")]
+    results = fitness.with_reported_values(fitness.results_lines(lines))
+    results = results.select(F.col("file_path").alias("results_path"), F.struct(*kept).alias("line"))
+    states = mentions.unionByName(results, allowMissingColumns=True).groupBy("results_path")
+    states = states.agg(F.collect_set("mention").alias("mentions"), F.collect_set("line").alias("lines"))
+
+    def update(touched: DataFrame, batch_no: int) -> None:
+        touched = checkpointed(touched)
+        rated = fitness.fitness_by(touched.select("results_path", F.inline("lines")), "results_path")
+        named = touched.select("results_path", F.inline("mentions")).join(members, "log_path")
+        _fitness_table(spark, output_dir).upsert(named.join(rated, "results_path", "left"), number=batch_no)
+
+    return arrivals.start(states.writeStream.outputMode("update").foreachBatch(update), output_dir, "live_fitness")
 
 
 def _fitness_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/live_fitness", _FITNESS_SCHEMA, ["member_id"])
+    return KeyedTable(spark, f"{output_dir}/live_fitness", _FITNESS_SCHEMA, ["member_id", "done_line"])
 
 
 def current_fitness(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _fitness_table(spark, output_dir).read()
+    """The members whose first done line so far names a results file that exists."""
+    entries = _fitness_table(spark, output_dir).read().groupBy("member_id")
+    first = entries.agg(F.min_by(F.struct("results_path", "fitness"), "done_line").alias("entry"))
+    return first.select("member_id", "entry.*").where(F.col("fitness").isNotNull())
 
 
 def follow_losses(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep every training's latest loss, best step and steps without improvement current while loss records arrive."""
-    history = History(CommitLog(spark, f"{output_dir}/step_history"), _STEP_SCHEMA, "training_id")
+    stretch = F.floor(F.col("step_no") / STEPS_PER_STRETCH).alias("stretch")
+    record = F.struct("step_no", finite_or_null("test_loss").alias("test_loss"), "logged_at")
+    states = arrivals.read(spark, "loss_history").groupBy("training_id", stretch)
+    states = states.agg(F.collect_set(record).alias("records"))
 
-    def update(batch: DataFrame, batch_no: int) -> None:
-        touched = history.add(stopping.latest_records(batch), batch_no)
-        _status_table(spark, output_dir).upsert(stopping.training_status(history.rows_of(touched)), number=batch_no)
+    def update(touched: DataFrame, batch_no: int) -> None:
+        as_trainings = F.struct("training_id", "stretch").alias("training_id")
+        status = stopping.training_status(checkpointed(touched).select(as_trainings, F.inline("records")))
+        _status_table(spark, output_dir).upsert(status.select("training_id.*", *status.columns[1:]), number=batch_no)
 
-    writer = arrivals.read(spark, "loss_history").writeStream.foreachBatch(update)
-    return arrivals.start(writer, output_dir, "training_status")
+    return arrivals.start(states.writeStream.outputMode("update").foreachBatch(update), output_dir, "training_status")
 
 
 def _status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/training_status", _STATUS_SCHEMA, ["training_id"])
+    return KeyedTable(spark, f"{output_dir}/training_status", _STATUS_SCHEMA, ["training_id", "stretch"])
 
 
 def current_training_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _status_table(spark, output_dir).read()
+    """Each training's status, put together from that of its stretches."""
+    later = Window.partitionBy("training_id").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    since = F.col("steps_since_best") + F.zeroifnull(F.sum("n_steps").over(later))
+    best = F.when(F.col("best_loss").isNotNull(), F.struct("best_loss", "best_step", since.alias("steps_since_best")))
+    stretches = _status_table(spark, output_dir).read().withColumn("best", best)
+    merged = stretches.groupBy("training_id").agg(
+        F.sum("n_steps").alias("n_steps"),
+        F.max("last_step").alias("last_step"),
+        F.max_by("last_loss", "stretch").alias("last_loss"),
+        F.min("best").alias("best"),
+    )
+    return merged.select("training_id", "n_steps", "last_step", "last_loss", "best.*")

@@ -13,11 +13,12 @@ from sigsieve.operators import fitness, scaling, score_shapes, stopping
 from sigsieve.operators.application import plain_score_columns, with_scores
 from sigsieve.operators.events import usable_scores
 from sigsieve.plans import watching
-from sigsieve.sources.commits import CommitLog, KeyedTable
+from sigsieve.sources.commits import KeyedTable
 from sigsieve.sources.events import read_events
 from sigsieve.sources.model_store import load_model
 from sigsieve.sources.tables import read_table
-from sigsieve.streaming.monitors import History
+from sigsieve.streaming import monitors
+from sigsieve.streaming.arrivals import Arrivals
 from tests import awkward
 from tests.helpers import assert_rows, data_folder, write_table
 
@@ -102,16 +103,24 @@ def test_late_lines_add_correct_and_remove_a_member_s_fitness(spark, data_dir, i
     assert after("b/results.txt", 1, None) == [(0, "b/results.txt", 0.0)]
 
 
-def test_training_status_is_that_of_all_records(spark, data_dir, inbox, out):
+def test_training_status_is_that_of_all_records(spark, data_dir, inbox, out, monkeypatch):
+    monkeypatch.setattr(monitors, "STEPS_PER_STRETCH", 3)
     got = in_shuffled_deliveries(inbox, awkward.loss_history, lambda: watching.watch_losses(spark, inbox, out), 3)
     assert_rows(got, stopping.training_status(read_table(spark, data_dir, "loss_history")).collect())
 
 
-def test_a_history_stays_whole_across_merges_and_replays(spark, out):
-    history = History(CommitLog(spark, out), "id bigint", "id", merge_every=2)
-    for batch_no in (0, 1, 2, 2, 3):
-        keys = history.add(spark.range(batch_no, batch_no + 2), batch_no)
-        assert_rows(keys, [(batch_no,), (batch_no + 1,)])
-    assert len(history.commits.folders()) == 2
-    assert sorted(row.id for row in history.rows().collect()) == [0, 1, 1, 2, 2, 3, 3, 4]
-    assert sorted(row.id for row in history.rows_of(keys).collect()) == [3, 3, 4]
+@pytest.mark.parametrize("table", ["loss_history", "log_lines"])
+def test_late_rows_of_far_apart_keys_touch_only_those_keys(spark, data_dir, inbox, out, table):
+    members = read_table(spark, data_dir, "search_members")
+    follow = monitors.follow_losses if table == "loss_history" else partial(monitors.follow_fitness, members=members)
+
+    def state_after(keys):
+        usual = {"step_no": 0, "line_no": 1, "logged_at": awkward.NOON}
+        deliver(inbox, table, [usual | {"training_id": key, "file_path": f"{key}/results.txt"} for key in keys])
+        query = follow(spark, Arrivals(inbox), out)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsUpdated, state.numRowsTotal
+
+    assert state_after(range(1_000)) == (1_000, 1_000)
+    assert state_after([0, 999]) == (2, 1_000)
