@@ -17,6 +17,7 @@ from sigsieve.learning.evolution import Breeding
 from sigsieve.plans import (
     application,
     boosted_training,
+    comparison,
     model_reports,
     net_training,
     populations,
@@ -29,7 +30,7 @@ from sigsieve.session import build_session
 from sigsieve.sources import files
 
 _MODULES = (
-    preparation, boosted_training, net_training, searches, populations,
+    preparation, boosted_training, net_training, searches, comparison, populations,
     model_reports, score_reports, application, watching,
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {

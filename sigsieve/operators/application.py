@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,12 @@ from sigsieve.functions.numeric import quoted
 from sigsieve.functions.probabilities import signal_score
 from sigsieve.functions.text import first_line_fields, unquoted
 from sigsieve.models.classifier import Classifier, ModelEntry
-from sigsieve.operators.joins import lookup_join
+from sigsieve.operators.joins import BROADCAST_ROWS, lookup_join
 
 ALL_TREES = "all"
 TREE_KEY = ["file_id", "tree_name"]
+# Ranges of files are cut by a sketch, so they aim well below what can be broadcast.
+TREES_PER_RANGE = BROADCAST_ROWS // 2
 
 
 def in_tree(tree: str) -> Column:
@@ -48,19 +52,59 @@ def scorable(trees: DataFrame) -> DataFrame:
     return trees.where("NOT (lacks_nominal OR is_scored OR damaged)").select(*TREE_KEY)
 
 
-def with_status(trees: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Add to `listed_trees` their `n_entries`, and as `status` either 'score' or the first reason not to."""
-    entries = collisions.groupBy(*TREE_KEY).agg(F.count("*").alias("n_entries"))
+def _holds_scores(events: DataFrame, prefix: str | None) -> Column:
+    """True for events with a value in any column whose name contains `prefix`."""
+    scores = [f"{quoted(name)} IS NOT NULL" for name in events.columns if prefix is not None and prefix in name]
+    return F.expr(" OR ".join(scores) or "false")
+
+
+def unscored(trees: DataFrame, events: DataFrame, prefix: str) -> DataFrame:
+    """Those of `trees` none of whose `events` holds scores under `prefix`."""
+    return trees.join(events.where(_holds_scores(events, prefix)).select(*TREE_KEY).distinct(), TREE_KEY, "left_anti")
+
+
+def with_status(trees: DataFrame, collisions: DataFrame, prefix: str | None = None) -> DataFrame:
+    """Add to `listed_trees` their `n_entries`, and as `status` either 'score' or the first reason not to.
+
+    With a `prefix`, a tree is also already scored if its events hold such scores, whatever its listing says.
+    """
+    entries = collisions.groupBy(*TREE_KEY).agg(
+        F.count("*").alias("n_entries"), F.max(_holds_scores(collisions, prefix)).alias("holds_scores")
+    )
     status = F.expr("""
         CASE WHEN lacks_nominal THEN 'no_nominal' WHEN n_entries = 0 THEN 'empty'
-             WHEN is_scored THEN 'already_scored' WHEN damaged THEN 'unreadable' ELSE 'score' END""")
-    return trees.join(entries, TREE_KEY, "left").fillna({"n_entries": 0}).withColumn("status", status)
+             WHEN is_scored OR holds_scores THEN 'already_scored' WHEN damaged THEN 'unreadable' ELSE 'score' END""")
+    counted = trees.join(entries, TREE_KEY, "left").fillna({"n_entries": 0})
+    return counted.withColumn("status", status).drop("holds_scores")
+
 
+def file_ranges(trees: DataFrame, cover_all: bool = False) -> list[Column]:
+    """Conditions on `file_id` that cut `trees` into parts that can be broadcast; always at least one.
 
-def events_of(collisions: DataFrame, trees: DataFrame) -> DataFrame:
-    """The collisions in the given distinct trees, with their columns in the same order."""
-    joined = lookup_join(collisions, trees.select(*TREE_KEY), TREE_KEY, spread_by="row_id")
-    return joined.selectExpr(*map(quoted, collisions.columns))
+    Scans prune by them, so wide events are never shuffled to meet their trees, and each is read once. The ranges span
+    the ids of `trees` or, to `cover_all`, every id.
+    """
+    n_trees, first, last = trees.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    if not n_trees:
+        return [F.lit(cover_all)]
+    n_ranges, cuts, file_id = math.ceil(n_trees / TREES_PER_RANGE), [], F.col("file_id")
+    if n_ranges > 1:
+        shares = [no / n_ranges for no in range(1, n_ranges)]
+        cuts = sorted(set(trees.agg(F.percentile_approx("file_id", shares, 100 * n_ranges)).first()[0]))
+    spanned = F.lit(True) if cover_all else file_id.between(first, last)
+    up_to = [F.lit(False), *(file_id <= cut for cut in cuts), F.lit(True)]
+    return [spanned & ~earlier & within for earlier, within in pairwise(up_to)]
+
+
+def scored_trees(
+    collisions: DataFrame, model: Classifier, trees: DataFrame, keep_as: str | None = None
+) -> Iterator[DataFrame]:
+    """The collisions of the given distinct, `unscored` trees, with scores appended, in a part per range of files."""
+    # Where other files have the model's columns, these trees have them too, but empty.
+    old = [quoted(name) for name in collisions.columns if name not in model.score_columns]
+    for in_range in file_ranges(trees):
+        events = lookup_join(collisions.where(in_range), trees.where(in_range).select(*TREE_KEY), TREE_KEY, "row_id")
+        yield with_scores(events.selectExpr(*old), model, keep_as)
 
 
 def _class_columns(model: Classifier) -> dict[str, Column]:
@@ -72,23 +116,42 @@ def with_scores(events: DataFrame, model: Classifier, keep_as: str | None = None
 
     With `keep_as`, the probabilities are also kept in full precision, as an array of that name.
     """
-    present = {name.lower() for name in events.columns}
-    taken = [name for name in model.score_columns if name.lower() in present]
+    fold = str if events.sparkSession.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+    taken = [name for name in model.score_columns if fold(name) in map(fold, events.columns)]
     require(not taken, f"the events already have the columns {', '.join(taken)}")
     scored = events.withColumn("_probs", model.probabilities()).withColumns(_class_columns(model))
     return scored.withColumnRenamed("_probs", keep_as) if keep_as else scored.drop("_probs")
 
 
-def with_scores_in(events: DataFrame, model: Classifier, trees: DataFrame) -> DataFrame:
-    """All events, with the model's columns filled in the given trees. Values that are there already stay."""
-    marked = lookup_join(events, trees.select(*TREE_KEY, F.lit(True).alias("_due")), TREE_KEY, "row_id", "left")
+def with_scores_in(events: DataFrame, model: Classifier, trees: DataFrame) -> Iterator[DataFrame]:
+    """All events, in a part per range of files, with the model's columns filled where they match a row of `trees`.
+
+    Values that are there already stay.
+    """
     merged = {
         name: F.coalesce(quoted(name), score) if name in events.columns else score
         for name, score in _class_columns(model).items()
     }
+    columns = {name: F.col(quoted(name)) for name in events.columns} | merged
     probs = model.probabilities(F.when(F.col("_due"), model.standardised()))
-    columns = dict.fromkeys([*events.columns, *merged])
-    return marked.withColumn("_probs", probs).withColumns(merged).selectExpr(*map(quoted, columns))
+    for in_range in file_ranges(trees, cover_all=True):
+        due = trees.where(in_range).withColumn("_due", F.lit(True))
+        marked = lookup_join(events.where(in_range), due, trees.columns, "row_id", "left")
+        yield marked.withColumn("_probs", probs).select(*(column.alias(name) for name, column in columns.items()))
+
+
+def data_file_status(checked: DataFrame, model: Classifier) -> DataFrame:
+    """For each tree of each checked data file, judging by the files alone: 'scored' if it is to be, or why not.
+
+    A file that is unreadable or has no events shows no tree, and gets one row with null `file_id` and `tree_name`.
+    """
+    is_scored = F.exists("column_names", lambda name: name.contains(model.prefix)).alias("is_scored")
+    trees = checked.select("file_path", "status", "n_rows", is_scored, F.inline_outer("trees"))
+    nominal = trees.where(in_tree(NOMINAL_TREE)).select("file_id", F.lit(True).alias("has_nominal")).distinct()
+    status = F.expr("""
+        CASE WHEN status = 'unreadable' THEN status WHEN n_rows = 0 THEN 'empty'
+             WHEN has_nominal IS NULL THEN 'no_nominal' WHEN is_scored THEN 'already_scored' ELSE 'scored' END""")
+    return trees.join(nominal, "file_id", "left").select("file_path", *TREE_KEY, status.alias("status"))
 
 
 def plain_score_columns(model: Classifier) -> list[Column]:

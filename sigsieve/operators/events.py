@@ -97,7 +97,7 @@ def yields_by_region(events: DataFrame, samples: DataFrame, regions: Mapping[str
 
 
 def with_delta_phis(jet_events: DataFrame) -> DataFrame:
-    """Append the angles from the missing momentum to two b-jets and four jets. Columns that exist are left as they are.
+    """Append the angles from the missing momentum to two b-jets and four jets. Values that exist are left as they are.
 
     These files don't hold the b-jets' angles, so each b-jet is looked up among the jets by its momentum. By the
     convention of this layout, two unmatched b-jets of equal momentum take the angles of the missing momentum and of
@@ -111,7 +111,10 @@ def with_delta_phis(jet_events: DataFrame) -> DataFrame:
         matched_angle(pt_b2, [(pt_b1, jet_angles[-1]), *jets]),
         *jet_angles,
     ]
-    present = {name.lower() for name in jet_events.columns}
-    new = {name: angle for name, angle in zip(DELTA_PHI_COLUMNS, angles) if name not in present}
-    deltas = {name: unfused(delta_phi(phi_met, angle).cast("float")) for name, angle in new.items()}
+    # In a folder of which only some files have a column, the rows of the others come with nulls in it.
+    present = {name.lower(): name for name in jet_events.columns}
+    deltas = {}
+    for name, angle in zip(DELTA_PHI_COLUMNS, angles):
+        derived = unfused(delta_phi(phi_met, angle).cast("float"))
+        deltas[present.get(name, name)] = F.coalesce(name, derived) if name in present else derived
     return jet_events.withColumns(deltas)

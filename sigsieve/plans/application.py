@@ -1,33 +1,39 @@
 """Scoring whole event files with a model.
 
 `model` is the name of one of the data folder's stored models, or the path of a run folder. Input files are never
-changed: scored events go to the output folder, with all their old columns.
+changed: scored events go to the output folder, with every column that any of their files has. Files that turn out to be
+unreadable are added to the output folder's `problem_files`, and the others are scored.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from sigsieve.config import NOMINAL_TREE, SEED, TAG_GRADES
+from sigsieve.config import DEFAULT_CONFIG, NOMINAL_TREE, SEED, TAG_GRADES
 from sigsieve.functions.draws import uniform
 from sigsieve.functions.numeric import quoted
 from sigsieve.functions.probabilities import most_probable, signal_score
 from sigsieve.models.classifier import Classifier, Predictor
+from sigsieve.models.custom import UserModel
 from sigsieve.operators import application
 from sigsieve.operators.application import ALL_TREES, TREE_KEY, in_tree
 from sigsieve.operators.joins import lookup_join
 from sigsieve.runtime import checkpointed, concurrently, output_folder
+from sigsieve.session import case_sensitive
+from sigsieve.sources import files
 from sigsieve.sources.commits import CommitLog
-from sigsieve.sources.event_files import append_problem_files, write_by_tree
+from sigsieve.sources.event_files import append_problem_files, check_event_files, read_sound_events, write_by_tree
 from sigsieve.sources.logs import read_file_lists
-from sigsieve.sources.model_store import list_models, load_model
+from sigsieve.sources.model_store import list_models, load_model, read_parameters, require_parts
+from sigsieve.sources.runs import RunFolder
 from sigsieve.sources.scored_outputs import ResumableScoring, ScoredTable
-from sigsieve.sources.tables import read_event_table, read_table, store_table, table_path
+from sigsieve.sources.tables import SCHEMAS, read_event_table, read_table, require_columns, small_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,19 +45,30 @@ def _listed_trees(spark: SparkSession, data_dir: str, model: Classifier) -> Data
     return application.listed_trees(read_table(spark, data_dir, "ntuple_files"), [model])
 
 
+def _sound_collisions(
+    spark: SparkSession, data_dir: str, needed: Iterable[str], output_dir: str, file_ids: range | None = None
+) -> DataFrame:
+    """The collisions of all data files that can be read, or just those in a range of `file_ids`."""
+    path = table_path(data_dir, "collisions")
+    checked = checkpointed(check_event_files(spark, path, file_ids).select("file_path", "status"))
+    if not (unreadable := checked.where("status = 'unreadable'")).isEmpty():
+        append_problem_files(unreadable, output_dir)
+    events = require_columns(read_sound_events(spark, path, checked, recursive=False).drop("_file_path"), needed)
+    return events if file_ids is None else events.where(F.col("file_id").between(file_ids.start, file_ids.stop - 1))
+
+
 def _score_trees(
-    collisions: DataFrame, model: Classifier, trees: DataFrame, output_dir: str, keep_as: str | None = None
+    collisions: DataFrame, model: Classifier, trees: DataFrame, run: RunFolder, keep_as: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the status of each of `trees`, the scored events and the problem files. Returns the first two."""
-    status = store_table(application.with_status(trees, collisions), table_path(output_dir, "tree_status"))
+    status = run.store("tree_status", application.with_status(trees, collisions, model.prefix))
 
     def write_scores() -> DataFrame:
-        events = application.events_of(collisions, status.where("status = 'score'"))
-        scored = application.with_scores(events, model, keep_as)
-        return write_by_tree(scored, table_path(output_dir, "scored_collisions"))
+        scored = application.scored_trees(collisions, model, status.where("status = 'score'"), keep_as)
+        return write_by_tree(scored, table_path(run.path, "scored_collisions"))
 
     def report() -> None:
-        append_problem_files(status.where("damaged"), output_dir)
+        append_problem_files(status.where("damaged"), run.output_dir)
         log.info("trees by status for model %s: %s", model.name, dict(status.groupBy("status").count().collect()))
 
     scored, _ = concurrently(collisions.sparkSession, write_scores, report)
@@ -59,10 +76,10 @@ def _score_trees(
 
 
 def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, model: str, tree: str) -> DataFrame:
-    classifier = load_model(spark, data_dir, model)
-    collisions = read_event_table(spark, data_dir, classifier.needed_columns).where(in_tree(tree))
+    classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "applications")
+    collisions = _sound_collisions(spark, data_dir, classifier.needed_columns, run.output_dir).where(in_tree(tree))
     trees = _listed_trees(spark, data_dir, classifier).where(in_tree(tree))
-    _, scored = _score_trees(collisions, classifier, trees, output_folder(spark, output_dir))
+    _, scored = _score_trees(collisions, classifier, trees, run)
     return scored.select("row_id", *TREE_KEY, *application.plain_score_columns(classifier))
 
 
@@ -96,13 +113,15 @@ def apply_listed_files(
     csv_path: str | None = None,
 ) -> DataFrame:
     """Score a tree of just the files named in CSV lists, each file once, and tell what became of every entry."""
-    classifier = load_model(spark, data_dir, model)
-    collisions = read_event_table(spark, data_dir, classifier.needed_columns).where(in_tree(tree))
+    classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "applications")
     entries = application.listed_paths(read_file_lists(spark, data_dir, csv_path))
     paths = entries.select("file_path").distinct()
-    named = read_table(spark, data_dir, "ntuple_files").join(paths, "file_path", "left_semi")
+    named = checkpointed(read_table(spark, data_dir, "ntuple_files").join(paths, "file_path", "left_semi"))
+    first, last = named.agg(F.min("file_id"), F.max("file_id")).first()
+    file_ids = range(0) if first is None else range(first, last + 1)
+    collisions = _sound_collisions(spark, data_dir, classifier.needed_columns, run.output_dir, file_ids)
     trees = application.listed_trees(named, [classifier]).where(in_tree(tree))
-    status, scored = _score_trees(collisions, classifier, trees, output_folder(spark, output_dir), keep_as="probs")
+    status, scored = _score_trees(collisions.where(in_tree(tree)), classifier, trees, run, keep_as="probs")
 
     outcomes = checkpointed(application.file_outcomes(named, status, scored))
     return lookup_join(entries, outcomes, ["file_path"], spread_by="list_id", how="left").selectExpr(
@@ -110,6 +129,38 @@ def apply_listed_files(
     )
 
 
+def score_event_files(
+    spark: SparkSession, data_dir: str, files_dir: str, output_dir: str | None = None, model: str = "net_main"
+) -> DataFrame:
+    """Score a folder whose files differ in columns, are partly scored or can't be read, judging by the files alone.
+
+    Every readable event is written once with all its columns, whose names are told apart by case. A tree is left as it
+    is if its file_id has no nominal tree, or if a column of its file contains the model's prefix. Returns each file's
+    trees with their status and, from the output, their rows, their filled columns beyond the usual ones, and the sum
+    of their signal scores.
+    """
+    classifier, exact = load_model(spark, data_dir, model), case_sensitive(spark)
+    run = RunFolder.create(exact, output_folder(spark, output_dir), "applications")
+    checked = run.store("checked_files", check_event_files(exact, files_dir))
+    append_problem_files(checked.where("status = 'unreadable'"), run.output_dir)
+    status = checkpointed(application.data_file_status(checked, classifier))
+
+    events = require_columns(read_sound_events(exact, files_dir, checked), classifier.needed_columns)
+    due = status.where("status = 'scored'").select(F.col("file_path").alias("_file_path"), *TREE_KEY)
+    scored = (part.drop("_file_path") for part in application.with_scores_in(events, classifier, due))
+    written = write_by_tree(scored, table_path(run.path, "scored_collisions"))
+
+    usual = DataType.fromDDL(SCHEMAS["collisions"]).fieldNames()
+    filled = F.array(F.lit(0), *(F.count(quoted(name)) for name in written.columns if name not in usual))
+    sums = written.groupBy(*TREE_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.size(F.array_remove(filled, 0)).alias("n_added"),
+        F.sum(quoted(classifier.score_columns[0])).alias("sum_score"),
+    )
+    run.store("tree_status", status.join(sums, TREE_KEY, "left").fillna({"n_rows": 0, "n_added": 0}))
+    return spark.read.parquet(table_path(run.path, "tree_status"))
+
+
 def apply_with_constant_inputs(
     spark: SparkSession,
     data_dir: str,
@@ -140,11 +191,45 @@ def apply_custom_model(
     return scored.withColumn("predicted", most_probable(F.col("probs")))
 
 
+def save_user_model(
+    spark: SparkSession,
+    data_dir: str,
+    source_file: str,
+    function: str = "margins",
+    output_dir: str | None = None,
+    model: str = "net_main",
+    parameters_file: str | None = None,
+) -> DataFrame:
+    """Keep the model that a user's source file defines in a new run folder, and return that folder as `run_dir`.
+
+    `function(parameters, inputs)` gives the class margins for a matrix of standardised inputs. Input names, scaler and
+    classes are those of `model`. The parameters are the arrays of a NumPy `.npz` file or else, from `model`'s layers,
+    `weights_0`, `bias_0` and so on. The folder gets a copy of the source, so later edits don't reach it.
+    """
+    base, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir)
+    layers = enumerate(getattr(base.predictor, "layers", ()))
+    inherited = {f"{part}_{no}": values for no, layer in layers for part, values in zip(("weights", "bias"), layer)}
+    parameters = read_parameters(spark, parameters_file) if parameters_file else inherited
+    predictor = UserModel(files.read_text(spark, source_file), function, parameters)
+    config = replace(DEFAULT_CONFIG, features=base.needed_columns, class_names=base.class_names, earlier_model=model)
+    run.save(replace(base, name=run.name, run_dir=run.path, predictor=predictor), config)
+    return small_table(spark, [(run.path,)], "run_dir string")
+
+
+def score_with_runs(spark: SparkSession, data_dir: str, run_dirs: Sequence[str]) -> DataFrame:
+    """Score all events with nothing but what each of `run_dirs` holds: `row_id`, `probs_0`, `probs_1` and so on."""
+    for run_dir in run_dirs:
+        require_parts(spark, run_dir, "config.json")
+    models = [load_model(spark, data_dir, run_dir) for run_dir in run_dirs]
+    events = read_event_table(spark, data_dir, {name for model in models for name in model.needed_columns})
+    return events.select("row_id", *(model.probabilities().alias(f"probs_{no}") for no, model in enumerate(models)))
+
+
 def _resumable_scoring(spark: SparkSession, data_dir: str, output_dir: str | None, model: str) -> ResumableScoring:
-    classifier = load_model(spark, data_dir, model)
+    classifier, output_dir = load_model(spark, data_dir, model), output_folder(spark, output_dir)
     return ResumableScoring(
-        CommitLog(spark, f"{output_folder(spark, output_dir)}/instalments/{classifier.prefix}"),
-        read_event_table(spark, data_dir, classifier.needed_columns),
+        CommitLog(spark, f"{output_dir}/instalments/{classifier.prefix}"),
+        _sound_collisions(spark, data_dir, classifier.needed_columns, output_dir),
         application.scorable(_listed_trees(spark, data_dir, classifier)),
         classifier,
     )
@@ -192,8 +277,9 @@ def _merge_scores(
     spark: SparkSession, data_dir: str, models: Sequence[Classifier], output_dir: str | None
 ) -> DataFrame:
     needed = dict.fromkeys(name for model in models for name in model.needed_columns)
-    commits = CommitLog(spark, f"{output_folder(spark, output_dir)}/scored_table")
-    table = ScoredTable(commits, read_event_table(spark, data_dir, needed))
+    output_dir = output_folder(spark, output_dir)
+    commits = CommitLog(spark, f"{output_dir}/scored_table")
+    table = ScoredTable(commits, _sound_collisions(spark, data_dir, needed, output_dir))
     for model in models:
         if not table.apply(model, application.scorable(_listed_trees(spark, data_dir, model))):
             log.info("model %s has no tree left to score", model.name)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import Config
+from sigsieve.functions.numeric import quoted
 from sigsieve.functions.probabilities import class_of
 from sigsieve.learning.binning import binned_events
 from sigsieve.learning.boosting import boost
@@ -21,6 +22,7 @@ from sigsieve.models.nets import Net
 from sigsieve.models.trees import Forest
 from sigsieve.operators.input_shapes import overtraining_threshold
 from sigsieve.operators.weights import class_counts, commonly_normalised_weight, with_training_weights
+from sigsieve.runtime import checkpointed
 from sigsieve.sources.datasets import Dataset, configured_scaler
 from sigsieve.sources.runs import RunFolder
 
@@ -30,6 +32,12 @@ def model_label(config: Config) -> Column:
     return class_of(F.col("label"), len(config.model_classes))
 
 
+def selected_once(events: DataFrame, config: Config, *more: str) -> DataFrame:
+    """The columns that a training and its report read again and again, saved so that the raw files are scanned once."""
+    identity = ["row_id", "sample_name", "event_number", "label", "split", "weight"]
+    return checkpointed(events.select(*identity, *map(quoted, dict.fromkeys([*config.inputs, *more]))))
+
+
 def training_dataset(events: DataFrame, config: Config) -> Dataset:
     """Raw events with the configured inputs standardised, without storing anything."""
     return Dataset.standardise(events, configured_scaler(events, config, config.inputs))
@@ -37,11 +45,15 @@ def training_dataset(events: DataFrame, config: Config) -> Dataset:
 
 def boosting_events(dataset: Dataset, config: Config) -> DataFrame:
     """The dataset with the configured labels and weights, and with its test split as the test fold."""
-    if config.use_weights:
-        weight = F.coalesce("balanced_weight", "unit_weight") if config.balance_weights else F.col("unit_weight")
-        events = with_training_weights(dataset.events).withColumn("weight", weight)
+    events = dataset.events
+    if not config.use_weights:
+        events = events.withColumn("weight", F.lit(1.0))
+    elif config.balance_weights:
+        # The fit leaves out events of negative weight, so they mustn't count when the sides are balanced.
+        events = events.withColumn("weight", F.expr("IF(split = 'train', greatest(weight, 0), weight)"))
+        events = with_training_weights(events).withColumn("weight", F.coalesce("balanced_weight", "unit_weight"))
     else:
-        events = dataset.events.withColumn("weight", F.lit(1.0))
+        events = with_training_weights(events).withColumn("weight", F.col("unit_weight"))
     return events.withColumns({"label": model_label(config), "fold": split_fold()})
 
 

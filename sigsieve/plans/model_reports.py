@@ -60,12 +60,11 @@ def evaluate_stored_model(
     """Write a model's full report to a new evaluation folder without training, and return its headline figures."""
     classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "evals")
     run.save(classifier, config)
-    events = _events_for(spark, data_dir, config, classifier)
-    probs = classifier.probabilities().alias("probs")
-    scored = run.store("scores", events.select("row_id", "label", "split", "weight", probs))
-    report = write_report(run, data_dir, classifier, scored, config, {"model": model})
-    run.finish()
+    events = read_events(spark, data_dir, config, needed=classifier.needed_columns)
+    events = events.withColumn("features", classifier.standardised())
+    report = write_report(run, data_dir, classifier, events, config, {"model": model})
 
+    scored = report.scores.withColumn("label", class_of(F.col("label"), len(classifier.class_names)))
     losses = metrics.weighted_losses(scored, ["split"]).unpivot("split", ["error", "log_loss"], "metric", "value")
     figures = (
         losses.selectExpr("metric", "split AS scope", "value")

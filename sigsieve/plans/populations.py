@@ -62,7 +62,7 @@ def generation_top_members(
 ) -> DataFrame:
     """Report the fittest members of each generation of each search, with their hyper-parameters."""
     evaluated = fitness.evaluated_members(_members(spark, data_dir), read_lines(spark, data_dir, logs_dir))
-    return genetics.top_members(evaluated, n_places)
+    return genetics.top_members(checkpointed(evaluated), n_places)
 
 
 def parent_selection_intervals(spark: SparkSession, data_dir: str, logs_dir: str | None = None) -> DataFrame:

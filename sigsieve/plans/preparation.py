@@ -22,7 +22,8 @@ from sigsieve.sources.datasets import DatasetStore, configured_scaler
 from sigsieve.sources.event_files import append_problem_files, check_event_files, read_sound_events, write_by_tree
 from sigsieve.sources.events import EventChoice, collect_samples, read_events, read_regions, read_single_samples
 from sigsieve.sources.model_store import load_model_scaler
-from sigsieve.sources.tables import read_event_table, read_table, store_table, table_path
+from sigsieve.sources.runs import RunFolder
+from sigsieve.sources.tables import read_event_table, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ def build_split_matrices(
 
 def derive_delta_phis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `jet_events` again with the six angles between the missing momentum and the jets appended."""
-    events = with_delta_phis(read_event_table(spark, data_dir, name="jet_events"))
+    events = with_delta_phis(read_event_table(spark, data_dir, name="jet_events", every_column=True))
     written = write_by_tree(events, table_path(output_folder(spark, output_dir), "jet_events"))
     return written.select("event_id", "tree_name", *DELTA_PHI_COLUMNS)
 
@@ -98,12 +99,13 @@ def salvage_event_files(
 
     With `new_data_dir`, the events of the sound files become the `collisions` table of that data folder.
     """
-    output_dir = output_folder(spark, output_dir)
-    checked = store_table(check_event_files(spark, files_dir), table_path(output_dir, "checked_files"))
-    append_problem_files(checked.where(F.col("status") == "unreadable"), output_dir)
+    run = RunFolder.create(spark, output_dir, "inspections")
+    checked = run.store("checked_files", check_event_files(spark, files_dir))
+    append_problem_files(checked.where(F.col("status") == "unreadable"), run.output_dir)
     if new_data_dir:
-        read_sound_events(spark, files_dir, checked).write.parquet(table_path(new_data_dir, "collisions"))
-    return checked
+        events = read_sound_events(spark, files_dir, checked).drop("_file_path")
+        events.write.parquet(table_path(new_data_dir, "collisions"))
+    return checked.select("file_path", "status", "n_rows", "n_trees")
 
 
 def region_yields(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

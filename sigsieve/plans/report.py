@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import Config
+from sigsieve.functions.probabilities import class_of
 from sigsieve.models.classifier import Classifier
 from sigsieve.models.trees import Forest
 from sigsieve.operators import roc, score_shapes
 from sigsieve.operators.fitness import p_value_lines, significance_lines
 from sigsieve.operators.importance import rank_features
+from sigsieve.operators.input_shapes import input_densities
 from sigsieve.operators.significance import cumulative_significances
 from sigsieve.runtime import concurrently
 from sigsieve.sources.events import read_single_samples
@@ -22,19 +24,27 @@ from sigsieve.sources.tables import read_table
 
 
 class Report(NamedTuple):
+    scores: DataFrame
     profile: DataFrame
     signal_roc_areas: DataFrame
 
 
 def write_report(
-    run: RunFolder, data_dir: str, model: Classifier, scored: DataFrame, config: Config, settings: Mapping[str, object]
+    run: RunFolder, data_dir: str, model: Classifier, events: DataFrame, config: Config, settings: Mapping[str, object]
 ) -> Report:
-    """Write the tables by which a model is assessed, its results file, and its line among the run summaries.
+    """Write the tables by which a model is assessed, its results file and its summary, and announce the run as done.
 
-    `scored` holds the train and test events with `label`, `weight` and `probs`, and should be stored already, since it
-    is read several times. The configured signal samples are scored here.
+    `events` are the train and test events, with the model's standardised inputs as `features`. They and the configured
+    signal samples are scored here.
     """
-    spark = run.spark
+    spark, probs = run.spark, model.probabilities(F.col("features")).alias("probs")
+    scores, _ = concurrently(
+        spark,
+        lambda: run.store("scores", events.select("row_id", "sample_name", "label", "split", "weight", probs)),
+        lambda: run.store("input_histograms", input_densities(events, model.input_names)),
+    )
+    scored = scores.withColumn("label", class_of(F.col("label"), len(model.class_names)))
+    tested = scored.where("split = 'test'")
 
     def store_profile() -> DataFrame:
         singles = read_single_samples(spark, data_dir, config).select(
@@ -46,14 +56,18 @@ def write_report(
     def store_roc_areas() -> DataFrame:
         return run.store("signal_roc_areas", roc.signal_roc_areas(scored, ["split"]))
 
+    def store_roc_curves() -> None:
+        single_precision = tested.withColumn("probs", F.col("probs").cast("array<float>"))
+        run.store("roc_curves", roc.roc_points(single_precision, ["split"]))
+
     def store_by_kind() -> None:
         if model.kind == Forest.kind:
             tables = (read_table(spark, run.path, name) for name in ("stored_models", "tree_nodes"))
             run.store("feature_ranking", rank_features(*tables))
         else:
-            run.store("precision_recall", roc.precision_recall(scored.where("split = 'test'"), ["split"]))
+            run.store("precision_recall", roc.precision_recall(tested, ["split"]))
 
-    profile, areas, _ = concurrently(spark, store_profile, store_roc_areas, store_by_kind)
+    profile, areas, *_ = concurrently(spark, store_profile, store_roc_areas, store_roc_curves, store_by_kind)
     ks_tests, significances, *_ = concurrently(
         spark,
         lambda: run.store("ks_tests", score_shapes.score_ks_tests(profile)),
@@ -65,4 +79,5 @@ def write_report(
     by_split, by_side, _ = concurrently(spark, areas.collect, ks_tests.collect, lambda: run.write_results(lines))
     results = {f"{row.split}_signal_auc": row.auc for row in by_split}
     run.record_summary(settings, results | {f"{row.side}_ks_p_value": row.p_value for row in by_side})
-    return Report(profile, areas)
+    run.finish()
+    return Report(scores, profile, areas)

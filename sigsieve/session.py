@@ -28,3 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("sigsieve").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A sibling of `spark` with its settings, in which columns whose names differ only in case are different ones."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.caseSensitive", "true")
+    return sibling

@@ -18,7 +18,7 @@ from sigsieve.functions.numeric import array_of, quoted
 from sigsieve.operators.scaling import Scaler, fit_scaler
 from sigsieve.operators.splitting import TRAIN_SHARE, shuffled, with_exact_split
 from sigsieve.operators.weights import with_training_weights
-from sigsieve.runtime import output_folder
+from sigsieve.runtime import concurrently, output_folder
 from sigsieve.sources import files
 from sigsieve.sources.commits import CommitLog
 from sigsieve.sources.events import EventChoice
@@ -59,8 +59,8 @@ class DatasetStore:
     """Datasets made from the tables in `data_dir`, kept under `root`.
 
     A dataset's folder is named by a digest of everything that decides its rows, so another region, selection text,
-    sample list, column list or limit can never be mistaken for it. A copy is rebuilt if it was never finished, if its
-    files no longer have the recorded sizes, or if the raw events have changed in size.
+    sample list, column list or limit can never be mistaken for it. A copy is rebuilt if it was never finished, if any
+    of its files or of the raw files has been changed, added or removed since, or if its footers don't add up.
     """
 
     spark: SparkSession
@@ -128,10 +128,10 @@ class DatasetStore:
         }
         digest = hashlib.sha256(json.dumps(recipe, sort_keys=True).encode()).hexdigest()[:16]
         copies = CommitLog(self.spark, f"{self.root}/{name}-{digest}")
-        source_footprint = files.footprint(self.spark, source)
+        source_fingerprint = files.fingerprint(self.spark, source)
 
         for folder in copies.folders():
-            if manifest := self._sound_manifest(folder, source_footprint):
+            if manifest := self._sound_manifest(folder, source_fingerprint):
                 events = self._read(folder, StructType.fromJson(manifest["schema"]))
                 return Dataset(events, load_scaler(self.spark, folder), folder, reused=True)
             log.warning("the dataset in %s is damaged or out of date; building it again", folder)
@@ -143,8 +143,8 @@ class DatasetStore:
             manifest = {
                 "recipe": recipe,
                 "schema": built.events.schema.jsonValue(),
-                "source_footprint": source_footprint,
-                "footprints": self._footprints(folder),
+                "source_fingerprint": source_fingerprint,
+                "fingerprints": self._fingerprints(folder),
             }
             files.write_text(self.spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
         return Dataset(self._read(folder, built.events.schema), built.scaler, folder)
@@ -152,13 +152,21 @@ class DatasetStore:
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(table_path(folder, "events")).select(*schema.fieldNames())
 
-    def _footprints(self, folder: str) -> dict:
-        return {part: files.footprint(self.spark, table_path(folder, part)) for part in ("events", "scaler")}
-
-    def _sound_manifest(self, folder: str, source_footprint: dict | None) -> dict | None:
+    def _fingerprints(self, folder: str) -> list:
+        """Those of the events and the scaler, and the number of events that the executors find in the footers."""
+        events, scaler = table_path(folder, "events"), table_path(folder, "scaler")
+        footers = self.spark.read.schema("row_id bigint").option("ignoreCorruptFiles", True)
+        return concurrently(
+            self.spark,
+            lambda: files.fingerprint(self.spark, events),
+            lambda: files.fingerprint(self.spark, scaler),
+            lambda: files.exists(self.spark, events) and footers.parquet(events).count(),
+        )
+
+    def _sound_manifest(self, folder: str, source_fingerprint: dict | None) -> dict | None:
         try:
             manifest = json.loads(files.read_text(self.spark, f"{folder}/manifest.json"))
         except (OSError, ValueError):
             return None
-        is_current = source_footprint in (None, manifest["source_footprint"])
-        return manifest if is_current and manifest["footprints"] == self._footprints(folder) else None
+        is_current = source_fingerprint in (None, manifest.get("source_fingerprint"))
+        return manifest if is_current and manifest.get("fingerprints") == self._fingerprints(folder) else None

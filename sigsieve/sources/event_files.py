@@ -1,26 +1,48 @@
-"""Folders of event files: writing them by tree, and reading them when some are damaged."""
+"""Folders of event files: writing them by tree, and reading them when they differ in columns or some are damaged."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sigsieve.functions.numeric import quoted
+from sigsieve.config import require
 from sigsieve.operators.joins import lookup_join
+from sigsieve.runtime import ship_library
+from sigsieve.sources import files
 from sigsieve.sources.tables import SCHEMAS, small_table, table_path
 
-# A Parquet file ends with these bytes, and one without rows is no more than a small footer.
-_PARQUET_MAGIC = b"PAR1"
-_EMPTY_FILE_BYTES = 64 * 1024
+_ENTRY = pa.schema({"name": pa.string(), "is_file": pa.bool_()})
+_TREE = pa.struct({"file_id": pa.int64(), "tree_name": pa.string()})
+_CHECKED = pa.schema(
+    {
+        "file_path": pa.string(),
+        "status": pa.string(),
+        "n_rows": pa.int64(),
+        "n_trees": pa.int32(),
+        "trees": pa.list_(_TREE),
+        "column_names": pa.list_(pa.string()),
+    }
+)
 
 
-def write_by_tree(events: DataFrame, path: str) -> DataFrame:
-    """Write events to a new folder with a subfolder per tree, and return them as read from there.
+def write_by_tree(parts: DataFrame | Iterable[DataFrame], path: str) -> DataFrame:
+    """Write events, part after part, to a new folder with a subfolder per tree, and return them as read from there.
 
     Each task writes its own events; gathering a tree first would send most events, the nominal ones, to one task.
     `tree_name` also stays inside the files, so that they can be read on their own.
     """
-    events.withColumn("tree", F.col("tree_name")).write.partitionBy("tree").parquet(path)
+    mode = "errorifexists"
+    for events in [parts] if isinstance(parts, DataFrame) else parts:
+        events.withColumn("tree", F.col("tree_name")).write.mode(mode).partitionBy("tree").parquet(path)
+        mode = "append"
     return events.sparkSession.read.schema(events.schema).parquet(path, recursiveFileLookup=True)
 
 
@@ -29,51 +51,84 @@ def append_problem_files(paths: DataFrame, output_dir: str) -> None:
     paths.select("file_path").distinct().write.mode("append").parquet(table_path(output_dir, "problem_files"))
 
 
-def _readable_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    events = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(folder, recursiveFileLookup=True)
-    return events.withColumn("file_path", F.col("_metadata.file_path"))
-
-
-def check_event_files(spark: SparkSession, folder: str, schema: str = SCHEMAS["collisions"]) -> DataFrame:
-    """Each file's `file_path`, `status` ('read' or 'unreadable'), and the `n_rows` and `n_trees` that it delivers.
+def check_event_files(spark: SparkSession, folder: str, file_ids: range | None = None) -> DataFrame:
+    """Each file's `file_path`, `status` ('read' or 'unreadable'), `n_rows`, `n_trees`, `trees` and `column_names`.
 
-    Spark can skip what it fails to read, but it does so silently and keeps the rows before the damage. So every column
-    is decoded, and a file is sound only if as many rows come out as its footer promises. The list of files is Spark's
-    own, since no scan shows files of zero bytes.
+    Spark's scans can skip what they fail to read, but they do so silently, keep the rows before the damage, never show
+    files of zero bytes, and don't tell a file's own columns. So executors list the folder and decode each file, one
+    batch at a time. With `file_ids`, row groups that lie outside that range are passed over.
     """
-    events = _readable_rows(spark, folder, schema)
-    promised = events.groupBy("file_path").agg(F.count("*").alias("n_promised"))
-    # The condition always holds; it only makes Spark decode every column.
-    decoded = F.expr(f"count_if(hash({', '.join(map(quoted, events.columns))}) | 1 != 0)")
-    delivered = (
-        events.groupBy("file_path", "tree_name")
-        .agg(decoded.alias("n_rows"))
-        .groupBy("file_path")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("tree_name").cast("int").alias("n_trees"))
-    )
-    contents = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    is_whole = F.expr(f"substring(content, -{len(_PARQUET_MAGIC)})") == F.lit(_PARQUET_MAGIC)
-    small = contents.where(F.col("length") <= _EMPTY_FILE_BYTES)
-    # Scans spell a path without a host with one slash, where the listing has three.
-    listed = [[path.replace(":///", ":/", 1)] for path in events.inputFiles()]
-    is_sound = "IF(n_promised IS NULL, is_whole, n_rows <=> n_promised)"
-    return (
-        small_table(spark, listed, "file_path string")
-        .join(small.select("_metadata.file_path", is_whole.alias("is_whole")), "file_path", "left")
-        .join(promised, "file_path", "left")
-        .join(delivered, "file_path", "left")
-        .selectExpr(
-            "file_path",
-            f"IF({is_sound}, 'read', 'unreadable') AS status",
-            f"IF({is_sound}, coalesce(n_rows, 0), 0) AS n_rows",
-            f"IF({is_sound}, coalesce(n_trees, 0), 0) AS n_trees",
-        )
-    )
+    require(files.exists(spark, folder), f"{folder} doesn't exist")
+    ship_library(spark)
+    uri, n_tasks = files.qualified(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = small_table(spark, [("", False)], "name string, is_file boolean")
+    # First the folder's own entries, and then each subfolder's in a task of its own.
+    for recursive in (False, True):
+        entries = entries.mapInArrow(partial(_list, uri=uri, recursive=recursive), entries.schema).repartition(n_tasks)
+    check = partial(_check, uri=uri, folder=folder.rstrip("/"), file_ids=file_ids)
+    return entries.where("is_file").mapInArrow(check, from_arrow_schema(_CHECKED))
+
+
+def _list(batches: Iterable[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace folders by their entries. Names are relative to `uri`; those that Spark takes as hidden are left out."""
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for name in (entry["name"] for entry in batch.to_pylist() if not entry["is_file"]):
+            found = [file_system.get_file_info(root + name)]
+            if found[0].type == FileType.Directory:
+                found = file_system.get_file_info(FileSelector(root + name, recursive=recursive))
+            named = ({"name": info.path.removeprefix(root), "is_file": info.is_file} for info in found)
+            shown = [entry for entry in named if "/_" not in entry["name"] and "/." not in entry["name"]]
+            yield pa.RecordBatch.from_pylist(shown, _ENTRY)
+
+
+def _check(batches: Iterable[pa.RecordBatch], uri: str, folder: str, file_ids: range | None) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+
+    def checked(name: str) -> dict:
+        try:
+            with pq.ParquetFile(root + name, filesystem=file_system, page_checksum_verification=True) as parquet:
+                status, trees, columns = "read", _rows_by_tree(parquet, file_ids), parquet.schema_arrow.names
+        except (OSError, pa.ArrowInvalid):
+            status, trees, columns = "unreadable", Counter(), []
+        n_trees = len({tree_name for _, tree_name in trees} - {None})
+        return dict(zip(_CHECKED.names, (folder + name, status, trees.total(), n_trees, list(trees), columns)))
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([checked(name) for name in batch["name"].to_pylist()], _CHECKED)
+
+
+def _rows_by_tree(parquet: pq.ParquetFile, file_ids: range | None) -> Counter:
+    def is_wanted(group_no: int) -> bool:
+        if file_ids is None or "file_id" not in parquet.schema.names:
+            return True
+        ids = parquet.metadata.row_group(group_no).column(parquet.schema.names.index("file_id")).statistics
+        return not (ids and ids.has_min_max) or (ids.max >= file_ids.start and ids.min < file_ids.stop)
+
+    keys, counts = [key for key in _TREE.names if key in parquet.schema_arrow.names], Counter()
+    for group_no in filter(is_wanted, range(parquet.num_row_groups)):
+        for batch in parquet.iter_batches(row_groups=[group_no], use_threads=False):
+            for tree in pa.table(batch).group_by(keys, use_threads=False).aggregate([([], "count_all")]).to_pylist():
+                counts[tree.get("file_id"), tree.get("tree_name")] += tree["count_all"]
+    return counts
 
 
 def read_sound_events(
-    spark: SparkSession, folder: str, checked: DataFrame, schema: str = SCHEMAS["collisions"]
+    spark: SparkSession, folder: str, checked: DataFrame, schema: str | None = None, recursive: bool = True
 ) -> DataFrame:
-    """The events of the files that `check_event_files` found sound, and none of the others."""
-    sound = checked.where(F.col("status") == "read").select("file_path")
-    return lookup_join(_readable_rows(spark, folder, schema), sound, ["file_path"], "row_id").drop("file_path")
+    """The events of the files that `check_event_files` found sound, and none of the others, with their `_file_path`.
+
+    Without a `schema` they have every column that any file has. Folders named like `key=value` add their column unless
+    the lookup is `recursive`.
+    """
+    n_files = dict(checked.groupBy("status").count().collect())
+    reader = spark.read.option("ignoreCorruptFiles", "unreadable" in n_files)
+    if schema or "read" not in n_files:
+        reader = reader.schema(schema or SCHEMAS["collisions"])
+    events = reader.parquet(folder, mergeSchema=True, recursiveFileLookup=recursive)
+    events = events.withColumn("_file_path", files.scanned_path(spark, folder))
+    if "unreadable" not in n_files:
+        return events
+    damaged = checked.where("status = 'unreadable'").selectExpr("file_path AS _file_path", "true AS _damaged")
+    return lookup_join(events, damaged, ["_file_path"], "row_id", "left").where("_damaged IS NULL").drop("_damaged")

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -17,7 +18,7 @@ def locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,6 +41,23 @@ def footprint(spark: SparkSession, path: str) -> dict[str, int] | None:
     return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
+def fingerprint(spark: SparkSession, path: str) -> dict[str, int] | None:
+    """The `footprint`, with a hash of every file's name, length and time of change. No file is opened."""
+    if (sizes := footprint(spark, path)) is None:
+        return None
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    each = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return sizes | {"hash": listed.agg(F.bit_xor(each)).first()[0]}
+
+
+def scanned_path(spark: SparkSession, folder: str) -> Column:
+    """In a scan of `folder`, the path of a row's file, starting with `folder` as it is spelt here."""
+    file_system, location = locate(spark, folder)
+    root = file_system.makeQualified(location).toString()
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit(folder.rstrip("/")), F.substr(path, F.lit(len(root) + 1)))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. An existing one is never replaced."""
     file_system, location = locate(spark, path)
@@ -51,10 +69,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, path)
     try:
         with closing(file_system.open(location)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
     except Py4JJavaError as error:
         raise OSError(f"cannot read {path}: {error.java_exception.getMessage()}") from error
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()

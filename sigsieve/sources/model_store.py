@@ -1,14 +1,17 @@
 """Models as two tables: `stored_models`, with scalers, class names and net layers, and `tree_nodes`.
 
-A data folder holds many models in this form, and a run folder its own one, so either can be read here.
+A data folder holds many models in this form, and a run folder its own one, so either can be read here. The run folder of
+a user's own model also holds its source, the name of its function and its parameters.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from sigsieve.functions.names import score_prefix
 from sigsieve.models.arrays import n_margins
 from sigsieve.models.classifier import Classifier, ModelEntry, ModelError
+from sigsieve.models.custom import UserModel
 from sigsieve.models.nets import Net
 from sigsieve.models.trees import LEAF, NODE, Forest, Tree
 from sigsieve.operators.scaling import Scaler
@@ -30,6 +34,7 @@ MAX_TREE_NODES = 2_000_000
 MAX_INPUTS = 10_000
 
 _EARLIER_MODEL = "earlier_model"
+_SOURCE, _FUNCTION, _PARAMETERS = "model.py", "function.txt", "parameters.npz"
 _SCALER_SCHEMA = "feature_no int, feature string, mean double, scale double"
 
 
@@ -51,7 +56,8 @@ def load_models(spark: SparkSession, folder: str, names: Sequence[str] | None =
     nodes_of = defaultdict(list)
     for node in nodes:
         nodes_of[node.model_name].append(node.asDict())
-    models = {record.model_name: _classifier(record.asDict(), nodes_of[record.model_name]) for record in records}
+    own = partial(_user_model, spark, folder)
+    models = {record.model_name: _classifier(record.asDict(), nodes_of[record.model_name], own) for record in records}
     unknown = [name for name in names or () if name not in models]
     if unknown:
         raise ModelError(f"{folder} holds no model named {', '.join(unknown)}")
@@ -64,6 +70,7 @@ def load_model(spark: SparkSession, data_dir: str, model: str | None) -> Classif
         raise ModelError("no model was given")
     if "/" not in model:
         return load_models(spark, data_dir, [model])[0]
+    require_parts(spark, model, "stored_models.parquet", "tree_nodes.parquet", "scaler.parquet")
     held = load_models(spark, model)
     if len(held) != 1:
         raise ModelError(f"{model} is no run folder: it holds {len(held)} models")
@@ -71,6 +78,30 @@ def load_model(spark: SparkSession, data_dir: str, model: str | None) -> Classif
     return replace(held[0], earlier=load_model(spark, data_dir, earlier)) if files.exists(spark, earlier) else held[0]
 
 
+def require_parts(spark: SparkSession, folder: str, *parts: str) -> None:
+    missing = [part for part in parts if not files.exists(spark, f"{folder}/{part}")]
+    _check(not missing, f"the run folder {folder} lacks {', '.join(missing)}")
+
+
+def read_parameters(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The named arrays of a NumPy `.npz` file."""
+    return dict(np.load(io.BytesIO(files.read_bytes(spark, path))))
+
+
+def _user_model(spark: SparkSession, folder: str) -> UserModel:
+    require_parts(spark, folder, _SOURCE, _FUNCTION, _PARAMETERS)
+    source, function = (files.read_text(spark, f"{folder}/{part}") for part in (_SOURCE, _FUNCTION))
+    return UserModel(source, function, read_parameters(spark, f"{folder}/{_PARAMETERS}"))
+
+
+def _save_user_model(spark: SparkSession, folder: str, model: UserModel) -> None:
+    parameters = io.BytesIO()
+    np.savez(parameters, **model.parameters)
+    files.write_bytes(spark, f"{folder}/{_PARAMETERS}", parameters.getvalue())
+    files.write_text(spark, f"{folder}/{_SOURCE}", model.source)
+    files.write_text(spark, f"{folder}/{_FUNCTION}", model.function)
+
+
 def load_model_scaler(spark: SparkSession, data_dir: str, model: str) -> Scaler:
     """Only the scaler of a model that is given as for `load_model`."""
     if "/" in model:
@@ -89,15 +120,17 @@ def _scaler(record: dict) -> Scaler:
     return scaler
 
 
-def _classifier(record: dict, nodes: list[dict]) -> Classifier:
+def _classifier(record: dict, nodes: list[dict], user_model: Callable[[], UserModel]) -> Classifier:
     try:
         scaler, class_names = _scaler(record), tuple(record["class_names"])
         _check(None not in class_names, "a class has no name")
-        _check(record["kind"] in (Forest.kind, Net.kind), f"its kind {record['kind']!r} is unknown")
+        _check(record["kind"] in (Forest.kind, Net.kind, UserModel.kind), f"its kind {record['kind']!r} is unknown")
         if record["kind"] == Forest.kind:
             predictor = _forest(nodes, scaler.names, len(class_names))
-        else:
+        elif record["kind"] == Net.kind:
             predictor = _net(record["layers"], len(scaler.names))
+        else:
+            predictor = user_model()
     except ValueError as error:
         raise ModelError(f"model {record['model_name']!r} is malformed: {error}") from error
     return Classifier(record["model_name"], record["run_dir"], scaler, class_names, predictor)
@@ -160,7 +193,7 @@ def _tree(round_no: int, class_no: int, by_number: dict[int, dict], input_positi
 
 
 def save_model(spark: SparkSession, folder: str, model: Classifier) -> None:
-    """Write a boosted model or a net, with its scaler, as the only model of `folder`."""
+    """Write a boosted model, a net or a `UserModel`, with its scaler, as the only model of `folder`."""
     layers = model.predictor.layers if model.kind == Net.kind else []
     record = {
         "model_name": model.name,
@@ -177,6 +210,8 @@ def save_model(spark: SparkSession, folder: str, model: Classifier) -> None:
     write_records(spark, table_path(folder, "tree_nodes"), nodes, SCHEMAS["tree_nodes"])
     write_records(spark, table_path(folder, "stored_models"), [record], SCHEMAS["stored_models"])
     save_scaler(spark, folder, model.scaler)
+    if isinstance(model.predictor, UserModel):
+        _save_user_model(spark, folder, model.predictor)
     if model.earlier:
         save_model(spark, f"{folder}/{_EARLIER_MODEL}", model.earlier)
 

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsieve.config import Config
+from sigsieve.config import Config, require
 from sigsieve.functions.text import DONE_MESSAGE, LOG_SUFFIX, RESULTS_FILE
 from sigsieve.models.classifier import Classifier, Predictor
 from sigsieve.operators.samples import MAX_SAMPLES
@@ -90,6 +90,14 @@ class RunFolder:
         write_records(self.spark, table_path(table_path(self.output_dir, table), self.name), records, schema)
 
 
+def config_names(spark: SparkSession, config_dir: str) -> list[str]:
+    """The names of a folder's `.json` files, each of which describes a run, in order and without their ending."""
+    file_names = files.names_from_last(spark, config_dir)
+    names = sorted(name.removesuffix(".json") for name in file_names if name.endswith(".json"))
+    require(names, f"{config_dir} is missing or holds no configuration")
+    return names
+
+
 def _or_null(value: float | None) -> float | None:
     return None if value is None or math.isnan(value) else value
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sigsieve.functions.numeric import quoted
 from sigsieve.models.classifier import Classifier
-from sigsieve.operators.application import TREE_KEY, events_of, with_scores, with_scores_in
+from sigsieve.operators.application import TREE_KEY, scored_trees, unscored, with_scores, with_scores_in
 from sigsieve.runtime import checkpointed, concurrently
 from sigsieve.sources.commits import CommitLog
 from sigsieve.sources.event_files import write_by_tree
@@ -35,7 +35,8 @@ class ResumableScoring:
     model: Classifier
 
     def events(self) -> DataFrame:
-        return self.commits.read(with_scores(self.collisions, self.model).schema, "events")
+        scored = with_scores(self.collisions.drop(*self.model.score_columns), self.model)
+        return self.commits.read(scored.schema, "events")
 
     def summary(self) -> DataFrame:
         """For each written tree, its rows, its distinct events and the sum of its signal scores."""
@@ -51,7 +52,8 @@ class ResumableScoring:
         Instalments are ranges of `file_id`, so each reads only its own files. `stop_after` ends the run early.
         """
         finished = self.commits.read(_TREE_SCHEMA, "trees")
-        pending = checkpointed(self.trees.select(*TREE_KEY).join(finished, TREE_KEY, "left_anti"))
+        pending = self.trees.select(*TREE_KEY).join(finished, TREE_KEY, "left_anti")
+        pending = checkpointed(unscored(pending, self.collisions, self.model.prefix))
         # The ends are exact; the bounds between them only have to divide the work roughly.
         shares = [no / n_instalments for no in range(n_instalments)]
         bounds = pending.agg(F.min("file_id"), F.max("file_id"), F.percentile_approx("file_id", shares))
@@ -65,7 +67,7 @@ class ResumableScoring:
             log.info("scored files %d to %d", after + 1, up_to)
 
     def _commit(self, collisions: DataFrame, trees: DataFrame) -> None:
-        scored = with_scores(events_of(collisions, trees), self.model)
+        scored = scored_trees(collisions, self.model, trees)
         with self.commits.commit() as folder:
             concurrently(
                 self.commits.spark,
@@ -95,7 +97,7 @@ class ScoredTable:
         """Score those of `trees` that have no column with the model's prefix yet. False if there were none."""
         events, added = self.events(), self.added_columns()
         scored = added.where(F.col("column_name").contains(model.prefix))
-        due = trees.select(*TREE_KEY).join(scored, TREE_KEY, "left_anti")
+        due = checkpointed(unscored(trees.select(*TREE_KEY).join(scored, TREE_KEY, "left_anti"), events, model.prefix))
         if due.isEmpty() or events.isEmpty():
             return False
         names = due.withColumn("column_name", F.explode(F.lit(model.score_columns)))

@@ -74,15 +74,15 @@ def require_columns(rows: DataFrame, needed: Iterable[str]) -> DataFrame:
 
 
 def read_event_table(
-    spark: SparkSession, data_dir: str, needed: Iterable[str] = (), name: str = "collisions"
+    spark: SparkSession, data_dir: str, needed: Iterable[str] = (), name: str = "collisions", every_column: bool = False
 ) -> DataFrame:
-    """Events with all the columns that their files hold. Fails, naming them, if `needed` columns are in no file.
+    """Events with the columns that their files hold. Fails, naming them, if `needed` columns are in no file.
 
-    One footer normally settles the layout. Only if it lacks a needed column are all footers consulted, since single
-    files may lack columns that the others have.
+    Single files may lack columns that others have. One footer settles the layout, unless it lacks a needed column or
+    `every_column` is wanted, as it must be whenever the events are written back.
     """
     needed, path = list(needed), table_path(data_dir, name)
-    events = spark.read.parquet(path)
+    events = spark.read.parquet(path, mergeSchema=every_column)
     if missing_columns(events, needed):
         events = require_columns(spark.read.parquet(path, mergeSchema=True), needed)
     return events

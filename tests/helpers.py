@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -121,6 +122,13 @@ def assert_separates_classes(rows: Iterable) -> None:
     assert areas[0] >= 0.85 and np.mean(areas) >= 0.78, areas
 
 
+def fitness_of(results: str) -> float:
+    """The fitness that the text of a results file gives: the sum of mass times significance, unless overtrained."""
+    if any(float(p_value) < 0.2 for p_value in re.findall(r"PValue.*: (.*)", results)):
+        return 0.0
+    return sum(float(mass) * float(z) for mass, z in dict(re.findall(r"Wh_([\d.]+)_.*: (.*)", results)).items())
+
+
 def only_run(output_dir: str, kind: str = "runs") -> Path:
     (folder,) = Path(output_dir, kind).glob("*/*")
     return folder

@@ -12,7 +12,7 @@ from sigsieve.sources import files
 from sigsieve.sources.model_store import load_model
 from sigsieve.sources.tables import read_table
 from tests import awkward
-from tests.helpers import assert_rows, data_folder, read_records, write_table
+from tests.helpers import assert_rows, data_folder, only_run, read_records, write_table
 
 
 @pytest.fixture
@@ -26,11 +26,11 @@ def data_files(folder: str) -> set[Path]:
 
 def test_scored_events_keep_their_columns_and_skipped_trees_are_reported(spark, data_dir, out):
     application.apply_boosted_model(spark, data_dir, out)
-    collisions = read_table(spark, data_dir, "collisions")
-    written = spark.read.parquet(f"{out}/scored_collisions.parquet")
+    collisions, run = read_table(spark, data_dir, "collisions"), only_run(out, "applications")
+    written = spark.read.parquet(f"{run}/scored_collisions.parquet")
     assert written.columns == [*collisions.columns, *load_model(spark, data_dir, "bdt_main").score_columns, "tree"]
     assert written.select(*collisions.columns).exceptAll(collisions).isEmpty()
-    status = {(r["file_id"], r["tree_name"]): r["status"] for r in read_records(f"{out}/tree_status.parquet")}
+    status = {(r["file_id"], r["tree_name"]): r["status"] for r in read_records(f"{run}/tree_status.parquet")}
     assert [status[0, "Unfilled"], status[2, "Nominal"]] == ["empty", "already_scored"]
     assert status[3, "Nominal"] == "unreadable"
     assert read_records(f"{out}/problem_files.parquet") == [{"file_path": "/é.root"}]
@@ -46,10 +46,10 @@ def test_nothing_is_overwritten(spark, data_dir, out):
     with pytest.raises(ConfigError, match="already have the columns"):
         with_scores(with_scores(read_table(spark, data_dir, "collisions"), model), model)
     application.apply_boosted_model(spark, data_dir, out)
-    written = data_files(out)
-    with pytest.raises(Exception, match="already exists"):
-        application.apply_boosted_model(spark, data_dir, out)
-    assert data_files(out) == written
+    written = {path: path.read_bytes() for path in data_files(out)}
+    application.apply_boosted_model(spark, data_dir, out)
+    assert all(path.read_bytes() == content for path, content in written.items())
+    assert read_records(f"{out}/problem_files.parquet") == [{"file_path": "/é.root"}] * 2
 
 
 def test_a_missing_input_column_is_named(spark, tiny, tmp_path):
@@ -68,7 +68,8 @@ def test_lists_are_read_from_csv_files_and_each_event_is_written_once(spark, dat
     wanted = sorted(r["row_id"] for r in awkward.collisions() if (r["file_id"], r["tree_name"]) == (0, "Nominal"))
     scored = ("/a.root", "scored", len(wanted))
     assert_rows(entries.select("file_path", "status", "n_scored"), [scored, scored, ("/nowhere.root", "unknown", 0)])
-    assert sorted(row["row_id"] for row in read_records(f"{out}/scored_collisions.parquet")) == wanted
+    written = read_records(only_run(out, "applications") / "scored_collisions.parquet")
+    assert sorted(row["row_id"] for row in written) == wanted
 
 
 def test_only_the_model_s_own_inputs_can_be_pinned(spark, tiny):

@@ -11,14 +11,31 @@ import pytest
 
 from sigsieve.config import DEFAULT_CONFIG, BoostingSettings, Config, ConfigError, NetSettings
 from sigsieve.models.classifier import ModelError
-from sigsieve.plans import boosted_training, model_reports, net_training
+from sigsieve.plans import boosted_training, comparison, model_reports, net_training, populations
 from sigsieve.sources.events import read_events
 from sigsieve.sources.model_store import load_model
-from tests.helpers import assert_rows, assert_separates_classes, data_folder, only_run, pairwise_auc, read_records
+from tests import awkward
+from tests.helpers import (
+    assert_rows,
+    assert_separates_classes,
+    data_folder,
+    fitness_of,
+    only_run,
+    pairwise_auc,
+    read_records,
+)
 
 BRIEF = Config(boosting=BoostingSettings(n_rounds=2, max_depth=3), net=NetSettings(epochs=1, hidden_layers=1))
 MODEL_FILES = {"stored_models.parquet", "tree_nodes.parquet", "scaler.parquet", "config.json"}
-REPORT_FILES = {"results.txt", "score_histograms.parquet", "sample_histograms.parquet", "ks_tests.parquet"}
+REPORT_TABLES = ("score_histograms", "sample_histograms", "input_histograms", "ks_tests", "roc_curves")
+REPORT_FILES = {"results.txt", *(f"{table}.parquet" for table in REPORT_TABLES)}
+
+
+@pytest.fixture(autouse=True)
+def every_done_line_names_a_folder_with_a_report(out):
+    yield
+    for log in Path(out).rglob("*.out"):
+        assert names_in(Path(log.read_text().removeprefix("Done, output saved to ").strip())) >= REPORT_FILES
 
 
 def names_in(folder: Path) -> set[str]:
@@ -131,10 +148,32 @@ def test_a_faulty_configuration_does_not_stop_the_others(spark, tiny, tmp_path,
     assert names_in(only_run(out)) >= MODEL_FILES
     problems = [record["problem"] for record in read_records(only_run(out, "batches") / "trainings.parquet")]
     assert problems[0] is None and "malformed" in problems[1] and "no events" in problems[2]
+    (log,) = Path(out, "logs").glob("*.out")
+    searched = data_folder(tmp_path / "data", tiny, search_members=[awkward.member(0) | {"log_path": str(log)}])
+    fitness = fitness_of((only_run(out) / "results.txt").read_text())
+    assert_rows(populations.collect_fitness(spark, searched, logs_dir=out).select("n_masses", "fitness"), [(2, fitness)])
     with pytest.raises(ConfigError, match="missing or holds no configuration"):
         boosted_training.train_each_config(spark, tiny, str(tmp_path / "absent"))
 
 
+def test_trainings_of_different_kinds_are_ranked_by_their_reports(spark, tiny, tmp_path, out):
+    config = {"boosting": {"n_rounds": 2, "max_depth": 2}, "net": {"epochs": 2}}
+    runs = {"a tree": {"job": "continue_boosting"}, "net": {"job": "train_net_binary"}}
+    runs["tuned"] = {"job": "random_search", "n_points": 2}
+    for name, options in runs.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(options | {"config": config}))
+    rows = comparison.train_and_rank(spark, tiny, str(tmp_path), out).collect()
+
+    ranking = read_records(only_run(out, "comparisons") / "fitness.parquet")
+    ranking.sort(key=lambda run: (-run["fitness"], run["run_name"]))
+    assert len(rows) == 3 * read_events(spark, tiny).count() and {run["run_name"] for run in ranking} == runs.keys()
+    for place, run in enumerate(ranking, start=1):
+        tested = [row for row in rows if (row.run_name, row.split) == (run["run_name"], "test")]
+        area = pairwise_auc([row.label == 0 for row in tested], [row.score for row in tested])
+        fitness = fitness_of(Path(run["run_dir"], "results.txt").read_text())
+        assert_rows({(row.test_auc, row.fitness, row.place) for row in tested}, [(area, fitness, place)])
+
+
 def test_evaluation_writes_the_report_with_a_copy_of_the_model(spark, tiny, out):
     model_reports.evaluate_stored_model(spark, tiny, out)
     folder = only_run(out, "evals")
