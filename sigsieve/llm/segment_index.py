@@ -143,7 +143,8 @@ class CrowdedIndex:
         self._similarity, self._store = similarity, store
         whole = self._signatures(crowded, False)
         # Two deletions never have to meet, so a deletion only matters if it is some set's whole subset.
-        shortened = self._signatures(crowded, True).join(whole.hint("merge"), "signature", "left_semi")
+        subsets = store(whole.select("signature").distinct())
+        shortened = lookup_join(self._signatures(crowded, True), subsets, ["signature"], "doc_id")
         self._postings = store(whole.unionByName(shortened))
         pivot = F.min(F.struct("quiet", "doc_id"))["doc_id"].alias("pivot")
         self._lists = store(self._postings.groupBy(*self._LIST).agg(F.count("*").alias("length"), pivot))
@@ -190,7 +191,7 @@ class CrowdedIndex:
             visits.withColumn("cost", F.sum(others).over(up_to_allowance))
             .withColumn("raised", F.dense_rank().over(by_cost))
             .where((F.col("raised") <= distance + 1) & (others > 0))
-            .select("doc_id", *self._LIST, "pivot")
+            .select("doc_id", *self._LIST, "length", "pivot")
         )
 
     def _may_be_similar(self) -> Column:
@@ -216,7 +217,7 @@ class CrowdedIndex:
             sets = self._sets.join(connected, "doc_id", "left")
             sets = self._store(sets.withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
         pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("group").alias("pivot_group"))
-        visited = self._lists.join(self._probes, list(self._LIST), "left_semi").join(pivots, "pivot")
+        visited = self._probes.drop("doc_id").distinct().join(pivots, "pivot")
         tiles = F.ceil(F.col("length") / MEMBERS_PER_TILE).alias("tiles")
         visited = self._store(visited.select(*self._LIST, "pivot_group", tiles))
 
