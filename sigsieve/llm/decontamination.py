@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.expressions import let, or_empty
+from sigsieve.llm.expressions import let, once, or_empty
 from sigsieve.llm.tables import BROADCAST_BYTES, broadcast_if_small
 from sigsieve.runtime import checkpointed
 
@@ -55,11 +55,10 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _seeds(rows: DataFrame, key: str, words: Column, masks: tuple[str, ...]) -> DataFrame:
-    """(key, at, seed) for every mask at every place where it fits."""
-    # A generator's output is computed once per row; a plain column would be inlined into each seed.
-    hashed = rows.select(key, F.explode(F.array(F.transform(words, lambda word: F.xxhash64(word)))).alias("hashes"))
-    placed = hashed.select(key, "hashes", F.posexplode("hashes").alias("at", "hash"))
+def _seeds(rows: DataFrame, keys: list[str], words: Column, masks: tuple[str, ...]) -> DataFrame:
+    """(*keys, at, seed) for every mask at every place where it fits."""
+    hashed = rows.select(*keys, once(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
+    placed = hashed.select(*keys, "hashes", F.posexplode("hashes").alias("at", "hash"))
     placed = placed.withColumn("mask", F.explode(F.lit(list(range(len(masks))))))
     at, hashes = F.col("at"), F.col("hashes")
     by_mask = [
@@ -69,20 +68,19 @@ def _seeds(rows: DataFrame, key: str, words: Column, masks: tuple[str, ...]) ->
         )
         for number, mask in enumerate(masks)
     ]
-    return placed.select(key, "at", F.coalesce(*by_mask).alias("seed"))
+    return placed.select(*keys, "at", F.coalesce(*by_mask).alias("seed"))
 
 
-def _matched_words(words: Column, item: Column, shift: Column, overlap: Overlap) -> Column:
-    """How many of the item's words equal the text's `shift` places on; null unless they make an overlap."""
+def _matched_words(passage: Column, item: Column, skipped: Column, overlap: Overlap) -> Column:
+    """How many words of a passage equal the item's from number `skipped` on; null unless they make an overlap."""
 
     def judged(equal: Column) -> Column:
         needed = overlap.window - overlap.substitutions
-        first, end = F.greatest(F.lit(0), -shift), F.least(F.size(item), F.size(words) - shift)
         spans = F.transform(equal, lambda place, rank: F.get(equal, rank + needed - 1) - place + 1)
-        in_window = (end - first >= overlap.window) & (F.array_min(spans) <= overlap.window)
+        in_window = (F.size(passage) >= overlap.window) & (F.array_min(spans) <= overlap.window)
         return F.when(in_window | (F.size(equal) == F.size(item)), F.size(equal))
 
-    equal = F.transform(item, lambda word, place: F.when(word == F.get(words, place + shift), place))
+    equal = F.transform(passage, lambda word, place: F.when(word == F.get(item, place + skipped), place))
     return let(F.array_compact(equal), judged)
 
 
@@ -100,19 +98,30 @@ def benchmark_overlaps(
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words("text").alias("item"))
-    items = checkpointed(items.where(F.size("item") >= overlap.min_words).distinct())
-    n_words, n_bytes = items.agg(F.sum(F.size("item")), F.sum(F.octet_length(F.array_join("item", "")))).first()
-    index_bytes = 32 * len(overlap.masks) * (n_words or 0) + (n_bytes or 0)
-
-    index = _seeds(items, "item_id", F.col("item"), overlap.masks).withColumnRenamed("at", "item_at")
-    seeds = _seeds(docs, "doc_id", _words("text"), overlap.masks)
+    items = items.withColumn("length", F.size("item"))
+    items = checkpointed(items.where(F.col("length") >= overlap.min_words).distinct())
+    n_words, n_bytes = items.agg(F.sum("length"), F.sum(F.octet_length(F.array_join("item", "")))).first()
+    index_bytes = 48 * len(overlap.masks) * (n_words or 0) + (n_bytes or 0)
+
+    index = _seeds(items, ["item_id", "length"], F.col("item"), overlap.masks).withColumnRenamed("at", "item_at")
+    seeds = _seeds(docs, ["doc_id"], _words("text"), overlap.masks)
+    hit = F.struct("item_id", "length", (F.col("at") - F.col("item_at")).alias("shift"))
     hits = seeds.join(broadcast_if_small(index, index_bytes, broadcast_bytes), "seed")
-    hits = checkpointed(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-
-    hit_docs = docs.join(broadcast_if_small(hits, 48 * hits.count(), broadcast_bytes), "doc_id")
-    lined_up = hit_docs.join(broadcast_if_small(items, index_bytes, broadcast_bytes), "item_id")
-    matched = let(_words("text"), lambda words: _matched_words(words, F.col("item"), F.col("shift"), overlap))
-    found = lined_up.select("doc_id", "item_id", "shift", F.explode(F.array(matched)).alias("matched_words"))
+    hits = checkpointed(hits.groupBy("doc_id").agg(F.collect_set(hit).alias("hits")))
+    hit_bytes = hits.agg(F.sum(64 * F.size("hits"))).first()[0]
+
+    # A document is split once for all its hits, and only the words that face an item go on to meet it.
+    hit_docs = docs.join(broadcast_if_small(hits, hit_bytes, broadcast_bytes), "doc_id")
+    skipped = F.greatest(-F.col("shift"), F.lit(0))
+    passage = F.slice("words", F.col("shift") + skipped + 1, F.col("length") - skipped).alias("passage")
+    matched = once(_matched_words(F.col("passage"), F.col("item"), skipped, overlap)).alias("matched_words")
+    found = (
+        hit_docs.select("doc_id", "hits", once(_words("text")).alias("words"))
+        .select("doc_id", "words", F.inline("hits"))
+        .select("doc_id", "item_id", "length", "shift", passage)
+        .join(broadcast_if_small(items, index_bytes, broadcast_bytes), ["item_id", "length"])
+        .select("doc_id", "item_id", "shift", matched)
+    )
     return found.where(F.col("matched_words").isNotNull()).distinct()
 
 

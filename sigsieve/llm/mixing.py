@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.expressions import or_empty, quotient
+from sigsieve.llm.expressions import once, or_empty, quotient
 from sigsieve.llm.tables import broadcast_if_small
 from sigsieve.operators.ordering import ROWS_PER_SECTION, running_sum, with_preceding
 from sigsieve.runtime import checkpointed, collect_bounded
@@ -103,7 +103,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     A document's size is its number of words, which lie between ASCII white space; a null or empty text has none and is
     never taken. A null source is a source like any other, and so is a null doc_id an id. Rows equal in all three
     columns are one document. Other columns are ignored, and an empty table gives an empty mix. The plan depends on
-    the rows and the recipe alone.
+    the rows and the recipe alone. More than `MAX_SOURCES` sources are refused.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
     sized = checkpointed(docs.select("doc_id", _row_key().alias("row_key"), "source", size).distinct())
@@ -129,7 +129,7 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     place = F.struct("shard", "slot", "at", "first_word", "n_words")
     wanted = mix.pieces.groupBy("row_key").agg(F.collect_list(place).alias("places"))
     texts = docs.select(_row_key().alias("row_key"), "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
-    split = texts.select("places", F.explode(F.array(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("words"))
+    split = texts.select("places", once(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("words"))
     words = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")).alias("words")
     pieces = split.select("words", F.inline("places")).select("shard", "slot", F.struct("at", words).alias("piece"))
     return pieces.groupBy("shard", "slot").agg(F.flatten(F.sort_array(F.collect_list("piece"))["words"]).alias("words"))

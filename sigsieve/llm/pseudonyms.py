@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import require
 from sigsieve.llm import feistel
-from sigsieve.llm.expressions import let, quotient
+from sigsieve.llm.expressions import let, once, quotient
 
 Permute = Callable[[Column, Column], Column]
 
@@ -177,6 +177,5 @@ def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
 
     candidates = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     found = F.transform(F.coalesce(candidates, F.array()), replacement)
-    # As a generator's output the result is computed once for both of its fields.
-    result = docs.withColumn("pii_kinds", F.explode(F.array(let(found, rewritten))))
+    result = docs.withColumn("pii_kinds", once(let(found, rewritten)))
     return result.withColumns({"text": F.col("pii_kinds.text"), "pii_kinds": F.col("pii_kinds.kinds")})
