@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import ClassVar
@@ -25,35 +25,27 @@ class Tree:
     class_no: int
     nodes: np.ndarray
 
-    def look_up(
-        self, codes: np.ndarray, columns: np.ndarray, gaps: Mapping[int, np.ndarray] | None = None
-    ) -> np.ndarray:
-        """For each event, the integer in `codes` of the leaf it reaches. `columns` has a row per input, `gaps` masks.
+    def leaves(self, columns: np.ndarray, has_gaps: bool = False) -> np.ndarray:
+        """The position of the leaf that each event reaches. `columns` has a row per input, all finite unless `has_gaps`.
 
-        Every split is decided for all events at once and picks between its subtrees' answers by arithmetic on narrow
-        integers. That is several times faster than following each event's own path through memory.
+        All events go down a level at a time, so the work follows the depth and not the number of splits.
         """
-        features, yeses, noes, fallbacks = (self.nodes[field].tolist() for field in ("feature", "yes", "no", "missing"))
-        thresholds = self.nodes["threshold"].astype(columns.dtype)
-
-        def below(node: int) -> np.ndarray:
-            feature = features[node]
-            if feature == LEAF:
-                return codes[node]
-            yes, no = below(yeses[node]), below(noes[node])
-            reached = (columns[feature] < thresholds[node]).view(np.int8) * (yes - no)
-            reached += no
-            if gaps and feature in gaps:
-                fallback = fallbacks[node]
-                instead = yes if fallback == yeses[node] else no if fallback == noes[node] else below(fallback)
-                reached += gaps[feature].view(np.int8) * (instead - reached)
-            return reached
-
-        return below(0) if len(features) > 1 else np.full(columns.shape[1], codes[0])
-
-    def values(self, columns: np.ndarray, gaps: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
-        positions = np.arange(len(self.nodes), dtype=np.min_scalar_type(-len(self.nodes)))
-        return self.nodes["value"].take(self.look_up(positions, columns, gaps))
+        n_events, is_split = columns.shape[1], self.nodes["feature"] != LEAF
+        children = [self.nodes[branch] for branch in ("no", "yes", "missing")]
+        leads_to = np.where(is_split, children, np.arange(len(self.nodes))).T.ravel()
+        row_starts = np.where(is_split, self.nodes["feature"].astype(np.intp) * n_events, 0)
+        thresholds, inputs = self.nodes["threshold"].astype(columns.dtype), columns.ravel()
+        events, node = np.arange(n_events), np.zeros(n_events, np.intp)
+        while is_split.take(node).any():
+            values = inputs.take(row_starts.take(node) + events)
+            branch = (values < thresholds.take(node)).view(np.int8)
+            if has_gaps:
+                branch[~np.isfinite(values)] = 2
+            node = leads_to.take(3 * node + branch)
+        return node
+
+    def values(self, columns: np.ndarray, has_gaps: bool = False) -> np.ndarray:
+        return self.nodes["value"].take(self.leaves(columns, has_gaps))
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,9 +73,9 @@ class Forest:
     def after_each_round(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """The margins, one row per event, as the rounds are added. The same array is updated from round to round."""
         columns = np.ascontiguousarray(inputs.T)
-        gaps = {feature: mask for feature, mask in enumerate(~np.isfinite(columns)) if mask.any()}
+        has_gaps = not np.isfinite(columns).all()
         margins = np.zeros((self.n_outputs, len(inputs)))
         for _, trees in groupby(self.trees, key=lambda tree: tree.round_no):
             for tree in trees:
-                margins[tree.class_no] += tree.values(columns, gaps)
+                margins[tree.class_no] += tree.values(columns, has_gaps)
             yield margins.T
