@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +30,24 @@ from sigsieve.plans import (
 from sigsieve.session import build_session
 from sigsieve.sources import files
 
-_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of `modules` that take a session."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(job).parameters
+    }
+
+
+JOBS = jobs_of(
     preparation, boosted_training, net_training, searches, comparison, populations,
     model_reports, score_reports, application, watching,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
 
 # How an option's text is read, by the annotation of its parameter. Others, such as functions, are for Python only.
 _OPTION_KINDS = {
@@ -52,12 +61,12 @@ _OPTION_KINDS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sigsieve", description="Classify collision events on Spark.")
+def _parser(jobs: Jobs, about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sigsieve", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in inspect.signature(job).parameters.values():
             kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"))
             if parameter.name == "config":
@@ -73,9 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Jobs = JOBS,
+    about: str = "Classify collision events on Spark.",
+) -> int:
+    options = vars(_parser(jobs, about).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sigsieve").setLevel(logging.INFO)
     spark = spark or build_session()
