@@ -118,7 +118,9 @@ def short_lists(docs: DataFrame, similarity: Similarity, total_shingles: int) ->
         left = one._replace(doc_id=np.minimum(one.doc_id, other.doc_id))
         yield summary(left.take(is_pair), np.maximum(one.doc_id, other.doc_id)[is_pair])
 
-    buckets = docs.mapInArrow(pack, "bucket bigint, key binary, doc_id binary, band binary").groupBy("bucket")
+    # Which entries are marked depends on the batches, so a task that is run again has to form the same ones.
+    ordered = docs.sortWithinPartitions("doc_id", "text")
+    buckets = ordered.mapInArrow(pack, "bucket bigint, key binary, doc_id binary, band binary").groupBy("bucket")
     found = buckets.applyInArrow(read_lists, "left_id bigint, right_id bigint, band tinyint, n_segments bigint")
     return found.groupBy(*found.columns).agg(F.count("*").alias("n"))
 
