@@ -36,7 +36,7 @@ class NetSettings:
     seed: int = 0
 
     def __post_init__(self):
-        require(self.filter_width - 1 <= self.overlap < self.chunk_bytes, "chunks must overlap by a filter, less a byte")
+        require(self.filter_width - 1 <= self.overlap < self.chunk_bytes, "the overlap must suit filters and chunks")
 
 
 class Weights(NamedTuple):

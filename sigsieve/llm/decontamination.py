@@ -126,7 +126,7 @@ def benchmark_overlaps(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Per row of `docs`: doc_id, contaminated, n_items that it overlaps, and matched_words of its best overlap, or 0."""
+    """Per row of `docs`: doc_id, contaminated, n_items that it overlaps, and the most matched_words, or 0."""
     found = benchmark_overlaps(docs, benchmark, overlap).groupBy("doc_id")
     found = found.agg(F.count_distinct("item_id").alias("n_items"), F.max("matched_words").alias("matched_words"))
     figures = [F.zeroifnull(name).alias(name) for name in ("n_items", "matched_words")]

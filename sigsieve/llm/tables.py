@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from sigsieve.config import require
 from sigsieve.runtime import output_folder
@@ -20,7 +21,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 BROADCAST_BYTES = 32 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -29,7 +30,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table with all its columns; those that `SCHEMAS` knows get the types given there."""
+    rows, known = spark.read.parquet(table_path(data_dir, name)), DataType.fromDDL(SCHEMAS[name])
+    return rows.withColumns({f.name: rows[f.name].cast(f.dataType) for f in known if f.name in rows.columns})
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

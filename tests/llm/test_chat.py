@@ -49,9 +49,9 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     parts = [chat.START, chat.SEPARATOR, chat.END, *"<|\\\n$😀>", "<\\|", "assistant", "$1"]
     roles = ["user", "assistant", "assistant", None, "a b+%\n<|im_end|>\n"]
     rows = [
-        (conv_id, draw.choice([None, *range(-1, 6)]), draw.choice(roles), "".join(draw.choices(parts, k=length)) or None)
+        (conv_id, draw.choice([None, *range(-1, 6)]), draw.choice(roles), "".join(draw.choices(parts, k=n)) or None)
         for conv_id in [None, *range(60)]
-        for length in range(7)
+        for n in range(7)
     ]
     rows += [*rows[:20], (100, 0, "assistant", prose(0, 100_000))]
     rows += [(101, turn, ("user", "assistant")[turn % 3 > 0], f"turn {turn}") for turn in range(2_500)]
@@ -60,7 +60,8 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
 
 
 def test_long_conversations_come_in_parts(spark):
-    parts = chat.format_conversations(turns_table(spark, [(1, turn, "user", "a") for turn in range(5)]), turns_per_part=2)
+    turns = turns_table(spark, [(1, turn, "user", "a") for turn in range(5)])
+    parts = chat.format_conversations(turns, turns_per_part=2)
     assert_rows(parts.select("part", F.size(chat.read_turns(F.col("formatted")))), [(0, 2), (1, 2), (2, 1)])
 
 

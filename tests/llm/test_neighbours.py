@@ -63,7 +63,8 @@ def test_ties_repeats_and_unusable_vectors(spark):
     rows += [*enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, 1.0, 1.0]], 5)]
     table = with_clutter(embeddings(spark, [*rows, (None, [9.0, 9.0])]), "score", "rank", "tile", "length")
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 4)"))
-    assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0), (3, 1, 2, 5.0), (3, 2, 1, 2.0), (3, 3, 4, -2.0)])
+    wanted = [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0), (3, 1, 2, 5.0), (3, 2, 1, 2.0), (3, 3, 4, -2.0)]
+    assert_rows(found, wanted)
 
 
 def test_among_many_copies_the_smallest_ids_win(spark):

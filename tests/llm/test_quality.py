@@ -28,8 +28,8 @@ def test_chunks_show_every_window_of_a_text_to_the_filters():
 
 
 def test_gradients_match_finite_differences():
-    random, texts, labels = np.random.default_rng(0), pa.array([prose(0, 30), "short", prose(1, 9)]), np.array([1, 0, 1])
-    shapes = [values.shape for values in ByteNet.untrained(SMALL_NET).weights]
+    texts, labels = pa.array([prose(0, 30), "short", prose(1, 9)]), np.array([1, 0, 1])
+    random, shapes = np.random.default_rng(0), [values.shape for values in ByteNet.untrained(SMALL_NET).weights]
     net = ByteNet(SMALL_NET, Weights(*(0.3 * random.normal(size=shape) for shape in shapes)))
 
     def loss(name, step):
