@@ -26,7 +26,7 @@ class Tree:
     nodes: np.ndarray
 
     def leaves(self, columns: np.ndarray, has_gaps: bool = False) -> np.ndarray:
-        """The position of the leaf that each event reaches. `columns` has a row per input, all finite unless `has_gaps`.
+        """The position of each event's leaf. `columns` has a row per input, all finite unless `has_gaps`.
 
         All events go down a level at a time, so the work follows the depth and not the number of splits.
         """

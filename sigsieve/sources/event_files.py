@@ -83,7 +83,9 @@ def _list(batches: Iterable[pa.RecordBatch], uri: str, recursive: bool) -> Itera
             yield pa.RecordBatch.from_pylist(shown, _ENTRY)
 
 
-def _check(batches: Iterable[pa.RecordBatch], uri: str, folder: str, file_ids: range | None) -> Iterator[pa.RecordBatch]:
+def _check(
+    batches: Iterable[pa.RecordBatch], uri: str, folder: str, file_ids: range | None
+) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(uri)
 
     def checked(name: str) -> dict:

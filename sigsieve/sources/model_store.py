@@ -1,7 +1,7 @@
 """Models as two tables: `stored_models`, with scalers, class names and net layers, and `tree_nodes`.
 
-A data folder holds many models in this form, and a run folder its own one, so either can be read here. The run folder of
-a user's own model also holds its source, the name of its function and its parameters.
+A data folder holds many models in this form, and a run folder its own one, so either can be read here. The run
+folder of a user's own model also holds its source, the name of its function and its parameters.
 """
 
 from __future__ import annotations

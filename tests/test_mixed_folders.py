@@ -100,7 +100,8 @@ def test_a_folder_is_judged_by_its_files_alone(spark, tiny, tmp_path, out):
     ]
     report = application.score_event_files(spark, tiny, str(folder), out)
     names = ["file_id", "tree_name", "status", "n_rows", "n_added", "sum_score"]
-    assert_rows([(Path(row.file_path).stem, *(row[name] for name in names)) for row in report.collect()], expected, 1e-6)
+    found = [(Path(path).stem, *others) for path, *others in report.select("file_path", *names).collect()]
+    assert_rows(found, expected, 1e-6)
     application.score_event_files(spark, tiny, str(folder), out)
     assert read_records(f"{out}/problem_files.parquet") == [{"file_path": f"{folder}/cut.parquet"}] * 2
 
@@ -118,7 +119,8 @@ def test_more_trees_than_one_broadcast_holds_are_met_in_pushed_ranges(spark, tin
         assert_rows([row for part in parts for row in part.select("row_id").collect()], rows.select("row_id").collect())
         for plan in map(plan_of, parts):
             above_the_scan, _, scan = plan.partition("FileScan")
-            assert "Exchange" not in above_the_scan and "file_id" in scan.partition("PushedFilters")[2].partition("]")[0]
+            assert "Exchange" not in above_the_scan
+            assert "file_id" in scan.partition("PushedFilters")[2].partition("]")[0]
 
 
 SOURCE = "import numpy as np\n\ndef margins(parameters, inputs):\n    return {}(inputs @ parameters['weights_0'].T)\n"

@@ -150,8 +150,8 @@ def test_a_faulty_configuration_does_not_stop_the_others(spark, tiny, tmp_path,
     assert problems[0] is None and "malformed" in problems[1] and "no events" in problems[2]
     (log,) = Path(out, "logs").glob("*.out")
     searched = data_folder(tmp_path / "data", tiny, search_members=[awkward.member(0) | {"log_path": str(log)}])
-    fitness = fitness_of((only_run(out) / "results.txt").read_text())
-    assert_rows(populations.collect_fitness(spark, searched, logs_dir=out).select("n_masses", "fitness"), [(2, fitness)])
+    collected = populations.collect_fitness(spark, searched, logs_dir=out).select("n_masses", "fitness")
+    assert_rows(collected, [(2, fitness_of((only_run(out) / "results.txt").read_text()))])
     with pytest.raises(ConfigError, match="missing or holds no configuration"):
         boosted_training.train_each_config(spark, tiny, str(tmp_path / "absent"))
 
