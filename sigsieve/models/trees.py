@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import ClassVar
 
@@ -66,6 +66,16 @@ class Forest:
     def rounds(self) -> list[int]:
         return sorted({tree.round_no for tree in self.trees})
 
+    def restricted_to(self, inputs: Sequence[int]) -> Forest:
+        """The same trees for events that have only these inputs, given in ascending order. They must use no other."""
+
+        def renumbered(tree: Tree) -> Tree:
+            nodes = tree.nodes.copy()
+            nodes["feature"] = np.where(nodes["feature"] == LEAF, LEAF, np.searchsorted(inputs, nodes["feature"]))
+            return replace(tree, nodes=nodes)
+
+        return replace(self, trees=tuple(map(renumbered, self.trees)))
+
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         *_, margins = self.after_each_round(inputs)
         return margins

@@ -12,7 +12,7 @@ from sigsieve.config import Config
 from sigsieve.functions.numeric import quoted
 from sigsieve.functions.probabilities import class_of
 from sigsieve.learning.binning import binned_events
-from sigsieve.learning.boosting import boost
+from sigsieve.learning.boosting import Boosted, boost
 from sigsieve.learning.descent import Epoch, train_in_batches
 from sigsieve.learning.margins import Fit
 from sigsieve.learning.shards import TEST_FOLD, split_fold
@@ -68,9 +68,13 @@ def fit_boosted(
     fit = Fit(config.boosting, tuple(range(len(dataset.scaler.names))), TEST_FOLD)
     with binned_events(boosting_events(dataset, config), config.boosting, TEST_FOLD, start_from) as binned:
         (boosted,) = boost(binned, len(config.model_classes), [fit])
+    record_rounds(run, boosted)
+    return run.save_trained(boosted.forest, dataset.scaler, config, earlier)
+
+
+def record_rounds(run: RunFolder, boosted: Boosted) -> None:
     new_rounds = boosted.forest.rounds[-len(boosted.history) :]
     run.record_metrics({round_no: metrics._asdict() for round_no, metrics in zip(new_rounds, boosted.history)})
-    return run.save_trained(boosted.forest, dataset.scaler, config, earlier)
 
 
 class TrainedNet(NamedTuple):

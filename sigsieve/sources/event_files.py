@@ -58,9 +58,9 @@ def check_event_files(spark: SparkSession, folder: str, file_ids: range | None =
     files of zero bytes, and don't tell a file's own columns. So executors list the folder and decode each file, one
     batch at a time. With `file_ids`, row groups that lie outside that range are passed over.
     """
-    require(files.exists(spark, folder), f"{folder} doesn't exist")
+    require(stored := files.footprint(spark, folder), f"{folder} doesn't exist")
     ship_library(spark)
-    uri, n_tasks = files.qualified(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uri, n_tasks = files.qualified(spark, folder), min(stored["files"] or 1, 4 * spark.sparkContext.defaultParallelism)
     entries = small_table(spark, [("", False)], "name string, is_file boolean")
     # First the folder's own entries, and then each subfolder's in a task of its own.
     for recursive in (False, True):
