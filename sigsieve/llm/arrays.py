@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import platform
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+_GLIBC = ctypes.CDLL(None) if platform.libc_ver()[0] == "glibc" else None
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -53,9 +56,30 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([*runs(starts // max_bytes)[0].tolist(), len(texts)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would hold their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if _GLIBC:
+        _GLIBC.malloc_trim(0)
+
+
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with the memory that was needed for each released before the next."""
+    for batch in batches:
+        yield batch
+        release_memory()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their `text` so that the memory needed to work on one is bounded."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], max_bytes))
+    return (batch[rows] for batch in releasing(batches) for rows in text_slices(batch["text"], max_bytes))
+
+
+def map_slices(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """`compute(texts)`, worked out a bounded slice at a time."""
+    results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+    release_memory()
+    return results
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigsieve.llm.arrays import sliced
+from sigsieve.llm.arrays import releasing, sliced
 from sigsieve.llm.components import smallest_reachable
 from sigsieve.llm.segment_index import CrowdedIndex, pair_distance, short_lists, sided
 from sigsieve.llm.segments import Similarity
@@ -108,7 +108,7 @@ class _Join:
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles = lru_cache(maxsize=2)(similarity.exact_set)
-            for batch in batches:
+            for batch in releasing(batches):
                 shared, union = [], []
                 for texts in zip(batch["left_text"], batch["right_text"], strict=True):
                     left, right = (shingles(text.as_py()) for text in texts)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsieve.llm.arrays import sliced, text_slices
+from sigsieve.llm.arrays import map_slices, sliced
 from sigsieve.llm.lattice import Lattice, Vocabulary, letter_words
 from sigsieve.llm.tables import scratch_tables
 from sigsieve.runtime import collect_bounded, ship_library
@@ -77,7 +77,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3)
     shared_vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, 8 << 20):
+        for batch in sliced(batches):
             words, offsets = _lower_words(batch["text"])
             language = np.repeat(pc.index_in(batch["lang"], pa.array(languages)).to_numpy(), np.diff(offsets))
             cells = words.indices.to_numpy().astype(np.int64) * len(languages) + language
@@ -117,7 +117,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in text_slices(texts)])
+        return map_slices(shared.value.predict, texts)
 
     return predict("text")
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigsieve.llm.arrays import text_slices
+from sigsieve.llm.arrays import map_slices
 from sigsieve.llm.byte_net import ByteNet, NetSettings, train
 from sigsieve.llm.expressions import or_empty
 from sigsieve.runtime import ship_library
@@ -64,7 +64,7 @@ def score_quality(docs: DataFrame, net: ByteNet, threshold: float = 0.5) -> Data
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(net.probabilities(texts[rows])) for rows in text_slices(texts)])
+        return map_slices(lambda some: pa.array(net.probabilities(some)), texts)
 
     scored = docs.withColumn("score", probability("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
