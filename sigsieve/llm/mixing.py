@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.expressions import once, or_empty, quotient
+from sigsieve.llm.expressions import let, once, or_empty, quotient
 from sigsieve.llm.tables import broadcast_if_small
 from sigsieve.operators.ordering import ROWS_PER_SECTION, running_sum, with_preceding
 from sigsieve.runtime import checkpointed, collect_bounded
@@ -29,6 +29,8 @@ MAX_SOURCES = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_PASSES = 24
+# A few rows unfold into many slots, so tasks are sized by slots rather than by the bytes that they read.
+_SLOTS_PER_TASK = 16_384
 _DOCUMENTS_PER_SECTION = 256
 _SOURCES = (
     "source string, source_no int, source_size bigint, target double, sections bigint, quota bigint, "
@@ -90,11 +92,14 @@ def permuted(index: Column, size: Column, *keys: Column) -> Column:
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which fits any size exactly.
     """
 
-    def one_pass(place: Column, number: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(number, *keys), size) - place, size)
-        return F.when(F.xxhash64(F.greatest(place, partner), number, *keys) < 0, partner).otherwise(place)
+    def shuffled(key: Column, n: Column) -> Column:
+        def one_pass(place: Column, number: Column) -> Column:
+            partner = (F.shiftrightunsigned(F.xxhash64(key.bitwiseXOR(number)), 2) + n - place) % n
+            return F.when(F.xxhash64(F.greatest(place, partner), key.bitwiseXOR(number)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES)), index.cast("long"), one_pass)
+        return F.aggregate(F.lit(list(range(_SHUFFLE_PASSES))).cast("array<bigint>"), index.cast("long"), one_pass)
+
+    return let(F.xxhash64(*keys), lambda key: let(size.cast("long"), lambda n: shuffled(key, n)))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
@@ -177,15 +182,19 @@ def _packed(documents: DataFrame, recipe: Recipe) -> DataFrame:
     return cut.withColumns(placed).select("source_no", "block", "doc_id", "row_key", *placed)
 
 
+def _tasks(n_slots: int) -> int:
+    return min(1 + n_slots // _SLOTS_PER_TASK, 100_000)
+
+
 def _shard_counts(sources: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
     """How many slots `n` of each shard go to each source.
 
     Every source holds as many tickets as it has blocks to give, and a permutation deals all tickets over the slots.
     That is a multinomial draw for each shard, conditioned on the totals, which independent draws would miss.
     """
-    batches = F.explode(F.sequence(F.lit(0), F.col("n_draws") - 1, F.lit(ROWS_PER_SECTION))).alias("first")
-    batches = sources.where("n_draws > 0").select("*", batches).repartition("source_no", "first")
-    last = F.least(F.col("first") + ROWS_PER_SECTION, "n_draws") - 1
+    batches = F.explode(F.sequence(F.lit(0), F.col("n_draws") - 1, F.lit(_SLOTS_PER_TASK))).alias("first")
+    batches = sources.where("n_draws > 0").select("*", batches).repartition(_tasks(n_slots), "source_no", "first")
+    last = F.least(F.col("first") + _SLOTS_PER_TASK, "n_draws") - 1
     tickets = batches.select("source_no", "first_ticket", F.explode(F.sequence("first", last)).alias("draw"))
     slot = permuted(F.col("first_ticket") + F.col("draw"), F.lit(max(n_slots, 1)), F.lit(recipe.seed))
     dealt = tickets.select("source_no", quotient(slot, recipe.shard_blocks).alias("shard"))
@@ -198,7 +207,7 @@ def _slots(sources: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
     section = quotient(F.col("shard"), ROWS_PER_SECTION)
     counts = with_preceding(counts, ["source_no"], ["shard"], section, {"n": running_sum(F.col("n"))})
     draws = F.explode(F.sequence("n_before", F.col("n_before") + F.col("n") - 1)).alias("draw")
-    draws = counts.repartition("shard").select("shard", "source_no", draws).join(F.broadcast(sources), "source_no")
+    draws = counts.repartition(_tasks(n_slots), "shard").select("shard", "source_no", draws)
 
     length, seed = recipe.block_words, F.lit(recipe.seed)
     n_full, n_blocks = quotient(F.col("source_size"), length), quotient(F.col("source_size") + length - 1, length)
@@ -208,4 +217,4 @@ def _slots(sources: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
     wanted = F.least(F.lit(length), F.col("quota") - epoch * F.col("source_size") - turn * length)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_no", "draw"), "source_no", "draw")
     placed = {"slot": F.row_number().over(in_shard) - 1, "epoch": epoch, "block": block, "block_words": wanted}
-    return draws.withColumns(placed).select("shard", "source_no", *placed)
+    return draws.join(F.broadcast(sources), "source_no").withColumns(placed).select("shard", "source_no", *placed)
