@@ -16,9 +16,9 @@ from sigsieve.llm.neighbours import nearest_neighbours
 from sigsieve.llm.pseudonyms import pseudonymise
 from sigsieve.llm.quality import fit_quality_model, score_quality
 from sigsieve.llm.segments import Similarity
-from sigsieve.llm.tables import read_documents, read_table, tokenizer_file
+from sigsieve.llm.tables import broadcast_if_small, read_documents, read_table, tokenizer_file
 from sigsieve.llm.token_archive import read_token_archive, write_token_archive
-from sigsieve.runtime import output_folder
+from sigsieve.runtime import checkpointed, output_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -71,30 +71,33 @@ def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read each back into counts and digests of its turns and of the text under its mask.
 
-    A SHA-256 can't be put together from parts, so unlike the formatting this check gathers each conversation.
+    A SHA-256 can't be put together from parts, so the few conversations that have several are gathered for this check.
     """
 
-    def total(field: str) -> Column:
-        return F.sum(F.length(field))
+    def joined(field: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", field)))[field], "").alias(field)
 
-    def digest(field: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("part", field)))[field], ""), 256)
-
-    formatted = F.col("formatted")
-    parts = chat.format_conversations(turns).withColumns(
-        {"turns": chat.read_turns(formatted), "masked": chat.masked_text(formatted, F.col("loss_spans"))}
-    )
+    parts, formatted = chat.format_conversations(turns), F.col("formatted")
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return (
-        parts.withColumn("listed", F.array_join(listed, ""))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            digest("listed").alias("turns_sha256"),
-            total("masked").alias("loss_chars"),
-            digest("masked").alias("loss_sha256"),
-            total("formatted").alias("formatted_chars"),
-        )
+    read_back = parts.withColumn("turns", chat.read_turns(formatted)).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("n_chars"),
+        F.array_join(listed, "").alias("listed"),
+        chat.masked_text(formatted, F.col("loss_spans")).alias("masked"),
+    )
+    long = checkpointed(parts.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1"))
+    long, is_long = broadcast_if_small(long, 64 * long.count()), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    gathered = read_back.join(long, is_long, "left_semi").groupBy("conv_id")
+    gathered = gathered.agg(F.sum("n_turns"), F.sum("n_chars"), joined("listed"), joined("masked"))
+    return read_back.join(long, is_long, "left_anti").drop("part").union(gathered).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("listed", 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.col("n_chars").alias("formatted_chars"),
     )
 
 
