@@ -49,11 +49,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Adjoining ranges of rows that hold at most `max_bytes` of text besides their last row's."""
+    """Adjoining ranges of rows, about equal in size, with at most `max_bytes` of text besides their last row's."""
     if not len(texts):
         return []
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return [slice(*ends) for ends in pairwise([*runs(starts // max_bytes)[0].tolist(), len(texts)])]
+    firsts, _ = runs(starts * (starts[-1] // max_bytes + 1) // (starts[-1] + 1))
+    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)])]
 
 
 def release_memory() -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.arrays import SLICE_BYTES, offsets_of, releasing, sliced
+from sigsieve.llm.arrays import offsets_of, releasing, sliced
 from sigsieve.llm.range_coder import decode_block, encode_block, ids_checksum
 from sigsieve.llm.tables import broadcast_if_small
 from sigsieve.llm.tokenizing import shared_tokenizer
@@ -37,7 +37,7 @@ _WRITE_OPTIONS = {
 
 
 def write_token_archive(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, block_text_bytes: int = SLICE_BYTES
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, block_text_bytes: int = 8 << 20
 ) -> None:
     """Tokenize the whole `text` of every row, append `end_id`, and write the ids by ascending `doc_id` to a new folder.
 

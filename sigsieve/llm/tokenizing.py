@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from sigsieve.llm.arrays import binaries, flat_bytes, offsets_of
 
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2_000
 # The bytes that a white-space character can start with in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
