@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigsieve.functions.probabilities import signal_score
+from sigsieve.functions.probabilities import most_probable, signal_score
 from sigsieve.operators.histograms import fill_bins
 from sigsieve.operators.joins import lookup_join
 from sigsieve.operators.ordering import running_sum, with_preceding
@@ -69,12 +69,20 @@ def roc_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     It is null without pairs. Every element of `probs` is one class, so pass fewer elements for fewer classes.
     """
-    group = [*keys, "class_no"]
-    tallies = _with_tied_wins(_cases(scored, keys).groupBy(*group, "value").agg(*_tallies()))
+    return roc_areas_and_predictions(scored, keys).drop("n_predicted")
+
+
+def roc_areas_and_predictions(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`roc_areas` with `n_predicted`, the events whose most probable class it is, from the same pass over them."""
+    group, n_predicted = [*keys, "class_no"], F.expr("sum(n_predicted) AS n_predicted")
+    cases = _cases(scored.withColumn("predicted", most_probable(F.col("probs"))), [*keys, "predicted"])
+    tallies = cases.groupBy(*group, "value").agg(*_tallies(), F.expr("count_if(predicted = class_no) AS n_predicted"))
+    tallies = _with_tied_wins(tallies)
     for per_unit in _SLICES[dict(tallies.dtypes)["value"]]:
-        tallies = _merge_runs_of_values(tallies.withColumn("slice", _slice("value", per_unit)), ["slice", *group])
-    merged = _merge_runs_of_values(tallies, group)
-    return merged.select(*group, "n_positive", "n_negative", _share_of_pairs("wins").alias("auc"))
+        sliced = tallies.withColumn("slice", _slice("value", per_unit))
+        tallies = _merge_runs_of_values(sliced, ["slice", *group], n_predicted)
+    merged = _merge_runs_of_values(tallies, group, n_predicted)
+    return merged.select(*group, "n_positive", "n_negative", "n_predicted", _share_of_pairs("wins").alias("auc"))
 
 
 def signal_roc_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sigsieve.config import DEFAULT_CONFIG, Config
 from sigsieve.functions.binning import flow_bin
 from sigsieve.functions.names import sample_masses
-from sigsieve.functions.probabilities import SIDES, class_of, most_probable, signal_score
+from sigsieve.functions.probabilities import SIDES, class_of, signal_score
 from sigsieve.models.classifier import Classifier, scored_by_each
 from sigsieve.operators import input_shapes, metrics, roc, score_shapes
 from sigsieve.operators.events import is_nominal
@@ -21,7 +21,7 @@ from sigsieve.operators.scaling import fit_scaler
 from sigsieve.operators.significance import best_cuts
 from sigsieve.operators.splitting import SPLITS
 from sigsieve.plans.report import write_report
-from sigsieve.runtime import checkpointed, concurrently
+from sigsieve.runtime import concurrently
 from sigsieve.sources.datasets import Dataset
 from sigsieve.sources.events import EventChoice, read_events
 from sigsieve.sources.model_store import load_model, load_models
@@ -99,11 +99,7 @@ def compare_stored_models(spark: SparkSession, data_dir: str, config: Config = D
     """Score the same events with every stored model, and compare their ROC areas class by class."""
     models, keys = {model.name: model for model in load_models(spark, data_dir)}, ["model_name", "split"]
     scored = scored_by_each(read_events(spark, data_dir, config), models, "model_name")
-    scored = checkpointed(scored.select(*keys, class_of(F.col("label"), F.size("probs")).alias("label"), "probs"))
-    predicted = scored.groupBy(*keys, most_probable(F.col("probs")).alias("class_no")).agg(
-        F.count("*").alias("n_predicted")
-    )
-    areas = roc.roc_areas(scored, keys).join(predicted, [*keys, "class_no"], "left")
+    areas = roc.roc_areas_and_predictions(scored.withColumn("label", class_of(F.col("label"), F.size("probs"))), keys)
     empty = {"n_positive": 0, "n_negative": 0, "n_predicted": 0, "auc": None}
     areas = with_groups(areas, model_name=list(models), split=SPLITS)
     return fill_bins(areas, keys, range(len(config.class_names)), empty, by="class_no")

@@ -18,6 +18,7 @@ ONE_PASS_JOBS = """
     expected_yield_histograms normalised_score_histograms sample_score_histograms truth_reco_comparison
     score_chisqr_distance weighted_chi2_test significance_per_cut roc_auc_per_class precision_recall_curve
     confusion_matrix f1_per_class weighted_error_and_logloss batch_class_weights early_stop_epochs parse_result_lines
+    compare_stored_models
 """.split()
 
 
