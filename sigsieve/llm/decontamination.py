@@ -8,6 +8,7 @@ joining the seeds of both sides finds every overlap, and each hit is then verifi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 from sigsieve.config import require
 from sigsieve.llm.expressions import let, once, or_empty
 from sigsieve.llm.tables import BROADCAST_BYTES, broadcast_if_small
+from sigsieve.operators.joins import lookup_join
 from sigsieve.runtime import checkpointed
 
+# The Bloom filter has at most this many rows of 64 bits, however large the benchmark is.
+FILTER_CELLS = 1 << 20
+# Where in a seed the numbers of its bits in its cell are read.
+_FILTER_SHIFTS = (40, 46, 52, 58)
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -71,6 +78,19 @@ def _seeds(rows: DataFrame, keys: list[str], words: Column, masks: tuple[str, ..
     return placed.select(*keys, "at", F.coalesce(*by_mask).alias("seed"))
 
 
+def likely_hits(seeds: DataFrame, index: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
+    """The rows whose `seed` passes a blocked Bloom filter of the index: all that the index holds, and few others."""
+
+    def bit(shift: int) -> Column:
+        number = (F.shiftrightunsigned("seed", shift) % 64).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), number)
+
+    cell, bits = F.pmod("seed", F.lit(cells)), reduce(lambda a, b: a.bitwiseOR(b), map(bit, _FILTER_SHIFTS))
+    bloom = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
+    return seeds.join(F.broadcast(bloom), passes).drop(*bloom.columns)
+
+
 def _matched_words(passage: Column, item: Column, skipped: Column, overlap: Overlap) -> Column:
     """How many words of a passage equal the item's from number `skipped` on; null unless they make an overlap."""
 
@@ -90,8 +110,8 @@ def benchmark_overlaps(
     """Every overlap of a document (doc_id, text) with an item (item_id, text): doc_id, item_id, shift, matched_words.
 
     The item's first word lines up with the document's word number `shift`, which is negative if the document starts
-    within the item. While the benchmark's seeds fit `broadcast_bytes` the corpus isn't shuffled at all; beyond that,
-    seeds are shuffled without their texts.
+    within the item. While the benchmark's seeds fit `broadcast_bytes` the corpus isn't shuffled at all. Beyond that,
+    only the seeds that pass a Bloom filter of fixed size are, and those of much-quoted items are salted.
 
     Null and empty texts overlap nothing, and rows without an id take no part. Repeated rows on either side give no
     more overlaps. Other columns are ignored, and if either table is empty so is the result.
@@ -101,12 +121,17 @@ def benchmark_overlaps(
     items = items.withColumn("length", F.size("item"))
     items = checkpointed(items.where(F.col("length") >= overlap.min_words).distinct())
     n_words, n_bytes = items.agg(F.sum("length"), F.sum(F.octet_length(F.array_join("item", "")))).first()
-    index_bytes = 48 * len(overlap.masks) * (n_words or 0) + (n_bytes or 0)
+    is_small = 48 * len(overlap.masks) * (n_words or 0) + (n_bytes or 0) <= broadcast_bytes
+
+    def facing(rows: DataFrame, of_benchmark: DataFrame, keys: list[str]) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(of_benchmark), keys)
+        return lookup_join(checkpointed(rows), of_benchmark, keys, spread_by="doc_id", broadcast_rows=0)
 
     index = _seeds(items, ["item_id", "length"], F.col("item"), overlap.masks).withColumnRenamed("at", "item_at")
     seeds = _seeds(docs, ["doc_id"], _words("text"), overlap.masks)
     hit = F.struct("item_id", "length", (F.col("at") - F.col("item_at")).alias("shift"))
-    hits = seeds.join(broadcast_if_small(index, index_bytes, broadcast_bytes), "seed")
+    hits = facing(seeds if is_small else likely_hits(seeds, index), index, ["seed"])
     hits = checkpointed(hits.groupBy("doc_id").agg(F.collect_set(hit).alias("hits")))
     hit_bytes = hits.agg(F.sum(64 * F.size("hits"))).first()[0]
 
@@ -115,13 +140,12 @@ def benchmark_overlaps(
     skipped = F.greatest(-F.col("shift"), F.lit(0))
     passage = F.slice("words", F.col("shift") + skipped + 1, F.col("length") - skipped).alias("passage")
     matched = once(_matched_words(F.col("passage"), F.col("item"), skipped, overlap)).alias("matched_words")
-    found = (
+    passages = (
         hit_docs.select("doc_id", "hits", once(_words("text")).alias("words"))
         .select("doc_id", "words", F.inline("hits"))
         .select("doc_id", "item_id", "length", "shift", passage)
-        .join(broadcast_if_small(items, index_bytes, broadcast_bytes), ["item_id", "length"])
-        .select("doc_id", "item_id", "shift", matched)
     )
+    found = facing(passages, items, ["item_id", "length"]).select("doc_id", "item_id", "shift", matched)
     return found.where(F.col("matched_words").isNotNull()).distinct()
 
 

@@ -1,12 +1,14 @@
 import itertools
 import random
 import re
+from functools import partial
 
 import pytest
 
 from sigsieve.config import ConfigError
-from sigsieve.llm import jobs
-from sigsieve.llm.decontamination import Overlap, benchmark_overlaps, contamination, drop_contaminated
+from sigsieve.llm import decontamination, jobs
+from sigsieve.llm.decontamination import Overlap, benchmark_overlaps, contamination, drop_contaminated, likely_hits
+from sigsieve.operators.joins import lookup_join
 from sigsieve.sources.tables import small_table
 from tests.helpers import assert_rows, read_records
 from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose, with_clutter, words
@@ -50,6 +52,23 @@ def test_overlaps_are_those_of_brute_force(spark, broadcast_bytes):
     assert_rows(benchmark_overlaps(docs, table, broadcast_bytes=broadcast_bytes), brute_force(texts, items))
 
 
+@pytest.mark.parametrize(("cells", "most_others"), [(1, 100_000), (1024, 500)])
+def test_the_bloom_filter_passes_every_indexed_seed_however_full_it_is(spark, cells, most_others):
+    seeds = spark.range(102_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = likely_hits(seeds, seeds.where("id < 2000"), cells)
+    ids = [row.id for row in passed.collect()]
+    assert sorted(ids)[:2000] == list(range(2000)) and len(ids) <= 2000 + most_others
+    assert_native(passed)
+
+
+def test_a_much_quoted_item_of_a_large_benchmark_is_found_in_every_salted_part(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "lookup_join", partial(lookup_join, rows_per_salt=10))
+    items = [prose(("item", k), 20) for k in range(3)]
+    texts = [f"{prose(k, 7)} {items[0] if k % 3 == 0 else ''}" for k in range(300)]
+    found = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), Overlap(), 0)
+    assert_rows(found, [(doc_id, 0, 7, 20) for doc_id in range(0, 300, 3)])
+
+
 def test_long_texts_repeats_null_ids_and_clutter(spark):
     item = prose("item", 20)
     rows = [(1, f"{prose(0, 100_000)} {item}"), (2, item), (2, item), (3, None), (None, item)]
