@@ -23,9 +23,9 @@ from sigsieve.sources.tables import store_table
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are mostly in the corpus's labelled languages, and more likely than not in one."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(jobs.LANGUAGE_VOCABULARY))
-    return keep_identified(docs, fit_language_model(docs, vocabulary), min_score=0.5)
+    return keep_identified(docs, fit_language_model(docs, vocabulary), min_score=0.5, min_coverage=0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

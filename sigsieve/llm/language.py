@@ -3,6 +3,9 @@
 Each language has its own probability for every piece. A text's likelihood is the sum, by the forward algorithm, over
 all the ways of writing it in pieces. No piece spans two words, so that sum is a product over the words, and each
 distinct word of a batch is worked out once.
+
+A posterior only ranks the learned languages, and is near 1 even for a text in none of them. So a text also has a
+coverage: the share of its words, by their bytes, that some language explains better than random letters or pieces do.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from sigsieve.runtime import collect_bounded, ship_library
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 _SMOOTHING = 0.01
+# The log probability of a byte drawn evenly from 26 letters and the space.
+_AT_RANDOM = -np.log(27)
 
 
 @dataclass(frozen=True)
@@ -35,23 +40,33 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language."""
+    def weigh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The log likelihoods, with a row per text and a column per language, and each text's coverage."""
         words, offsets = _lower_words(texts)
         lattice, which = Lattice(words.dictionary, self.vocabulary), words.indices.to_numpy().astype(np.intp)
         text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        by_word = (lattice.log_likelihoods(log_probs) for log_probs in self.log_probs)
-        return np.column_stack([np.bincount(text, values[which], len(texts)) for values in by_word])
+        sizes, n_pieces = pc.binary_length(words.dictionary).to_numpy() + 1.0, len(self.vocabulary.pieces)
+        by_chance = np.maximum(sizes * _AT_RANDOM, lattice.log_likelihoods(np.full(n_pieces, -np.log(n_pieces))))
+
+        def by_text(by_word: np.ndarray) -> np.ndarray:
+            return np.bincount(text, by_word[which], len(texts))
+
+        columns, is_known = [], np.zeros(len(sizes), bool)
+        for by_word in map(lattice.log_likelihoods, self.log_probs):
+            columns.append(by_text(by_word))
+            is_known |= by_word > by_chance
+        return np.column_stack(columns), by_text(sizes * is_known) / np.maximum(by_text(sizes), 1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (score, coverage) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            joint = (self.log_likelihoods(texts) + self.log_priors)[has_letter]
+            log_likelihoods, coverage = self.weigh(texts)
+            joint = (log_likelihoods + self.log_priors)[has_letter]
             best[has_letter] = joint.argmax(1)
             score[has_letter] = 1 / np.exp(joint - joint.max(1, keepdims=True)).sum(1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score, coverage], ["lang_pred", "score", "coverage"])
 
 
 def _lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -115,7 +130,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, coverage double")
     def predict(texts: pa.Array) -> pa.Array:
         return map_slices(shared.value.predict, texts)
 
@@ -133,6 +148,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": F.col("lang_pred.score")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with a probability above `min_score`."""
-    return docs.where(_prediction(docs.sparkSession, model)["score"] > min_score)
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_coverage: float = 0.5
+) -> DataFrame:
+    """The rows, unchanged, whose text has a score above `min_score` and a coverage of at least `min_coverage`.
+
+    So texts go if they are null, have no letter, are tied between languages, or are mostly gibberish or foreign.
+    """
+    predicted = _prediction(docs.sparkSession, model)
+    return docs.where((predicted["score"] > min_score) & (predicted["coverage"] >= min_coverage))

@@ -1,4 +1,7 @@
 import math
+import random
+import re
+import string
 import zlib
 
 import numpy as np
@@ -9,8 +12,9 @@ import pytest
 from sigsieve.llm import jobs
 from sigsieve.llm.language import fit_language_model, identify_language, keep_identified
 from sigsieve.llm.lattice import Lattice, Vocabulary
+from sigsieve.llm.tables import read_documents, tokenizer_file
 from sigsieve.sources.tables import small_table
-from tests.helpers import assert_rows, read_records
+from tests.helpers import assert_rows, plan_of, read_records
 from tests.llm.corpus import documents, with_clutter
 
 VOCABULARY = Vocabulary([b" a", b"ab", b"ba", b"aba", b" abab", b"bb", "é".encode()])
@@ -75,6 +79,23 @@ def test_empty_tables(spark):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
+def test_texts_in_no_learned_language_go_and_the_corpus_stays(spark, tiny):
+    corpus = read_documents(spark, tiny)
+    model = fit_language_model(corpus, Vocabulary.from_rank_file(tokenizer_file(jobs.LANGUAGE_VOCABULARY)))
+    assert keep_identified(corpus, model).count() == corpus.count()
+
+    known = max((row["text"] for row in read_records(f"{tiny}/documents.parquet")), key=len)[:2_000]
+    # Made up for the test: random letters, and sentences in languages that the corpus lacks.
+    gibberish = "".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=6_000))
+    sentences = "Сегодня утром шёл дождь. ", "今天早上下雨了 ", "Wczoraj wieczorem padał deszcz. "
+    foreign = [gibberish, *(9 * sentence for sentence in sentences)]
+    docs = documents(spark, enumerate([known, f"{known} {gibberish[:500]}", f"{known} {gibberish}", *foreign]))
+    kept = keep_identified(docs, model)
+    assert keep_identified(docs, model, min_coverage=0).count() == docs.count()
+    assert len(re.findall(r"predict\(", plan_of(kept))) == 1
+    assert_rows(kept.select("doc_id"), [(0,), (1,)])
+
+
 def test_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark, small, tmp_path):
     records = read_records(f"{small}/documents.parquet")
     truth = {row["doc_id"]: row["lang"] for row in records if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
