@@ -6,6 +6,7 @@ distinct word of a batch is worked out once.
 
 A posterior only ranks the learned languages, and is near 1 even for a text in none of them. So a text also has a
 coverage: the share of its words, by their bytes, that some language explains better than random letters or pieces do.
+The first `SPARE_BYTES` of other words don't count against it, so a short text survives a name or an address.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from sigsieve.runtime import collect_bounded, ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+SPARE_BYTES = 64
 _SMOOTHING = 0.01
 # The log probability of a byte drawn evenly from 26 letters and the space.
 _AT_RANDOM = -np.log(27)
@@ -55,7 +57,8 @@ class LanguageModel:
         for by_word in map(lattice.log_likelihoods, self.log_probs):
             columns.append(by_text(by_word))
             is_known |= by_word > by_chance
-        return np.column_stack(columns), by_text(sizes * is_known) / np.maximum(by_text(sizes), 1)
+        unexplained = np.maximum(by_text(sizes * ~is_known) - SPARE_BYTES, 0)
+        return np.column_stack(columns), 1 - unexplained / np.maximum(by_text(sizes), 1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, (score, coverage) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))

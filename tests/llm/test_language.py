@@ -94,6 +94,8 @@ def test_texts_in_no_learned_language_go_and_the_corpus_stays(spark, tiny):
     assert keep_identified(docs, model, min_coverage=0).count() == docs.count()
     assert len(re.findall(r"predict\(", plan_of(kept))) == 1
     assert_rows(kept.select("doc_id"), [(0,), (1,)])
+    # Made up for the test: a short text that is mostly an address.
+    assert keep_identified(documents(spark, [(1, "It is the qzxjkwv.77@mailbox.example.com")]), model).count() == 1
 
 
 def test_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark, small, tmp_path):
