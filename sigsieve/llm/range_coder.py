@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -22,6 +23,7 @@ MAX_ALPHABET = 1 << 19
 _MAGIC = b"CMR1"
 _HEADER = struct.Struct("<4sIII")
 _LANE_IDS = 512
+_STEPS_PER_COPY = 32
 _COUNT_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _COUNT_BITS + _WEIGHT_BITS
 _ORDER2_BITS = 18
@@ -132,6 +134,16 @@ def _shape(n_ids: int) -> tuple[int, int]:
     return lanes, -(-n_ids // lanes)
 
 
+def _columns(ids: np.ndarray) -> Iterator[np.ndarray]:
+    """Step by step, the next id of every lane. The last lane is filled up with zeros."""
+    lanes, steps = _shape(len(ids))
+    full, last = np.split(ids, [(lanes - 1) * steps])
+    full, last = full.reshape(lanes - 1, steps), np.pad(last, (0, steps - len(last)))
+    for first in range(0, steps, _STEPS_PER_COPY):
+        some = slice(first, first + _STEPS_PER_COPY)
+        yield from np.ascontiguousarray(np.vstack([full[:, some], last[some]]).T, np.int32)
+
+
 def ids_checksum(ids: np.ndarray) -> int:
     """The CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
@@ -142,21 +154,18 @@ def encode_block(ids: np.ndarray) -> bytes:
     alphabet = int(ids.max(initial=0)) + 1
     if alphabet > MAX_ALPHABET or ids.min(initial=0) < 0:
         raise ValueError(f"ids must lie between 0 and {MAX_ALPHABET - 1}")
-    lanes, steps = _shape(len(ids))
-    padded = np.zeros(lanes * steps, np.int32)
-    padded[: len(ids)] = ids
-
+    lanes, _ = _shape(len(ids))
     model = _Mixture(alphabet, lanes)
-    low, span, n_words = np.zeros(lanes, np.int64), np.full(lanes, _FULL), np.zeros(lanes, np.int64)
+    low, span, n_words = np.zeros(lanes, np.int64), np.full(lanes, _FULL), np.zeros(lanes, np.uint16)
     shed = []
-    for column in padded.reshape(lanes, steps).T.copy():
+    for column in _columns(ids):
         start, width = model.advance(column)
         span >>= _TOTAL_BITS
         low += span * start
         span *= width
         narrow = np.flatnonzero(span < _NARROW)
         bits, place = low[narrow], n_words[narrow]
-        shed.append((narrow, place, bits >> _LOW_BITS))
+        shed.append((narrow.astype(np.int32), place, bits >> _LOW_BITS))
         low[narrow], n_words[narrow] = (bits & _NARROW - 1) << _WORD_BITS, place + 1
         span[narrow] <<= _WORD_BITS
     shed.append((np.arange(lanes), n_words, low >> _LOW_BITS))
@@ -184,8 +193,8 @@ def decode_block(block: bytes) -> np.ndarray:
     _, n_ids, alphabet, checksum = _HEADER.unpack_from(body)
     lanes, steps = _shape(n_ids)
     place = offsets_of(np.frombuffer(body, "<u2", lanes, _HEADER.size))[:-1]
-    words = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes).astype(np.int64)
-    code = words[place] << _LOW_BITS | words[place + 1] >> _SPARE_BITS
+    words = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes)
+    code = words[place].astype(np.int64) << _LOW_BITS | words[place + 1] >> _SPARE_BITS
     refills = (words[1:-1] & (1 << _SPARE_BITS) - 1) << _LOW_BITS | words[2:] >> _SPARE_BITS
 
     model, span = _Mixture(alphabet, lanes), np.full(lanes, _FULL)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.arrays import offsets_of, releasing, sliced
+from sigsieve.llm.arrays import offsets_of, release_memory, releasing, sliced
 from sigsieve.llm.range_coder import decode_block, encode_block, ids_checksum
 from sigsieve.llm.tables import broadcast_if_small
 from sigsieve.llm.tokenizing import shared_tokenizer
@@ -50,22 +50,27 @@ def write_token_archive(
     ship_library(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
+    def coded(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        ids, offsets = shared_tokenizer(definition.value).encode(texts)
+        ids = np.insert(ids, offsets[1:], end_id)
+        release_memory()
+        return encode_block(ids), np.diff(offsets) + 1
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in sliced(batches, block_text_bytes):
-            ids, offsets = shared_tokenizer(definition.value).encode(batch["text"])
-            ids = np.insert(ids, offsets[1:], end_id)
+            block, lengths = coded(batch["text"])
             yield pa.record_batch(
                 {
                     "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
                     "shard_offset": [written],
-                    "n_ids": [len(ids)],
+                    "n_ids": [lengths.sum()],
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "lengths": [np.diff(offsets) + 1],
-                    "block": [encode_block(ids)],
+                    "lengths": [lengths],
+                    "block": [block],
                 }
             )
-            written += len(ids)
+            written += lengths.sum()
 
     by_id = F.asc_nulls_last("doc_id")
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(by_id)

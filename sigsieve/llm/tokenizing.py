@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sigsieve.llm.arrays import binaries, flat_bytes, offsets_of
+from sigsieve.llm.arrays import binaries, flat_bytes, offsets_of, text_slices
 
 MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2_000
+# Cutting text into words takes over ten times its size in memory, so this much is cut at a time.
+_CUT_BYTES = 512 << 10
 # The bytes that a white-space character can start with in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -40,14 +42,17 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it. A null text has no ids."""
-        if not self._by_word:
+        if not (self._by_word and len(texts)):
             encoded = self._library_ids(texts.fill_null("").to_pylist())
             return np.concatenate([np.empty(0, np.uint32), *encoded]), offsets_of([len(ids) for ids in encoded])
-        data, offsets = flat_bytes(texts)
-        borders = _word_borders(data, offsets)
-        words = binaries(data, borders).dictionary_encode()
-        id_bytes, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
-        return id_bytes.view(np.uint32), word_offsets[np.searchsorted(borders, offsets)] // 4
+        cut, first_words = zip(*(_cut_words(texts[rows]) for rows in text_slices(texts, _CUT_BYTES)), strict=True)
+        cut = pa.chunked_array(cut).unify_dictionaries().chunks
+        ids_by_word, ids, lengths = self._ids_of(cut[0].dictionary), bytearray(), []
+        for words, firsts in zip(cut, first_words, strict=True):
+            id_bytes, word_offsets = flat_bytes(ids_by_word.take(words.indices))
+            ids += id_bytes.data
+            lengths.append(np.diff(word_offsets[firsts]) // 4)
+        return np.frombuffer(ids, np.uint32), offsets_of(np.concatenate(lengths))
 
     def _library_ids(self, inputs: list, is_pretokenized: bool = False) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
@@ -92,6 +97,13 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and each text's offset among them."""
+    data, offsets = flat_bytes(texts)
+    borders = _word_borders(data, offsets)
+    return binaries(data, borders).dictionary_encode(), np.searchsorted(borders, offsets)
+
+
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern is sure to cut, whatever surrounds them.
 

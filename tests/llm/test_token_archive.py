@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sigsieve.llm import jobs
+from sigsieve.llm import jobs, tokenizing
 from sigsieve.llm.range_coder import MAX_ALPHABET, DamagedBlockError, decode_block, encode_block
 from sigsieve.llm.tables import tokenizer_file
 from sigsieve.llm.token_archive import read_token_archive, write_token_archive
@@ -85,8 +85,10 @@ def test_ids_outside_the_alphabet_are_refused():
             encode_block(np.array([bad]))
 
 
+@pytest.mark.parametrize("cut_bytes", [3, 1 << 20])
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "word_bpe_49k.json"])
-def test_batches_get_the_ids_of_the_library(name):
+def test_batches_get_the_ids_of_the_library(name, cut_bytes, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CUT_BYTES", cut_bytes)
     tokenizer, ids_of = BatchTokenizer(Path(tokenizer_file(name)).read_text(), memo_bytes=2_000), plain_tokenizer(name)
     parts = [*" \n\t\r\x1c\x85  　'.!1éZ漢😀", "  ", "the", "'s", "'re", "ll", "<|endoftext|>"]
 
