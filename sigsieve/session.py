@@ -30,11 +30,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which leave the caller's other work as it is."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(settings)).items():
+        session.conf.set(name, value)
+    return session
+
+
 def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A sibling of `spark` with its settings, in which columns whose names differ only in case are different ones."""
-    sibling = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            sibling.conf.set(name, value)
-    sibling.conf.set("spark.sql.caseSensitive", "true")
-    return sibling
+    """A sibling of `spark` in which columns whose names differ only in case are different ones."""
+    return sibling(spark, {"spark.sql.caseSensitive": "true"})
