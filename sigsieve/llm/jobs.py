@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sigsieve.llm import chat, mixing
 from sigsieve.llm.decontamination import contamination
 from sigsieve.llm.expressions import in_fold, or_empty
+from sigsieve.llm.filter_audit import audit_orders, count_masks
 from sigsieve.llm.jaccard_join import similarity_components
 from sigsieve.llm.language import fit_language_model, identify_language
 from sigsieve.llm.lattice import Vocabulary
@@ -15,10 +16,14 @@ from sigsieve.llm.line_dedup import SharedLines, apply_keep_bitmaps, keep_bitmap
 from sigsieve.llm.neighbours import nearest_neighbours
 from sigsieve.llm.pseudonyms import pseudonymise
 from sigsieve.llm.quality import fit_quality_model, score_quality
+from sigsieve.llm.repeated_passages import Repeats, remove_repeated_passages
 from sigsieve.llm.segments import Similarity
 from sigsieve.llm.tables import broadcast_if_small, read_documents, read_table, tokenizer_file
 from sigsieve.llm.token_archive import read_token_archive, write_token_archive
+from sigsieve.llm.vector_codes import Coding, encode_vectors, fit_codebooks
+from sigsieve.operators.joins import lookup_join
 from sigsieve.runtime import checkpointed, output_folder
+from sigsieve.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -122,3 +127,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into the mix of `RECIPE`."""
     return mixing.words_taken(mixing.plan_mix(read_documents(spark, data_dir), RECIPE))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when every copy of any repeated string of 400 bytes goes, the first one too."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir), Repeats(min_bytes=400, keep_first=False))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What five filters remove from each language, step by step, in each of their orders.
+
+    They fail texts that are short (A), repetitive (B), shouting (C), hold symbols (D) or are duplicates (E). Called
+    again with the same `output_dir`, it reads only the files that have been added since.
+    """
+    labels, folder = read_table(spark, data_dir, "labels"), f"{output_folder(spark, output_dir)}/filter_audit"
+    return audit_orders(count_masks(spark, table_path(data_dir, "documents"), labels, folder))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its squared error and that of all rows of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, Coding(n_parts=4, n_entries=256, n_rounds=4, scale=1024))
+    # Within a struct, null labels are equal to each other.
+    coded = encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("label"))
+    coded = checkpointed(coded)
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup_join(coded, by_label, ["label"], spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
