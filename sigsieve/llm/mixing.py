@@ -8,11 +8,8 @@ from word counts; texts are touched only to count and, if wanted, to fill the bl
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,22 +17,17 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import require
 from sigsieve.llm.expressions import let, once, or_empty, quotient
-from sigsieve.llm.tables import broadcast_if_small
+from sigsieve.llm.tables import broadcast_if_small, in_sections
+from sigsieve.operators.joins import lookup_join
 from sigsieve.operators.ordering import ROWS_PER_SECTION, running_sum, with_preceding
-from sigsieve.runtime import checkpointed, collect_bounded
-from sigsieve.sources.tables import small_table
+from sigsieve.runtime import checkpointed
 
-MAX_SOURCES = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_PASSES = 24
 # A few rows unfold into many slots, so tasks are sized by slots rather than by the bytes that they read.
 _SLOTS_PER_TASK = 16_384
 _DOCUMENTS_PER_SECTION = 256
-_SOURCES = (
-    "source string, source_no int, source_size bigint, target double, sections bigint, quota bigint, "
-    "n_draws bigint, first_ticket bigint"
-)
 
 
 @dataclass(frozen=True)
@@ -59,26 +51,18 @@ class Recipe:
         require(values and min(values) >= 0 and self.volume >= 0, "a mix needs weights and a volume, none negative")
         require(min(self.max_epochs, self.block_words, self.shard_blocks) > 0, "epochs and sizes must be positive")
 
-    def targets(self, sizes: Mapping[str | None, int]) -> dict[str | None, float]:
-        """The words to take from each source, in the order of the sources."""
-        sources = sorted(sizes, key=lambda source: (source is None, source))
-        if isinstance(self.weights, Mapping):
-            weights = {source: Fraction(self.weights.get(source, 0)) for source in sources}
-        else:
-            weights = dict(zip(sources, map(Fraction, itertools.cycle(self.weights)), strict=False))
-        targets = dict.fromkeys(sources, 0.0)
-        words_left, weight_left = Fraction(self.volume) * sum(sizes.values()), sum(weights.values())
-        # Sources run out in the order of their size per weight, so one pass in that order settles all.
-        for source in sorted(filter(weights.get, sources), key=lambda source: sizes[source] / weights[source]):
-            target = min(words_left * weights[source] / weight_left, self.max_epochs * sizes[source])
-            targets[source], words_left, weight_left = float(target), words_left - target, weight_left - weights[source]
-        return targets
+    def weight(self, source: Column, source_no: Column) -> Column:
+        if not isinstance(self.weights, Mapping):
+            return F.lit(list(map(float, self.weights)))[source_no % len(self.weights)]
+        named = {name: float(weight) for name, weight in self.weights.items() if name is not None}
+        place = F.array_position(F.lit(list(named)).cast("array<string>"), source)
+        return F.when(source.isNull(), float(self.weights.get(None, 0))).otherwise(F.lit([0.0, *named.values()])[place])
 
 
 class Mix(NamedTuple):
     """A planned mix. `row_key` tells apart rows that share a doc_id.
 
-    `documents`: doc_id, row_key, source, size, source_size, target.
+    `documents`: doc_id, row_key, source, size, copies (the rows that are this document), source_size, target.
     `pieces`: shard, slot, at (the place in the slot's block), doc_id, row_key, epoch, first_word, n_words.
     """
 
@@ -108,13 +92,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     A document's size is its number of words, which lie between ASCII white space; a null or empty text has none and is
     never taken. A null source is a source like any other, and so is a null doc_id an id. Rows equal in all three
     columns are one document. Other columns are ignored, and an empty table gives an empty mix. The plan depends on
-    the rows and the recipe alone. More than `MAX_SOURCES` sources are refused.
+    the rows and the recipe alone. There may be any number of sources, and a long text costs only its word count.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
-    sized = checkpointed(docs.select("doc_id", _row_key().alias("row_key"), "source", size).distinct())
+    sized = docs.select("doc_id", _row_key().alias("row_key"), "source", size)
+    sized = checkpointed(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
     sources, n_slots = _sources(sized, recipe)
-    named = sources.withColumnRenamed("source", "name")
-    documents = sized.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name")))
+    documents = lookup_join(sized.withColumn("name", F.struct("source")), sources, ["name"], spread_by="row_key")
 
     taken = _packed(documents, recipe).join(_slots(sources, n_slots, recipe).hint("merge"), ["source_no", "block"])
     n_words = F.least("n_words", F.col("block_words") - F.col("at")).alias("n_words")
@@ -141,9 +125,17 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix in whole documents: each row, with all its columns, once for every time that its first word is taken."""
+    """The mix in whole documents: each one, with all its columns, once for every time that its first word is taken.
+
+    Of repeated rows, which are one document, a single one stands for it. Only those are shuffled to pick it.
+    """
     starts = checkpointed(mix.pieces.where("first_word = 0").select("row_key"))
     keyed = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    repeated = mix.documents.where("copies > 1").select("row_key")
+    if n_repeated := repeated.count():
+        repeated = broadcast_if_small(checkpointed(repeated), 64 * n_repeated)
+        picked = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+        keyed = keyed.join(repeated, "row_key", "left_anti").unionByName(picked)
     return keyed.join(broadcast_if_small(starts, 64 * starts.count()), "row_key").select("row.*")
 
 
@@ -155,17 +147,50 @@ def _row_key() -> Column:
 
 def _sources(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     """A row per source with what it has to give, and the number of slots in all."""
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    totals = {row.source: row for row in collect_bounded(totals, MAX_SOURCES, "sources")}
-    rows, n_slots = [], 0
-    for source, target in recipe.targets({source: row.size for source, row in totals.items()}).items():
-        size, quota = totals[source].size, round(target)
-        epochs, rest = divmod(quota, max(size, 1))
-        n_draws = epochs * math.ceil(size / recipe.block_words) + math.ceil(rest / recipe.block_words)
-        sections = min(math.ceil(totals[source].n / _DOCUMENTS_PER_SECTION), 16 * ROWS_PER_SECTION)
-        rows.append((source, len(rows), size, target, sections, quota, n_draws, n_slots))
-        n_slots += n_draws
-    return small_table(sized.sparkSession, rows, _SOURCES), n_slots
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
+    by_name, size, length = F.asc_nulls_last("source"), F.col("source_size"), recipe.block_words
+    numbered = _after_all_earlier(in_sections(totals, by_name), by_name, source=F.lit(1))
+    weighted = numbered.withColumn("weight", recipe.weight(F.col("source"), F.col("source_before")))
+    weighted = checkpointed(weighted.withColumn("most", recipe.max_epochs * size))
+
+    def blocks(n_words: Column) -> Column:
+        return quotient(n_words + length - 1, length)
+
+    quota, whole = F.col("quota"), F.greatest(size, F.lit(1))
+    planned = weighted.withColumn("target", _target(weighted, recipe))
+    planned = planned.withColumn("quota", F.bround("target").cast("long"))
+    planned = planned.withColumn("n_draws", quotient(quota, whole) * blocks(size) + blocks(quota % whole))
+    sections = F.least(F.ceil(F.col("n_documents") / _DOCUMENTS_PER_SECTION), F.lit(16 * ROWS_PER_SECTION))
+    sources = _after_all_earlier(planned, by_name, tickets=F.col("n_draws")).select(
+        F.struct("source").alias("name"),
+        F.col("source_before").cast("int").alias("source_no"),
+        F.col("tickets_before").alias("first_ticket"),
+        sections.alias("sections"),
+        *("source_size", "target", "quota", "n_draws"),
+    )
+    sources = checkpointed(sources)
+    return sources, sources.agg(F.sum("n_draws")).first()[0] or 0
+
+
+def _target(sources: DataFrame, recipe: Recipe) -> Column:
+    """The words to take from each of `sources`, given its `weight` and the `most` that it can give.
+
+    Sources run out in the order of that most per weight. Supposing that the first few do leaves so many words per
+    weight to the rest; that is too little unless just the right ones are supposed to, so the largest figure holds.
+    """
+    wanted = recipe.volume * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    steps = sources.where("weight > 0").groupBy((F.col("most") / F.col("weight")).alias("runs_out_at"))
+    steps = in_sections(steps.agg(F.sum("most").alias("most"), F.sum("weight").alias("weight")), "runs_out_at")
+    steps = _after_all_earlier(steps, F.col("runs_out_at"), words=F.col("most"), weight=F.col("weight"))
+    words, weight = wanted - F.col("words_before"), F.greatest(F.col("weight_total") - F.col("weight_before"), "weight")
+    _, words_left, weight_left = steps.agg(F.max(F.struct(words / weight, words, weight))).first()[0] or (0, 0, 1)
+    return F.least(F.col("weight") * words_left / weight_left, F.col("most").cast("double"))
+
+
+def _after_all_earlier(rows: DataFrame, order: Column, **terms: Column) -> DataFrame:
+    """Running sums over a whole table that is `in_sections`."""
+    sums = {name: running_sum(term) for name, term in terms.items()}
+    return with_preceding(rows.withColumn("all", F.lit(0)), ["all"], [order], F.col("section"), sums)
 
 
 def _packed(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -217,4 +242,5 @@ def _slots(sources: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
     wanted = F.least(F.lit(length), F.col("quota") - epoch * F.col("source_size") - turn * length)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_no", "draw"), "source_no", "draw")
     placed = {"slot": F.row_number().over(in_shard) - 1, "epoch": epoch, "block": block, "block_words": wanted}
-    return draws.join(F.broadcast(sources), "source_no").withColumns(placed).select("shard", "source_no", *placed)
+    draws = lookup_join(draws, sources.select("source_no", "source_size", "quota"), ["source_no"], spread_by="shard")
+    return draws.withColumns(placed).select("shard", "source_no", *placed)

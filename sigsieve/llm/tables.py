@@ -7,12 +7,12 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from sigsieve.config import require
-from sigsieve.runtime import output_folder
+from sigsieve.runtime import checkpointed, output_folder
 from sigsieve.sources import files
 from sigsieve.sources.tables import store_table, table_path
 
@@ -49,6 +49,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def in_sections(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`rows` with a `section` that never falls along `order`, and in each of which they are few enough for a task."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn("section", F.spark_partition_id()))
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None, limit: int = BROADCAST_BYTES) -> DataFrame:
     """`rows`, to be broadcast if their measured size is within `limit` and to be sorted and merged otherwise."""
     return F.broadcast(rows) if (n_bytes or 0) <= limit else rows.hint("merge")

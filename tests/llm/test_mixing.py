@@ -1,5 +1,7 @@
+import itertools
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,10 +23,37 @@ def corpus(spark, rows=ROWS):
     return small_table(spark, rows, "doc_id bigint, text string, source string").repartition(3)
 
 
-def test_what_a_source_cannot_give_is_shared_by_weight_again_and_again():
-    assert RECIPE.targets({None: 70, "a": 20, "B": 10}) == {"B": 20, "a": 40, None: 90}
-    assert RECIPE.targets({"a": 10, "b": 50, "c": 40}) == pytest.approx({"a": 20, "b": 260 / 3, "c": 130 / 3})
-    assert Recipe({"a": 1}, volume=3).targets({"a": 10, "b": 5}) == {"a": 10, "b": 0}
+def plain_targets(sizes):
+    """The targets of `RECIPE`, by sharing out the excess again until no source is above its bound."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), itertools.cycle(RECIPE.weights)))
+    capped = {}
+    while True:
+        left = {source: weight for source, weight in weights.items() if source not in capped}
+        per_weight = (Fraction(3, 2) * sum(sizes.values()) - sum(capped.values())) / sum(left.values())
+        above = {source: 2 * sizes[source] for source, w in left.items() if w * per_weight > 2 * sizes[source]}
+        if not above:
+            return {source: float(capped.get(source, weight * per_weight)) for source, weight in weights.items()}
+        capped |= above
+
+
+@pytest.mark.parametrize(
+    ("recipe", "sizes", "targets"),
+    [
+        (RECIPE, {None: 70, "a": 20, "B": 10}, {"B": 20, "a": 40, None: 90}),
+        (RECIPE, {"a": 10, "b": 50, "c": 40}, {"a": 20, "b": 260 / 3, "c": 130 / 3}),
+        (Recipe({"a": 1, None: 1}, volume=3), {"a": 10, "b": 5, None: 1}, {"a": 10, "b": 0, None: 1}),
+    ],
+)
+def test_what_a_source_cannot_give_is_shared_by_weight_again_and_again(spark, recipe, sizes, targets):
+    mix = plan_mix(corpus(spark, [(0, "w " * size, source) for source, size in sizes.items()]), recipe)
+    assert dict(mix.documents.select("source", "target").collect()) == pytest.approx(targets)
+
+
+def test_50_000_sources_meet_their_targets(spark):
+    sizes = {f"host{no}.example": 1 + no * no % 11 for no in range(50_000)}
+    docs = corpus(spark, [(no, "w " * size, source) for no, (source, size) in enumerate(sizes.items())])
+    report = words_taken(plan_mix(docs, RECIPE)).select("source", "target", "taken").collect()
+    assert set(map(tuple, report)) == {(source, it, round(it)) for source, it in plain_targets(sizes).items()}
 
 
 @pytest.mark.parametrize("size", [1, 2, 97, 1_000])
@@ -46,7 +75,7 @@ def test_blocks_hold_what_the_report_says(spark):
     for row in report:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-    targets = RECIPE.targets(sizes)
+    targets = plain_targets(sizes)
     assert all((row.source_size, row.target) == (sizes[row.source], targets[row.source]) for row in report)
     assert dict(taken) == {source: round(target) for source, target in targets.items()}
 
@@ -70,9 +99,9 @@ def test_only_the_seed_changes_the_mix(spark):
     assert first != sorted(plan_mix(corpus(spark), replace(RECIPE, seed=1)).pieces.collect())
 
 
-def test_whole_documents_are_repeated_or_left_out(spark):
+def test_whole_documents_are_repeated_or_left_out_however_many_rows_hold_them(spark):
     rows = [(1, "a b", "twice"), (1, "other text", "twice"), (None, "c", "twice"), (2, "", "twice"), (3, "d", "never")]
-    docs = with_clutter(corpus(spark, rows), "row", "row_key")
+    docs = with_clutter(corpus(spark, rows + rows[1:] * 4), "row", "row_key")
     mixed = mixed_documents(docs, plan_mix(docs, Recipe({"twice": 1}, volume=9, max_epochs=2)))
     assert mixed.columns == docs.columns
     assert_rows(mixed, [(*row, "clutter", "clutter") for row in rows[:3] * 2])
