@@ -6,13 +6,12 @@ distinct word of a batch is worked out once.
 
 A posterior only ranks the learned languages, and is near 1 even for a text in none of them. So a text also has a
 coverage: the share of its words, by their bytes, that some language explains better than random letters or pieces do.
-The first `SPARE_BYTES` of other words don't count against it, so a short text survives a name or an address.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,11 @@ from pyspark.sql import functions as F
 from sigsieve.llm.arrays import map_slices, sliced
 from sigsieve.llm.lattice import Lattice, Vocabulary, letter_words
 from sigsieve.llm.tables import scratch_tables
-from sigsieve.runtime import collect_bounded, ship_library
+from sigsieve.runtime import ship_library
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
-SPARE_BYTES = 64
+# A run of ASCII characters that holds a digit or the mark of an e-mail or web address, and so belongs to no language.
+_ADDRESS = r"[!-~]*(?:[0-9@]|://|www\.)[!-~]*"
 _SMOOTHING = 0.01
 # The log probability of a byte drawn evenly from 26 letters and the space.
 _AT_RANDOM = -np.log(27)
@@ -35,15 +34,26 @@ _AT_RANDOM = -np.log(27)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_probs[l, p]` is the log probability of piece `p` in language `l`."""
+    """How often each language uses each piece: `counts` for the ascending `cells`, language times pieces plus piece.
+
+    Only pieces that a language has used have a cell, so a rare label costs next to nothing.
+    """
 
     vocabulary: Vocabulary
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_probs: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def log_probs(self, language: int) -> np.ndarray:
+        """The log probability of each piece in the language of this number."""
+        n_pieces = len(self.vocabulary.pieces)
+        own = slice(*self.cells.searchsorted([language * n_pieces, (language + 1) * n_pieces]))
+        smoothed = np.bincount(self.cells[own] % n_pieces, self.counts[own], n_pieces) + _SMOOTHING
+        return np.log(smoothed / smoothed.sum())
 
-    def weigh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The log likelihoods, with a row per text and a column per language, and each text's coverage."""
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's likeliest language, its posterior probability, and the text's coverage."""
         words, offsets = _lower_words(texts)
         lattice, which = Lattice(words.dictionary, self.vocabulary), words.indices.to_numpy().astype(np.intp)
         text = np.repeat(np.arange(len(texts)), np.diff(offsets))
@@ -53,23 +63,21 @@ class LanguageModel:
         def by_text(by_word: np.ndarray) -> np.ndarray:
             return np.bincount(text, by_word[which], len(texts))
 
-        columns, is_known = [], np.zeros(len(sizes), bool)
-        for by_word in map(lattice.log_likelihoods, self.log_probs):
-            columns.append(by_text(by_word))
+        best, is_known = np.full(len(texts), len(self.languages)), np.zeros(len(sizes), bool)
+        highest = total = np.full(len(texts), -np.inf)
+        for language, log_prior in enumerate(self.log_priors):
+            by_word = lattice.log_likelihoods(self.log_probs(language))
+            joint = by_text(by_word) + log_prior
+            best[joint > highest] = language
+            highest, total = np.maximum(highest, joint), np.logaddexp(total, joint)
             is_known |= by_word > by_chance
-        unexplained = np.maximum(by_text(sizes * ~is_known) - SPARE_BYTES, 0)
-        return np.column_stack(columns), 1 - unexplained / np.maximum(by_text(sizes), 1)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        best, (score, coverage) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
-        if self.languages:
-            has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            log_likelihoods, coverage = self.weigh(texts)
-            joint = (log_likelihoods + self.log_priors)[has_letter]
-            best[has_letter] = joint.argmax(1)
-            score[has_letter] = 1 / np.exp(joint - joint.max(1, keepdims=True)).sum(1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score, coverage], ["lang_pred", "score", "coverage"])
+        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        best[~has_letter], score = len(self.languages), np.zeros(len(texts))
+        named = best < len(self.languages)
+        score[named] = np.exp(highest[named] - total[named])
+        names, coverage = pa.array([*self.languages, UNDETERMINED]), by_text(sizes * is_known) / by_text(sizes).clip(1)
+        return pa.StructArray.from_arrays([names.take(best), score, coverage], ["lang_pred", "score", "coverage"])
 
 
 def _lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -83,16 +91,16 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3)
 
     Words are counted once. Each pass then sums their expected piece counts on the executors, and only those sums, at
     most one per language and piece, are collected. Rows without text or language teach nothing, repeated rows count
-    each time, and without any labelled row the model knows no language.
+    each time, and without any labelled row the model knows no language. There may be any number of languages; the time
+    that a prediction takes grows in proportion to it.
     """
     spark = docs.sparkSession
     ship_library(spark)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = dict(sorted(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages, n_pieces = tuple(sizes), len(vocabulary.pieces)
     log_priors = np.log(np.array(list(sizes.values())) / max(1, sum(sizes.values())))
-    log_probs = np.full((len(languages), n_pieces), -np.log(n_pieces))
-    shared_vocabulary = spark.sparkContext.broadcast(vocabulary)
+    model = LanguageModel(vocabulary, languages, log_priors, np.empty(0, np.int64), np.empty(0))
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -103,39 +111,38 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3)
             word = words.dictionary.take(cells // len(languages)).cast(pa.string())
             yield pa.record_batch({"language": cells % len(languages), "text": word, "n": n})
 
-    def piece_counts(word_counts: DataFrame) -> np.ndarray:
-        current = spark.sparkContext.broadcast(log_probs)
+    def improved(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
+        current = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((len(languages), n_pieces))
             for batch in sliced(batches, 1 << 20):
                 for language in pc.unique(batch["language"]).to_pylist():
                     own = batch.filter(pc.equal(batch["language"], language))
-                    lattice = Lattice(own["text"], shared_vocabulary.value)
-                    counts[language] += lattice.expected_counts(current.value[language], own["n"].to_numpy())
-            yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts != 0]})
+                    lattice = Lattice(own["text"], current.value.vocabulary)
+                    counts = lattice.expected_counts(current.value.log_probs(language), own["n"].to_numpy())
+                    used = np.flatnonzero(counts)
+                    yield pa.record_batch({"cell": language * n_pieces + used, "n": counts[used]})
 
         sums = word_counts.mapInArrow(expect, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n"))
-        sums = sums.toArrow()
+        sums = sums.toArrow().sort_by("cell")
         current.destroy()
-        return np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), log_probs.size).reshape(log_probs.shape)
+        return replace(model, cells=sums["cell"].to_numpy(), counts=sums["n"].to_numpy())
 
     with scratch_tables(spark) as store:
         counted = labelled.mapInArrow(count_words, "language bigint, text string, n bigint")
         counted = store(counted.groupBy("language", "text").agg(F.sum("n").alias("n")).sortWithinPartitions("language"))
         for _ in range(passes if languages else 0):
-            smoothed = piece_counts(counted) + _SMOOTHING
-            log_probs = np.log(smoothed / smoothed.sum(1, keepdims=True))
-    return LanguageModel(vocabulary, languages, log_priors, log_probs)
+            model = improved(model, counted)
+    return model
 
 
-def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel, ignored: str | None = None) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, coverage double")
     def predict(texts: pa.Array) -> pa.Array:
-        return map_slices(shared.value.predict, texts)
+        return map_slices(shared.value.predict, pc.replace_substring_regex(texts, ignored, " ") if ignored else texts)
 
     return predict("text")
 
@@ -145,7 +152,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets `und` and 0, as does every text under a model without languages. A tie
     goes to the language that sorts first. Rows are scored one by one, without a shuffle, so repeated rows and empty
-    tables need no care. Other columns are kept, except that existing ones of these two names are replaced.
+    tables need no care. Other columns are kept, except that existing ones of these two names are replaced. A text
+    is held whole by one task, and the work grows in proportion to its length.
     """
     predicted = docs.withColumn("lang_pred", _prediction(docs.sparkSession, model))
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": F.col("lang_pred.score")})
@@ -156,7 +164,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text has a score above `min_score` and a coverage of at least `min_coverage`.
 
-    So texts go if they are null, have no letter, are tied between languages, or are mostly gibberish or foreign.
+    Numbers, codes and addresses count neither for a text nor against it. So texts go, however short, if they are null,
+    have no letter besides, are tied between languages, or are mostly gibberish or foreign.
     """
-    predicted = _prediction(docs.sparkSession, model)
+    predicted = _prediction(docs.sparkSession, model, ignored=_ADDRESS)
     return docs.where((predicted["score"] > min_score) & (predicted["coverage"] >= min_coverage))

@@ -13,8 +13,8 @@ import pyarrow as pa
 
 from sigsieve.llm.arrays import flat_bytes, offsets_of, spans, split_words
 
-# Longer words get a piece border after every so many bytes, which bounds the steps of a pass.
-STRETCH_BYTES = 128
+# A pass takes a step for each byte of its longest stretch, so longer words are cut wherever that changes no sum.
+LONG_WORD_BYTES = 128
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _FOLD = bytes.maketrans(
@@ -52,23 +52,36 @@ class Vocabulary:
         """The nodes that the bytes lead to; 0 where no piece goes on that way."""
         return self._edges.get_indexer(nodes << 8 | next_bytes) + 1
 
+    def reach(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each of `starts`, a place beyond which no piece that begins there extends."""
+        reach, walking, node, length = starts + 1, np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
+        while len(walking):
+            node, length = self.follow(node, data.take(starts[walking] + length, mode="clip")), length + 1
+            walking, node = walking[node > 0], node[node > 0]
+            whole = walking[self.piece_at[node] >= 0]
+            reach[whole] = starts[whole] + length
+        return reach
+
 
 class Lattice:
     """Every occurrence of a piece in some words, each taken with a leading space.
 
-    Places lie between bytes. Step `k` holds the pieces that end after the `k`-th byte of their stretch, so that a pass
-    deals with all words at once.
+    Places lie between bytes. All segmentations pass through a place that no piece spans, so a word's sum is the product
+    of those of the stretches between such places. Step `k` holds the pieces that end after the `k`-th byte of their
+    stretch, so that a pass deals with all stretches at once.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, offsets = flat_bytes(words)
         data, lengths = np.insert(data, offsets[:-1], ord(" ")), np.diff(offsets) + 1
-        n_stretches = -(-lengths // STRETCH_BYTES)
-        sizes = np.minimum(np.repeat(lengths, n_stretches) - STRETCH_BYTES * spans(0, n_stretches), STRETCH_BYTES)
+        offsets, is_long = offsets_of(lengths), lengths > LONG_WORD_BYTES
+        inside = spans(offsets[:-1][is_long], lengths[is_long])
+        borders = np.union1d(offsets, inside[np.maximum.accumulate(vocabulary.reach(data, inside)) == inside + 1] + 1)
+        sizes = np.diff(borders)
         longest_first = np.argsort(-sizes, kind="stable")
-        self._word = np.repeat(np.arange(len(words)), n_stretches)[longest_first]
+        self._word = (np.searchsorted(offsets, borders, "right") - 1)[longest_first]
         self._n_words, self._n_pieces = len(words), len(vocabulary.pieces)
-        starts, sizes = offsets_of(sizes)[longest_first], sizes[longest_first]
+        starts, sizes = borders[longest_first], sizes[longest_first]
 
         # Place k of stretch s is number `self._rows[k] + s`: the stretches that reach it come first.
         self._reaching = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0) + 1), "right")

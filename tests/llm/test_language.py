@@ -3,6 +3,7 @@ import random
 import re
 import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,17 @@ def test_every_byte_of_a_very_long_word_counts():
     assert found == pytest.approx(space + 300_000 * letter)
 
 
+@pytest.mark.parametrize("parts", [["ab"], ["a", "b"], ["a", "b", "b", "é", "z"]])
+def test_long_words_get_the_plain_forward_sum(parts):
+    words = ["".join(random.Random(n).choices(parts, k=n)) for n in (1_000, 3, 129, 300)]
+    for word, found in zip(words, Lattice(pa.array(words), VOCABULARY).log_likelihoods(LOG_PROBS), strict=True):
+        data, sums = f" {word}".encode(), [0.0]
+        for end in range(1, len(data) + 1):
+            ending = [(piece, p) for piece, p in zip(VOCABULARY.pieces, LOG_PROBS) if data.endswith(piece, 0, end)]
+            sums.append(np.logaddexp.reduce([sums[end - len(piece)] + p for piece, p in ending]))
+        assert found == pytest.approx(sums[-1], rel=1e-12)
+
+
 def fitted(spark, rows):
     return fit_language_model(with_clutter(small_table(spark, rows, "lang string, text string"), "n"), VOCABULARY)
 
@@ -68,6 +80,29 @@ def test_odd_rows_get_their_defined_results(spark):
     assert_rows(keep_identified(docs, model).drop("text"), [(doc_id, "clutter", "clutter") for doc_id in range(3, 7)])
 
 
+def test_predictions_are_those_of_plain_expectation_maximisation(spark):
+    rows, joint = [("x", "abab aba ba"), ("x", "abab"), ("y", "babbaba zé bb")], {}
+    for language, n_rows in Counter(lang for lang, _ in rows).items():
+        probs = np.full(len(VOCABULARY.pieces), 1 / len(VOCABULARY.pieces))
+        for _ in range(3):
+            counts = np.full(len(probs), 0.01)
+            for word in " ".join(text for lang, text in rows if lang == language).split():
+                ways = {way: probs[list(way)].prod() for way in segmentations(f" {word}".encode())}
+                for way, probability in ways.items():
+                    np.add.at(counts, list(way), probability / sum(ways.values()))
+            probs = counts / counts.sum()
+        by_word = (sum(probs[list(way)].prod() for way in segmentations(word)) for word in (b" baba", b" b"))
+        joint[language] = n_rows * math.prod(by_word)
+    found = identify_language(documents(spark, [(1, "Baba, b")]), fitted(spark, rows)).select("lang_pred", "score")
+    assert_rows(found, [(max(joint, key=joint.get), max(joint.values()) / sum(joint.values()))])
+
+
+def test_a_thousand_languages(spark):
+    model = fitted(spark, [(f"l{no}", "abab") for no in range(1_000)] + [("odd one", "zé zé")])
+    assert len(model.cells) < 20 * len(model.languages)
+    assert identify_language(documents(spark, [(1, "zé")]), model).first().lang_pred == "odd one"
+
+
 def test_ties_go_to_the_first_language(spark):
     model = fitted(spark, [("y", "abab"), ("x", "abab")])
     assert_rows(identify_language(documents(spark, [(1, "ab")]), model), [(1, "ab", "x", 0.5)])
@@ -96,6 +131,7 @@ def test_texts_in_no_learned_language_go_and_the_corpus_stays(spark, tiny):
     assert_rows(kept.select("doc_id"), [(0,), (1,)])
     # Made up for the test: a short text that is mostly an address.
     assert keep_identified(documents(spark, [(1, "It is the qzxjkwv.77@mailbox.example.com")]), model).count() == 1
+    assert keep_identified(documents(spark, enumerate([gibberish[:70], *sentences])), model).isEmpty()
 
 
 def test_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark, small, tmp_path):
