@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.expressions import let, once, or_empty
+from sigsieve.llm.expressions import let, once, or_empty, quotient
 from sigsieve.llm.tables import BROADCAST_BYTES, broadcast_if_small
 from sigsieve.operators.joins import lookup_join
 from sigsieve.runtime import checkpointed
@@ -24,28 +24,38 @@ from sigsieve.runtime import checkpointed
 FILTER_CELLS = 1 << 20
 # Where in a seed the numbers of its bits in its cell are read.
 _FILTER_SHIFTS = (40, 46, 52, 58)
+# Thai and Lao, Myanmar, Khmer, the kana, and the Han ideographs with their extensions.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
 
 
 @dataclass(frozen=True)
 class Overlap:
     """A text overlaps an item if `window` consecutive words of both are equal but for at most `substitutions`.
 
-    An item shorter than the window has to occur whole and unchanged, and one shorter than `min_words` is too short to
-    prove anything and never matches. Words are runs of letters and digits, in lower case.
+    An item shorter than the window has to occur whole, with substitutions in proportion, rounded down: by default one
+    from seven words on. A very short item may well occur by chance; raise `min_words` to leave such items out. Words
+    are runs of letters and digits, in lower case, but in scripts that are written without spaces each character is one.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
+    min_words: int = 1
     masks: tuple[str, ...] = ("111111", "11001010011")
 
     def __post_init__(self):
         require(0 <= self.substitutions < self.window, "a window needs more words than substitutions")
         require(all(set(mask) <= {"0", "1"} and "1" in mask for mask in self.masks), "a mask is made of 1 and 0")
-        require(any(len(mask) <= self.min_words for mask in self.masks), "no mask fits the shortest items")
+        require(self.min_words >= 1, "an item needs at least one word")
         for changed in combinations(range(self.window), self.substitutions):
             require(self._is_seen(set(changed)), f"the masks miss a window with substitutions at {changed}")
 
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Lossless masks for an item of this length. A short one has a run of words that no substitution touches."""
+        if n_words >= self.window:
+            return self.masks
+        return ("1" * (n_words // (self.substitutions * n_words // self.window + 1)),)
+
     def _is_seen(self, changed: set[int]) -> bool:
         return any(
             changed.isdisjoint(start + at for at in _selected(mask))
@@ -59,11 +69,11 @@ def _selected(mask: str) -> list[int]:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
 
 
 def _seeds(rows: DataFrame, keys: list[str], words: Column, masks: tuple[str, ...]) -> DataFrame:
-    """(*keys, at, seed) for every mask at every place where it fits."""
+    """(*keys, at, mask, seed) for every mask at every place where it fits."""
     hashed = rows.select(*keys, once(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
     placed = hashed.select(*keys, "hashes", F.posexplode("hashes").alias("at", "hash"))
     placed = placed.withColumn("mask", F.explode(F.lit(list(range(len(masks))))))
@@ -75,7 +85,7 @@ def _seeds(rows: DataFrame, keys: list[str], words: Column, masks: tuple[str, ..
         )
         for number, mask in enumerate(masks)
     ]
-    return placed.select(*keys, "at", F.coalesce(*by_mask).alias("seed"))
+    return placed.select(*keys, "at", "mask", F.coalesce(*by_mask).alias("seed"))
 
 
 def likely_hits(seeds: DataFrame, index: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
@@ -98,7 +108,9 @@ def _matched_words(passage: Column, item: Column, skipped: Column, overlap: Over
         needed = overlap.window - overlap.substitutions
         spans = F.transform(equal, lambda place, rank: F.get(equal, rank + needed - 1) - place + 1)
         in_window = (F.size(passage) >= overlap.window) & (F.array_min(spans) <= overlap.window)
-        return F.when(in_window | (F.size(equal) == F.size(item)), F.size(equal))
+        tolerated = quotient(overlap.substitutions * F.size(item), overlap.window)
+        is_whole = (F.size(passage) == F.size(item)) & (F.size(equal) >= F.size(item) - tolerated)
+        return F.when(F.when(F.size(item) < overlap.window, is_whole).otherwise(in_window), F.size(equal))
 
     equal = F.transform(passage, lambda word, place: F.when(word == F.get(item, place + skipped), place))
     return let(F.array_compact(equal), judged)
@@ -114,13 +126,15 @@ def benchmark_overlaps(
     only the seeds that pass a Bloom filter of fixed size are, and those of much-quoted items are salted.
 
     Null and empty texts overlap nothing, and rows without an id take no part. Repeated rows on either side give no
-    more overlaps. Other columns are ignored, and if either table is empty so is the result.
+    more overlaps. Other columns are ignored, and if either table is empty so is the result. A text is held whole by one
+    task, and the work grows in proportion to its length.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words("text").alias("item"))
     items = items.withColumn("length", F.size("item"))
     items = checkpointed(items.where(F.col("length") >= overlap.min_words).distinct())
-    n_words, n_bytes = items.agg(F.sum("length"), F.sum(F.octet_length(F.array_join("item", "")))).first()
+    sizes = F.sum("length"), F.sum(F.octet_length(F.array_join("item", "")))
+    n_words, n_bytes, lengths = items.agg(*sizes, F.collect_set(F.least("length", F.lit(overlap.window)))).first()
     is_small = 48 * len(overlap.masks) * (n_words or 0) + (n_bytes or 0) <= broadcast_bytes
 
     def facing(rows: DataFrame, of_benchmark: DataFrame, keys: list[str]) -> DataFrame:
@@ -128,8 +142,12 @@ def benchmark_overlaps(
             return rows.join(F.broadcast(of_benchmark), keys)
         return lookup_join(checkpointed(rows), of_benchmark, keys, spread_by="doc_id", broadcast_rows=0)
 
-    index = _seeds(items, ["item_id", "length"], F.col("item"), overlap.masks).withColumnRenamed("at", "item_at")
-    seeds = _seeds(docs, ["doc_id"], _words("text"), overlap.masks)
+    # The corpus is seeded with just the masks that some item needs, and an item only with its own.
+    masks = tuple(sorted({mask for length in lengths or [overlap.window] for mask in overlap.masks_for(length)}))
+    own = [length * len(masks) + masks.index(mask) for length in lengths for mask in overlap.masks_for(length)]
+    index = _seeds(items, ["item_id", "length"], F.col("item"), masks).withColumnRenamed("at", "item_at")
+    index = index.where((F.least("length", F.lit(overlap.window)) * len(masks) + F.col("mask")).isin(own)).drop("mask")
+    seeds = _seeds(docs, ["doc_id"], _words("text"), masks).drop("mask")
     hit = F.struct("item_id", "length", (F.col("at") - F.col("item_at")).alias("shift"))
     hits = facing(seeds if is_small else likely_hits(seeds, index), index, ["seed"])
     hits = checkpointed(hits.groupBy("doc_id").agg(F.collect_set(hit).alias("hits")))

@@ -19,14 +19,15 @@ def benchmark(spark, rows):
 
 
 def tokens(text):
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[^\W_㐀-鿿]+|[^\W_]", (text or "").lower())
 
 
 def brute_force(texts, items):
     for (doc_id, doc), (item_id, item) in itertools.product(*(enumerate(map(tokens, side)) for side in (texts, items))):
         for shift in range(-len(item), len(doc)):
             equal = [word == doc[at] for at, word in enumerate(item, shift) if 0 <= at < len(doc)]
-            if any(sum(equal[at : at + 13]) >= 11 for at in range(len(equal) - 12)) or sum(equal) == len(item) >= 8:
+            is_whole = 0 < len(equal) == len(item) < 13 and sum(equal) >= len(item) - (len(item) >= 7)
+            if is_whole or any(sum(equal[at : at + 13]) >= 11 for at in range(len(equal) - 12)):
                 yield doc_id, item_id, shift, sum(equal)
 
 
@@ -42,7 +43,7 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
 @pytest.mark.parametrize("broadcast_bytes", [10**9, 0])
 def test_overlaps_are_those_of_brute_force(spark, broadcast_bytes):
     draw = random.Random(0)
-    items = [prose(n, n) for n in (5, 7, 8, 12, 13, 30, 60)] + [prose("repetitive", 20, vocabulary=2), None, ""]
+    items = [prose(n, n) for n in (1, 5, 7, 8, 12, 13, 30, 60)] + [prose("repetitive", 20, vocabulary=2), None, ""]
     texts = [*ODD_TEXTS, *(prose(k, 40, vocabulary=2) for k in range(10))]
     for k in range(200):
         part = tokens(draw.choice(items))[draw.choice([0, 0, 5]) : draw.choice([99, 99, 20])]
@@ -69,6 +70,15 @@ def test_a_much_quoted_item_of_a_large_benchmark_is_found_in_every_salted_part(s
     assert_rows(found, [(doc_id, 0, 7, 20) for doc_id in range(0, 300, 3)])
 
 
+def test_short_items_and_unspaced_scripts(spark):
+    # Made up for the test.
+    items = ["Which planet is known as the red?", "太阳系中被称为红色星球的行星是哪一颗请说明理由", prose(0, 12)]
+    texts = [f"Quiz: {items[0]} Mars.", f"今天的问题{items[1].replace('红', '蓝')}谢谢", f"{prose(0, 11)} other"]
+    texts += ["Which planet is known for a ring?", "太阳系中最大的行星是木星", prose(0, 11)]
+    report = contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert_rows(report.select("doc_id", "contaminated"), enumerate([True] * 3 + [False] * 3))
+
+
 def test_long_texts_repeats_null_ids_and_clutter(spark):
     item = prose("item", 20)
     rows = [(1, f"{prose(0, 100_000)} {item}"), (2, item), (2, item), (3, None), (None, item)]
