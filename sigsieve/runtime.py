@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import re
 import tempfile
@@ -11,6 +12,7 @@ import weakref
 import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -61,6 +63,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
         return [future.result() for future in running]
 
 
+@cache
+def settle_worker() -> None:
+    """Put all that this Python worker has imported out of the garbage collector's sight.
+
+    A worker collects garbage after every task, and going through its modules takes longer than many a task does.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     with _setup_lock:
