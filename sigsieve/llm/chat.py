@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from sigsieve.config import require
 from sigsieve.llm.expressions import let, or_empty, quotient
+from sigsieve.llm.tables import broadcast_if_small, in_sections
+from sigsieve.operators.ordering import running_sum, with_preceding
+from sigsieve.runtime import checkpointed
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -54,7 +57,7 @@ def _blocks(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_BLOCKS), add)
 
 
-def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
+def _loss_spans(blocks: Column, start: Column, loss_roles: Sequence[str]) -> Column:
     def cursor(at: Column, spans: Column) -> Column:
         return F.struct(at.alias("at"), spans.alias("spans"))
 
@@ -70,7 +73,7 @@ def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
         opened = cursor(before["at"] + F.length(_header(block)), before["spans"])
         return F.aggregate(block["texts"], opened, over_text, closed)
 
-    return F.aggregate(blocks, cursor(F.lit(0), F.array().cast(_SPANS)), over_block)["spans"]
+    return F.aggregate(blocks, cursor(start, F.array().cast(_SPANS)), over_block)["spans"]
 
 
 def format_conversations(
@@ -79,8 +82,8 @@ def format_conversations(
     """Rows of (conv_id, turn, role, text) as (conv_id, part, formatted, loss_spans).
 
     `loss_spans` has the start, from 0, and the length, in code points, of each text of one of `loss_roles`. A
-    conversation is cut into parts of `turns_per_part` turn numbers, so that none has to fit one task; its text is that
-    of its parts in order.
+    conversation is cut into parts of `turns_per_part` turns, so that only so many have to fit a task, however long it
+    is. Its text is that of its parts in order, and doesn't depend on where they are cut: a block may run over a cut.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows all stay. Rows without a conv_id form one conversation. Other columns are ignored, and an empty table
@@ -89,10 +92,46 @@ def format_conversations(
     require(turns_per_part > 0, "turns_per_part must be positive")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     turn = F.struct(number.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text"))
-    parts = turns.select("conv_id", quotient(number, turns_per_part).alias("part"), turn.alias("turn"))
-    parts = parts.groupBy("conv_id", "part").agg(_blocks(F.sort_array(F.collect_list("turn"))).alias("blocks"))
-    formatted = F.array_join(F.transform("blocks", _written), "").alias("formatted")
-    return parts.select("conv_id", "part", formatted, _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"))
+    # Within a struct, null ids are equal to each other.
+    rows = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    long = checkpointed(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if n_long := long.count():
+        long = broadcast_if_small(long, 64 * n_long)
+        parts = _whole(rows.join(long, "key", "left_anti"))
+        parts = parts.unionByName(_in_parts(rows.join(long, "key", "left_semi"), turns_per_part))
+    else:
+        parts = _whole(rows)
+
+    # A block that goes on from the part before has a separator for its header, and one that goes on after has no end.
+    text, header = F.array_join(F.transform("blocks", _written), ""), F.length(_header(F.col("blocks")[0]))
+    text = F.when(F.col("continues"), F.overlay(text, F.lit(SEPARATOR), 1, header)).otherwise(text)
+    text = F.when(F.col("is_continued"), let(text, lambda it: F.left(it, F.length(it) - len(END)))).otherwise(text)
+    spans = _loss_spans(F.col("blocks"), F.when(F.col("continues"), len(SEPARATOR) - header).otherwise(0), loss_roles)
+    return parts.select("key.conv_id", "part", text.alias("formatted"), spans.alias("loss_spans"))
+
+
+def _gathered_blocks() -> Column:
+    return _blocks(F.sort_array(F.collect_list("turn"))).alias("blocks")
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    alone = {"part": F.lit(0).cast("long"), "continues": F.lit(False), "is_continued": F.lit(False)}
+    return rows.groupBy("key").agg(_gathered_blocks()).withColumns(alone)
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Parts by the turns' ranks, and whether the role of each `continues` the last part's or `is_continued`."""
+    # The copy number lets even equal rows be dealt over several sections.
+    order, counted = ["turn", "copy"], {"turns": running_sum(F.lit(1))}
+    rows = in_sections(checkpointed(rows.withColumn("copy", F.monotonically_increasing_id())), "key", *order)
+    ranked = with_preceding(rows, ["key"], order, F.col("section"), counted)
+    parts = ranked.groupBy("key", quotient(F.col("turns_before"), turns_per_part).alias("part"))
+    parts, first, last = checkpointed(parts.agg(_gathered_blocks())), "blocks[0].role", "element_at(blocks, -1).role"
+    before = parts.selectExpr("key", "part + 1 AS part", f"{last} AS before")
+    after = parts.selectExpr("key", "part - 1 AS part", f"{first} AS after")
+    return parts.join(before, ["key", "part"], "left").join(after, ["key", "part"], "left").selectExpr(
+        "key", "part", "blocks", f"before <=> {first} AS continues", f"after <=> {last} AS is_continued"
+    )
 
 
 def read_turns(formatted: Column) -> Column:
