@@ -29,8 +29,6 @@ TOKENIZER = "byte_bpe_50k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 RECIPE = mixing.Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 KEY_SETTING = "spark.sigsieve.pseudonym.secret"
-# Anyone can undo pseudonyms made with this key; it only serves to try the job out.
-TRIAL_KEY = "trial"
 
 
 def token_archive(
@@ -42,9 +40,9 @@ def token_archive(
     return read_token_archive(spark, path, with_ids=False)
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with pseudonyms for its personal data, under the key in the session's `KEY_SETTING`."""
-    replaced = pseudonymise(read_documents(spark, data_dir), spark.conf.get(KEY_SETTING, TRIAL_KEY))
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under `key` or else that in the session's `KEY_SETTING`."""
+    replaced = pseudonymise(read_documents(spark, data_dir), key or spark.conf.get(KEY_SETTING, None))
     return replaced.select("doc_id", "text", F.size("pii_kinds").alias("n_replaced"), "pii_kinds")
 
 
@@ -82,27 +80,20 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     def joined(field: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct("part", field)))[field], "").alias(field)
 
-    parts, formatted = chat.format_conversations(turns), F.col("formatted")
-    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = parts.withColumn("turns", chat.read_turns(formatted)).select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.length(formatted).alias("n_chars"),
-        F.array_join(listed, "").alias("listed"),
-        chat.masked_text(formatted, F.col("loss_spans")).alias("masked"),
-    )
-    long = checkpointed(parts.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1"))
+    masked = chat.masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked")
+    parts = chat.format_conversations(turns).select("conv_id", "part", "formatted", masked)
+    long = checkpointed(parts.where("part = 1").select(F.col("conv_id").alias("long_id")))
     long, is_long = broadcast_if_small(long, 64 * long.count()), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    gathered = read_back.join(long, is_long, "left_semi").groupBy("conv_id")
-    gathered = gathered.agg(F.sum("n_turns"), F.sum("n_chars"), joined("listed"), joined("masked"))
-    return read_back.join(long, is_long, "left_anti").drop("part").union(gathered).select(
+    gathered = parts.join(long, is_long, "left_semi").groupBy("conv_id").agg(joined("formatted"), joined("masked"))
+    whole = parts.join(long, is_long, "left_anti").drop("part").union(gathered)
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return whole.withColumn("turns", chat.read_turns(F.col("formatted"))).select(
         "conv_id",
-        "n_turns",
-        F.sha2("listed", 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
         F.length("masked").cast("long").alias("loss_chars"),
         F.sha2("masked", 256).alias("loss_sha256"),
-        F.col("n_chars").alias("formatted_chars"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 

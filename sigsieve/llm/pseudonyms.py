@@ -1,14 +1,16 @@
 """Keyed, format-preserving pseudonyms for personal data in texts, in Spark expressions alone.
 
-A pattern finds candidates, a check validates them, and `feistel.permute` maps each valid value to another valid value
-of its kind. Equal values get equal pseudonyms in every document, however they are punctuated; different values never
-share one; and whoever holds the key can undo it.
+Patterns find candidates wherever a group of digits or letters begins, so these may overlap. A check validates them, and
+only then are they chosen, from the left: a number next to a value can't hide it. `feistel.permute` maps each chosen
+value to another valid value of its kind. Equal values get equal pseudonyms in every document, however they are
+punctuated; different values never share one; and whoever holds the key can undo it.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,8 @@ _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 # How dates are written, by their separator.
 _DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+# Where the Cyrillic capitals and small letters begin and end, so that they are permuted apart as the Latin ones are.
+_CASE_BORDERS = (0x410, 0x430, 0x450)
 
 
 def _digits(value: Column) -> Column:
@@ -115,14 +119,34 @@ def _date(value: Column, permute: Permute) -> Column:
     return F.when(number.between(0, high * low - 1), replaced)
 
 
+@cache
+def _alphabets() -> str:
+    """As SQL, the ascending code points at which each run of letters or digits begins and ends."""
+    kinds = [unicodedata.ucd_3_2_0.category(chr(code))[0] == "L" or chr(code) in "0123456789" for code in range(2**16)]
+    borders = [code for code in range(1, 2**16) if kinds[code] != kinds[code - 1]]
+    return f"array({', '.join(map(str, sorted([*borders, *_CASE_BORDERS * 2])))})"
+
+
 def _email(value: Column, permute: Permute) -> Column:
-    """ASCII letters and digits before the @ change, each within its class; case doesn't affect the pseudonym."""
-    slots = "[0-9A-Za-z](?=.*@)"
-    codes = F.transform(F.regexp_extract_all(value, F.lit(slots), 0), lambda symbol: F.ascii(symbol))
-    bases = F.transform(codes, lambda code: F.greatest(*(F.when(code >= base, base) for base in b"0Aa")))
-    radices = F.transform(bases, lambda base: F.when(base == ord("0"), 10).otherwise(26))
-    symbols = permute(F.zip_with(codes, bases, lambda code, base: code - base), radices)
-    return _fill(value, slots, F.zip_with(symbols, bases, lambda symbol, base: F.char(symbol + base)))
+    """Letters and digits before the @ change, each within its alphabet; case doesn't affect the pseudonym."""
+    slots, borders = r"[\p{L}0-9](?=.*@)", F.expr(_alphabets())
+
+    def placed(symbol: Column) -> Column:
+        def in_run(n_before: Column) -> Column:
+            first = F.when(n_before % 2 == 1, borders[n_before - 1]).otherwise(code)
+            radix = F.when(n_before % 2 == 1, borders[n_before] - first).otherwise(1)
+            return F.struct(first.alias("first"), (code - first).alias("place"), radix.alias("radix"))
+
+        code = F.ascii(symbol)
+        return let(F.array_position(F.sort_array(F.array_append(borders, code + 0.5)), code + 0.5) - 1, in_run)
+
+    def written(place: Column, first: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(place + first), 8, "0")), "UTF-32")
+
+    def replaced(old: Column) -> Column:
+        return _fill(value, slots, F.zip_with(permute(old["place"], old["radix"]), old["first"], written))
+
+    return let(F.transform(F.regexp_extract_all(value, F.lit(slots), 0), placed), replaced)
 
 
 class _Kind(NamedTuple):
@@ -134,18 +158,65 @@ class _Kind(NamedTuple):
 
 KINDS = {
     "email": _Kind(r"[\p{L}0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}", _email),
-    "iban": _Kind(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
+    "iban": _Kind(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     "ipv4": _Kind(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
     "date": _Kind(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}", _date),
     "ssn": _Kind(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     "card": _Kind(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
-    "phone": _Kind(r"\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}", _phone),
 }
-# A North American number has a known length, so it can't run on into a number that follows it.
-_NORTH_AMERICAN = r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
-_ANY_KIND = "|".join([_NORTH_AMERICAN + r"(?![\w.%+-]*@)", *(kind.pattern for kind in KINDS.values())])
+# Nothing marks the end of an international number. It is taken to end with the group that holds its eleventh digit, or
+# else before what can only be another value.
+_OTHER_VALUE = "|".join([*(KINDS[name].pattern for name in ("ipv4", "date", "ssn")), "[0-9]{13}"])
+_NEXT_DIGIT = "[ .()-]{0,2}[0-9]"
+_INTERNATIONAL = rf"\+[0-9](?:{_NEXT_DIGIT}){{7}}(?:(?! (?:{_OTHER_VALUE})){_NEXT_DIGIT}){{0,3}}[0-9]{{0,4}}"
+KINDS["phone"] = _Kind(_INTERNATIONAL + r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}", _phone)
+
 # A candidate is not part of a longer word or of a decimal number; a date may be followed by a time.
-_CANDIDATE = rf"(?<![\p{{L}}0-9])(?<![0-9]\.)(?:{_ANY_KIND})(?:(?![\p{{L}}0-9]|\.[0-9])|(?=T[0-9]{{2}}:))"
+_BEGINNING, _ENDING = r"(?<![\p{L}0-9])(?<![0-9]\.)", r"(?:(?![\p{L}0-9]|\.[0-9])|(?=T[0-9]{2}:))"
+_START = f"{_BEGINNING}(?=(?:{'|'.join(kind.pattern for kind in KINDS.values())}){_ENDING})"
+# What follows a start, as far as any candidate and the test of its ending can reach.
+_AHEAD = rf"{_START}(?=((?:{KINDS['email'].pattern})?[\s\S]{{0,48}}))"
+
+
+def _longest_valid(ahead: Column) -> Column:
+    """The `kind` and `value` of the longest valid candidate of the first kind that has one here; else null."""
+
+    def of_kind(name: str, kind: _Kind) -> Column:
+        def beginnings(longest: Column) -> Column:
+            n_groups = F.sequence(F.size(F.split(longest, " ")), F.lit(1))
+            return F.transform(n_groups, lambda n: F.call_function("substring_index", longest, F.lit(" "), n))
+
+        def is_valid(value: Column) -> Column:
+            return F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, lambda same, _: same).isNotNull())
+
+        valid = F.filter(let(F.regexp_extract(ahead, f"^(?:{kind.pattern}){_ENDING}", 0), beginnings), is_valid)
+        return F.get(F.transform(valid, lambda value: F.struct(F.lit(name).alias("kind"), value.alias("value"))), 0)
+
+    return F.coalesce(*(of_kind(name, kind) for name, kind in KINDS.items()))
+
+
+def _chosen(stretches: Column) -> Column:
+    """For a text's `stretches` from start to start: what was `found` there if it is chosen, and the `rest` after it.
+
+    A candidate is chosen unless it begins inside one that was chosen before it.
+    """
+
+    def cursor(covered: Column, earlier: Column) -> Column:
+        return F.struct(covered.alias("covered"), earlier.alias("earlier"))
+
+    def taken(stretch: Column, covered: Column) -> Column:
+        return F.when(covered > 0, covered).otherwise(F.zeroifnull(F.length(stretch["found"]["value"])))
+
+    def past(state: Column, stretch: Column) -> Column:
+        beyond = F.greatest(taken(stretch, state["covered"]) - F.length(stretch["text"]), F.lit(0))
+        return cursor(beyond, F.concat_ws(",", state["earlier"], state["covered"]))
+
+    def settled(stretch: Column, covered: Column) -> Column:
+        rest = F.substr(stretch["text"], taken(stretch, covered) + 1)
+        return F.struct(F.when(covered == 0, stretch["found"]).alias("found"), rest.alias("rest"))
+
+    covered = F.aggregate(stretches, cursor(F.lit(0), F.lit(None).cast("string")), past)["earlier"]
+    return F.zip_with(stretches, F.split(covered, ",").cast("array<int>"), settled)
 
 
 def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
@@ -154,28 +225,32 @@ def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
     Covered are card numbers that pass the Luhn check, IBANs with right check digits, US social security numbers of
     issued ranges, phone numbers, IPv4 addresses, calendar dates from 1900 to 2099, and the mailbox names of e-mail
     addresses. Pseudonyms pass the same checks and keep length and punctuation; all else stays as it is. `restore`
-    turns pseudonymised texts back.
+    turns pseudonymised texts back, unless a pseudonym happens to make a valid value with a number just before it.
 
     Rows are handled one by one, without a shuffle, so repeated rows and empty tables need no care. A null text stays
     null, with no kinds. Other columns are kept, except that an existing `pii_kinds` is replaced. The key becomes part
-    of the plan: keep event logs as private as the key.
+    of the plan: keep event logs as private as the key. A text is held whole by one task; its work grows with its
+    length and, beyond some 100,000 candidates, with the square of their number.
     """
     require(key, "pseudonyms need a key")
 
-    def replacement(value: Column) -> Column:
+    def pseudonym(found: Column) -> Column:
         options = []
         for name, kind in KINDS.items():
             permute = partial(feistel.permute, key=key, tweak=F.lit(name), inverse=restore)
-            found = F.struct(F.lit(name).alias("kind"), kind.pseudonym(value, permute).alias("new"), value.alias("old"))
-            options.append(F.when(value.rlike(f"^(?:{kind.pattern})$"), found))
+            options.append(F.when(found["kind"] == name, kind.pseudonym(found["value"], permute)))
         return F.coalesce(*options)
 
-    def rewritten(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one["new"], one["old"]))
-        text = F.when(F.size(found) > 0, _fill(F.col("text"), _CANDIDATE, values)).otherwise(F.col("text"))
-        return F.struct(text.alias("text"), F.filter(found, lambda one: one["new"].isNotNull())["kind"].alias("kinds"))
-
-    candidates = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
-    found = F.transform(F.coalesce(candidates, F.array()), replacement)
-    result = docs.withColumn("pii_kinds", once(let(found, rewritten)))
+    def rewritten(chosen: Column) -> Column:
+        parts = F.transform(chosen, lambda one: F.concat_ws("", pseudonym(one["found"]), one["rest"]))
+        text = F.substr(F.array_join(parts, ""), F.lit(2))
+        return F.struct(text.alias("text"), F.array_compact(chosen["found"]["kind"]).alias("kinds"))
+
+    # With a space in front, every text has a stretch before its first start.
+    padded = F.concat(F.lit(" "), "text")
+    found = F.array_prepend(F.transform(F.regexp_extract_all(padded, F.lit(_AHEAD), 1), _longest_valid), None)
+    stretches = F.zip_with(F.split(padded, _START), found, lambda a, b: F.struct(a.alias("text"), b.alias("found")))
+    unchanged = F.struct("text", F.array().cast("array<string>").alias("kinds"))
+    outcome = F.when(F.col("text").rlike("[0-9@]"), let(let(stretches, _chosen), rewritten)).otherwise(unchanged)
+    result = docs.withColumn("pii_kinds", once(outcome))
     return result.withColumns({"text": F.col("pii_kinds.text"), "pii_kinds": F.col("pii_kinds.kinds")})

@@ -1,7 +1,9 @@
 """All numbers, dates and addresses in this file are made up for the tests."""
 
+import hashlib
 import ipaddress
 import itertools
+import random
 import re
 from datetime import date, datetime, timedelta
 
@@ -104,6 +106,67 @@ def test_adjoining_values_are_told_apart(spark):
     assert kinds == ["phone", "ipv4", "card", "card", "date"]
 
 
+def test_neighbours_neither_hide_a_value_nor_change_its_pseudonym(spark):
+    phone, iban = "+44 20 7946 0958", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"
+    cases = [
+        ("in 2024 {}", "4111 1111 1111 1111"),
+        ("{} 100 EUR", "BE68 5390 0754 7034"),
+        ("{} {}", iban, iban),
+        ("{} now, {} 24 hours", phone, phone),
+        ("{} {}", phone, "123-45-6789"),
+        ("{} {}", "+46 8 123 456", "123-45-6789"),
+        ("😀{}, {}", "Иван@example.com", "王芳.josé@example.com"),
+    ]
+    values = sorted({value for _, *held in cases for value in held})
+    results = [text for text, _ in rewritten(spark, values + [form.format(*held) for form, *held in cases])]
+    alone = dict(zip(values, results, strict=False))
+    assert results[len(values) :] == [form.format(*map(alone.get, held)) for form, *held in cases]
+    assert all(value != pseudonym for value, pseudonym in alone.items())
+    assert re.fullmatch("[А-Я][а-я]{3}@example.com", alone["Иван@example.com"]) and "王" not in results[-1]
+
+
+def plain_feistel(symbols, radices, tweak):
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    for number in range(feistel.ROUNDS):
+        seed = sha256(f"test key|{tweak}{radices}|{number}|{symbols[1 - number % 2 :: 2]}")
+        for at in range(number % 2, len(symbols), 2):
+            symbols[at] = (symbols[at] + int(sha256(f"{seed}{at}")[:15], 16)) % radices[at]
+    return symbols
+
+
+def plain_pseudonym(value):
+    """For a card number or an IBAN; None for anything else."""
+
+    def permuted(part, tweak):
+        digits = list(map(int, re.findall(r"\d", part)))
+        new = iter(plain_feistel(digits, [10] * len(digits), tweak))
+        return re.sub(r"\d", lambda _: str(next(new)), part)
+
+    if re.fullmatch(r"\d{13,19}|\d{4}( \d{4}){3}", value) and passes_luhn(value):
+        return next(filter(passes_luhn, (f"{permuted(value[:-1], 'card')}{check}" for check in range(10))))
+    if re.fullmatch(r"[A-Z]{2}\d\d( [A-Z\d]{4}){2,7}( [A-Z\d]{1,3})?", value) and is_iban(value):
+        return next(filter(is_iban, (f"{value[:2]}{check:02}{permuted(value[4:], 'iban')}" for check in range(2, 99))))
+    return None
+
+
+def test_runs_of_numbers_are_rewritten_as_by_trying_every_stretch_of_their_groups(spark):
+    def scanned(groups):
+        while groups:
+            tried = ((end, plain_pseudonym(" ".join(groups[:end]))) for end in range(len(groups), 0, -1))
+            end, text = next((pair for pair in tried if pair[1]), (1, groups[0]))
+            yield text
+            groups = groups[end:]
+
+    draw, texts = random.Random(0), []
+    values = ["4111 1111 1111 1111", "5500 0000 0000 0004", "4222222222222", "BE68 5390 0754 7034", "EUR", "and"]
+    for _ in range(150):
+        numbers = [str(draw.randrange(10 ** draw.choice([2, 4, 4, 4]))) for _ in range(6)]
+        texts.append(" ".join(draw.choices(values + numbers, k=8)))
+    assert [text for text, _ in rewritten(spark, texts)] == [" ".join(scanned(text.split())) for text in texts]
+
+
 def test_invalid_values_and_odd_texts_stay(spark):
     texts = [*INVALID, *ODD_TEXTS, "9" * 50_000, "a" * 50_000 + "@"]
     assert rewritten(spark, texts) == [(text, []) for text in texts]
@@ -129,7 +192,9 @@ def test_it_is_one_native_pass(spark, tiny):
 def test_job_leaves_no_personal_data_and_changes_nothing_else(spark, small):
     personal = re.compile(r"\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b|\(\d{3}\) \d{3}-\d{4}|[\w.]+@")
     texts = {row["doc_id"]: row["text"] for row in read_records(f"{small}/documents.parquet")}
-    for row in jobs.pseudonymised_documents(spark, small).collect():
+    with pytest.raises(ConfigError, match="need a key"):
+        jobs.pseudonymised_documents(spark, small)
+    for row in jobs.pseudonymised_documents(spark, small, "test key").collect():
         found = [value for value in personal.findall(texts[row.doc_id]) if not value.isdigit() or passes_luhn(value)]
         assert row.n_replaced == len(found) and not set(found) & set(personal.findall(row.text))
         assert personal.split(row.text) == personal.split(texts.pop(row.doc_id))
