@@ -52,30 +52,29 @@ def scorable(trees: DataFrame) -> DataFrame:
     return trees.where("NOT (lacks_nominal OR is_scored OR damaged)").select(*TREE_KEY)
 
 
-def _holds_scores(events: DataFrame, prefix: str | None) -> Column:
-    """True for events with a value in any column whose name contains `prefix`."""
-    scores = [f"{quoted(name)} IS NOT NULL" for name in events.columns if prefix is not None and prefix in name]
-    return F.expr(" OR ".join(scores) or "false")
+def holding_scores(events: DataFrame, prefix: str) -> DataFrame:
+    """The keys of the trees in which an event has a value in a column whose name contains `prefix`."""
+    scores = [f"{quoted(name)} IS NOT NULL" for name in events.columns if prefix in name]
+    return events.where(" OR ".join(scores) or "false").select(*TREE_KEY).distinct()
 
 
 def unscored(trees: DataFrame, events: DataFrame, prefix: str) -> DataFrame:
     """Those of `trees` none of whose `events` holds scores under `prefix`."""
-    return trees.join(events.where(_holds_scores(events, prefix)).select(*TREE_KEY).distinct(), TREE_KEY, "left_anti")
+    return trees.join(holding_scores(events, prefix), TREE_KEY, "left_anti")
 
 
-def with_status(trees: DataFrame, collisions: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Add to `listed_trees` their `n_entries`, and as `status` either 'score' or the first reason not to.
+def with_status(trees: DataFrame, entries: DataFrame, scored: DataFrame | None = None) -> DataFrame:
+    """Add to `listed_trees` the `n_entries` of `entries`, and as `status` either 'score' or the first reason not to.
 
-    With a `prefix`, a tree is also already scored if its events hold such scores, whatever its listing says.
+    The trees in `scored` are already scored, whatever their listing says.
     """
-    entries = collisions.groupBy(*TREE_KEY).agg(
-        F.count("*").alias("n_entries"), F.max(_holds_scores(collisions, prefix)).alias("holds_scores")
-    )
+    trees = trees.join(entries, TREE_KEY, "left").fillna({"n_entries": 0})
+    scored = trees.select(*TREE_KEY).limit(0) if scored is None else scored
     status = F.expr("""
         CASE WHEN lacks_nominal THEN 'no_nominal' WHEN n_entries = 0 THEN 'empty'
              WHEN is_scored OR holds_scores THEN 'already_scored' WHEN damaged THEN 'unreadable' ELSE 'score' END""")
-    counted = trees.join(entries, TREE_KEY, "left").fillna({"n_entries": 0})
-    return counted.withColumn("status", status).drop("holds_scores")
+    marked = trees.join(scored.withColumn("holds_scores", F.lit(True)), TREE_KEY, "left")
+    return marked.withColumn("status", status).drop("holds_scores")
 
 
 def file_ranges(trees: DataFrame, cover_all: bool = False) -> list[Column]:

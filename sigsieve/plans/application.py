@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from sigsieve.runtime import checkpointed, concurrently, output_folder
 from sigsieve.session import case_sensitive
 from sigsieve.sources import files
 from sigsieve.sources.commits import CommitLog
-from sigsieve.sources.event_files import append_problem_files, check_event_files, read_sound_events, write_by_tree
+from sigsieve.sources.event_files import EventFiles, append_problem_files, by_tree
 from sigsieve.sources.logs import read_file_lists
 from sigsieve.sources.model_store import list_models, load_model, read_parameters, require_parts
 from sigsieve.sources.runs import RunFolder
@@ -45,41 +46,44 @@ def _listed_trees(spark: SparkSession, data_dir: str, model: Classifier) -> Data
     return application.listed_trees(read_table(spark, data_dir, "ntuple_files"), [model])
 
 
-def _sound_collisions(
-    spark: SparkSession, data_dir: str, needed: Iterable[str], output_dir: str, file_ids: range | None = None
-) -> DataFrame:
-    """The collisions of all data files that can be read, or just those in a range of `file_ids`."""
-    path = table_path(data_dir, "collisions")
-    checked = checkpointed(check_event_files(spark, path, file_ids).select("file_path", "status"))
-    if not (unreadable := checked.where("status = 'unreadable'")).isEmpty():
-        append_problem_files(unreadable, output_dir)
-    events = require_columns(read_sound_events(spark, path, checked, recursive=False).drop("_file_path"), needed)
-    return events if file_ids is None else events.where(F.col("file_id").between(file_ids.start, file_ids.stop - 1))
+def _collision_files(
+    spark: SparkSession, data_dir: str, needed: Iterable[str], output_dir: str, file_ids: DataFrame | None = None
+) -> EventFiles:
+    """The data files of all collisions, or just those that hold any of `file_ids`."""
+    source = EventFiles(spark, table_path(data_dir, "collisions"), output_dir, file_ids, is_partitioned=True)
+    require_columns(source.events(), needed)
+    return source
 
 
 def _score_trees(
-    collisions: DataFrame, model: Classifier, trees: DataFrame, run: RunFolder, keep_as: str | None = None
+    source: EventFiles, model: Classifier, trees: DataFrame, tree: str, run: RunFolder, keep_as: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the status of each of `trees`, the scored events and the problem files. Returns the first two."""
-    status = run.store("tree_status", application.with_status(trees, collisions, model.prefix))
+    """Write the status of each `tree` of `trees`, the scored events and the problem files. Returns the first two."""
 
-    def write_scores() -> DataFrame:
-        scored = application.scored_trees(collisions, model, status.where("status = 'score'"), keep_as)
-        return write_by_tree(scored, table_path(run.path, "scored_collisions"))
+    def judged() -> DataFrame:
+        scored = application.holding_scores(source.events().where(in_tree(tree)), model.prefix)
+        return checkpointed(application.with_status(trees.where(in_tree(tree)), source.entries(), scored))
 
-    def report() -> None:
-        append_problem_files(status.where("damaged"), run.output_dir)
-        log.info("trees by status for model %s: %s", model.name, dict(status.groupBy("status").count().collect()))
+    def score(events: DataFrame) -> Iterable[DataFrame]:
+        return application.scored_trees(events.where(in_tree(tree)), model, due, keep_as)
 
-    scored, _ = concurrently(collisions.sparkSession, write_scores, report)
+    manifest, status = source.manifest, judged()
+    due = status.where("status = 'score'").select(*TREE_KEY)
+    scored, _ = concurrently(
+        run.spark,
+        lambda: source.copy(by_tree(table_path(run.path, "scored_collisions")), score, due),
+        lambda: append_problem_files(status.where("damaged"), run.output_dir),
+    )
+    # Damage that came to light on the way may have left trees with fewer events, or none.
+    status = run.store("tree_status", status if source.manifest is manifest else judged())
+    log.info("trees by status for model %s: %s", model.name, dict(status.groupBy("status").count().collect()))
     return status, scored
 
 
 def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, model: str, tree: str) -> DataFrame:
     classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "applications")
-    collisions = _sound_collisions(spark, data_dir, classifier.needed_columns, run.output_dir).where(in_tree(tree))
-    trees = _listed_trees(spark, data_dir, classifier).where(in_tree(tree))
-    _, scored = _score_trees(collisions, classifier, trees, run)
+    source = _collision_files(spark, data_dir, classifier.needed_columns, run.output_dir)
+    _, scored = _score_trees(source, classifier, _listed_trees(spark, data_dir, classifier), tree, run)
     return scored.select("row_id", *TREE_KEY, *application.plain_score_columns(classifier))
 
 
@@ -112,16 +116,17 @@ def apply_listed_files(
     tree: str = NOMINAL_TREE,
     csv_path: str | None = None,
 ) -> DataFrame:
-    """Score a tree of just the files named in CSV lists, each file once, and tell what became of every entry."""
+    """Score a tree of just the files named in CSV lists, each file once, and tell what became of every entry.
+
+    Of the data files that hold none of their events, only the footers are read.
+    """
     classifier, run = load_model(spark, data_dir, model), RunFolder.create(spark, output_dir, "applications")
     entries = application.listed_paths(read_file_lists(spark, data_dir, csv_path))
     paths = entries.select("file_path").distinct()
     named = checkpointed(read_table(spark, data_dir, "ntuple_files").join(paths, "file_path", "left_semi"))
-    first, last = named.agg(F.min("file_id"), F.max("file_id")).first()
-    file_ids = range(0) if first is None else range(first, last + 1)
-    collisions = _sound_collisions(spark, data_dir, classifier.needed_columns, run.output_dir, file_ids)
-    trees = application.listed_trees(named, [classifier]).where(in_tree(tree))
-    status, scored = _score_trees(collisions.where(in_tree(tree)), classifier, trees, run, keep_as="probs")
+    source = _collision_files(spark, data_dir, classifier.needed_columns, run.output_dir, file_ids=named)
+    trees = application.listed_trees(named, [classifier])
+    status, scored = _score_trees(source, classifier, trees, tree, run, keep_as="probs")
 
     outcomes = checkpointed(application.file_outcomes(named, status, scored))
     return lookup_join(entries, outcomes, ["file_path"], spread_by="list_id", how="left").selectExpr(
@@ -141,14 +146,16 @@ def score_event_files(
     """
     classifier, exact = load_model(spark, data_dir, model), case_sensitive(spark)
     run = RunFolder.create(exact, output_folder(spark, output_dir), "applications")
-    checked = run.store("checked_files", check_event_files(exact, files_dir))
-    append_problem_files(checked.where("status = 'unreadable'"), run.output_dir)
-    status = checkpointed(application.data_file_status(checked, classifier))
+    source = EventFiles(exact, files_dir, run.output_dir)
+    require_columns(source.events(), classifier.needed_columns)
+    status = checkpointed(application.data_file_status(source.files(), classifier))
 
-    events = require_columns(read_sound_events(exact, files_dir, checked), classifier.needed_columns)
     due = status.where("status = 'scored'").select(F.col("file_path").alias("_file_path"), *TREE_KEY)
-    scored = (part.drop("_file_path") for part in application.with_scores_in(events, classifier, due))
-    written = write_by_tree(scored, table_path(run.path, "scored_collisions"))
+    score = partial(application.with_scores_in, model=classifier, trees=due)
+    written = source.copy(by_tree(table_path(run.path, "scored_collisions")), score)
+    unreadable = run.store("checked_files", source.files()).where("status = 'unreadable'")
+    status = status.join(unreadable, "file_path", "left_anti")
+    status = status.union(application.data_file_status(unreadable, classifier))
 
     usual = DataType.fromDDL(SCHEMAS["collisions"]).fieldNames()
     filled = F.array(F.lit(0), *(F.count(quoted(name)) for name in written.columns if name not in usual))
@@ -229,7 +236,7 @@ def _resumable_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
     classifier, output_dir = load_model(spark, data_dir, model), output_folder(spark, output_dir)
     return ResumableScoring(
         CommitLog(spark, f"{output_dir}/instalments/{classifier.prefix}"),
-        _sound_collisions(spark, data_dir, classifier.needed_columns, output_dir),
+        _collision_files(spark, data_dir, classifier.needed_columns, output_dir),
         application.scorable(_listed_trees(spark, data_dir, classifier)),
         classifier,
     )
@@ -268,7 +275,8 @@ def apply_in_turn(
 ) -> DataFrame:
     """Merge the class columns of each of `models` into the output folder's one scored table, and return that table.
 
-    A model passes over the trees that it has scored before, so naming it again changes nothing.
+    The events are stored once, and each model adds only its own columns. It passes over the trees that it has scored
+    before, so naming it again changes nothing.
     """
     return _merge_scores(spark, data_dir, [load_model(spark, data_dir, model) for model in models], output_dir)
 
@@ -279,7 +287,7 @@ def _merge_scores(
     needed = dict.fromkeys(name for model in models for name in model.needed_columns)
     output_dir = output_folder(spark, output_dir)
     commits = CommitLog(spark, f"{output_dir}/scored_table")
-    table = ScoredTable(commits, _sound_collisions(spark, data_dir, needed, output_dir))
+    table = ScoredTable.open(commits, partial(_collision_files, spark, data_dir, needed, output_dir))
     for model in models:
         if not table.apply(model, application.scorable(_listed_trees(spark, data_dir, model))):
             log.info("model %s has no tree left to score", model.name)
@@ -308,7 +316,8 @@ def append_model_scores(
 def tree_apply_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every stored model, file and tree whether it would be scored or why not, and under which prefix."""
     trees = application.listed_trees(read_table(spark, data_dir, "ntuple_files"), list_models(spark, data_dir))
-    status = application.with_status(trees, read_table(spark, data_dir, "collisions"))
+    entries = read_table(spark, data_dir, "collisions").groupBy(*TREE_KEY).agg(F.count("*").alias("n_entries"))
+    status = application.with_status(trees, entries)
     return status.select("model_name", *TREE_KEY, "prefix", "n_entries", "status")
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from sigsieve.operators.scaling import feature_moments, pool_moments, scaler_tab
 from sigsieve.operators.weights import class_counts, with_training_weights
 from sigsieve.runtime import output_folder
 from sigsieve.sources.datasets import DatasetStore, configured_scaler
-from sigsieve.sources.event_files import append_problem_files, check_event_files, read_sound_events, write_by_tree
+from sigsieve.sources.event_files import EventFiles, write_by_tree
 from sigsieve.sources.events import EventChoice, collect_samples, read_events, read_regions, read_single_samples
 from sigsieve.sources.model_store import load_model_scaler
 from sigsieve.sources.runs import RunFolder
@@ -99,13 +101,19 @@ def salvage_event_files(
 
     With `new_data_dir`, the events of the sound files become the `collisions` table of that data folder.
     """
+
+    def store(parts: Iterable[DataFrame], mode: str) -> DataFrame:
+        events, path = reduce(DataFrame.unionByName, parts), table_path(new_data_dir, "collisions")
+        events.write.parquet(path, mode)
+        return spark.read.schema(events.schema).parquet(path)
+
     run = RunFolder.create(spark, output_dir, "inspections")
-    checked = run.store("checked_files", check_event_files(spark, files_dir))
-    append_problem_files(checked.where(F.col("status") == "unreadable"), run.output_dir)
+    source = EventFiles(spark, files_dir, run.output_dir)
     if new_data_dir:
-        events = read_sound_events(spark, files_dir, checked).drop("_file_path")
-        events.write.parquet(table_path(new_data_dir, "collisions"))
-    return checked.select("file_path", "status", "n_rows", "n_trees")
+        source.copy(store)
+    else:
+        source.check()
+    return run.store("checked_files", source.files()).select("file_path", "status", "n_rows", "n_trees")
 
 
 def region_yields(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -2,135 +2,208 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from sigsieve.config import require
 from sigsieve.operators.joins import lookup_join
-from sigsieve.runtime import ship_library
+from sigsieve.runtime import checkpointed
 from sigsieve.sources import files
-from sigsieve.sources.tables import SCHEMAS, small_table, table_path
-
-_ENTRY = pa.schema({"name": pa.string(), "is_file": pa.bool_()})
-_TREE = pa.struct({"file_id": pa.int64(), "tree_name": pa.string()})
-_CHECKED = pa.schema(
-    {
-        "file_path": pa.string(),
-        "status": pa.string(),
-        "n_rows": pa.int64(),
-        "n_trees": pa.int32(),
-        "trees": pa.list_(_TREE),
-        "column_names": pa.list_(pa.string()),
-    }
-)
-
-
-def write_by_tree(parts: DataFrame | Iterable[DataFrame], path: str) -> DataFrame:
+from sigsieve.sources.row_groups import RowGroups
+from sigsieve.sources.tables import SCHEMAS, table_path
+
+# Up to this many chosen files are named to a scan one by one. Beyond that it reads the folder, and prunes what it can.
+NAMED_FILES = 10_000
+
+# Writes parts of a table in a mode, 'errorifexists' or 'append', and returns all of the table as read from its files.
+Sink = Callable[[Iterable[DataFrame], str], DataFrame]
+Transform = Callable[[DataFrame], Iterable[DataFrame]]
+
+
+def write_by_tree(parts: DataFrame | Iterable[DataFrame], path: str, mode: str = "errorifexists") -> DataFrame:
     """Write events, part after part, to a new folder with a subfolder per tree, and return them as read from there.
 
     Each task writes its own events; gathering a tree first would send most events, the nominal ones, to one task.
     `tree_name` also stays inside the files, so that they can be read on their own.
     """
-    mode = "errorifexists"
     for events in [parts] if isinstance(parts, DataFrame) else parts:
         events.withColumn("tree", F.col("tree_name")).write.mode(mode).partitionBy("tree").parquet(path)
         mode = "append"
     return events.sparkSession.read.schema(events.schema).parquet(path, recursiveFileLookup=True)
 
 
+def by_tree(path: str) -> Sink:
+    return lambda parts, mode: write_by_tree(parts, path, mode)
+
+
 def append_problem_files(paths: DataFrame, output_dir: str) -> None:
     """Add the `file_path` values to the output folder's list of files that couldn't be read."""
     paths.select("file_path").distinct().write.mode("append").parquet(table_path(output_dir, "problem_files"))
 
 
-def check_event_files(spark: SparkSession, folder: str, file_ids: range | None = None) -> DataFrame:
-    """Each file's `file_path`, `status` ('read' or 'unreadable'), `n_rows`, `n_trees`, `trees` and `column_names`.
+class EventFiles:
+    """The Parquet files under `folder`. One with damage anywhere gives no event, and goes to the problem files.
 
-    Spark's scans can skip what they fail to read, but they do so silently, keep the rows before the damage, never show
-    files of zero bytes, and don't tell a file's own columns. So executors list the folder and decode each file, one
-    batch at a time. With `file_ids`, row groups that lie outside that range are passed over.
+    Their `manifest` comes from the footers, and doubles as an index from file_id to row groups: with `file_ids`, only
+    the files that hold those are read. Damage inside a file shows only when it is decoded, so `copy` doesn't look for
+    it beforehand. It counts what it has written against the manifest, and mends the output if anything is missing.
     """
-    require(stored := files.footprint(spark, folder), f"{folder} doesn't exist")
-    ship_library(spark)
-    uri, n_tasks = files.qualified(spark, folder), min(stored["files"] or 1, 4 * spark.sparkContext.defaultParallelism)
-    entries = small_table(spark, [("", False)], "name string, is_file boolean")
-    # First the folder's own entries, and then each subfolder's in a task of its own.
-    for recursive in (False, True):
-        entries = entries.mapInArrow(partial(_list, uri=uri, recursive=recursive), entries.schema).repartition(n_tasks)
-    check = partial(_check, uri=uri, folder=folder.rstrip("/"), file_ids=file_ids)
-    return entries.where("is_file").mapInArrow(check, from_arrow_schema(_CHECKED))
-
-
-def _list(batches: Iterable[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace folders by their entries. Names are relative to `uri`; those that Spark takes as hidden are left out."""
-    file_system, root = FileSystem.from_uri(uri)
-    for batch in batches:
-        yield batch.filter(batch["is_file"])
-        for name in (entry["name"] for entry in batch.to_pylist() if not entry["is_file"]):
-            found = [file_system.get_file_info(root + name)]
-            if found[0].type == FileType.Directory:
-                found = file_system.get_file_info(FileSelector(root + name, recursive=recursive))
-            named = ({"name": info.path.removeprefix(root), "is_file": info.is_file} for info in found)
-            shown = [entry for entry in named if "/_" not in entry["name"] and "/." not in entry["name"]]
-            yield pa.RecordBatch.from_pylist(shown, _ENTRY)
-
-
-def _check(
-    batches: Iterable[pa.RecordBatch], uri: str, folder: str, file_ids: range | None
-) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(uri)
-
-    def checked(name: str) -> dict:
-        try:
-            with pq.ParquetFile(root + name, filesystem=file_system, page_checksum_verification=True) as parquet:
-                status, trees, columns = "read", _rows_by_tree(parquet, file_ids), parquet.schema_arrow.names
-        except (OSError, pa.ArrowInvalid):
-            status, trees, columns = "unreadable", Counter(), []
-        n_trees = len({tree_name for _, tree_name in trees} - {None})
-        return dict(zip(_CHECKED.names, (folder + name, status, trees.total(), n_trees, list(trees), columns)))
-
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist([checked(name) for name in batch["name"].to_pylist()], _CHECKED)
-
-
-def _rows_by_tree(parquet: pq.ParquetFile, file_ids: range | None) -> Counter:
-    def is_wanted(group_no: int) -> bool:
-        if file_ids is None or "file_id" not in parquet.schema.names:
-            return True
-        ids = parquet.metadata.row_group(group_no).column(parquet.schema.names.index("file_id")).statistics
-        return not (ids and ids.has_min_max) or (ids.max >= file_ids.start and ids.min < file_ids.stop)
-
-    keys, counts = [key for key in _TREE.names if key in parquet.schema_arrow.names], Counter()
-    for group_no in filter(is_wanted, range(parquet.num_row_groups)):
-        for batch in parquet.iter_batches(row_groups=[group_no], use_threads=False):
-            for tree in pa.table(batch).group_by(keys, use_threads=False).aggregate([([], "count_all")]).to_pylist():
-                counts[tree.get("file_id"), tree.get("tree_name")] += tree["count_all"]
-    return counts
-
-
-def read_sound_events(
-    spark: SparkSession, folder: str, checked: DataFrame, schema: str | None = None, recursive: bool = True
-) -> DataFrame:
-    """The events of the files that `check_event_files` found sound, and none of the others, with their `_file_path`.
-
-    Without a `schema` they have every column that any file has. Folders named like `key=value` add their column unless
-    the lookup is `recursive`.
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        output_dir: str,
+        file_ids: DataFrame | None = None,
+        is_partitioned: bool = False,
+    ):
+        groups = RowGroups.under(spark, folder, is_partitioned)
+        self.spark, self.folder, self._output_dir = spark, folder, output_dir
+        self._groups = groups if file_ids is None else groups.holding(file_ids)
+        self.manifest = checkpointed(self._groups.manifest(spark))
+        self._has_damage = self._log_damage(self.manifest)
+
+    def files(self) -> DataFrame:
+        """Each file's `file_path`, `status` ('read' or 'unreadable'), `n_rows`, `n_trees`, `trees`, `column_names`."""
+        each = self.manifest.groupBy("file_path", "column_names").agg(
+            F.max("is_damaged").alias("is_damaged"), F.flatten(F.collect_list("contents")).alias("contents")
+        )
+        return each.withColumn("contents", F.expr("IF(is_damaged, array(), contents)")).selectExpr(
+            "file_path",
+            "IF(is_damaged, 'unreadable', 'read') AS status",
+            "aggregate(contents.n_rows, 0L, (a, b) -> a + b) AS n_rows",
+            "size(array_distinct(array_compact(contents.tree.tree_name))) AS n_trees",
+            "array_distinct(contents.tree) AS trees",
+            "column_names",
+        )
+
+    def entries(self) -> DataFrame:
+        """The `n_entries` of each `file_id` and `tree_name`, in the files that aren't known to be damaged."""
+        held = self._sound_groups().select(F.inline("contents"))
+        return held.groupBy("tree.file_id", "tree.tree_name").agg(F.sum("n_rows").alias("n_entries"))
+
+    def events(self) -> DataFrame:
+        """The events of the files that aren't known to be damaged, with their `_file_path`.
+
+        They have every column that any file has. The scan passes over damage that isn't known yet; `copy` doesn't.
+        """
+        return self._events_of(None if self._groups.id_ranges is None else self._sound_groups())
+
+    def check(self, groups: DataFrame | None = None) -> None:
+        """Decode some row groups, given by `file_path` and `group_no`, or else all, to see which files are damaged."""
+        keys, unchecked = ["file_path", "group_no"], self.manifest.where("NOT is_decoded")
+        decoded = checkpointed(self._groups.decoded(unchecked if groups is None else unchecked.join(groups, keys)))
+        self.manifest = checkpointed(self.manifest.join(decoded, keys, "left_anti").unionByName(decoded))
+        self._has_damage |= self._log_damage(decoded)
+
+    def copy(self, sink: Sink, transform: Transform | None = None, trees: DataFrame | None = None) -> DataFrame:
+        """Write the `events`, or the parts that `transform` makes of them, to a new table, and return that.
+
+        They must hold every event of `trees` once, and no other; without `trees`, every event. A row group whose events
+        have all arrived has thereby been shown to be sound. Only the others are decoded again, and if they reveal a
+        damaged file, only that file's trees are written again.
+        """
+
+        def parts_of(events: DataFrame) -> Iterable[DataFrame]:
+            return (part.drop("_file_path") for part in (transform(events) if transform else [events]))
+
+        written = sink(parts_of(self.events()), "errorifexists")
+        outcomes = checkpointed(self._outcomes(written, trees))
+        held = self._sound_groups().select("file_path", "group_no", "is_decoded", F.inline_outer("contents"))
+        held = held.join(outcomes, "tree", "left")
+        groups = held.groupBy("file_path", "group_no", "is_decoded").agg(F.min("is_whole").alias("is_whole"))
+        groups = groups.withColumn("n_used", F.count("is_whole").over(Window.partitionBy("file_path")))
+        doubtful = groups.where("n_used > 0 AND NOT ifnull(is_whole, is_decoded)").select("file_path", "group_no")
+        if doubtful.isEmpty():
+            return written
+
+        self.check(doubtful)
+        damaged = held.where("is_whole").join(self.manifest.where("is_damaged"), "file_path", "left_semi")
+        spoilt = checkpointed(outcomes.where("NOT is_whole").select("tree").union(damaged.select("tree")).distinct())
+        if spoilt.isEmpty():
+            return written
+        holders = self._sound_groups().select("file_path", F.inline("contents")).join(spoilt, "tree", "left_semi")
+        again = parts_of(_marked(self._events_of(holders), spoilt).where("_is_spoilt").drop("_is_spoilt"))
+        written = _replace_trees(written, sink, spoilt, again)
+        if not self._outcomes(written, trees).where("NOT is_whole").isEmpty():
+            raise OSError(f"some events under {self.folder} can't be read, although their files seem sound")
+        return written
+
+    def _outcomes(self, written: DataFrame, trees: DataFrame | None) -> DataFrame:
+        """For each `tree` that was to be written, whether it `is_whole`."""
+        due = self.entries() if trees is None else self.entries().join(trees, ["file_id", "tree_name"], "left_semi")
+        owed = due.select(_tree(due), "n_entries").union(written.select(_tree(written), F.lit(-1)))
+        return owed.groupBy("tree").agg((F.sum("n_entries") == 0).alias("is_whole"))
+
+    def _log_damage(self, groups: DataFrame) -> bool:
+        if (damaged := groups.where("is_damaged")).isEmpty():
+            return False
+        append_problem_files(damaged, self._output_dir)
+        return True
+
+    def _sound_groups(self) -> DataFrame:
+        damaged = self.manifest.where("is_damaged").select("file_path")
+        return self.manifest.join(damaged, "file_path", "left_anti") if self._has_damage else self.manifest
+
+    def _reader(self) -> DataFrameReader:
+        options = {"ignoreCorruptFiles": True, "parquet.page.verify-checksum.enabled": True}
+        return self.spark.read.options(recursiveFileLookup=not self._groups.is_partitioned, **options)
+
+    @cached_property
+    def _all_files(self) -> DataFrame:
+        reader = self._reader().schema(SCHEMAS["collisions"]) if self._sound_groups().isEmpty() else self._reader()
+        return reader.parquet(self.folder, mergeSchema=True)
+
+    def _events_of(self, chosen: DataFrame | None) -> DataFrame:
+        """The events of sound files, among which are all that `chosen` names as `file_path`."""
+        path = files.scanned_path(self.spark, self.folder)
+        if chosen is not None:
+            paths = [row.file_path for row in chosen.select("file_path").distinct().take(NAMED_FILES + 1)]
+            if not paths:
+                return self._all_files.withColumn("_file_path", path).limit(0)
+            if len(paths) <= NAMED_FILES and paths != [self._groups.folder]:
+                reader = self._reader().schema(self._all_files.schema).option("basePath", self.folder)
+                return _read_named(reader, paths).withColumn("_file_path", path)
+        events = self._all_files.withColumn("_file_path", path)
+        if not self._has_damage:
+            return events
+        damaged = self.manifest.where("is_damaged").selectExpr("file_path AS _file_path", "true AS _damaged").distinct()
+        return lookup_join(events, damaged, ["_file_path"], "row_id", "left").where("_damaged IS NULL").drop("_damaged")
+
+
+def _read_named(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Just these files, even if their names look like patterns."""
+    return reader.parquet(*(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths))
+
+
+def _tree(rows: DataFrame) -> Column:
+    """A row's file_id and tree_name as one value, in which nulls are equal to each other."""
+    kinds = {"file_id": "bigint", "tree_name": "string"}
+    keys = ((F.col(key) if key in rows.columns else F.lit(None)).cast(kind).alias(key) for key, kind in kinds.items())
+    return F.struct(*keys).alias("tree")
+
+
+def _marked(events: DataFrame, spoilt: DataFrame) -> DataFrame:
+    """The events with `_is_spoilt`, which is true if their `tree` is among the `spoilt` ones, and else null."""
+    marks = spoilt.selectExpr("tree AS _tree", "true AS _is_spoilt")
+    return lookup_join(events.withColumn("_tree", _tree(events)), marks, ["_tree"], "row_id", "left").drop("_tree")
+
+
+def _replace_trees(written: DataFrame, sink: Sink, spoilt: DataFrame, parts: Iterable[DataFrame]) -> DataFrame:
+    """Put `parts` in the place of the spoilt trees in a table that has just been written, and return it.
+
+    Only those of its files that hold such a tree are written anew, and then removed.
     """
-    n_files = dict(checked.groupBy("status").count().collect())
-    reader = spark.read.option("ignoreCorruptFiles", "unreadable" in n_files)
-    if schema or "read" not in n_files:
-        reader = reader.schema(schema or SCHEMAS["collisions"])
-    events = reader.parquet(folder, mergeSchema=True, recursiveFileLookup=recursive)
-    events = events.withColumn("_file_path", files.scanned_path(spark, folder))
-    if "unreadable" not in n_files:
-        return events
-    damaged = checked.where("status = 'unreadable'").selectExpr("file_path AS _file_path", "true AS _damaged")
-    return lookup_join(events, damaged, ["_file_path"], "row_id", "left").where("_damaged IS NULL").drop("_damaged")
+    spark, located = written.sparkSession, written.withColumn("_written_to", F.col("_metadata.file_path"))
+    tainted = _marked(located, spoilt).where("_is_spoilt").select("_written_to").distinct()
+    paths = [unquote(row[0]) for row in tainted.toLocalIterator()]
+    others = _marked(_read_named(spark.read.schema(written.schema), paths), spoilt).where("_is_spoilt IS NULL")
+    sink([others.drop("_is_spoilt"), *parts], "append")
+    for path in paths:
+        file_system, location = files.locate(spark, path)
+        file_system.delete(location, False)
+    return sink([written.limit(0)], "append")

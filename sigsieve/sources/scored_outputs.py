@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -11,13 +14,16 @@ from pyspark.sql import functions as F
 
 from sigsieve.functions.numeric import quoted
 from sigsieve.models.classifier import Classifier
-from sigsieve.operators.application import TREE_KEY, scored_trees, unscored, with_scores, with_scores_in
+from sigsieve.operators.application import TREE_KEY, scored_trees, unscored, with_scores
 from sigsieve.runtime import checkpointed, concurrently
+from sigsieve.sources import buckets, files
 from sigsieve.sources.commits import CommitLog
-from sigsieve.sources.event_files import write_by_tree
+from sigsieve.sources.event_files import EventFiles, by_tree
+from sigsieve.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
+BYTES_PER_BUCKET = 256 << 20
 _TREE_SCHEMA = "file_id bigint, tree_name string"
 
 
@@ -30,12 +36,12 @@ class ResumableScoring:
     """
 
     commits: CommitLog
-    collisions: DataFrame
+    source: EventFiles
     trees: DataFrame
     model: Classifier
 
     def events(self) -> DataFrame:
-        scored = with_scores(self.collisions.drop(*self.model.score_columns), self.model)
+        scored = with_scores(self.source.events().drop("_file_path", *self.model.score_columns), self.model)
         return self.commits.read(scored.schema, "events")
 
     def summary(self) -> DataFrame:
@@ -53,7 +59,7 @@ class ResumableScoring:
         """
         finished = self.commits.read(_TREE_SCHEMA, "trees")
         pending = self.trees.select(*TREE_KEY).join(finished, TREE_KEY, "left_anti")
-        pending = checkpointed(unscored(pending, self.collisions, self.model.prefix))
+        pending = checkpointed(unscored(pending, self.source.events(), self.model.prefix))
         # The ends are exact; the bounds between them only have to divide the work roughly.
         shares = [no / n_instalments for no in range(n_instalments)]
         bounds = pending.agg(F.min("file_id"), F.max("file_id"), F.percentile_approx("file_id", shares))
@@ -63,48 +69,75 @@ class ResumableScoring:
         ranges = list(pairwise(sorted({first - 1, *inner[1:], last})))[:stop_after]
         for after, up_to in ranges:
             in_range = (F.col("file_id") > after) & (F.col("file_id") <= up_to)
-            self._commit(self.collisions.where(in_range), pending.where(in_range))
+            self._commit(pending.where(in_range))
             log.info("scored files %d to %d", after + 1, up_to)
 
-    def _commit(self, collisions: DataFrame, trees: DataFrame) -> None:
-        scored = scored_trees(collisions, self.model, trees)
+    def _commit(self, trees: DataFrame) -> None:
+        score = partial(scored_trees, model=self.model, trees=trees)
         with self.commits.commit() as folder:
             concurrently(
                 self.commits.spark,
-                lambda: write_by_tree(scored, f"{folder}/events"),
+                lambda: self.source.copy(by_tree(f"{folder}/events"), score, trees),
                 lambda: trees.write.parquet(f"{folder}/trees"),
             )
 
 
 @dataclass(frozen=True)
 class ScoredTable:
-    """All of `collisions`, gaining a set of score columns with each model. Every application commits a new version."""
+    """A table of events that gains a set of score columns with each model.
+
+    The first commit holds the events, and every later one nothing but the keys and scores that an application adds. All
+    are stored in the same buckets of `row_id`, so reading the table joins them without a shuffle.
+    """
 
     commits: CommitLog
-    collisions: DataFrame
+
+    @classmethod
+    def open(cls, commits: CommitLog, source: Callable[[], EventFiles]) -> ScoredTable:
+        """The table of `commits`. If there is none yet, it is started with all the sound events of the `source`."""
+        if not commits.folders():
+            spark, origin = commits.spark, source()
+            n_buckets = math.ceil(files.footprint(spark, origin.folder)["bytes"] / BYTES_PER_BUCKET)
+            n_buckets = min(max(n_buckets, spark.sparkContext.defaultParallelism), buckets.MAX_BUCKETS)
+            with commits.commit(snapshot=True) as folder:
+                origin.copy(lambda parts, mode: buckets.write_bucketed(parts, f"{folder}/rows", n_buckets, mode))
+        return cls(commits)
 
     def events(self) -> DataFrame:
-        versions = self.commits.folders()
-        if not versions:
-            return self.collisions
-        return self.commits.spark.read.parquet(f"{versions[-1]}/events", recursiveFileLookup=True)
+        """The events with all their scores. Values that a column had to begin with stay."""
+        return reduce(_widened, map(self._rows, self.commits.folders()))
 
     def added_columns(self) -> DataFrame:
         """For each tree, the names of the columns that applications have filled."""
-        return self.commits.read(f"{_TREE_SCHEMA}, column_name string", "added_columns")
+        paths = [f"{folder}/added_columns" for folder in self.commits.folders()[1:]]
+        return self.commits.spark.read.schema(f"{_TREE_SCHEMA}, column_name string").parquet(*paths)
 
     def apply(self, model: Classifier, trees: DataFrame) -> bool:
         """Score those of `trees` that have no column with the model's prefix yet. False if there were none."""
-        events, added = self.events(), self.added_columns()
-        scored = added.where(F.col("column_name").contains(model.prefix))
+        spark, first = self.commits.spark, self.commits.folders()[0]
+        events = require_columns(self._rows(first), model.needed_columns)
+        scored = self.added_columns().where(F.col("column_name").contains(model.prefix))
         due = checkpointed(unscored(trees.select(*TREE_KEY).join(scored, TREE_KEY, "left_anti"), events, model.prefix))
         if due.isEmpty() or events.isEmpty():
             return False
+        columns = [buckets.KEY, *map(quoted, model.score_columns)]
+        scores = (part.select(*columns) for part in scored_trees(events, model, due))
         names = due.withColumn("column_name", F.explode(F.lit(model.score_columns)))
-        with self.commits.commit(snapshot=True) as folder:
+        with self.commits.commit() as folder:
             concurrently(
-                self.commits.spark,
-                lambda: write_by_tree(with_scores_in(events, model, due), f"{folder}/events"),
-                lambda: added.unionByName(names).write.parquet(f"{folder}/added_columns"),
+                spark,
+                lambda: buckets.write_bucketed(scores, f"{folder}/rows", buckets.bucket_count(spark, f"{first}/rows")),
+                lambda: names.write.parquet(f"{folder}/added_columns"),
             )
         return True
+
+    def _rows(self, folder: str) -> DataFrame:
+        return buckets.read_bucketed(self.commits.spark, f"{folder}/rows")
+
+
+def _widened(events: DataFrame, scores: DataFrame) -> DataFrame:
+    columns = {name: events[quoted(name)] for name in events.columns}
+    for name in scores.columns[1:]:
+        columns[name] = F.coalesce(columns[name], scores[quoted(name)]) if name in columns else scores[quoted(name)]
+    joined = events.join(scores.hint("merge"), buckets.KEY, "left")
+    return joined.select(*(column.alias(name) for name, column in columns.items()))

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sigsieve.config import ConfigError
@@ -12,7 +13,7 @@ from sigsieve.sources import files
 from sigsieve.sources.model_store import load_model
 from sigsieve.sources.tables import read_table
 from tests import awkward
-from tests.helpers import assert_rows, data_folder, only_run, read_records, write_table
+from tests.helpers import assert_rows, data_folder, only_run, plan_of, read_records, write_table
 
 
 @pytest.fixture
@@ -112,6 +113,19 @@ def test_models_can_be_merged_in_any_order_and_catch_up_on_repaired_files(spark,
     assert one_way.where(is_scored).isEmpty() and not repaired.where(is_scored).isEmpty()
 
 
+def test_a_further_model_writes_only_its_keys_and_columns_and_is_joined_without_a_shuffle(spark, data_dir, out):
+    first = application.apply_in_turn(spark, data_dir, ["bdt_main"], f"{out}/it's here")
+    written = {path: path.read_bytes() for path in data_files(out)}
+    both = application.apply_in_turn(spark, data_dir, ["net_linear"], f"{out}/it's here")
+    columns = load_model(spark, data_dir, "net_linear").score_columns
+    layouts = {tuple(pq.read_schema(path).names) for path in data_files(out) - written.keys()}
+    assert layouts == {("row_id", *columns), ("file_id", "tree_name", "column_name")}
+    assert all(path.read_bytes() == content for path, content in written.items())
+    assert both.columns == first.columns + columns and both.count() == len(awkward.collisions())
+    assert plan_of(both).count("SortMergeJoin") == 2 and "Exchange" not in plan_of(both)
+    assert not any(table.name.startswith("sigsieve") for table in spark.catalog.listTables())
+
+
 def test_the_user_s_own_function_is_a_model(spark, tiny):
     stored = load_model(spark, tiny, "net_linear").predictor
     shifted = application.apply_custom_model(spark, tiny, predictor=lambda inputs: stored(inputs) + 1000)
