@@ -84,6 +84,7 @@ class NetSettings:
     hidden_layers: int = 6
     units_per_input: int = 4  # a hidden layer is this many times as wide as the input
     dropout: float = 0.0
+    alpha_dropout: bool = False  # drop units in a way that keeps the variance of a layer's outputs as well
     epochs: int = 30
     batch_size: int = 1000
     learning_rate: float = 1e-3
@@ -92,14 +93,16 @@ class NetSettings:
     common_signal_normalisation: bool = False
     patience: int = 100  # epochs without a lower test loss that are tolerated
     stop_on_overtraining: bool = False
-    workers: int = 2  # copies of the net that train side by side; the result depends on this, not on the cluster
+    workers: int | None = None  # copies of the net that train side by side; by default, the root of an epoch's batches
     batches_per_sync: int = 100  # steps that a worker takes, at most about, before the copies are averaged
+    outer_momentum: float = 0.9  # at most this share of one average's move is added to the next
     seed: int = SEED
 
     def __post_init__(self) -> None:
         require(min(self.epochs, self.batch_size, self.units_per_input) >= 1, "sizes and epochs must be at least 1")
-        require(1 <= self.workers <= 256 and self.batches_per_sync >= 1, "1 to 256 workers must take a step or more")
-        require(0 <= self.dropout < 1, "dropout must lie in [0, 1)")
+        require(self.workers is None or self.workers >= 1, "workers must be at least 1")
+        require(self.batches_per_sync >= 1, "batches_per_sync must be at least 1")
+        require(0 <= self.dropout < 1 and 0 <= self.outer_momentum < 1, "dropout and momentum must lie in [0, 1)")
         require(self.weighting in ("none", "class", "batch"), "weighting must be 'none', 'class' or 'batch'")
 
 
@@ -112,6 +115,7 @@ class Config:
     class_names: tuple[str, ...] = CLASS_NAMES
     binary: bool = False  # train on all backgrounds as one class
     region: str = "preSelection"
+    keep_incomplete: bool = False  # also take events that lack features which the region doesn't use; not for nets
     entry_limit: int | None = None  # read only the entries of each sample below this position
     signal_level: str = "reco"  # or "truth"
     signal_condition: str | None = None  # on m1, m2 and dm; picks the signal samples

@@ -57,6 +57,12 @@ def selection(text: str | None, columns: Iterable[str]) -> Column:
     return _Translation(frozenset(known.values()), chains_like_c=True).predicate(" ".join(words))
 
 
+def named_in(text: str | None, columns: Iterable[str]) -> list[str]:
+    """Those of `columns` that a region's selection uses."""
+    names = {token.group().lower() for token in _SELECTION_TOKEN.finditer(text or "") if token.lastgroup == "name"}
+    return [name for name in columns if name.lower() in names]
+
+
 def mass_condition(text: str | None) -> Column:
     """A condition such as `dm >= 150 and m1 <= 550`, in Python's syntax. A missing one passes everything."""
     if text is None or not text.strip():

@@ -7,10 +7,12 @@ every later pass is a plain map over cached blocks whose sums are combined in a
 from __future__ import annotations
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,13 @@ CHECKPOINT_EVERY = 10
 NO_FOLD, TRAIN_FOLD, TEST_FOLD = -1, 0, 1
 
 
+class Part(NamedTuple):
+    """What a task has found: `sums` by key and shard number, to be added up over the shards, and what it has `kept`."""
+
+    sums: dict[tuple[Any, int], Any]
+    kept: Any = None
+
+
 def split_fold() -> Column:
     return F.when(F.col("split") == "test", TEST_FOLD).otherwise(TRAIN_FOLD)
 
@@ -59,11 +68,20 @@ def cached_blocks(
 ) -> Iterator[RDD[Block]]:
     """Cut each partition of `keyed` events into blocks, pass those through `convert`, and keep them while in use."""
     ship_library(events.sparkSession)
-    packed = events.mapInArrow(partial(_pack, convert=convert), "block binary").rdd.persist(storage)
+    packed = events.mapInArrow(partial(_pack, convert=convert), "block binary").rdd
+    blocks = singly(packed.map(lambda row: pickle.loads(row.block))).persist(storage)
     try:
-        yield packed.map(lambda row: pickle.loads(row.block))
+        yield blocks
     finally:
-        packed.unpersist()
+        blocks.unpersist()
+
+
+def in_tasks(blocks: RDD[Block], shard_numbers: range) -> RDD[Block]:
+    """Just these shards of the cached `blocks`, whole, in no more partitions than there are cores."""
+    context = blocks.context
+    wanted = context._jvm.PythonUtils.toSeq(list(shard_numbers)).toSet()
+    pruned = context._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(blocks._jrdd.rdd(), wanted)
+    return RDD(pruned.toJavaRDD(), context, blocks._jrdd_deserializer).coalesce(context.defaultParallelism)
 
 
 def _pack(batches: Iterable[pa.RecordBatch], convert: Callable[[Block], Block]) -> Iterator[pa.RecordBatch]:
@@ -104,17 +122,19 @@ def total(parts: RDD[Sums]) -> Sums:
     return parts.treeAggregate({}, add, add, tree_depth(parts))
 
 
-def sum_by_key(pairs: RDD, n_shards: int, n_partitions: int, fan_in: int = FAN_IN) -> RDD:
-    """Turn pairs of ((key, shard number), sums) into pairs of (key, sums over all shards).
+def sum_by_key(
+    parts: RDD[Part], n_shards: int, n_partitions: int, combine: Callable = operator.add, fan_in: int = FAN_IN
+) -> RDD[Part]:
+    """Add up the sums of each key over all shards, until there is a part per partition and only shard 0 is left.
 
     There are few keys and their values are large. Shard numbers therefore serve as a salt that is coarsened stage by
-    stage, so that no task adds up more than `fan_in` shards' values of one key.
+    stage, so that no task adds up more than `fan_in` shards' values of one key. A key always ends in one partition.
     """
     while n_shards > 1:
         n_shards = math.ceil(n_shards / fan_in)
-        salted = pairs.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
-        pairs = salted.reduceByKey(add, n_partitions * n_shards)
-    return pairs.map(lambda pair: (pair[0][0], pair[1]))
+        salted = parts.flatMap(lambda part: [((key, no // fan_in), sums) for (key, no), sums in part.sums.items()])
+        parts = salted.reduceByKey(combine, n_partitions * n_shards).mapPartitions(lambda pairs: [Part(dict(pairs))])
+    return parts
 
 
 def singly(rdd: RDD) -> RDD:

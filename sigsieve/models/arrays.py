@@ -35,6 +35,13 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def margin_errors(margins: np.ndarray, labels: np.ndarray, event_weights: np.ndarray) -> np.ndarray:
+    """The derivative of the weighted sum of the events' cross-entropies by their margins."""
+    error = softmax(margins)
+    error[np.arange(len(labels)), labels] -= 1
+    return error[:, : margins.shape[1]] * event_weights[:, None].astype(error.dtype)
+
+
 def n_margins(n_classes: int) -> int:
     """How many outputs a newly trained model gets: two classes need only one."""
     return 1 if n_classes == 2 else n_classes

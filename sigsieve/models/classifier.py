@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sigsieve.config import Config, ConfigError, require
 from sigsieve.functions.names import score_prefix
 from sigsieve.functions.probabilities import signal_score
-from sigsieve.models.arrays import n_margins, softmax, to_lists, to_matrix
+from sigsieve.models.arrays import log_softmax, n_margins, softmax, to_lists, to_matrix
 from sigsieve.models.trees import Forest
 from sigsieve.operators.scaling import Scaler
 from sigsieve.runtime import ship_library
@@ -115,6 +115,10 @@ class Classifier:
         """
         return self._column(lambda inputs: softmax(self.margins(inputs)), standardised)
 
+    def log_probabilities(self, standardised: Column | None = None) -> Column:
+        """The logarithms of `probabilities`, which stay finite where those would be rounded to 0."""
+        return self._column(lambda inputs: log_softmax(self.margins(inputs)), standardised)
+
     def probabilities_by_round(self) -> Column:
         """For boosted trees, a map from each round to the probabilities that it and all earlier rounds give."""
         require(self.kind == Forest.kind, f"model {self.name!r} has no boosting rounds")

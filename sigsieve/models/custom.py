@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import dataclass, replace
+from functools import cache, partial
 from types import ModuleType
 from typing import ClassVar
 
 import numpy as np
 
+from sigsieve.config import require
+from sigsieve.models.arrays import margin_errors
+from sigsieve.models.derivatives import derivatives
+from sigsieve.models.nets import ROWS_AT_ONCE
+
 
 @dataclass(frozen=True, eq=False)
 class UserModel:
@@ -35,6 +41,55 @@ class UserModel:
         return getattr(_module(self.source), self.function)(self.parameters, inputs)
 
 
+@dataclass(frozen=True, eq=False)
+class UserNet:
+    """A user's model that can be trained, with its named arrays laid end to end in `parameters`.
+
+    `source` defines two functions. `initial_parameters(n_inputs, n_outputs, rng)` returns the arrays by name.
+    `margins(parameters, inputs, rng=None)` is as for a `UserModel`, and gets a random generator, for dropout, only in
+    training. Its derivatives are worked out from what it does; `derivatives` lists the operations that it may use.
+    """
+
+    source: str
+    shapes: Mapping[str, tuple[int, ...]]
+    parameters: np.ndarray
+
+    @classmethod
+    def random(cls, source: str, n_inputs: int, n_outputs: int, seed: int) -> UserNet:
+        """The untrained net, tried on two events so that a faulty source fails here rather than on the executors."""
+        lacking = [name for name in ("initial_parameters", "margins") if not hasattr(_module(source), name)]
+        require(not lacking, f"the net's source doesn't define {' or '.join(lacking)}")
+        named = _module(source).initial_parameters(n_inputs, n_outputs, np.random.default_rng(seed))
+        require(named, "the net has no parameters")
+        flat = np.concatenate([np.ravel(values) for values in named.values()], dtype=np.float32)
+        net = cls(source, {name: np.shape(values) for name, values in named.items()}, flat)
+        inputs = np.ones((2, n_inputs), np.float32)
+        require(net(inputs).shape == (2, n_outputs), f"the net has to give {n_outputs} margins for each event")
+        net.gradient(inputs, np.arange(2), np.ones(2), np.random.default_rng(seed))
+        return net
+
+    @property
+    def model(self) -> UserModel:
+        parts = np.split(self.parameters, np.cumsum([math.prod(shape) for shape in self.shapes.values()]))
+        named = {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
+        return UserModel(self.source, "margins", named)
+
+    def with_parameters(self, parameters: np.ndarray) -> UserNet:
+        return replace(self, parameters=parameters)
+
+    def __call__(self, inputs: np.ndarray) -> np.ndarray:
+        return np.concatenate(list(map(self.model, np.array_split(inputs, len(inputs) // ROWS_AT_ONCE + 1))))
+
+    def gradient(
+        self, inputs: np.ndarray, labels: np.ndarray, event_weights: np.ndarray, rng: np.random.Generator | None = None
+    ) -> np.ndarray:
+        """As `Net.gradient`."""
+        margins = _module(self.source).margins
+        errors = partial(margin_errors, labels=labels, event_weights=event_weights)
+        by_name = derivatives(lambda traced: margins(traced, inputs, rng), self.model.parameters, errors)
+        return np.concatenate([d.ravel() for d in by_name.values()], dtype=self.parameters.dtype)
+
+
 @cache
 def _module(source: str) -> ModuleType:
     name = f"user_model_{uuid.uuid4().hex}"

@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import ClassVar
 
 import numpy as np
 
-from sigsieve.models.arrays import softmax
+from sigsieve.models.arrays import margin_errors
+from sigsieve.models.dropout import NO_DROPOUT, Dropout
 
 Layer = tuple[np.ndarray, np.ndarray]
 
 # Events that go through the layers together: few enough for their activations to stay in the processor's cache.
-_ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True, eq=False)
 class Net:
-    """`sizes` are the widths from input to output. All weights and biases lie in one vector, layer after layer."""
+    """`sizes` are the widths from input to output. All weights and biases lie in one vector, layer after layer.
+
+    While the net is trained, `dropout` follows every hidden layer.
+    """
 
     sizes: tuple[int, ...]
     parameters: np.ndarray
+    dropout: Dropout = NO_DROPOUT
 
     kind: ClassVar[str] = "net"
     accepts_missing: ClassVar[bool] = False
@@ -34,14 +39,21 @@ class Net:
         return cls(sizes, np.concatenate([part.ravel() for layer in layers for part in layer]))
 
     @classmethod
-    def random(cls, sizes: Sequence[int], seed: int) -> Net:
-        """A single-precision net with weights of at most 1 / sqrt(number of inputs) in size, and no bias."""
+    def random(cls, sizes: Sequence[int], seed: int, dropout: Dropout = NO_DROPOUT) -> Net:
+        """A single-precision net with weights of at most 1 / sqrt(number of inputs) in size, and no bias.
+
+        Alpha dropout adds noise of a fixed size at every layer, which would drown outputs that shrink from layer to
+        layer. For it, the inner layers start by also passing their inputs on, tripled; the first starts small.
+        """
         rng = np.random.default_rng(seed)
         weights = [rng.uniform(-1, 1, (n_out, n_in)) / n_in**0.5 for n_in, n_out in pairwise(sizes)]
-        return cls.from_layers([(matrix.astype(np.float32), np.zeros(len(matrix), np.float32)) for matrix in weights])
+        if dropout.alpha and len(weights) > 2:
+            weights[:-1] = [weights[0] / 10, *(inner + 3 * np.eye(*inner.shape) for inner in weights[1:-1])]
+        layers = [(matrix.astype(np.float32), np.zeros(len(matrix), np.float32)) for matrix in weights]
+        return replace(cls.from_layers(layers), dropout=dropout)
 
     def with_parameters(self, parameters: np.ndarray) -> Net:
-        return Net(self.sizes, parameters)
+        return replace(self, parameters=parameters)
 
     @property
     def n_bytes(self) -> int:
@@ -58,45 +70,37 @@ class Net:
         return layers
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        chunks = np.array_split(inputs, len(inputs) // _ROWS_AT_ONCE + 1)
-        return np.concatenate([self._activations(chunk)[-1] for chunk in chunks])
+        chunks = np.array_split(inputs, len(inputs) // ROWS_AT_ONCE + 1)
+        return np.concatenate([self._forward(chunk)[0][-1] for chunk in chunks])
 
-    def _activations(self, inputs: np.ndarray, dropout: float = 0.0, rng: np.random.Generator | None = None) -> list:
-        """What goes into each layer, and last the margins."""
+    def _forward(self, inputs: np.ndarray, rng: np.random.Generator | None = None) -> tuple[list, dict]:
+        """What goes into each layer, and last the margins; and by layer, the slopes of what dropout has changed."""
         *hidden, (last_weights, last_bias) = self.layers
-        activations = [inputs]
+        activations, slopes = [inputs], {}
         for weights, bias in hidden:
             out = activations[-1] @ weights.T
             out += bias
             np.maximum(out, 0, out=out)
-            if dropout:
-                out *= rng.random(out.shape, np.float32) >= dropout
-                out /= 1 - dropout
+            if rng and self.dropout.rate:
+                factor, offset = self.dropout.draw(out.shape, rng)
+                slopes[len(activations)], out = factor * (out > 0), factor * out + offset
             activations.append(out)
-        return [*activations, activations[-1] @ last_weights.T + last_bias]
+        return [*activations, activations[-1] @ last_weights.T + last_bias], slopes
 
     def gradient(
-        self,
-        inputs: np.ndarray,
-        labels: np.ndarray,
-        event_weights: np.ndarray,
-        dropout: float = 0.0,
-        rng: np.random.Generator | None = None,
+        self, inputs: np.ndarray, labels: np.ndarray, event_weights: np.ndarray, rng: np.random.Generator | None = None
     ) -> np.ndarray:
-        """The derivative of the weighted sum of the events' cross-entropies, laid out like `parameters`."""
-        *activations, margins = self._activations(inputs, dropout, rng)
-        error = softmax(margins)
-        error[np.arange(len(labels)), labels] -= 1
-        error = error[:, : margins.shape[1]] * event_weights[:, None].astype(error.dtype)
+        """The derivative of the weighted sum of the events' cross-entropies, laid out like `parameters`.
 
+        Dropout draws from `rng`; without one there is none.
+        """
+        activations, slopes = self._forward(inputs, rng)
+        error = margin_errors(activations.pop(), labels, event_weights)
         gradient = self.with_parameters(np.empty_like(self.parameters))
-        backwards = reversed(list(zip(self.layers, gradient.layers, activations)))
-        for (weights, _), (d_weights, d_bias), entering in backwards:
-            np.matmul(error.T, entering, out=d_weights)
+        for no, ((weights, _), (d_weights, d_bias)) in reversed(list(enumerate(zip(self.layers, gradient.layers)))):
+            np.matmul(error.T, activations[no], out=d_weights)
             error.sum(axis=0, out=d_bias)
-            if entering is not inputs:
+            if no:
                 error = error @ weights
-                error *= entering > 0
-                if dropout:
-                    error /= 1 - dropout
+                error *= slopes[no] if slopes else activations[no] > 0
         return gradient.parameters

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import ClassVar
@@ -18,6 +18,9 @@ NODE = np.dtype(
      ("value", "f8"), ("gain", "f8"), ("cover", "f8")]
 )
 
+# Tells which of some values of inputs stand for missing ones.
+Gaps = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -25,8 +28,8 @@ class Tree:
     class_no: int
     nodes: np.ndarray
 
-    def leaves(self, columns: np.ndarray, has_gaps: bool = False) -> np.ndarray:
-        """The position of each event's leaf. `columns` has a row per input, all finite unless `has_gaps`.
+    def leaves(self, columns: np.ndarray, is_missing: Gaps | None = None) -> np.ndarray:
+        """The position of each event's leaf. `columns` has a row per input.
 
         All events go down a level at a time, so the work follows the depth and not the number of splits.
         """
@@ -39,13 +42,13 @@ class Tree:
         while is_split.take(node).any():
             values = inputs.take(row_starts.take(node) + events)
             branch = (values < thresholds.take(node)).view(np.int8)
-            if has_gaps:
-                branch[~np.isfinite(values)] = 2
+            if is_missing:
+                branch[is_missing(values)] = 2
             node = leads_to.take(3 * node + branch)
         return node
 
-    def values(self, columns: np.ndarray, has_gaps: bool = False) -> np.ndarray:
-        return self.nodes["value"].take(self.leaves(columns, has_gaps))
+    def values(self, columns: np.ndarray, is_missing: Gaps | None = None) -> np.ndarray:
+        return self.nodes["value"].take(self.leaves(columns, is_missing))
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,9 +86,9 @@ class Forest:
     def after_each_round(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """The margins, one row per event, as the rounds are added. The same array is updated from round to round."""
         columns = np.ascontiguousarray(inputs.T)
-        has_gaps = not np.isfinite(columns).all()
+        is_missing = None if np.isfinite(columns).all() else lambda values: ~np.isfinite(values)
         margins = np.zeros((self.n_outputs, len(inputs)))
         for _, trees in groupby(self.trees, key=lambda tree: tree.round_no):
             for tree in trees:
-                margins[tree.class_no] += tree.values(columns, has_gaps)
+                margins[tree.class_no] += tree.values(columns, is_missing)
             yield margins.T

@@ -50,16 +50,22 @@ def is_selected(samples: Sequence[Sample], region: Column, config: Config, all_t
     """True for the collisions of `samples` that pass `region` and have only finite features and factors.
 
     Variation trees are left out unless `all_trees` is set. The entry limit applies to positions in the sample, so
-    entries that the region rejects count towards it.
+    entries that the region rejects count towards it. With `config.keep_incomplete`, only the factors must be finite.
     """
     wanted = F.col("sample_name").isin([sample.name for sample in samples]) if all_trees else is_nominal(samples)
     if config.entry_limit is not None:
         wanted &= F.col("entry_no") < config.entry_limit
-    return wanted & region & all_finite(map(quoted, config.features + config.factors))
+    needed = config.factors if config.keep_incomplete else config.features + config.factors
+    return wanted & region & all_finite(map(quoted, needed))
 
 
 def labelled(collisions: DataFrame, samples: Sequence[Sample], config: Config) -> DataFrame:
-    """Add each event's `label`, its `weight`, which is the product of its factors, and its `split`."""
+    """Add each event's `label`, its `weight`, which is the product of its factors, and its `split`.
+
+    Where incomplete events are kept, their missing features all become null, whether they were NaN or infinite.
+    """
+    if config.keep_incomplete:
+        collisions = collisions.withColumns({name: finite_or_null(name) for name in config.features})
     weight = product_of(map(quoted, config.factors))
     return collisions.withColumns({"label": sample_label(samples), "weight": weight, "split": configured_split(config)})
 

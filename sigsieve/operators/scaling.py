@@ -88,9 +88,8 @@ def scaler_table(moments: DataFrame, features: Sequence[str], keys: Sequence[str
 
 
 def fit_scaler(events: DataFrame, features: Sequence[str]) -> Scaler:
-    """The unweighted scaler of `events`; one that changes nothing if there are none."""
-    fitted = {row.feature: row for row in scaler_table(feature_moments(events, features), features).collect()}
-    if not fitted:
-        return Scaler.identity(features)
-    rows = [fitted[name] for name in features]
-    return Scaler(tuple(features), tuple(row.mean for row in rows), tuple(row.scale for row in rows))
+    """The unweighted scaler of the values in `events` that aren't null. It leaves a feature without any as it is."""
+    table = scaler_table(feature_moments(events, features), features).where("n_events > 0")
+    fitted = {row.feature: (row.mean, row.scale) for row in table.collect()}
+    pairs = [fitted.get(name, (0.0, 1.0)) for name in features]
+    return Scaler(tuple(features), tuple(mean for mean, _ in pairs), tuple(scale for _, scale in pairs))

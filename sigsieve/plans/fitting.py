@@ -1,14 +1,19 @@
-"""What all training jobs share: from a dataset and a configuration to a model saved in a run folder."""
+"""What all training jobs share: from a dataset and a configuration to a model saved in a run folder.
+
+A training saves its progress in the output folder as it goes. If it is stopped and then started again with the same
+events, configuration and output folder, it carries on after its last finished round or epoch, to the same model.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigsieve.config import Config
+from sigsieve.config import Config, require
 from sigsieve.functions.numeric import quoted
 from sigsieve.functions.probabilities import class_of
 from sigsieve.learning.binning import binned_events
@@ -18,13 +23,17 @@ from sigsieve.learning.margins import Fit
 from sigsieve.learning.shards import TEST_FOLD, split_fold
 from sigsieve.models.arrays import n_margins
 from sigsieve.models.classifier import Classifier
+from sigsieve.models.custom import UserNet
+from sigsieve.models.dropout import Dropout
 from sigsieve.models.nets import Net
 from sigsieve.models.trees import Forest
 from sigsieve.operators.input_shapes import overtraining_threshold
 from sigsieve.operators.weights import class_counts, commonly_normalised_weight, with_training_weights
 from sigsieve.runtime import checkpointed
+from sigsieve.sources.commits import CommitLog
 from sigsieve.sources.datasets import Dataset, configured_scaler
 from sigsieve.sources.runs import RunFolder
+from sigsieve.sources.snapshots import Snapshots
 
 
 def model_label(config: Config) -> Column:
@@ -57,6 +66,22 @@ def boosting_events(dataset: Dataset, config: Config) -> DataFrame:
     return events.withColumns({"label": model_label(config), "fold": split_fold()})
 
 
+def progress(run: RunFolder, dataset: Dataset, config: Config, kind: str, start: Iterable[bytes]) -> Snapshots:
+    """The snapshots of the training that has just these events, settings and `start`, in a folder named by a digest.
+
+    The last digits of a scaler depend on the order in which tasks finish, so features enter only as a rounded sum.
+    """
+    bounded = "ifnull(nanvl(abs(atan(x)), 2), 2)"
+    n_events, identities, size = dataset.events.agg(
+        F.count("*"),
+        F.bit_xor(F.xxhash64("row_id", "label", "split", "weight")),
+        F.sum(F.expr(f"aggregate(features, 0D, (total, x) -> total + {bounded}) * (1 + pmod(hash(row_id), 16))")),
+    ).first()
+    described = f"{config.to_json()} {dataset.scaler.names} {n_events} {identities} {size or 0:.9g}"
+    digest = hashlib.sha256(b"".join([described.encode(), *start])).hexdigest()
+    return Snapshots(CommitLog(run.spark, f"{run.output_dir}/progress/{kind}-{digest[:16]}"))
+
+
 def fit_boosted(
     run: RunFolder,
     dataset: Dataset,
@@ -66,8 +91,10 @@ def fit_boosted(
 ) -> Classifier:
     """Train on the dataset's train split, stopping by its test split, and save the model and its metrics per round."""
     fit = Fit(config.boosting, tuple(range(len(dataset.scaler.names))), TEST_FOLD)
+    old_trees = [tree.nodes.tobytes() for tree in start_from.trees] if start_from else []
+    snapshots = progress(run, dataset, config, Forest.kind, old_trees)
     with binned_events(boosting_events(dataset, config), config.boosting, TEST_FOLD, start_from) as binned:
-        (boosted,) = boost(binned, len(config.model_classes), [fit])
+        (boosted,) = boost(binned, len(config.model_classes), [fit], snapshots)
     record_rounds(run, boosted)
     return run.save_trained(boosted.forest, dataset.scaler, config, earlier)
 
@@ -84,8 +111,9 @@ class TrainedNet(NamedTuple):
     distance_limit: float
 
 
-def fit_net(run: RunFolder, dataset: Dataset, config: Config) -> TrainedNet:
-    """Train a new net on the dataset as `config.net` says, and save it with its losses per epoch."""
+def fit_net(run: RunFolder, dataset: Dataset, config: Config, own: UserNet | None = None) -> TrainedNet:
+    """Train a new net, or the user's `own`, on the dataset as `config.net` says, and save it with its losses."""
+    require(not config.keep_incomplete, "nets can't be trained on incomplete events")
     settings, n_classes, n_inputs = config.net, len(config.model_classes), len(dataset.scaler.names)
     events = dataset.events.withColumn("label", model_label(config))
     if settings.common_signal_normalisation:
@@ -98,10 +126,13 @@ def fit_net(run: RunFolder, dataset: Dataset, config: Config) -> TrainedNet:
         limit = overtraining_threshold(dataset.events, dataset.scaler.names)
 
     hidden = [settings.units_per_input * n_inputs] * settings.hidden_layers
-    net = Net.random([n_inputs, *hidden, n_margins(n_classes)], settings.seed)
-    epochs = train_in_batches(events, net, settings, [weight or 0.0 for weight in class_weights], limit)
+    dropout = Dropout(settings.dropout, settings.alpha_dropout)
+    net = own or Net.random([n_inputs, *hidden, n_margins(n_classes)], settings.seed, dropout)
+    snapshots = progress(run, dataset, config, Net.kind, [own.source.encode()] if own else [])
+    epochs = train_in_batches(events, net, settings, [weight or 0.0 for weight in class_weights], limit, snapshots)
     record_losses(run, epochs, settings.learning_rate)
-    return TrainedNet(run.save_trained(epochs[-1].net, dataset.scaler, config), epochs, class_weights, limit)
+    model = run.save_trained(epochs[-1].net.model if own else epochs[-1].net, dataset.scaler, config)
+    return TrainedNet(model, epochs, class_weights, limit)
 
 
 def record_losses(run: RunFolder, epochs: Sequence[Epoch], learning_rate: float) -> None:

@@ -118,6 +118,7 @@ class DatasetStore:
             "samples": choice.samples,
             "region": config.region,
             "selection": choice.selection_text,
+            "keep_incomplete": config.keep_incomplete,
             "entry_limit": config.entry_limit,
             "features": config.features,
             "factors": config.factors,

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sigsieve.config import DEFAULT_CONFIG, Config, require
-from sigsieve.functions.conditions import InvalidCondition, selection
+from sigsieve.functions.conditions import InvalidCondition, named_in, selection
+from sigsieve.functions.numeric import all_finite, quoted
 from sigsieve.operators.events import Sample, is_selected, labelled, usable_scores
 from sigsieve.operators.samples import MAX_SAMPLES, SAMPLE_COLUMNS, named_signal_samples, training_samples
 from sigsieve.runtime import collect_bounded, concurrently
@@ -55,6 +56,8 @@ class EventChoice:
             region = selection(self.selection_text, [*numbers, *self.config.features, *self.config.factors])
         except InvalidCondition as error:
             raise InvalidCondition(f"region {self.config.region!r}: {error}") from error
+        if self.config.keep_incomplete:
+            region &= all_finite(map(quoted, named_in(self.selection_text, self.config.features)))
         return is_selected(self.samples, region, self.config, all_trees)
 
     def apply(self, collisions: DataFrame, all_trees: bool = False) -> DataFrame:

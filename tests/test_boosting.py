@@ -1,5 +1,7 @@
+import pickle
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -9,11 +11,14 @@ from sigsieve.config import BoostingSettings, Config, ConfigError
 from sigsieve.learning import boosting, shards
 from sigsieve.learning.binning import binned_events
 from sigsieve.learning.growing import LARGEST_STEP
-from sigsieve.learning.margins import Fit, RoundTasks
+from sigsieve.learning.histograms import Histogram
+from sigsieve.learning.margins import Fit, Round, measure_level
 from sigsieve.models.arrays import softmax
 from sigsieve.operators.scaling import Scaler, fit_scaler
 from sigsieve.plans.fitting import boosting_events
+from sigsieve.sources.commits import CommitLog
 from sigsieve.sources.datasets import Dataset
+from sigsieve.sources.snapshots import Snapshots
 from sigsieve.sources.tables import small_table
 
 SCHEMA = "row_id bigint, features array<double>, label int, fold int, weight double"
@@ -37,14 +42,18 @@ def table(spark, sample):
     return small_table(spark, rows, SCHEMA).repartition(6, "row_id")
 
 
-def train(events, n_classes, *settings, shard_rows=MANY_SHARDS, inputs=(0, 1, 2, 3), start_from=None):
-    with binned_events(events, settings[0], 1, start_from, shard_rows, least_shards=1) as binned:
+def train(events, n_classes, *settings, shard_rows=MANY_SHARDS, inputs=(0, 1, 2, 3), start_from=None, snapshots=None):
+    with binned_events(events, settings[0], 1, start_from, shard_rows) as binned:
         assert (binned.n_shards > 1) == (shard_rows == MANY_SHARDS)
-        return boosting.boost(binned, n_classes, [Fit(each, inputs, 1) for each in settings])
+        return boosting.boost(binned, n_classes, [Fit(each, inputs, 1) for each in settings], snapshots)
+
+
+def nodes_of(result):
+    return [tree.nodes.tobytes() for tree in result.trees]
 
 
 def greedy_tree(features, g, h, settings, depth=0):
-    """Each event's leaf value in the tree found by trying every cut at every node."""
+    """Each event's leaf value in the tree found by trying every cut, with either side for gaps, at every node."""
 
     def slope(rows):
         return np.sign(g[rows].sum()) * max(abs(g[rows].sum()) - settings.alpha, 0)
@@ -53,7 +62,13 @@ def greedy_tree(features, g, h, settings, depth=0):
         return slope(rows) ** 2 / (h[rows].sum() + settings.lam)
 
     everything, least = np.ones(len(g), bool), max(settings.min_child_weight, 1e-12)
-    cuts = [column < value for column in features.T for value in np.unique(column) if depth < settings.max_depth]
+    cuts = [
+        np.where(np.isnan(column), gaps_pass, column < value)
+        for column in features.T
+        for value in [*np.unique(column), np.inf]
+        for gaps_pass in (False, True)
+        if depth < settings.max_depth
+    ]
     cuts = [cut for cut in cuts if min(h[cut].sum(), h[~cut].sum()) >= least]
     best = max(cuts, key=lambda cut: merit(cut) + merit(~cut), default=None)
     step = -slope(everything) / (h.sum() + settings.lam)
@@ -66,9 +81,13 @@ def greedy_tree(features, g, h, settings, depth=0):
 
 
 @pytest.mark.parametrize("shard_rows", [ONE_SHARD, MANY_SHARDS])
-@pytest.mark.parametrize("n_classes", [2, 3])
-def test_boosting_matches_an_exhaustive_greedy_search(spark, sample, shard_rows, n_classes):
+@pytest.mark.parametrize(("n_classes", "has_gaps"), [(2, False), (3, False), (3, True)])
+def test_boosting_matches_an_exhaustive_greedy_search(spark, sample, shard_rows, n_classes, has_gaps):
     features, labels, is_test, weights = sample
+    if has_gaps:
+        # An input is missing more often in the class that it points to.
+        shares = np.where(labels[:, None] == [0, 1, 2, 0], 0.4, 0.1)
+        features = np.where(np.random.default_rng(0).random(features.shape) < shares, np.nan, features)
     labels = np.minimum(labels, n_classes - 1)
     penalised = replace(EXHAUSTIVE, lam=1.5, alpha=0.7, gamma=0.8, min_child_weight=4.0, max_step=0.7, max_depth=4)
     events = table(spark, (features, labels, is_test, weights))
@@ -94,7 +113,7 @@ def test_a_subsampled_model_does_not_depend_on_partitions_or_company(spark, samp
     settings = replace(EXHAUSTIVE, subsample=0.7, colsample_bytree=0.5, lam=1.0)
     (alone,) = train(table(spark, sample).coalesce(1), 3, settings, shard_rows=ONE_SHARD)
     *_, among_many, other_seed = train(table(spark, sample), 3, *[settings] * 17, replace(settings, seed=1))
-    assert among_many.forest(sample[0]) == pytest.approx(alone.forest(sample[0]), abs=1e-6)
+    assert nodes_of(among_many) == nodes_of(alone)
     assert not np.allclose(other_seed.forest(sample[0]), alone.forest(sample[0]))
 
 
@@ -108,7 +127,7 @@ def test_shards_are_even_although_one_partition_holds_most_events(spark):
 
 def test_each_round_sees_its_own_share_of_the_events():
     block = {"key": np.random.default_rng(0).integers(2**32, size=20_000, dtype=np.uint32), "weight": np.ones(20_000)}
-    first, second = (RoundTasks({}, {}, no).event_weights(block, BoostingSettings(subsample=0.9)) for no in (0, 1))
+    first, second = (Fit(BoostingSettings(subsample=0.9), ()).event_weights(block | {"fold": 0}, no) for no in (0, 1))
     assert (first.mean(), second.mean(), (first * second).mean()) == pytest.approx((0.9, 0.9, 0.81), abs=0.01)
 
 
@@ -130,19 +149,19 @@ def test_continuing_gives_what_training_in_one_go_gives(spark, sample):
 def test_training_survives_the_loss_of_all_cached_data_and_cleans_up(spark, sample, monkeypatch):
     settings = replace(EXHAUSTIVE, n_rounds=5, max_depth=2, subsample=0.8)
     (undisturbed,) = train(table(spark, sample), 3, settings, shard_rows=ONE_SHARD)
-    context, grow_round = spark.sparkContext, boosting.grow_round
+    context, sum_by_key = spark.sparkContext, shards.sum_by_key
 
-    def lose_caches_then_grow(*arguments):
+    def lose_caches_before_each_level(*arguments):
         for rdd_id in context._jsc.getPersistentRDDs():
             context._jsc.env().blockManager().master().removeRdd(rdd_id, True)
-        return grow_round(*arguments)
+        return sum_by_key(*arguments)
 
     monkeypatch.setattr(shards, "CHECKPOINT_EVERY", 2)
-    monkeypatch.setattr(boosting, "grow_round", lose_caches_then_grow)
+    monkeypatch.setattr(shards, "sum_by_key", lose_caches_before_each_level)
     checkpoints = Path(urlparse(context.getCheckpointDir()).path)
     before = set(checkpoints.iterdir())
     (disturbed,) = train(table(spark, sample), 3, settings)
-    assert disturbed.forest(sample[0]) == pytest.approx(undisturbed.forest(sample[0]), abs=1e-6)
+    assert nodes_of(disturbed) == nodes_of(undisturbed)
     assert set(checkpoints.iterdir()) <= before and not context._jsc.getPersistentRDDs()
 
 
@@ -152,9 +171,11 @@ def test_training_without_events_is_refused(spark, sample):
 
 
 def test_sums_by_key_are_whole_over_several_stages(spark):
-    pairs = [((key, shard_no), {"n": shard_no + 1}) for shard_no in range(7) for key in "ab"] + [(("a", 0), {"m": 5})]
-    summed = shards.sum_by_key(spark.sparkContext.parallelize(pairs, 7), n_shards=7, n_partitions=2, fan_in=2)
-    assert sorted(summed.collect()) == [("a", {"n": 28, "m": 5}), ("b", {"n": 28})]
+    parts = [shards.Part({(key, shard_no): {"n": shard_no + 1} for key in "ab"}) for shard_no in range(7)]
+    parts[0].sums["a", 0]["m"] = 5
+    summed = shards.sum_by_key(spark.sparkContext.parallelize(parts, 7), 7, 2, shards.add, fan_in=2).collect()
+    pairs = [pair for part in summed for pair in part.sums.items()]
+    assert len(summed) == 2 and sorted(pairs) == [(("a", 0), {"n": 28, "m": 5}), (("b", 0), {"n": 28})]
 
 
 def test_a_huge_outlier_goes_through_scaler_and_binning_without_squeezing_the_bins(spark):
@@ -162,7 +183,7 @@ def test_a_huge_outlier_goes_through_scaler_and_binning_without_squeezing_the_bi
         "id AS row_id", "IF(id = 0, 1e10, 100 + 30 * randn(4)) AS m_t", "0 AS label", "0 AS fold", "1D AS weight"
     )
     events = Dataset.standardise(events, fit_scaler(events, ["m_t"])).events
-    with binned_events(events, BoostingSettings()) as binned:
+    with binned_events(events, BoostingSettings(), shard_rows=(1, 20_000)) as binned:
         bins = np.concatenate([block["features"][0] for block in binned.blocks.collect()])
         assert binned.n_shards > 1
     assert np.bincount(bins) == pytest.approx(np.full(64, 40_000 / 64), rel=0.2)
@@ -174,3 +195,61 @@ def test_balanced_sides_weigh_the_same_in_the_fit(spark):
     balanced = boosting_events(Dataset(events, Scaler.identity([])), Config(balance_weights=True)).collect()
     signal, background = (sum(max(r.weight, 0) for r in balanced if bool(r.label) == side) for side in (False, True))
     assert signal == pytest.approx(background)
+
+
+def test_a_stopped_training_resumes_to_the_same_trees_without_repeating_a_round(spark, sample, out, monkeypatch):
+    settings = [replace(EXHAUSTIVE, n_rounds=n_rounds, subsample=0.8) for n_rounds in (1, 4)]
+    events, snapshots = table(spark, sample), Snapshots(CommitLog(spark, out))
+    unbroken, grow_round, grown = train(events, 3, *settings, shard_rows=ONE_SHARD), boosting.grow_round, []
+
+    def stop_once_in_the_third_round(pieces, current, binned):
+        grown.append(current.number)
+        if grown == [0, 1, 2]:
+            raise InterruptedError
+        return grow_round(pieces, current, binned)
+
+    monkeypatch.setattr(boosting, "grow_round", stop_once_in_the_third_round)
+    with pytest.raises(InterruptedError):
+        train(events, 3, *settings, shard_rows=ONE_SHARD, snapshots=snapshots)
+    for _ in range(2):
+        resumed = train(events, 3, *settings, snapshots=snapshots)
+        assert list(map(nodes_of, resumed)) == list(map(nodes_of, unbroken)) and grown == [0, 1, 2, 2, 3]
+        assert np.array(resumed[1].history) == pytest.approx(np.array(unbroken[1].history))
+
+
+def test_gaps_can_be_set_apart_and_follow_the_majority_where_none_was_seen(spark):
+    gaps = [None, np.nan, np.inf, -np.inf]
+    rows = [(no, [gaps[no % 4] if no < 20 else no % 2, float(no >= 90), None], 0, 0, 1.0) for no in range(100)]
+    rows = [(no, features, int(20 <= no < 90), *rest) for no, features, _, *rest in rows]
+    (result,) = train(small_table(spark, rows, SCHEMA), 2, EXHAUSTIVE, shard_rows=ONE_SHARD, inputs=(0, 1, 2))
+    margins = result.forest(np.array([[np.nan, 0, 0], [1e9, 0, 0], [-1e9, 0, 0], [0, np.nan, 0], [0, 1, np.nan]]))
+    assert (margins[:, 0] > 0).tolist() == [True, False, False, False, True]
+
+
+def test_packed_histograms_add_up_exactly_beyond_32_bits():
+    one = Histogram((2, 1, 3), np.array([0, 4]), np.array([[-(2**31) - 1, 7], [2**31, 2**55]]))
+    other = Histogram((2, 1, 3), np.array([4, 5]), np.array([[-7, -(2**50)], [1, 3]]))
+    summed = (one.packed() + other.packed()).unpacked()
+    assert summed.cells.tolist() == [0, 4, 5]
+    assert summed.sums.tolist() == [[-(2**31) - 1, 0, -(2**50)], [2**31, 2**55 + 1, 3]]
+
+
+def test_carried_leaves_are_those_of_the_tree_and_levels_take_under_half_of_dense_cells():
+    rng, n_events, fit = np.random.default_rng(0), 50_000, Fit(BoostingSettings(), tuple(range(10)))
+    bins = np.array([rng.integers(n_bins, size=n_events, dtype=np.uint8) for n_bins in [65] * 7 + [5] * 3])
+    label = (bins[:4].sum(axis=0) + rng.normal(0, 30, n_events) > 128).astype(np.int16)
+    key = rng.integers(2**32, size=n_events, dtype=np.uint32)
+    shard = {"features": bins, "label": label, "weight": np.ones(n_events), "key": key, "fold": 0 * label}
+    current, measured, grown, forks = Round({0: fit}, 0, 1, 2.0**-22), None, None, {(0, 0): None}
+    (lane,) = current.enter(0, [shard], [0], SimpleNamespace(value={0: []}))
+    for _ in range(fit.settings.max_depth):
+        measured = measure_level((shard, lane), measured, forks=forks, max_bins=64)
+        (packed,) = measured.sums.values()
+        assert len(pickle.dumps(packed)) < packed.shape[0] * packed.shape[1] * 64 * 16 / 2
+        if grown:
+            sapling, carried = grown[0, 0].sapling, measured.kept[0, 0]
+            walked = sapling.tree.leaves(bins, lambda values: values == 64)[lane.fits[0].rows]
+            assert np.array_equal(sapling.open_leaves[carried[carried >= 0]], walked[carried >= 0])
+            assert not np.isin(walked[carried < 0], sapling.open_leaves).any()
+        grown = current.grow(measured, grown)
+        forks = {(0, 0): grown[0, 0].forks}

@@ -5,13 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigsieve.config import ConfigError, NetSettings
-from sigsieve.learning import descent
+from sigsieve.learning import descent, shards
+from sigsieve.learning.averaging import Averaging, Consensus
 from sigsieve.learning.descent import train_in_batches, train_on_whole_split
 from sigsieve.models.arrays import log_softmax
 from sigsieve.models.classifier import Classifier
+from sigsieve.models.dropout import Dropout
 from sigsieve.models.nets import Net
 from sigsieve.operators.scaling import Scaler
 from sigsieve.operators.score_shapes import score_distances, score_profile
+from sigsieve.sources.commits import CommitLog
+from sigsieve.sources.snapshots import Snapshots
 from sigsieve.sources.tables import small_table
 
 SCHEMA = "row_id bigint, features array<double>, label int, split string, weight double"
@@ -83,16 +87,23 @@ def test_the_net_depends_on_neither_cores_nor_layout(spark, events, monkeypatch)
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         return train_in_batches(rows, Net.random([3, 8, 3], seed=0), replace(IN_TURNS, epochs=2))[-1].net.parameters
 
-    assert np.array_equal(trained(events.coalesce(1), 1), trained(events.repartition(7), 64))
+    in_one_task = trained(events.coalesce(1), 1)
+    assert all(np.array_equal(in_one_task, trained(events.repartition(7), cores)) for cores in (2, 64))
 
 
 @pytest.mark.parametrize(("n_rows", "n_steps"), [(400, 10), (1200, 30)])
 def test_an_epoch_uses_every_train_event_in_steps_that_grow_with_them(events, monkeypatch, n_rows, n_steps):
-    turns, average = [], descent._average
-    monkeypatch.setattr(descent, "_average", lambda sums: turns.append(sums) or average(sums))
+    turns, states, step = [], [], Averaging.step
+
+    def noted(averaging, state, reports):
+        turns.append(reports)
+        states.append(step(averaging, state, reports))
+        return states[-1]
+
+    monkeypatch.setattr(Averaging, "step", noted)
     train_in_batches(events.where(f"row_id < {n_rows}"), Net.random([3, 3], seed=0), replace(IN_TURNS, epochs=1))
     assert sum(turn["n_trained"] for turn in turns) == n_rows * 3 // 4
-    assert n_steps <= average(turns[-1]).n_steps <= n_steps + len(turns)
+    assert n_steps <= states[-1].adam.n_steps <= n_steps + len(turns)
 
 
 @pytest.mark.parametrize("weighting", ["class", "batch"])
@@ -109,3 +120,50 @@ def test_training_stops_when_patience_or_the_distance_limit_is_exceeded(events):
     net = Net.random([3, 8, 3], seed=0)
     assert len(train_in_batches(events, net, replace(QUICK, learning_rate=0.0, patience=2))) == 4
     assert len(train_in_batches(events, net, QUICK, distance_limit=0.0)) == 1
+
+
+def test_a_stopped_training_resumes_to_the_same_net_without_repeating_an_epoch(spark, events, out, monkeypatch):
+    net, settings = Net.random([3, 8, 3], 0, Dropout(0.2, alpha=True)), replace(IN_TURNS, epochs=4)
+    unbroken, snapshots = train_in_batches(events, net, settings), Snapshots(CommitLog(spark, out))
+    save, run_epoch, run = Snapshots.save, descent.Workers.run_epoch, []
+
+    def stop_in_the_third_epoch(snapshots, number, arrays):
+        if number == 2:
+            raise InterruptedError
+        save(snapshots, number, arrays)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Snapshots, "save", stop_in_the_third_epoch)
+        train_in_batches(events, net, settings, snapshots=snapshots)
+    monkeypatch.setattr(descent.Workers, "run_epoch", lambda *given: run.append(given[-1]) or run_epoch(*given))
+    for _ in range(2):
+        resumed = train_in_batches(events, net, settings, snapshots=snapshots)
+        assert run == [2, 3]
+        for got, wanted in zip(resumed, unbroken, strict=True):
+            assert np.array_equal(got.net.parameters, wanted.net.parameters) and got.test_loss == wanted.test_loss
+
+
+def descend_a_bowl(n_workers, momentum):
+    """Where 20 turns get on the way from 0 to 10 that every worker's steps point along."""
+    averaging, state = Averaging(n_workers, n_workers, momentum), Consensus.start(np.zeros(2, np.float32))
+    for _ in range(20):
+        local = state.adam
+        for _ in range(50):
+            local = local.step(local.parameters - 10, 1e-3)
+        state = averaging.step(state, averaging.report(state.adam, local, n_workers))
+    return state.adam.parameters
+
+
+def test_one_worker_takes_plain_adam_steps_and_many_gather_momentum():
+    plain = Consensus.start(np.zeros(2, np.float32)).adam
+    for _ in range(1000):
+        plain = plain.step(plain.parameters - 10, 1e-3)
+    assert descend_a_bowl(1, 0.9) == pytest.approx(plain.parameters, rel=1e-5)
+    assert all(descend_a_bowl(64, 0.9) > 3 * descend_a_bowl(64, 0.0))
+
+
+def test_a_diverged_worker_stops_the_training():
+    averaging, state = Averaging(2, 2, 0.9), Consensus.start(np.zeros(1, np.float32))
+    reports = (averaging.report(state.adam, state.adam.step(np.array([g]), 0.1), 1) for g in (1.0, np.nan))
+    with pytest.raises(ConfigError, match="diverged"):
+        averaging.step(state, shards.add(*reports))

@@ -1,11 +1,16 @@
+import inspect
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from sigsieve.config import ConfigError
+from sigsieve.examples import residual_net
 from sigsieve.models.arrays import log_softmax, softmax
 from sigsieve.models.classifier import Classifier, ModelError, scored_by_each
+from sigsieve.models.custom import UserNet
+from sigsieve.models.dropout import Dropout
 from sigsieve.models.nets import Net
 from sigsieve.models.trees import LEAF, NODE, Forest, Tree
 from sigsieve.operators.scaling import Scaler
@@ -47,10 +52,10 @@ def test_a_forest_gives_what_walking_each_tree_gives():
     assert forest(inputs) == pytest.approx(np.array(wanted))
 
 
-@pytest.mark.parametrize("n_outputs, dropout", [(3, 0.0), (1, 0.0), (3, 0.4)])
-def test_a_net_s_gradient_matches_finite_differences(n_outputs, dropout):
+@pytest.mark.parametrize("n_outputs, dropout, alpha", [(3, 0, False), (1, 0, False), (3, 0.4, False), (1, 0.3, True)])
+def test_a_net_s_gradient_matches_finite_differences(n_outputs, dropout, alpha):
     rng = np.random.default_rng(1)
-    net = Net((4, 6, 5, n_outputs), rng.normal(size=65 + 6 * n_outputs))
+    net = Net((4, 6, 5, n_outputs), rng.normal(size=65 + 6 * n_outputs), Dropout(dropout, alpha))
     inputs, labels, weights = rng.normal(size=(20, 4)), rng.integers(max(n_outputs, 2), size=20), rng.normal(size=20)
 
     def loss(parameters):
@@ -58,12 +63,64 @@ def test_a_net_s_gradient_matches_finite_differences(n_outputs, dropout):
         values, masks = inputs, np.random.default_rng(7)
         for layer_weights, bias in hidden:
             values = np.maximum(values @ layer_weights.T + bias, 0)
-            values = values * (masks.random(values.shape, np.float32) >= dropout) / (1 - dropout)
+            kept, q, floor = masks.random(values.shape, np.float32) >= dropout, 1 - dropout, -1.050701 * 1.6732632
+            corrected = (np.where(kept, values, floor) - dropout * floor) / np.sqrt(q + floor**2 * q * dropout)
+            values = corrected if alpha else values * kept / q
         return -weights @ log_softmax(values @ last_weights.T + last_bias)[np.arange(20), labels]
 
     steps = 1e-6 * np.eye(len(net.parameters))
     wanted = [(loss(net.parameters + step) - loss(net.parameters - step)) / 2e-6 for step in steps]
-    assert net.gradient(inputs, labels, weights, dropout, np.random.default_rng(7)) == pytest.approx(wanted, abs=1e-5)
+    assert net.gradient(inputs, labels, weights, np.random.default_rng(7)) == pytest.approx(wanted, abs=1e-5)
+
+
+@pytest.mark.parametrize("rate", [0.1, 0.3, 0.6])
+def test_alpha_dropout_keeps_mean_and_variance_and_only_while_training(rate):
+    values = np.random.default_rng(0).normal(size=400_000)
+    dropped = Dropout(rate, alpha=True)(values, np.random.default_rng(1))
+    assert (dropped.mean(), dropped.var()) == pytest.approx((0, 1), abs=0.01)
+    assert np.unique(dropped, return_counts=True)[1].max() / len(values) == pytest.approx(rate, abs=0.01)
+    assert Dropout(rate)(values, np.random.default_rng(1)).var() > 1.1
+    assert Dropout(rate, alpha=True)(values, None) is values
+
+
+EVERY_OPERATION = """
+import numpy as np
+
+def initial_parameters(n_inputs, n_outputs, rng):
+    return {"a": rng.normal(size=(n_inputs, 5)), "b": rng.normal(size=(5, n_outputs)), "gain": 0.7, "unused": [1.0]}
+
+def margins(parameters, inputs, rng=None):
+    x = inputs @ parameters["a"]
+    x -= x.mean(axis=1, keepdims=True)
+    x = x / np.sqrt((x**2).sum(1, keepdims=True))
+    x = np.where(x > 0.1, np.log(1 + np.exp(-x)), np.tanh(x * parameters["gain"])) + np.maximum(abs(x), 0.3)
+    return (x * x.sum(0)) @ parameters["b"]
+"""
+
+
+@pytest.mark.parametrize("source", [inspect.getsource(residual_net).replace("6, 140", "3, 4"), EVERY_OPERATION])
+def test_a_user_s_net_gets_the_gradient_of_finite_differences(source):
+    rng, net = np.random.default_rng(1), UserNet.random(source, 4, 3, seed=0)
+    net = net.with_parameters(net.parameters + rng.normal(0, 0.1, len(net.parameters)))
+    inputs, labels, weights, defined = rng.normal(size=(20, 4)), rng.integers(3, size=20), rng.normal(size=20), {}
+    exec(source, defined)
+
+    def loss(parameters):
+        margins = defined["margins"](net.with_parameters(parameters).model.parameters, inputs, np.random.default_rng(7))
+        return -weights @ log_softmax(margins)[np.arange(20), labels]
+
+    steps = 1e-6 * np.eye(len(net.parameters))
+    wanted = [(loss(net.parameters + step) - loss(net.parameters - step)) / 2e-6 for step in steps]
+    assert net.gradient(inputs, labels, weights, np.random.default_rng(7)) == pytest.approx(wanted, abs=1e-5)
+
+
+@pytest.mark.parametrize(
+    "old, new, problem",
+    [("tanh", "sin", "use of sin"), ("def margins", "def other", "define margins"), ("5, n_outputs", "5, 2", "give 3")],
+)
+def test_a_user_s_net_that_cannot_be_trained_is_refused(old, new, problem):
+    with pytest.raises(ConfigError, match=problem):
+        UserNet.random(EVERY_OPERATION.replace(old, new), 4, 3, seed=0)
 
 
 def test_softmax_takes_huge_margins_and_a_lone_one():

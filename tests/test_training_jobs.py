@@ -1,5 +1,6 @@
 """Training jobs are held to their accuracy on events that they haven't seen, and to what they leave behind."""
 
+import inspect
 import json
 import math
 from collections import Counter
@@ -9,15 +10,21 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from sigsieve.config import DEFAULT_CONFIG, BoostingSettings, Config, ConfigError, NetSettings
+from sigsieve.config import DEFAULT_CONFIG, FEATURES, BoostingSettings, Config, ConfigError, NetSettings
+from sigsieve.examples import residual_net
+from sigsieve.models.arrays import log_softmax
 from sigsieve.models.classifier import ModelError
 from sigsieve.plans import boosted_training, comparison, model_reports, net_training, populations
 from sigsieve.sources.events import read_events
 from sigsieve.sources.model_store import load_model
+from sigsieve.sources.snapshots import Snapshots
 from tests import awkward
 from tests.helpers import (
+    INF,
+    NAN,
     assert_rows,
     assert_separates_classes,
+    collision,
     data_folder,
     fitness_of,
     only_run,
@@ -235,3 +242,83 @@ def test_a_fine_tuned_net_starts_at_the_stored_net_s_loss_and_is_saved(spark, ti
         scored = read_events(spark, tiny).withColumn("probs", load_model(spark, tiny, model).probabilities())
         losses = dict(scored.selectExpr("split", "-ln(probs[label]) AS loss").groupBy("split").avg("loss").collect())
         assert losses == pytest.approx({"train": step.train_loss, "test": step.test_loss}, rel=1e-10)
+
+
+def test_64_workers_learn_although_each_has_few_events(spark, small, out):
+    rows = net_training.train_net_multiclass(spark, small, out, Config(net=NetSettings(workers=64))).collect()
+    assert_separates_classes(rows)
+    assert json.loads((only_run(out) / "config.json").read_text())["net"]["workers"] == 64
+
+
+def test_trees_learn_that_a_class_lacks_a_feature(spark, small, tmp_path, out):
+    samples = {row["sample_name"] for row in read_records(f"{small}/sample_registry.parquet") if row["label"] == 2}
+    records = read_records(f"{small}/collisions.parquet")
+    for record in records:
+        record["etab1"] = NAN if record["sample_name"] in samples else record["row_id"] % 7
+    data_dir = data_folder(tmp_path / "data", small, collisions=records)
+    rows = boosted_training.train_on_incomplete_events(spark, data_dir, out).collect()
+    assert_separates_classes(rows)
+    tested = [row for row in rows if row.split == "test"]
+    assert pairwise_auc([row.label == 2 for row in tested], [row.probs[2] for row in tested]) >= 0.97
+    assert len(rows) > read_events(spark, small).count() and all(row.n_missing for row in rows if row.label == 2)
+    assert names_in(only_run(out)) >= MODEL_FILES and recorded(out, "test_error")
+
+
+def test_all_gaps_are_alike_and_only_factors_and_the_region_s_features_are_needed(spark, tiny, tmp_path):
+    def trained(name, *gaps):
+        gap, other = gaps
+        events = [collision(no, sample_name="W", etab1=gaps[no % 2], phij3=gap) for no in range(10)]
+        events += [collision(no, phij3=other, ptj3=-99.0) for no in range(10, 20)]
+        events += [collision(20, etmiss=gap), collision(21, etmiss=other), collision(22, jvtsf=gap)]
+        data_dir, out = data_folder(tmp_path / name, tiny, collisions=events), str(tmp_path / name / "out")
+        rows = sorted(boosted_training.train_on_incomplete_events(spark, data_dir, out, BRIEF).collect())
+        return rows, load_model(spark, data_dir, str(only_run(out))).scaler.select(["etab1", "phij3"])
+
+    rows, scaler = trained("first", None, NAN)
+    assert (rows, scaler) == trained("second", INF, -INF)
+    assert [row.n_missing for row in rows] == [2] * 10 + [1] * 10
+    assert scaler.means + scaler.scales == pytest.approx((214.5, 0, np.std(range(10)), 1))
+    with pytest.raises(ConfigError, match="incomplete"):
+        net_training.train_net_binary(spark, tiny, config=Config(keep_incomplete=True))
+
+
+def test_the_layers_of_the_example_net_give_its_loss_and_separate_the_classes(spark, small, out):
+    layers = sorted(net_training.train_user_net(spark, small, out).collect())
+    events = read_events(spark, small).toPandas()
+    is_test, raw = (events["split"] == "test").to_numpy(), events[list(FEATURES)].to_numpy()
+    x, labels = ((raw - raw.mean(axis=0)) / raw.std(axis=0))[is_test], events["label"].to_numpy()[is_test]
+    for layer in layers[:6]:
+        z = x @ np.transpose(layer.weights) + layer.bias
+        x = np.where(z < 0, z * layer.slopes, z) + (x if layer.layer_no else 0)
+        assert len(layer.slopes) == 140 and 0.25 not in layer.slopes
+    log_probs = log_softmax(x @ np.transpose(layers[6].weights) + layers[6].bias)
+    assert layers[-1][3:] == ([], sum(~is_test), pytest.approx(-log_probs[np.arange(len(labels)), labels].mean(), 1e-9))
+    areas = [pairwise_auc(labels == class_no, values) for class_no, values in enumerate(log_probs.T)]
+    assert areas[0] >= 0.85 and np.mean(areas) >= 0.78
+    assert names_in(only_run(out)) >= {"model.py", "parameters.npz"} and len(recorded(out, "test_loss")) == 30
+
+
+def test_a_job_resumes_only_with_the_same_source_and_events(spark, tiny, tmp_path, out, monkeypatch):
+    source, saved, save = tmp_path / "mine.py", [], Snapshots.save
+    source.write_text(inspect.getsource(residual_net).replace("6, 140", "2, 8"))
+
+    def stop_once(snapshots, number, arrays):
+        saved.append(number)
+        if saved == [0, 1]:
+            raise InterruptedError
+        save(snapshots, number, arrays)
+
+    def epochs_trained(data_dir):
+        before = len(saved)
+        layers = net_training.train_user_net(spark, data_dir, out, Config(net=NetSettings(epochs=2)), str(source))
+        return saved[before:], layers.count()
+
+    monkeypatch.setattr(Snapshots, "save", stop_once)
+    monkeypatch.setattr(net_training, "write_report", lambda *_: None)
+    with pytest.raises(InterruptedError):
+        epochs_trained(tiny)
+    assert epochs_trained(tiny) == ([1], 3)
+    changed = [record | {"etab1": record["row_id"] % 7} for record in read_records(f"{tiny}/collisions.parquet")]
+    assert epochs_trained(data_folder(tmp_path / "data", tiny, collisions=changed)) == ([0, 1], 3)
+    source.write_text(source.read_text().replace("2, 8", "1, 8"))
+    assert epochs_trained(tiny) == ([0, 1], 2)
