@@ -131,7 +131,9 @@ def fit_net(run: RunFolder, dataset: Dataset, config: Config, own: UserNet | Non
     snapshots = progress(run, dataset, config, Net.kind, [own.source.encode()] if own else [])
     epochs = train_in_batches(events, net, settings, [weight or 0.0 for weight in class_weights], limit, snapshots)
     record_losses(run, epochs, settings.learning_rate)
-    model = run.save_trained(epochs[-1].net.model if own else epochs[-1].net, dataset.scaler, config)
+    # Nets are trained in single precision, but score in double.
+    trained = net.with_parameters(epochs[-1].net.parameters.astype(float))
+    model = run.save_trained(trained.model if own else trained, dataset.scaler, config)
     return TrainedNet(model, epochs, class_weights, limit)
 
 
