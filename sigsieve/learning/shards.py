@@ -76,12 +76,17 @@ def cached_blocks(
         blocks.unpersist()
 
 
+def only(rdd: RDD, partition_numbers: Iterable[int]) -> RDD:
+    """Just these partitions, so that no task is started for the others."""
+    jvm = rdd.context._jvm
+    wanted = jvm.PythonUtils.toSeq(list(partition_numbers)).toSet()
+    pruned = getattr(jvm, "org.apache.spark.rdd.PartitionPruningRDD").create(rdd._jrdd.rdd(), wanted)
+    return RDD(pruned.toJavaRDD(), rdd.context, rdd._jrdd_deserializer)
+
+
 def in_tasks(blocks: RDD[Block], shard_numbers: range) -> RDD[Block]:
     """Just these shards of the cached `blocks`, whole, in no more partitions than there are cores."""
-    context = blocks.context
-    wanted = context._jvm.PythonUtils.toSeq(list(shard_numbers)).toSet()
-    pruned = context._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(blocks._jrdd.rdd(), wanted)
-    return RDD(pruned.toJavaRDD(), context, blocks._jrdd_deserializer).coalesce(context.defaultParallelism)
+    return only(blocks, shard_numbers).coalesce(blocks.context.defaultParallelism)
 
 
 def _pack(batches: Iterable[pa.RecordBatch], convert: Callable[[Block], Block]) -> Iterator[pa.RecordBatch]:
