@@ -67,17 +67,15 @@ def _score_trees(
     def score(events: DataFrame) -> Iterable[DataFrame]:
         return application.scored_trees(events.where(in_tree(tree)), model, due, keep_as)
 
+    def report() -> None:
+        append_problem_files(status.where("damaged"), run.output_dir)
+        log.info("trees by status for model %s: %s", model.name, dict(status.groupBy("status").count().collect()))
+
     manifest, status = source.manifest, judged()
-    due = status.where("status = 'score'").select(*TREE_KEY)
-    scored, _ = concurrently(
-        run.spark,
-        lambda: source.copy(by_tree(table_path(run.path, "scored_collisions")), score, due),
-        lambda: append_problem_files(status.where("damaged"), run.output_dir),
-    )
+    due, sink = status.where("status = 'score'").select(*TREE_KEY), by_tree(table_path(run.path, "scored_collisions"))
+    scored, _ = concurrently(run.spark, partial(source.copy, sink, score, due), report)
     # Damage that came to light on the way may have left trees with fewer events, or none.
-    status = run.store("tree_status", status if source.manifest is manifest else judged())
-    log.info("trees by status for model %s: %s", model.name, dict(status.groupBy("status").count().collect()))
-    return status, scored
+    return run.store("tree_status", status if source.manifest is manifest else judged()), scored
 
 
 def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, model: str, tree: str) -> DataFrame:
