@@ -76,6 +76,21 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     return (batch[rows] for batch in releasing(batches) for rows in text_slices(batch["text"], max_bytes))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches, with neighbours joined as long as they stay within `max_bytes`."""
+    waiting = []
+    for batch in batches:
+        if waiting and sum(part.nbytes for part in [*waiting, batch]) > max_bytes:
+            joined, waiting = pa.concat_batches(waiting), []
+            yield joined
+        if batch.nbytes > max_bytes:
+            yield batch
+        else:
+            waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_slices(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """`compute(texts)`, worked out a bounded slice at a time."""
     results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])

@@ -25,6 +25,7 @@ SCHEMAS = {
 }
 BROADCAST_BYTES = 32 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -49,6 +50,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def bound_batches(spark: SparkSession, n_bytes: int = 2 << 20) -> None:
+    """Have the session send rows to Python in batches of about `n_bytes`, unless it has been given a bound of its own.
+
+    By default a batch has 10,000 texts, or up to 64 MB. The JVM holds it twice outside its heap, in buffers that linger
+    until a garbage collection finds them, so executors that run many Python tasks grow and grow.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, n_bytes)
+
+
 def in_sections(rows: DataFrame, *order: Column | str) -> DataFrame:
     """`rows` with a `section` that never falls along `order`, and in each of which they are few enough for a task."""
     return checkpointed(rows.repartitionByRange(*order).withColumn("section", F.spark_partition_id()))

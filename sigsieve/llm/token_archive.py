@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.arrays import offsets_of, release_memory, releasing, sliced
+from sigsieve.llm.arrays import gathered, offsets_of, release_memory, releasing, sliced
 from sigsieve.llm.range_coder import decode_block, encode_block, ids_checksum
 from sigsieve.llm.tables import broadcast_if_small
-from sigsieve.llm.tokenizing import shared_tokenizer
+from sigsieve.llm.tokenizing import SharedTokenizer
 from sigsieve.runtime import ship_library
 
 _BLOCKS = "shard int, shard_offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
@@ -48,17 +48,17 @@ def write_token_archive(
     require(block_text_bytes > 0, "block_text_bytes must be positive")
     spark = docs.sparkSession
     ship_library(spark)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast(SharedTokenizer(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def coded(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-        ids, offsets = shared_tokenizer(definition.value).encode(texts)
+        ids, offsets = shared.value.tokenizer.encode(texts)
         ids = np.insert(ids, offsets[1:], end_id)
         release_memory()
         return encode_block(ids), np.diff(offsets) + 1
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in sliced(batches, block_text_bytes):
+        for batch in sliced(gathered(batches, block_text_bytes), block_text_bytes):
             block, lengths = coded(batch["text"])
             yield pa.record_batch(
                 {

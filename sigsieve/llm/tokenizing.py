@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -78,10 +79,19 @@ class BatchTokenizer:
         return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
 
 
-@lru_cache(maxsize=1)
-def shared_tokenizer(definition: str) -> BatchTokenizer:
-    """One tokenizer for all the tasks that a Python worker runs, so that they share what it remembers."""
-    return BatchTokenizer(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer's definition, to be broadcast.
+
+    A Python worker keeps a broadcast for as long as its tasks use it. So a stage's tasks share one tokenizer with what
+    it remembers, and it is freed when the worker turns to other work.
+    """
+
+    definition: str
+
+    @cached_property
+    def tokenizer(self) -> BatchTokenizer:
+        return BatchTokenizer(self.definition)
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
