@@ -1,7 +1,8 @@
 """From raw documents to a token archive: filter by language, drop near copies and benchmark leaks, mix, and encode.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns that they were given.
+columns that they were given, whatever their names, and give an empty table for an empty one. Texts are never cut: each
+is held whole by one task at a time, and its work grows in proportion to its length.
 """
 
 from __future__ import annotations
@@ -16,35 +17,54 @@ from sigsieve.llm.language import fit_language_model, keep_identified
 from sigsieve.llm.lattice import Vocabulary
 from sigsieve.llm.mixing import mixed_documents, plan_mix
 from sigsieve.llm.segments import Similarity
-from sigsieve.llm.tables import read_documents, read_table, tokenizer_file
+from sigsieve.llm.tables import bound_batches, read_documents, read_table, tokenizer_file
 from sigsieve.llm.token_archive import read_token_archive, write_token_archive
 from sigsieve.runtime import output_folder
 from sigsieve.sources.tables import store_table
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in the corpus's labelled languages, and more likely than not in one."""
+    """Keep the documents that are mostly in the corpus's labelled languages, and more likely than not in one.
+
+    Null and empty texts go, as do those tied between languages. A null `lang` teaches nothing, but its text is judged
+    like any other. Repeated rows stay or go together.
+    """
+    bound_batches(spark)
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(jobs.LANGUAGE_VOCABULARY))
     return keep_identified(docs, fit_language_model(docs, vocabulary), min_score=0.5, min_coverage=0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of documents linked by sharing 80% of their 5-word shingles."""
+    """Keep the smallest doc_id of each group of documents linked by sharing 80% of their 5-word shingles.
+
+    Null and empty texts are linked with nothing, and stay. Rows that share the smallest doc_id all stay.
+    """
+    bound_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    Null and empty texts stay, as do rows without a doc_id. Rows that share a doc_id go together if any of them does.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, under their own doc_id, so that each source comes near its target."""
+    """Leave out or repeat whole documents, under their own doc_id, so that each source comes near its target.
+
+    Null and empty texts have no words, and are left out. A null source is a source, and repeated rows are one document.
+    """
     return mixed_documents(docs, plan_mix(docs, jobs.RECIPE))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token archive to the shared folder, and list its documents along with its path, `archive`."""
+    """Write a token archive to the shared folder, and list its documents along with its path, `archive`.
+
+    A null or empty text is the end id alone. Every row is written: equal ids in the order of their texts, nulls last.
+    """
+    bound_batches(spark)
     path = f"{output_folder(spark)}/tokens"
     write_token_archive(docs, path, tokenizer_file(jobs.TOKENIZER))
     return read_token_archive(spark, path, with_ids=False).withColumn("archive", F.lit(path))
