@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -5,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from sigsieve.llm import jobs
+from sigsieve.llm.mixing import plan_mix
 from sigsieve.llm.token_archive import read_token_archive
 from tests.helpers import read_records
 from tests.llm.corpus import with_clutter
@@ -36,3 +39,23 @@ def test_stages_take_empty_tables_with_extra_columns(spark, tiny, name, stage):
     docs = with_clutter(spark.read.parquet(f"{tiny}/documents.parquet").where("doc_id < 0"), "score", "size", "start")
     result = stage(spark, docs, tiny)
     assert result.collect() == [] and (name == "tokens" or result.columns == docs.columns)
+
+
+def test_repeated_rows_a_very_long_text_nulls_and_clutter_go_through_all_stages(spark, tiny, tmp_path, out):
+    records = read_records(f"{tiny}/documents.parquet")
+    words = " ".join(row["text"] for row in records if row["lang"] == records[0]["lang"]).split()
+    # Made up for the test: a text of 100,000 words, without language or source.
+    long = {"doc_id": 1000, "text": " ".join(random.Random(0).choices(words, k=100_000))}
+    clutter = dict.fromkeys(["score", "size", "row_key", "copies", "start", "id", "section", "name"], "clutter")
+    rows = [row | clutter for row in [*records, *records[::2] * 4, long, long]]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    (tmp_path / "benchmark.parquet").symlink_to(f"{tiny}/benchmark.parquet")
+
+    listed = corpus_pipeline.run(spark, str(tmp_path), out).collect()
+    clean, mixed = (read_records(f"{out}/{name}.parquet") for name in ("decontamination", "mixing"))
+    sizes = {row["doc_id"]: len(row["text"].split()) for row in clean}
+    assert sizes[1000] == 100_000 and len(clean) > 2 * len(sizes) and all(row | clutter == row for row in mixed)
+    assert max(Counter(row.doc_id for row in listed).values()) == 2 and len(listed) == len(mixed)
+    plan = plan_mix(spark.read.parquet(f"{out}/decontamination.parquet"), jobs.RECIPE).documents
+    for source, target, longest in plan.groupBy("source", "target").max("size").collect():
+        assert abs(sum(sizes[row["doc_id"]] for row in mixed if row["source"] == source) - target) <= 2 * longest
