@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sigsieve.config import require
 from sigsieve.llm.arrays import runs
 from sigsieve.llm.expressions import let, once, or_empty
-from sigsieve.runtime import ship_library
+from sigsieve.runtime import settle_worker, ship_library
 from sigsieve.session import sibling
 from sigsieve.sources import files
 from sigsieve.sources.commits import CommitLog
@@ -207,6 +207,7 @@ def _thinned(batches: Iterable[pd.DataFrame], duplicate: int) -> Iterator[pd.Dat
 
     Beaten claims are duplicates for good. They go on as a count per counter, under a key that varies by batch.
     """
+    settle_worker()
     for batch in filter(len, batches):
         holders, beaten = _contest(batch)
         yield holders.groupby(["high", "low", "doc_id", *_CELL], as_index=False).sum()
