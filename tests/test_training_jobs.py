@@ -228,8 +228,10 @@ def test_net_stops_at_the_first_overtrained_epoch(spark, tiny):
     assert not any(row.stopped for row in epochs[:-1]) and (epochs[-1].stopped or len(epochs) == 30)
 
 
-def test_net_with_an_area_per_epoch(spark, small):
-    epochs = sorted(net_training.train_net_epoch_auc(spark, small).collect())
+@pytest.mark.parametrize("workers", [None, 64])
+def test_net_with_an_area_per_epoch(spark, small, workers):
+    config = Config(net=replace(net_training.SMALL_BATCHES.net, workers=workers))
+    epochs = sorted(net_training.train_net_epoch_auc(spark, small, config=config).collect())
     assert [row.epoch for row in epochs] == list(range(10))
     assert epochs[0].n_train + epochs[0].n_test == read_events(spark, small).count()
     assert epochs[-1].macro_auc >= 0.78 and epochs[-1].train_loss < epochs[0].train_loss
