@@ -11,7 +11,6 @@ Texts are read once and never shuffled; only digests and masks travel.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
