@@ -21,7 +21,7 @@ _DOWN, _UP = 1 - 1e-12, 1 + 1e-12
 class _Node(NamedTuple):
     """Split point `j` and the entries below it lie between `low[i, j]` and `high[i, j]` from split point `i`."""
 
-    splits: list[int]
+    splits: np.ndarray
     low: np.ndarray
     high: np.ndarray
     children: dict[int, _Node]
@@ -35,7 +35,7 @@ class Nearest(NamedTuple):
     n_measured: np.ndarray
 
 
-def _squared_distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
+def _squared_distances(points: np.ndarray, point: np.ndarray | int) -> np.ndarray:
     gaps = points - point
     return np.einsum("ij,ij->i", gaps, gaps)
 
@@ -43,8 +43,10 @@ def _squared_distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
 class Gnat:
     """An index of the rows of `entries`: at least one, of integers whose squared distances fit 64 bits."""
 
-    def __init__(self, entries: np.ndarray, degree: int = 8):
+    def __init__(self, entries: np.ndarray, degree: int = 12):
         self._entries, self._degree = entries, degree
+        # Times a query's components, its squared length and 1, a row of these gives their squared distance.
+        self._terms = np.column_stack([-2 * entries, np.ones(len(entries), np.int64), _squared_distances(entries, 0)])
         # Of equal entries only the first can ever be chosen.
         first_of = {entry.tobytes(): index for index, entry in reversed(list(enumerate(entries)))}
         self._root = self._node(np.array(sorted(first_of.values())))
@@ -56,44 +58,43 @@ class Gnat:
         while len(chosen) < min(self._degree, len(members)):
             chosen.append(np.min(apart, axis=0).argmax())
             apart.append(_squared_distances(points, points[chosen[-1]]))
+        # In ascending order, so that the first of equally near split points is that with the lowest index.
+        chosen, apart = np.sort(chosen), np.array(apart)[np.argsort(chosen)]
         owner, distances = np.argmin(apart, axis=0), np.sqrt(apart)
         regions = [distances[:, owner == number] for number in range(len(chosen))]
         low = np.column_stack([region.min(axis=1) for region in regions]) * _DOWN
         high = np.column_stack([region.max(axis=1) for region in regions]) * _UP
         owner[chosen] = -1
         children = {number: self._node(members[owner == number]) for number in np.unique(owner[owner >= 0]).tolist()}
-        return _Node(members[chosen].tolist(), low, high, children)
+        return _Node(members[chosen], low, high, children)
 
     def nearest(self, queries: np.ndarray) -> Nearest:
         """The nearest entry for each row of `queries`; of equally near ones, that with the lowest index."""
         found = Nearest(*(np.full(len(queries), first) for first in (-1, np.iinfo(np.int64).max, 0)))
-        self._visit(self._root, queries, np.arange(len(queries)), found)
+        terms = np.column_stack([queries, _squared_distances(queries, 0), np.ones(len(queries), np.int64)])
+        # Doubles multiply much faster, and are exact for integers this small. Larger ones may wrap around on the way.
+        fits_doubles = max(terms.max(initial=0), self._terms.max()) < 2**50
+        self._visit(self._root, terms.astype(np.float64) if fits_doubles else terms, np.arange(len(queries)), found)
         return found
 
     def _visit(self, node: _Node, queries: np.ndarray, rows: np.ndarray, found: Nearest) -> None:
         """Take the given rows through a subtree together, improving what is `found` for them."""
-
-        def within_reach(number: int) -> np.ndarray:
-            return at_least[:, number] <= np.sqrt(found.squared[rows]) * _UP
-
-        points, shape = queries[rows], (len(rows), len(node.splits))
-        at_least, measured = np.zeros(shape), np.full(shape, np.inf)
-        for number, entry in enumerate(node.splits):
-            asking = np.flatnonzero(within_reach(number))
-            squared, own = _squared_distances(points[asking], self._entries[entry]), rows[asking]
-            best = found.squared[own]
-            wins = (squared < best) | ((squared == best) & (entry < found.index[own]))
-            found.index[own[wins]], found.squared[own[wins]] = entry, squared[wins]
-            found.n_measured[own] += 1
-
-            measured[asking, number] = np.sqrt(squared)
-            distance = measured[asking, number, None]
-            beyond = np.maximum(node.low[number] - distance * _UP, distance * _DOWN - node.high[number])
-            at_least[asking] = np.maximum(at_least[asking], beyond)
-
+        squared = self._terms[node.splits].astype(queries.dtype) @ queries.take(rows, axis=0).T
+        closest, least, best = squared.argmin(axis=0), squared.min(axis=0), found.squared[rows]
+        wins = (least < best) | ((least == best) & (node.splits[closest] < found.index[rows]))
+        found.index[rows[wins]], found.squared[rows[wins]] = node.splits[closest[wins]], least[wins]
+        found.n_measured[rows] += len(squared)
+        if not node.children:
+            return
+
+        distances = np.sqrt(squared)
+        below, above, at_least = distances * _DOWN, distances * _UP, {}
+        for number in node.children:
+            low, high = node.low[:, number, None], node.high[:, number, None]
+            at_least[number] = np.maximum((low - above).max(axis=0), (below - high).max(axis=0))
         # The child of a query's nearest split point comes first, since it is likeliest to rule the others out.
-        closest = measured.argmin(axis=1)
         for is_closest in (True, False):
             for number, child in node.children.items():
-                if len(entering := rows[((closest == number) == is_closest) & within_reach(number)]):
+                within_reach = at_least[number] <= np.sqrt(found.squared[rows]) * _UP
+                if len(entering := rows[((closest == number) == is_closest) & within_reach]):
                     self._visit(child, queries, entering, found)

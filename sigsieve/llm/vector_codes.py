@@ -23,7 +23,7 @@ from sigsieve.config import require
 from sigsieve.llm.arrays import binaries, flat_bytes, releasing, spans
 from sigsieve.llm.gnat import Gnat
 from sigsieve.models.arrays import to_lists
-from sigsieve.runtime import ship_library
+from sigsieve.runtime import settle_worker, ship_library
 
 # Components that a task works on at a time.
 _COMPONENTS_AT_ONCE = 1 << 20
@@ -91,6 +91,7 @@ class Codebooks:
 
     def sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task's sums of the components that go to each entry, with the count of their parts as one more position."""
+        settle_worker()
         sums = np.zeros(np.add(self.entries.shape, (0, 0, 1)), np.int64)
         for batch in releasing(batches):
             for parts, indexes, _ in self._assigned(batch["embedding"]):
