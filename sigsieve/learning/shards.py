@@ -26,7 +26,7 @@ from sigsieve.models.arrays import to_matrix
 from sigsieve.runtime import shared_folder, ship_library
 from sigsieve.sources import files
 
-# The arrays "features", "label", "weight" and "key", which is random, for some events of the one "fold".
+# The arrays "features", "label", "weight" and "key", which is random, for some events, and their "fold".
 Block = dict[str, np.ndarray]
 # Named statistics that add up over blocks.
 Sums = dict[str | int, np.ndarray]

@@ -19,8 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets larger methods, which plans over many columns can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Over TCP, every Python task waits some 40 ms for an acknowledgement, and trainings run thousands in a row.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
