@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -27,6 +28,31 @@ def test_chunks_show_every_window_of_a_text_to_the_filters():
         assert all(chunk in text for chunk in shown)
 
 
+def plain_probability(net, text):
+    """The net's forward pass, one number at a time."""
+    settings, weights = net.settings, Weights(*(values.tolist() for values in net.weights))
+    size, width, data = settings.chunk_bytes, settings.filter_width, list((text or "").encode())
+    data += [256] * (size - len(data))
+    traits = []
+    for start in [*range(0, len(data) - size, size - settings.overlap), len(data) - size]:
+        places = range(start, start + size - width + 1)
+        windows = [[row[byte] for row in weights.embedding for byte in data[at : at + width]] for at in places]
+        tops = [max(math.sumprod(taps, window) for window in windows) for taps in weights.filters]
+        pooled = [top + bias for top, bias in zip(tops, weights.filter_bias)]
+        units = zip(zip(*weights.hidden), weights.hidden_bias)
+        traits.append([math.tanh(math.sumprod(pooled, column) + bias) for column, bias in units])
+    summary = [max(trait) for trait in zip(*traits)] + [sum(trait) / len(trait) for trait in zip(*traits)]
+    return 1 / (1 + math.exp(-math.sumprod(summary, weights.output) - weights.output_bias[0]))
+
+
+def test_probabilities_equal_those_of_a_plain_forward_pass():
+    texts = [None, "", "é", prose(2, 400), "日本語" * 40, *(prose(3, 40)[:length] for length in (31, 32, 33, 60, 61))]
+    random, shapes = np.random.default_rng(1), [values.shape for values in ByteNet.untrained(SMALL_NET).weights]
+    net = ByteNet(SMALL_NET, Weights(*(0.3 * random.normal(size=shape) for shape in shapes)))
+    wanted = [plain_probability(net, text) for text in texts]
+    assert net.probabilities(pa.array(texts)) == pytest.approx(wanted, rel=1e-9)
+
+
 def test_gradients_match_finite_differences():
     texts, labels = pa.array([prose(0, 30), "short", prose(1, 9)]), np.array([1, 0, 1])
     random, shapes = np.random.default_rng(0), [values.shape for values in ByteNet.untrained(SMALL_NET).weights]
