@@ -104,7 +104,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, by inner product, for every twentieth vec_id."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 

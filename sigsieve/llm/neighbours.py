@@ -1,20 +1,36 @@
-"""Approximate nearest neighbours by inner product, over shards that are each indexed by `stable_hashing`."""
+"""Approximate nearest neighbours by inner product: a join of the queries' probes to the buckets of shared hash tables.
+
+The join's key is the cell, a set of neighbouring buckets, so that a query travels once for all that it probes there. A
+vector travels once per table and wave, however many queries there are. Each wave of probes leaves a query with a floor,
+the score of its last neighbour so far. That tells which bands of norms the next can skip, and how far it has to probe
+in the others.
+"""
 
 from __future__ import annotations
 
 import math
+import sys
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsieve.config import require
-from sigsieve.llm.stable_hashing import Hashing, ShardIndex
-from sigsieve.runtime import ship_library
+from sigsieve.llm import bucket_search
+from sigsieve.llm.bucket_search import Bands
+from sigsieve.llm.stable_hashing import Band, Hashing, Wave, directions_and_norms
+from sigsieve.llm.tables import broadcast_if_small
+from sigsieve.runtime import checkpointed, ship_library
+from sigsieve.sources.tables import small_table
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The norms within a band differ by less than this factor.
+BAND_RATIO = 1.5
+_CELL = ["table", "cell"]
+_HOT_CELL_BYTES = 64
+_MOST_TASKS = 100_000
 
 
 def nearest_neighbours(
@@ -22,61 +38,114 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     hashing: Hashing = Hashing(),
-    shard_rows: int = 32_768,
-    block_rows: int = 8_192,
+    cell_rows: int = 16_384,
+    sample_queries: int = 32,
+    n_scored: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: query_id, rank from 1, vec_id, and score, their exact inner product.
 
-    Both tables have vec_id and embedding, and a query never finds its own id. Vectors are dealt by id into shards of
-    about `shard_rows`, so equal vectors don't pile up, and queries into blocks of at most about `block_rows`. Every
-    block probes every shard, and only the best `k` of each are merged. The result doesn't depend on the blocks.
+    Both tables have vec_id and embedding, and a query never finds its own id. Every vector is indexed; only the widths
+    of the buckets are fitted, on `sample_queries` queries of each length. A cell of more than `cell_rows` vectors is
+    split by id, and a task holds one part at a time. `n_scored`, if given, counts the pairs that are scored.
 
     Ties go to the smaller vec_id, and a query with fewer than `k` candidates gets them all. Rows take no part if their
     id is null or their vector is null, zero or has a null or non-finite component. Only vectors of equal length are
     compared. Of rows that share an id and a length, the one with the greatest vector counts. Other columns are ignored,
     and if either table is empty so is the result.
     """
-    require(k > 0 and shard_rows > 0 and block_rows > 0, "k, shard_rows and block_rows must be positive")
-    spark = vectors.sparkSession
-    ship_library(spark)
-    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-    n_blocks = math.ceil(max(queries.count() / block_rows, spark.sparkContext.defaultParallelism / n_shards))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return _FOUND.empty_table()
-        index, (query_ids, query_vectors) = ShardIndex(*_as_matrix(shard), k, hashing), _as_matrix(block)
-        ids, scores, _ = zip(*map(index.search, query_vectors, query_ids), strict=True)
-        owners = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    def dealt(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-
-    def tiles(rows: DataFrame, first: Column, count: int, step: int):
-        numbers = F.explode(F.sequence(first, first + step * (count - 1), F.lit(step))).alias("tile")
-        placed = _usable(rows).select("*", F.size("embedding").alias("length"), numbers)
-        # A tile is much more work than its bytes suggest, so tiles are kept from being merged into few tasks.
-        return placed.repartition(min(2 * n_shards * n_blocks, 100_000), "tile", "length").groupBy("tile", "length")
-
-    shards = tiles(vectors, dealt(n_shards) * n_blocks, n_blocks, 1)
-    blocks = tiles(queries, dealt(n_blocks), n_shards, n_blocks)
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    require(k > 0 and cell_rows > 0 and sample_queries > 0, "k, cell_rows and sample_queries must be positive")
+    ship_library(vectors.sparkSession)
+    kinds = {rows.schema["embedding"].dataType.simpleString() for rows in (vectors, queries)}
+    kind = "array<float>" if kinds == {"array<float>"} else "array<double>"
+    vectors, queries = _usable(vectors, kind), _usable(queries, kind)
+
+    sizes = sorted(vectors.groupBy("length", "level").agg(F.max("norm"), F.count("*")).collect())
+    reaches = _sampled_reaches(vectors, queries, k, sample_queries)
+    bands = {
+        (length, level): Band.fitted(hashing, number, length, radius, 2 * n_rows / cell_rows, reaches.get(length, []))
+        for number, (length, level, radius, n_rows) in enumerate(sizes)
+    }
+    # A cell is much more work than its bytes suggest, so cells are kept from being merged into few tasks.
+    n_cells = math.ceil(hashing.tables * sum(size[-1] for size in sizes) / cell_rows)
+    n_tasks = min(max(n_cells, vectors.sparkSession.sparkContext.defaultParallelism), _MOST_TASKS)
+    index = _Index(vectors, kind, bands, _hot_cells(vectors, bands, cell_rows), n_tasks, k, n_scored)
+
+    best = small_table(vectors.sparkSession, [], "query_id bigint, rank int, vec_id bigint, score double")
+    for wave in Wave:
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        informed = queries.join(floors.hint("merge"), "vec_id", "left").fillna(-math.inf, "floor")
+        found = index.probe(informed.sortWithinPartitions("length"), wave)
+        if found is not None:
+            best = checkpointed(_best(best.drop("rank").unionByName(found), k))
+    return best
+
+
+@dataclass(frozen=True)
+class _Index:
+    vectors: DataFrame
+    kind: str
+    bands: Bands
+    hot_cells: DataFrame
+    n_tasks: int
+    k: int
+    n_scored: Accumulator | None
+
+    def probe(self, queries: DataFrame, wave: Wave) -> DataFrame | None:
+        """The queries' best `k` in each cell that they visit, if they visit any. Only visited tables are filled."""
+        addressed = f"table bigint, cell bigint, vec_id bigint, embedding {self.kind}"
+        address = partial(bucket_search.address_queries, bands=self.bands, wave=wave)
+        probes = queries.mapInArrow(address, f"{addressed}, buckets array<bigint>, floor double")
+        if not (tables := [row.table for row in probes.select("table").distinct().collect()]):
+            return None
+        address = partial(bucket_search.address_vectors, bands=self.bands, tables=tables)
+        members = self.vectors.mapInArrow(address, f"{addressed}, bucket bigint")
+
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        members = members.join(self.hot_cells, _CELL, "left").withColumn("salt", F.pmod(F.xxhash64("vec_id"), n_salts))
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        probes = probes.join(self.hot_cells, _CELL, "left").withColumn("salt", every_salt)
+        met = members.unionByName(probes, allowMissingColumns=True).drop("n_salts")
+        met = met.repartition(self.n_tasks, *_CELL, "salt").withColumn("is_query", F.col("bucket").isNull())
+        return met.sortWithinPartitions(*_CELL, "salt", "is_query", "bucket").mapInArrow(
+            partial(bucket_search.score_cells, k=self.k, n_scored=self.n_scored),
+            "query_id bigint, vec_id bigint, score double",
+        )
+
+
+def _usable(rows: DataFrame, kind: str) -> DataFrame:
+    """A row per id and `length` that takes part, with its `norm` and that norm's `level`."""
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-
-
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors."""
-    ids, matrix = rows["vec_id"].to_numpy(), pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-    distinct, first = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        greatest_first = np.lexsort(-matrix.T[::-1])
-        first = greatest_first[np.unique(ids[greatest_first], return_index=True)[1]]
-    return distinct, matrix[first]
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
+    rows = rows.groupBy("vec_id", F.size("embedding").alias("length")).agg(F.max("embedding").alias("embedding"))
+    norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
+    rows = rows.withColumn("norm", F.least(norm, F.lit(sys.float_info.max)))
+    rows = rows.withColumn("level", F.floor(F.log(BAND_RATIO, "norm") + 0.5))
+    return checkpointed(rows.sortWithinPartitions("length", "level"))
+
+
+def _sampled_reaches(vectors: DataFrame, queries: DataFrame, k: int, n_queries: int) -> dict[int, list[float]]:
+    """By length, the scores of the last neighbours of some queries scaled to norm 1, which may also find themselves."""
+    draw = F.row_number().over(Window.partitionBy("length").orderBy(F.xxhash64("vec_id"), "vec_id"))
+    drawn = queries.withColumn("draw", draw).where(F.col("draw") <= n_queries)
+    by_length = drawn.groupBy("length").agg(F.collect_list("embedding")).collect()
+    sample = {length: directions_and_norms(np.array(rows))[0] for length, rows in by_length}
+    scan = partial(bucket_search.sample_scores, sample=sample, k=k + 1)
+    scores = vectors.mapInArrow(scan, "length bigint, query_no bigint, score double")
+    rank = F.row_number().over(Window.partitionBy("length", "query_no").orderBy(F.desc("score")))
+    last = scores.withColumn("rank", rank).where(F.col("rank") == k + 1)
+    return dict(last.groupBy("length").agg(F.collect_list("score")).collect())
+
+
+def _hot_cells(vectors: DataFrame, bands: Bands, cell_rows: int) -> DataFrame:
+    """The cells of more than `cell_rows` vectors, with the number of parts that each needs, `n_salts`."""
+    count = partial(bucket_search.count_cells, bands=bands)
+    counts = vectors.mapInArrow(count, "table bigint, cell bigint, n_rows bigint").groupBy(*_CELL)
+    hot = checkpointed(counts.agg(F.ceil(F.sum("n_rows") / cell_rows).alias("n_salts")).where("n_salts > 1"))
+    return broadcast_if_small(hot, hot.count() * _HOT_CELL_BYTES)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Merge the tables' candidates. A pair that met in several has one score, and so one rank."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()

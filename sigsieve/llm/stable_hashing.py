@@ -1,9 +1,10 @@
-"""A multiprobe p-stable hash index over one shard of vectors.
+"""Multiprobe p-stable hashing: the buckets in which vectors lie, and those that a query visits.
 
 Inner products become distances by the usual lift: vectors are scaled into the unit ball and get one more coordinate
-that puts them on its surface, where queries have 0. A table's bucket is `floor((a . x + b) / width)` for several
-Gaussian `a` (Datar, Immorlica, Indyk and Mirrokni, 2004). A query also probes the buckets across its nearest borders,
-likeliest first (Lv, Josephson, Wang, Charikar and Li, 2007).
+that puts them on its surface, where queries have 0. That works best among similar norms, so each band of norms has its
+own tables (Yan, Li, Dai, Chen and Cheng, 2018). A table's bucket is `floor((a . x + b) / width)` for several Gaussian
+`a` (Datar, Immorlica, Indyk and Mirrokni, 2004). A query also probes the buckets across its nearest borders, likeliest
+first (Lv, Josephson, Wang, Charikar and Li, 2007).
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ from __future__ import annotations
 import itertools
 import math
 from dataclasses import dataclass
-from functools import cache
+from enum import Enum, auto
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
 from sigsieve.config import require
-from sigsieve.llm.arrays import offsets_of, spans
 
-_WIDTH_SAMPLE = 32
+_UNRELATED_DISTANCE = math.sqrt(2)
+_SMALLEST_DISTANCE = 0.01
+# Cosines up to this may be 1 but for rounding.
+_LARGEST_COSINE = 1 + 1e-9
 _Z = np.linspace(-8, 8, 2049)
 _NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _Z])
 
@@ -27,20 +32,22 @@ _NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _Z])
 class Hashing:
     """`tables` of `functions` hashes each, whose `width` is a multiple of a typical distance to the last neighbour.
 
-    A query probes until a vector as near as the last neighbour found so far would have turned up with probability
-    `recall`. If `max_probes` per table don't get it there, it checks the rest of the shard exactly.
+    A query starts with `first_probes` per table. It then adds as many as it takes for a vector as near as its last
+    neighbour so far to turn up with probability `recall`. If `max_probes` don't get it there, it scores the whole band.
     """
 
-    tables: int = 16
+    tables: int = 5
     functions: int = 10
     width: float = 3.0
-    recall: float = 0.92
-    max_probes: int = 128
+    recall: float = 0.93
+    first_probes: int = 24
+    max_probes: int = 512
     seed: int = 0
 
     def __post_init__(self):
         require(self.tables >= 1 and 1 <= self.functions <= 12, "hashing needs a table, of 1 to 12 functions")
         require(0 < self.recall <= 1 and self.width > 0, "recall is above 0 and at most 1, and width is positive")
+        require(1 <= self.first_probes <= self.max_probes, "first_probes is at least 1 and at most max_probes")
 
 
 @cache
@@ -58,87 +65,128 @@ def probe_order(functions: int, n_probes: int) -> np.ndarray:
     return crossed[np.argsort(crossed @ np.concatenate([near, far[::-1]]), kind="stable")[:n_probes]].astype(float)
 
 
-class ShardIndex:
-    """Hash tables over all of `vectors`, set up for searches of `k` neighbours.
+class Wave(Enum):
+    """The steps of a search: a few probes, as many more as their finds call for, and an exact way for the rest."""
 
-    The bucket width is fitted on `_WIDTH_SAMPLE` of the vectors.
+    FIRST = auto()
+    FURTHER = auto()
+    REST = auto()
+
+
+class Places(NamedTuple):
+    """Buckets for some `rows` of a matrix. A cell holds the buckets of a table that agree in their first functions."""
+
+    rows: np.ndarray
+    tables: np.ndarray
+    cells: np.ndarray
+    buckets: np.ndarray
+
+
+@dataclass(frozen=True)
+class Band:
+    """The hash tables that vectors of one `length`, and with norms a little below `radius`, share.
+
+    Tables are numbered from `first_table`. After those of the `hashing` comes one whose only bucket is the whole band.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, hashing: Hashing):
-        self._ids, self._vectors, self._k, self._hashing = ids, vectors, k, hashing
-        self._peak = np.abs(vectors).max()
-        norms = np.linalg.norm(vectors / self._peak, axis=1)
-        self._radius = norms.max() * self._peak
-        lifted = np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / norms.max()) ** 2)])
-
-        sample = np.array([_unit(vector) for vector in vectors[:: max(1, len(vectors) // _WIDTH_SAMPLE)]])
-        last_cosine = np.sort(sample @ lifted[:, :-1].T)[:, -min(k + 1, len(vectors))]
-        self._width = hashing.width * max(_distance(np.median(last_cosine)), 0.01)
-
-        random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.functions)
-        self._directions = random.normal(size=(*shape, lifted.shape[1])) / self._width
-        self._shifts, self._factors = random.random(shape), random.integers(1, 2**30, shape).astype(float)
-        self._n_slots = 4 << len(vectors).bit_length()
-        self._first_slots = self._n_slots * np.arange(hashing.tables)[:, None]
-        tables = zip(self._directions, self._shifts, self._factors, strict=True)
-        slots = self._slots(np.array([np.floor(lifted @ a.T + b) @ factors for a, b, factors in tables])).ravel()
-        self._members = np.argsort(slots) % len(vectors)
-        self._starts = offsets_of(np.bincount(slots, minlength=self._n_slots * hashing.tables)).astype(np.int32)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.astype(np.int64) & self._n_slots - 1) + self._first_slots
-
-    def search(self, query: np.ndarray, own_id: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and inner products of the best vectors found, other than `own_id`, and how many were checked."""
-        hashing, direction = self._hashing, _unit(query)
-        projected = self._directions[..., :-1] @ direction + self._shifts
-        home = np.floor(projected)
-        gaps = np.hstack([projected - home, home + 1 - projected])
-        by_gap = np.arange(hashing.tables)[:, None], gaps.argsort(1)
-        gaps, steps = gaps[by_gap], np.hstack([-self._factors, self._factors])[by_gap]
-        crossed = probe_order(hashing.functions, hashing.max_probes)
-        slots = self._slots((home * self._factors).sum(1, keepdims=True) + steps @ crossed.T)
-
-        unseen = self._ids != own_id
-        rows, scores, n_checked = np.empty(0, np.intp), np.empty(0), 0
-        done, wanted = 0, 1
-        while done < wanted:
-            found = self._probed(slots[:, done:wanted].ravel()) if wanted <= len(crossed) else unseen
-            new = np.flatnonzero(found & unseen)
-            unseen[new], n_checked, done = False, n_checked + len(new), wanted
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-            new_scores = np.einsum("ij,j->i", self._vectors.take(new, 0), query)
-            rows, scores = self._best(np.concatenate([rows, new]), np.concatenate([scores, new_scores]))
-            last = self._vectors[rows[-1]] @ direction / self._radius if len(rows) == self._k else -1
-            wanted = min(self._probes_needed(gaps, crossed, _distance(last)), 8 * done)
-        return self._ids[rows], scores, n_checked
-
-    def _probed(self, slots: np.ndarray) -> np.ndarray:
-        found, starts = np.zeros(len(self._ids), bool), self._starts[slots]
-        found[self._members[spans(starts, self._starts[slots + 1] - starts)]] = True
-        return found
-
-    def _best(self, rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > self._k:
-            contends = scores >= np.partition(scores, -self._k)[-self._k]
-            rows, scores = rows[contends], scores[contends]
-        order = np.lexsort((self._ids[rows], -scores))[: self._k]
-        return rows[order], scores[order]
-
-    def _probes_needed(self, gaps: np.ndarray, crossed: np.ndarray, distance: float) -> int:
-        """The probes per table that find a vector at `distance` often enough; one more than there are if none do."""
-        scale, functions = self._width / max(distance, 1e-9), self._hashing.functions
+    hashing: Hashing
+    first_table: int
+    length: int
+    radius: float
+    width: float
+    cell_functions: int
+    first_probes: int
+
+    @classmethod
+    def fitted(cls, hashing: Hashing, number: int, length: int, radius: float, n_cells: float, reaches: list) -> Band:
+        """Tables of about `n_cells` cells, for queries of norm 1 whose last neighbours have scores like `reaches`.
+
+        A band that is too short for most such queries isn't among the first to be probed.
+        """
+        cosines = np.array([reach / radius for reach in reaches if reach / radius <= _LARGEST_COSINE])
+        typical = np.quantile(_distances(cosines), 0.75) if len(cosines) else _UNRELATED_DISTANCE / 2
+        width = hashing.width * max(typical, _SMALLEST_DISTANCE)
+        needed = math.log(n_cells) / -math.log(_collision_chance(width / _UNRELATED_DISTANCE))
+        cell_functions = min(max(round(needed), 0), hashing.functions)
+        first_probes = hashing.first_probes if 2 * len(cosines) > len(reaches) else 0
+        return cls(hashing, number * (hashing.tables + 1), length, radius, width, cell_functions, first_probes)
+
+    def homes(self, vectors: np.ndarray) -> Places:
+        """Each vector's bucket in every table."""
+        scaled, factors = vectors / self.radius, self._factors()
+        lifted = np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(1), 0))])
+        keys = (np.floor(self._projected(lifted)) * factors[:, None]).sum(-1, keepdims=True)
+        return self._places(keys, np.ones((len(vectors), 1), bool), np.ones(len(vectors), bool))
+
+    def probes(self, queries: np.ndarray, floors: np.ndarray, wave: Wave) -> Places:
+        """The buckets that queries visit in a wave, given the scores of their last neighbours so far, their `floors`.
+
+        There are none if no vector of the band is long enough to reach the floor. No number of probes satisfies a
+        floor of minus infinity, which stands for too few neighbours.
+        """
+        directions, norms = directions_and_norms(queries)
+        projected = self._projected(np.pad(directions, ((0, 0), (0, 1))))
+        home, crossed = np.floor(projected), probe_order(self.hashing.functions, self.hashing.max_probes)
+        gaps = np.concatenate([projected - home, home + 1 - projected], -1)
+        cosines = floors / norms / self.radius
+        needed = self._probes_needed(np.sort(gaps), crossed, _distances(cosines))
+        needed[cosines > _LARGEST_COSINE] = 0
+        needed[~np.isfinite(floors)] = len(crossed) + 1
+
+        first, most = min(self.first_probes, len(crossed)), len(crossed)
+        done, limit = {Wave.FIRST: (0, first), Wave.FURTHER: (first, most), Wave.REST: (most, most)}[wave]
+        wanted, factors = np.minimum(needed, limit), self._factors()[:, None]
+        numbers = np.arange(done, wanted.max())
+        steps = np.take_along_axis(np.concatenate([-factors, factors], -1), gaps.argsort()[None], -1)
+        keys = (home * factors).sum(-1, keepdims=True) + steps @ crossed[numbers].T
+        return self._places(keys, numbers < wanted[:, None], (needed > most) & (wave is Wave.REST))
+
+    def _projected(self, lifted: np.ndarray) -> np.ndarray:
+        """Positions in units of the width, by vector, table and function."""
+        directions, shifts, _ = _random_functions(self.hashing, self.length)
+        # Unlike a matrix product, this places a vector alike in whichever batch it comes.
+        return np.einsum("ij,tfj->itf", lifted, directions) / self.width + shifts
+
+    def _factors(self) -> np.ndarray:
+        """What the functions' values are multiplied by, in the key of a cell and in that of a bucket."""
+        factors = _random_functions(self.hashing, self.length)[-1]
+        return np.array([factors * (np.arange(self.hashing.functions) < self.cell_functions), factors])
+
+    def _places(self, keys: np.ndarray, is_wanted: np.ndarray, takes_all: np.ndarray) -> Places:
+        """`keys` has those of cells and of buckets by row, table and probe; `is_wanted` goes by row and probe."""
+        chosen, whole = np.broadcast_to(is_wanted[:, None], keys.shape[1:]), np.flatnonzero(takes_all)
+        rows, tables, _ = np.nonzero(chosen)
+        tables = self.first_table + np.append(tables, np.full(len(whole), self.hashing.tables))
+        cells, buckets = np.pad(keys[:, chosen].astype(np.int64), ((0, 0), (0, len(whole))))
+        return Places(np.append(rows, whole), tables, cells, buckets)
+
+    def _probes_needed(self, gaps: np.ndarray, crossed: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """The probes per table that find a vector at each query's distance often enough; one too many if none do."""
+        scale, functions = self.width / np.maximum(distances, 1e-9)[:, None, None], self.hashing.functions
         beyond, far_beyond = np.interp([-gaps * scale, -(gaps + 1) * scale], _Z, _NORMAL_CDF)
-        log_stays = np.log(1 - beyond - beyond[:, ::-1])
+        log_stays = np.log(1 - beyond - beyond[..., ::-1])
         log_odds = np.log(np.maximum(beyond - far_beyond, 1e-300)) - log_stays
-        in_table = np.exp(log_stays[:, :functions].sum(1, keepdims=True) + log_odds @ crossed.T).cumsum(1)
-        return 1 + np.count_nonzero(1 - (1 - in_table).prod(0) <= self._hashing.recall)
+        in_table = np.exp(log_stays[..., :functions].sum(-1, keepdims=True) + log_odds @ crossed.T).cumsum(-1)
+        return 1 + np.count_nonzero(1 - np.maximum(1 - in_table, 0).prod(1) <= self.hashing.recall, axis=1)
+
+
+def directions_and_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows scaled to norm 1, and their norms, also where squares would overflow or vanish."""
+    peaks = np.abs(vectors).max(1, keepdims=True)
+    norms = np.linalg.norm(vectors / peaks, axis=1, keepdims=True)
+    return vectors / peaks / norms, (norms * peaks).ravel()
+
+
+@lru_cache(8)
+def _random_functions(hashing: Hashing, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.functions)
+    return random.normal(size=(*shape, length + 1)), random.random(shape), random.integers(1, 2**36, shape) * 1.0
 
 
-def _unit(vector: np.ndarray) -> np.ndarray:
-    scaled = vector / np.abs(vector).max()
-    return scaled / np.linalg.norm(scaled)
+def _collision_chance(ratio: float) -> float:
+    """How often one function gives two vectors the same value, if its width is `ratio` times their distance."""
+    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
-def _distance(cosine: float) -> float:
-    return math.sqrt(max(2 - 2 * cosine, 0))
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(2 - 2 * cosines.clip(-1, 1))

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from sigsieve.llm import jobs
+from sigsieve.llm import jobs, neighbours
 from sigsieve.llm.neighbours import nearest_neighbours
-from sigsieve.llm.stable_hashing import Hashing, ShardIndex, probe_order
+from sigsieve.llm.stable_hashing import Band, Hashing, Wave, probe_order
 from sigsieve.sources.tables import small_table
 from tests.helpers import INF, NAN, assert_rows, read_records
 from tests.llm.corpus import with_clutter
@@ -26,17 +26,6 @@ def test_probes_start_at_home_and_cross_near_borders_first():
     assert len(np.unique(crossed, axis=0)) == 81 and not (crossed * crossed[:, ::-1]).any()
 
 
-@pytest.mark.parametrize(("shape", "most_checked"), [("uniform", 0.9), ("unequal norms", 1), ("clustered", 0.1)])
-def test_probing_reaches_its_recall_without_checking_everything(shape, most_checked):
-    vectors = SHAPES[shape]
-    index, recalls, checked = ShardIndex(np.arange(len(vectors)), vectors, 20, Hashing()), [], []
-    for query in vectors[::80]:
-        ids, _, n_checked = index.search(query)
-        recalls.append(np.isin(np.argsort(-(vectors @ query))[:20], ids).mean())
-        checked.append(n_checked / len(vectors))
-    assert np.mean(recalls) >= 0.9 and np.mean(checked) <= most_checked
-
-
 def assert_good_neighbours(rows, vectors, query_ids, k):
     recalls = []
     for query_id in query_ids:
@@ -49,19 +38,53 @@ def assert_good_neighbours(rows, vectors, query_ids, k):
     assert len(rows) == k * len(query_ids) and np.mean(recalls) >= 0.9
 
 
-def test_shards_are_merged_and_blocks_change_nothing(spark):
+@pytest.mark.parametrize(("shape", "most_met"), [("uniform", 0.9), ("clustered", 0.1)])
+def test_probed_buckets_hold_the_neighbours_but_not_everything(shape, most_met):
+    vectors, queries = SHAPES[shape], SHAPES[shape][::80]
+    scores, norms = queries @ vectors.T, np.linalg.norm(vectors, axis=1)
+    floors = np.sort(scores)[:, -20]
+    band = Band.fitted(Hashing(), 0, 48, norms.max(), 16, list(floors / norms[::80]))
+    homes, met = band.homes(vectors), np.zeros(scores.shape, bool)
+    for probes in (band.probes(queries, floors, wave) for wave in Wave):
+        for row in range(len(queries)):
+            visited = (8 * probes.buckets + probes.tables)[probes.rows == row]
+            met[row, homes.rows[np.isin(8 * homes.buckets + homes.tables, visited)]] = True
+    assert met[scores >= floors[:, None]].mean() >= 0.9 and met.mean() <= most_met
+
+
+@pytest.mark.parametrize(("shape", "most_scored"), [("unequal norms", 0.25), ("clustered", 0.05)])
+def test_the_search_reaches_its_recall_and_scores_few_pairs(spark, shape, most_scored):
+    vectors, n_scored = SHAPES[shape], spark.sparkContext.accumulator(0)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    rows = nearest_neighbours(table, table.where("vec_id % 80 = 0"), cell_rows=1_000, n_scored=n_scored).collect()
+    assert_good_neighbours(rows, vectors, range(0, 8_000, 80), 20)
+    assert 0 < n_scored.value <= most_scored * 100 * len(vectors)
+
+
+def test_cells_salts_and_layout_change_nothing(spark, monkeypatch):
     vectors = SHAPES["uniform"][:3_000]
     table = embeddings(spark, enumerate(vectors.tolist()))
     queries = table.where("vec_id % 50 = 0")
-    rows = nearest_neighbours(table, queries, k=10, shard_rows=1_000).collect()
+    rows = nearest_neighbours(table, queries, k=10).collect()
     assert_good_neighbours(rows, vectors, range(0, 3_000, 50), 10)
-    assert_rows(nearest_neighbours(table.repartition(5), queries, k=10, shard_rows=1_000, block_rows=12), rows)
+    monkeypatch.setattr(neighbours, "_HOT_CELL_BYTES", 1 << 40)
+    assert_rows(nearest_neighbours(table.repartition(5), queries, k=10, cell_rows=40), rows)
+
+
+def test_full_recall_equals_brute_force_with_ties_and_a_third_of_the_rows_equal(spark):
+    vectors = np.random.default_rng(1).choice([-8.0, -1.0, 1.0, 2.0], (600, 5))
+    vectors[::3] = vectors[0]
+    table, wanted = embeddings(spark, enumerate(vectors.tolist())), []
+    for query_id in range(0, 600, 20):
+        others = sorted((-score, no) for no, score in enumerate(vectors @ vectors[query_id]) if no != query_id)
+        wanted += [(query_id, rank, no, -score) for rank, (score, no) in enumerate(others[:7], 1)]
+    assert_rows(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 7, Hashing(recall=1), cell_rows=50), wanted)
 
 
 def test_ties_repeats_and_unusable_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (4, [-1.0, 0.0]), (4, [-5.0, 0.0])]
     rows += [*enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, 1.0, 1.0]], 5)]
-    table = with_clutter(embeddings(spark, [*rows, (None, [9.0, 9.0])]), "score", "rank", "tile", "length")
+    table = with_clutter(embeddings(spark, [*rows, (None, [9.0, 9.0])]), "score", "rank", "cell", "length")
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 4)"))
     wanted = [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0), (3, 1, 2, 5.0), (3, 2, 1, 2.0), (3, 3, 4, -2.0)]
     assert_rows(found, wanted)
@@ -69,7 +92,7 @@ def test_ties_repeats_and_unusable_vectors(spark):
 
 def test_among_many_copies_the_smallest_ids_win(spark):
     table = embeddings(spark, [(vec_id, [0.1, 0.7, 0.3]) for vec_id in range(2_000)])
-    found = nearest_neighbours(table, table.where("vec_id = 1"), k=3, shard_rows=500)
+    found = nearest_neighbours(table, table.where("vec_id = 1"), k=3, cell_rows=500)
     assert_rows(found.select("rank", "vec_id"), [(1, 0), (2, 2), (3, 3)])
 
 
