@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product: a join of the queries' probes to the buckets of shared hash tables.
 
 The join's key is the cell, a set of neighbouring buckets, so that a query travels once for all that it probes there. A
-vector travels once per table and wave, however many queries there are. Each wave of probes leaves a query with a floor,
-the score of its last neighbour so far. That tells which bands of norms the next can skip, and how far it has to probe
-in the others.
+vector travels at most once per table and wave, however many queries there are. Each wave of probes leaves a query with
+a floor, the score of its last neighbour so far. That tells which bands of norms the next can skip, how far it has to
+probe in the others, and which candidates are worth passing on.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from sigsieve.config import require
 from sigsieve.llm import bucket_search
 from sigsieve.llm.bucket_search import Bands
 from sigsieve.llm.stable_hashing import Band, Hashing, Wave, directions_and_norms
-from sigsieve.llm.tables import broadcast_if_small
+from sigsieve.llm.tables import BROADCAST_BYTES, broadcast_if_small
 from sigsieve.runtime import checkpointed, ship_library
 from sigsieve.sources.tables import small_table
 
 # The norms within a band differ by less than this factor.
 BAND_RATIO = 1.5
 _CELL = ["table", "cell"]
-_HOT_CELL_BYTES = 64
+# What a cell or a bucket takes in a broadcast.
+_KEY_BYTES = 64
 _MOST_TASKS = 100_000
 
 
@@ -91,14 +92,21 @@ class _Index:
     n_scored: Accumulator | None
 
     def probe(self, queries: DataFrame, wave: Wave) -> DataFrame | None:
-        """The queries' best `k` in each cell that they visit, if they visit any. Only visited tables are filled."""
+        """The queries' best `k` in each cell that they visit, if they visit any.
+
+        Only visited tables are filled and, if the probes are few enough to be broadcast, only visited buckets.
+        """
         addressed = f"table bigint, cell bigint, vec_id bigint, embedding {self.kind}"
         address = partial(bucket_search.address_queries, bands=self.bands, wave=wave)
         probes = queries.mapInArrow(address, f"{addressed}, buckets array<bigint>, floor double")
-        if not (tables := [row.table for row in probes.select("table").distinct().collect()]):
+        n_probes = dict(probes.groupBy("table").agg(F.sum(F.size("buckets"))).collect())
+        if not n_probes:
             return None
-        address = partial(bucket_search.address_vectors, bands=self.bands, tables=tables)
+        address = partial(bucket_search.address_vectors, bands=self.bands, tables=list(n_probes))
         members = self.vectors.mapInArrow(address, f"{addressed}, bucket bigint")
+        if sum(n_probes.values()) * _KEY_BYTES <= BROADCAST_BYTES:
+            visited = probes.select("table", F.explode("buckets").alias("bucket"))
+            members = members.join(F.broadcast(visited), ["table", "bucket"], "left_semi")
 
         n_salts = F.coalesce("n_salts", F.lit(1))
         members = members.join(self.hot_cells, _CELL, "left").withColumn("salt", F.pmod(F.xxhash64("vec_id"), n_salts))
@@ -142,7 +150,7 @@ def _hot_cells(vectors: DataFrame, bands: Bands, cell_rows: int) -> DataFrame:
     count = partial(bucket_search.count_cells, bands=bands)
     counts = vectors.mapInArrow(count, "table bigint, cell bigint, n_rows bigint").groupBy(*_CELL)
     hot = checkpointed(counts.agg(F.ceil(F.sum("n_rows") / cell_rows).alias("n_salts")).where("n_salts > 1"))
-    return broadcast_if_small(hot, hot.count() * _HOT_CELL_BYTES)
+    return broadcast_if_small(hot, hot.count() * _KEY_BYTES)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -32,22 +32,23 @@ _NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _Z])
 class Hashing:
     """`tables` of `functions` hashes each, whose `width` is a multiple of a typical distance to the last neighbour.
 
-    A query starts with `first_probes` per table. It then adds as many as it takes for a vector as near as its last
-    neighbour so far to turn up with probability `recall`. If `max_probes` don't get it there, it scores the whole band.
+    A query starts with its own buckets. It then probes until a vector as near as its last neighbour so far would have
+    turned up with probability `recall`, and looks at its finds again after `near_probes` per table. If `max_probes`
+    don't get it there, it scores the whole band.
     """
 
     tables: int = 5
     functions: int = 10
     width: float = 3.0
     recall: float = 0.93
-    first_probes: int = 24
+    near_probes: int = 64
     max_probes: int = 512
     seed: int = 0
 
     def __post_init__(self):
         require(self.tables >= 1 and 1 <= self.functions <= 12, "hashing needs a table, of 1 to 12 functions")
         require(0 < self.recall <= 1 and self.width > 0, "recall is above 0 and at most 1, and width is positive")
-        require(1 <= self.first_probes <= self.max_probes, "first_probes is at least 1 and at most max_probes")
+        require(1 <= self.near_probes <= self.max_probes, "near_probes is at least 1 and at most max_probes")
 
 
 @cache
@@ -66,10 +67,11 @@ def probe_order(functions: int, n_probes: int) -> np.ndarray:
 
 
 class Wave(Enum):
-    """The steps of a search: a few probes, as many more as their finds call for, and an exact way for the rest."""
+    """The steps of a search. Only the first has no floor to hold candidates back, so it visits one cell per table."""
 
-    FIRST = auto()
-    FURTHER = auto()
+    HOME = auto()
+    NEAR = auto()
+    FAR = auto()
     REST = auto()
 
 
@@ -95,21 +97,21 @@ class Band:
     radius: float
     width: float
     cell_functions: int
-    first_probes: int
+    is_promising: bool
 
     @classmethod
     def fitted(cls, hashing: Hashing, number: int, length: int, radius: float, n_cells: float, reaches: list) -> Band:
         """Tables of about `n_cells` cells, for queries of norm 1 whose last neighbours have scores like `reaches`.
 
-        A band that is too short for most such queries isn't among the first to be probed.
+        A band whose vectors are too short for most such queries isn't promising, and sits out the first wave.
         """
         cosines = np.array([reach / radius for reach in reaches if reach / radius <= _LARGEST_COSINE])
         typical = np.quantile(_distances(cosines), 0.75) if len(cosines) else _UNRELATED_DISTANCE / 2
         width = hashing.width * max(typical, _SMALLEST_DISTANCE)
         needed = math.log(n_cells) / -math.log(_collision_chance(width / _UNRELATED_DISTANCE))
         cell_functions = min(max(round(needed), 0), hashing.functions)
-        first_probes = hashing.first_probes if 2 * len(cosines) > len(reaches) else 0
-        return cls(hashing, number * (hashing.tables + 1), length, radius, width, cell_functions, first_probes)
+        is_promising = 2 * len(cosines) > len(reaches)
+        return cls(hashing, number * (hashing.tables + 1), length, radius, width, cell_functions, is_promising)
 
     def homes(self, vectors: np.ndarray) -> Places:
         """Each vector's bucket in every table."""
@@ -133,8 +135,8 @@ class Band:
         needed[cosines > _LARGEST_COSINE] = 0
         needed[~np.isfinite(floors)] = len(crossed) + 1
 
-        first, most = min(self.first_probes, len(crossed)), len(crossed)
-        done, limit = {Wave.FIRST: (0, first), Wave.FURTHER: (first, most), Wave.REST: (most, most)}[wave]
+        first, near, most = int(self.is_promising), min(self.hashing.near_probes, len(crossed)), len(crossed)
+        done, limit = {Wave.HOME: (0, first), Wave.NEAR: (first, near), Wave.FAR: (near, most)}.get(wave, (0, 0))
         wanted, factors = np.minimum(needed, limit), self._factors()[:, None]
         numbers = np.arange(done, wanted.max())
         steps = np.take_along_axis(np.concatenate([-factors, factors], -1), gaps.argsort()[None], -1)

@@ -67,7 +67,7 @@ def test_cells_salts_and_layout_change_nothing(spark, monkeypatch):
     queries = table.where("vec_id % 50 = 0")
     rows = nearest_neighbours(table, queries, k=10).collect()
     assert_good_neighbours(rows, vectors, range(0, 3_000, 50), 10)
-    monkeypatch.setattr(neighbours, "_HOT_CELL_BYTES", 1 << 40)
+    monkeypatch.setattr(neighbours, "_KEY_BYTES", 1 << 40)
     assert_rows(nearest_neighbours(table.repartition(5), queries, k=10, cell_rows=40), rows)
 
 
