@@ -55,6 +55,24 @@ def test_steps_on_the_whole_split_are_exact_adam_steps(events):
     assert len(steps) == 5
 
 
+def test_stopped_fine_tuning_resumes_to_the_same_net_without_repeating_a_pass(spark, events, out, monkeypatch):
+    start, snapshots = Net.random([3, 8, 3], seed=0), Snapshots(CommitLog(spark, out))
+    unbroken, sum_over, passes = train_on_whole_split(events, start, 3, 0.01), descent._sum_over, []
+
+    def stop_once_in_the_third_pass(blocks, work):
+        passes.append(work)
+        if len(passes) == 3:
+            raise InterruptedError
+        return sum_over(blocks, work)
+
+    monkeypatch.setattr(descent, "_sum_over", stop_once_in_the_third_pass)
+    with pytest.raises(InterruptedError):
+        train_on_whole_split(events, start, 3, 0.01, snapshots=snapshots)
+    resumed = train_on_whole_split(events, start, 3, 0.01, snapshots=snapshots)
+    assert len(passes) == 5 and [step.test_loss for step in resumed] == [step.test_loss for step in unbroken]
+    assert np.array_equal(resumed[-1].net.parameters, unbroken[-1].net.parameters)
+
+
 def test_without_train_events_fine_tuning_changes_nothing_and_training_is_refused(events):
     net = Net.random([3, 3], seed=0)
     first, last = train_on_whole_split(events.where("split = 'test'"), net, 1, 0.01)
