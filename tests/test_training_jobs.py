@@ -15,6 +15,7 @@ from sigsieve.examples import residual_net
 from sigsieve.models.arrays import log_softmax
 from sigsieve.models.classifier import ModelError
 from sigsieve.plans import boosted_training, comparison, model_reports, net_training, populations
+from sigsieve.session import sibling
 from sigsieve.sources.events import read_events
 from sigsieve.sources.model_store import load_model
 from sigsieve.sources.snapshots import Snapshots
@@ -145,6 +146,20 @@ def test_train_then_apply_scores_every_event(spark, small, out):
     assert len(model.input_names) == 30 and [written[name] for name in model.score_columns] == ["float"] * 5
 
 
+def test_train_then_apply_writes_the_scored_events_without_sorting_them(spark, tiny, out, monkeypatch):
+    setting, write_by_tree, n_writers = "spark.sql.maxConcurrentOutputFileWriters", boosted_training.write_by_tree, []
+
+    def noted(events, path):
+        n_writers.append(int(events.sparkSession.conf.get(setting)))
+        return write_by_tree(events, path)
+
+    monkeypatch.setattr(boosted_training, "write_by_tree", noted)
+    plain = sibling(spark, {setting: "0"})
+    result = boosted_training.train_then_apply(plain, tiny, out, BRIEF)
+    assert result.count() == len(read_records(f"{tiny}/collisions.parquet"))
+    assert n_writers == [8] and result.sparkSession.conf.get(setting) == "0"
+
+
 def test_a_faulty_configuration_does_not_stop_the_others(spark, tiny, tmp_path, out):
     texts = {"brief": BRIEF.to_json(), "broken": "{", "empty_region": '{"region": "out_of_reach"}'}
     for name, text in texts.items():
