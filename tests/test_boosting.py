@@ -1,5 +1,6 @@
 import pickle
 from dataclasses import replace
+from functools import reduce
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from sigsieve.config import BoostingSettings, Config, ConfigError
 from sigsieve.learning import boosting, shards
 from sigsieve.learning.binning import binned_events
 from sigsieve.learning.growing import LARGEST_STEP
-from sigsieve.learning.histograms import Histogram
+from sigsieve.learning.histograms import Histogram, Pile
 from sigsieve.learning.margins import Fit, Round, measure_level
 from sigsieve.models.arrays import softmax
 from sigsieve.operators.scaling import Scaler, fit_scaler
@@ -178,6 +179,22 @@ def test_sums_by_key_are_whole_over_several_stages(spark):
     assert len(summed) == 2 and sorted(pairs) == [(("a", 0), {"n": 28, "m": 5}), (("b", 0), {"n": 28})]
 
 
+def test_many_trees_are_dealt_evenly_to_a_task_per_core(spark):
+    assert [boosting.reducer_count(n_trees, 4, 8) for n_trees in (5, 100, 480)] == [2, 8, 16]
+    places = {(fit_no, class_no): 5 * fit_no + class_no for fit_no in range(3) for class_no in range(5)}
+    parts = [shards.Part({(key, shard_no): 1 for key in places}) for shard_no in range(4)]
+    summed = shards.sum_by_key(spark.sparkContext.parallelize(parts, 4), 4, 3, fan_in=2, places=places).collect()
+    assert [part.sums for part in summed] == [{(key, 0): 4 for key in list(places)[no::3]} for no in range(3)]
+
+
+@pytest.mark.parametrize("n_terms", [2, 4, 5, 11])
+def test_a_pile_of_histograms_stays_low_and_gives_their_exact_sum(n_terms):
+    terms = [Histogram((1, 2, 8), np.array([0, no + 1]), np.array([[-(2**40), no], [3, 1]])) for no in range(n_terms)]
+    pile = reduce(Pile.of, (term.packed() for term in terms))
+    assert len(getattr(pile, "parts", ())) <= 4 and pile.unpacked().cells.tolist() == list(range(n_terms + 1))
+    assert pile.unpacked().sums.tolist() == [[-n_terms * 2**40, *range(n_terms)], [3 * n_terms, *[1] * n_terms]]
+
+
 def test_a_huge_outlier_goes_through_scaler_and_binning_without_squeezing_the_bins(spark):
     events = spark.range(40_000, numPartitions=3).selectExpr(
         "id AS row_id", "IF(id = 0, 1e10, 100 + 30 * randn(4)) AS m_t", "0 AS label", "0 AS fold", "1D AS weight"
