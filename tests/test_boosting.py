@@ -243,6 +243,21 @@ def test_gaps_can_be_set_apart_and_follow_the_majority_where_none_was_seen(spark
     assert (margins[:, 0] > 0).tolist() == [True, False, False, False, True]
 
 
+@pytest.mark.parametrize(("n_leaves", "n_bins"), [(3, 65), (1, 256)])
+def test_large_leaves_take_a_pass_for_two_inputs_and_get_the_same_sums(monkeypatch, n_leaves, n_bins):
+    rng, rows = np.random.default_rng(1), np.arange(1, 400_000, 2)
+    bins, leaves = rng.integers(n_bins, size=(5, 400_000), dtype=np.uint8), rng.integers(n_leaves, size=len(rows))
+    terms, wanted = rng.integers([[-(2**22)], [1]], 2**22, (2, len(rows))), np.zeros((n_leaves, 5, n_bins, 2), np.int64)
+    for input_no, column in enumerate(bins):
+        np.add.at(wanted, (leaves, input_no, column[rows]), terms.T)
+    add_at, added = np.add.at, []
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "add", SimpleNamespace(at=lambda *given: added.append(len(given[1])) or add_at(*given)))
+        found = Histogram.of_events(wanted.shape[:3], list(bins), rows, leaves, terms[0] + 1j * terms[1])
+    assert np.array_equal(found.cells, np.flatnonzero(wanted[..., 1]))
+    assert np.array_equal(found.sums, wanted.reshape(-1, 2)[found.cells].T) and sum(added) == 3 * len(rows)
+
+
 def test_packed_histograms_add_up_exactly_beyond_32_bits():
     one = Histogram((2, 1, 3), np.array([0, 4]), np.array([[-(2**31) - 1, 7], [2**31, 2**55]]))
     other = Histogram((2, 1, 3), np.array([4, 5]), np.array([[-7, -(2**50)], [1, 3]]))
