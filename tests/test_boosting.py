@@ -126,6 +126,15 @@ def test_shards_are_even_although_one_partition_holds_most_events(spark):
     assert sum(sizes) == 10_900 and sizes == pytest.approx([1090] * 10, rel=0.15)
 
 
+def test_more_events_make_more_shards_rather_than_larger_ones(spark, monkeypatch):
+    events = spark.range(600_000, numPartitions=4)
+    events = events.selectExpr("id AS row_id", "array(1D) AS features", "0 AS label", "0 AS fold", "1D AS weight")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with binned_events(events, EXHAUSTIVE) as binned:
+        sizes = binned.blocks.map(lambda shard: len(shard["label"])).collect()
+    assert sum(sizes) == 600_000 and max(sizes) < 270_000
+
+
 def test_each_round_sees_its_own_share_of_the_events():
     block = {"key": np.random.default_rng(0).integers(2**32, size=20_000, dtype=np.uint32), "weight": np.ones(20_000)}
     first, second = (Fit(BoostingSettings(subsample=0.9), ()).event_weights(block | {"fold": 0}, no) for no in (0, 1))
