@@ -33,8 +33,8 @@ Block = dict[str, np.ndarray]
 # Named statistics that add up over blocks.
 Sums = dict[str | int, np.ndarray]
 
-# Few enough events for a pass over one block to work within the processor's cache.
-BLOCK_ROWS = 80_000
+# The most events of a block. Every Python worker that it passes through holds a few copies, and keeps that memory.
+BLOCK_ROWS = 20_000
 # How many partial sums meet in one place.
 FAN_IN = 64
 CHECKPOINT_EVERY = 10
@@ -94,23 +94,24 @@ def in_tasks(blocks: RDD[Block], shard_numbers: range) -> RDD[Block]:
 
 
 def _pack(batches: Iterable[pa.RecordBatch], convert: Callable[[Block], Block]) -> Iterator[pa.RecordBatch]:
-    for gathered in _gathered(batches):
-        parts = [{name: _to_numpy(batch[name]) for name in batch.column_names} for batch in gathered]
-        folds = [part.pop("fold") for part in parts]
-        for fold in np.unique(np.concatenate(folds)).tolist():
-            block = {name: np.concatenate([p[name][f == fold] for p, f in zip(parts, folds)]) for name in parts[0]}
-            yield pa.record_batch({"block": [pickle.dumps(convert(block | {"fold": fold}))]})
-
-
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    waiting = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= BLOCK_ROWS:
-            yield waiting
-            waiting = []
-    if waiting:
-        yield waiting
+    for fold, events in _gathered(batches):
+        block = {name: np.concatenate(list(map(_to_numpy, events[name].chunks))) for name in events.column_names}
+        yield pa.record_batch({"block": [pickle.dumps(convert(block | {"fold": fold}))]})
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each fold's events in their order, `BLOCK_ROWS` at a time, and then the rest."""
+    waiting = defaultdict(list)
+    for batch in batches:
+        folds = batch["fold"].to_numpy(zero_copy_only=False)
+        for fold in np.unique(folds).tolist():
+            events = batch.drop_columns("fold").filter(folds == fold)
+            while len(events) >= (room := BLOCK_ROWS - sum(map(len, waiting.get(fold, ())))):
+                yield fold, pa.Table.from_batches([*waiting.pop(fold, ()), events[:room]])
+                events = events[room:]
+            if len(events):
+                waiting[fold].append(events)
+    yield from ((fold, pa.Table.from_batches(waiting[fold])) for fold in sorted(waiting))
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:

@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from sigsieve.config import ConfigError, NetSettings
@@ -100,6 +101,18 @@ def test_averaged_shards_learn_and_test_labels_change_nothing(events):
     assert dict(distances.select("side", "distance").collect()) == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize("fold", ["int(id >= 45000)", "int(id % 14 >= 9)"])
+def test_blocks_are_small_and_hold_every_event_of_their_fold_in_order(spark, fold):
+    rows = spark.range(70_000, numPartitions=1).selectExpr("array(id, -id) AS features", f"{fold} AS fold", "id AS key")
+    with shards.cached_blocks(rows, StorageLevel.DISK_ONLY) as cached:
+        blocks = cached.collect()
+    for number, sizes in enumerate([[20_000, 20_000, 5_000], [20_000, 5_000]]):
+        of_fold = [block for block in blocks if block["fold"] == number]
+        assert [len(block["key"]) for block in of_fold] == sizes
+        wanted = [row.features for row in rows.where(f"fold = {number}").collect()]
+        assert np.concatenate([block["features"] for block in of_fold]).tolist() == wanted
+
+
 def test_the_net_depends_on_neither_cores_nor_layout(spark, events, monkeypatch):
     def trained(rows, cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
