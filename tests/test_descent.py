@@ -147,6 +147,22 @@ def test_weighting_makes_the_rare_class_count(events, weighting):
     assert signal_recall(replace(QUICK, weighting=weighting)) > signal_recall(QUICK) + 0.2
 
 
+def test_all_shards_are_built_before_the_first_epoch_starts(spark, events, monkeypatch):
+    run_epoch, n_cached = descent.Workers.run_epoch, []
+
+    def cached_partitions():
+        return sum(stored.numCachedPartitions() for stored in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def noted(*given):
+        n_cached.append(cached_partitions())
+        return run_epoch(*given)
+
+    monkeypatch.setattr(descent.Workers, "run_epoch", noted)
+    before = cached_partitions()
+    train_in_batches(events, Net.random([3, 3], seed=0), replace(IN_TURNS, epochs=1))
+    assert n_cached == [before + 6]
+
+
 def test_training_stops_when_patience_or_the_distance_limit_is_exceeded(events):
     net = Net.random([3, 8, 3], seed=0)
     assert len(train_in_batches(events, net, replace(QUICK, learning_rate=0.0, patience=2))) == 4
