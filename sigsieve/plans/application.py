@@ -26,7 +26,7 @@ from sigsieve.operators import application
 from sigsieve.operators.application import ALL_TREES, TREE_KEY, in_tree
 from sigsieve.operators.joins import lookup_join
 from sigsieve.runtime import checkpointed, concurrently, output_folder
-from sigsieve.session import case_sensitive
+from sigsieve.session import case_sensitive, for_small_files
 from sigsieve.sources import files
 from sigsieve.sources.commits import CommitLog
 from sigsieve.sources.event_files import EventFiles, append_problem_files, by_tree
@@ -142,7 +142,7 @@ def score_event_files(
     trees with their status and, from the output, their rows, their filled columns beyond the usual ones, and the sum
     of their signal scores.
     """
-    classifier, exact = load_model(spark, data_dir, model), case_sensitive(spark)
+    classifier, exact = load_model(spark, data_dir, model), for_small_files(case_sensitive(spark))
     run = RunFolder.create(exact, output_folder(spark, output_dir), "applications")
     source = EventFiles(exact, files_dir, run.output_dir)
     require_columns(source.events(), classifier.needed_columns)

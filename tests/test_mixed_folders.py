@@ -146,3 +146,13 @@ def test_a_saved_user_model_outlives_edits_and_moves_but_not_the_loss_of_a_part(
         partial = shutil.copytree(copied, tmp_path / f"without {part[:3]}", ignore=shutil.ignore_patterns(part))
         with pytest.raises(ConfigError, match=f"lacks {part}"):
             application.score_with_runs(spark, data_dir, [str(partial)])
+
+
+def test_many_small_files_are_scored_by_a_task_per_core(spark, tiny, tmp_path, out):
+    n_files = 100 * spark.sparkContext.defaultParallelism
+    for no in range(n_files):
+        write_file(tmp_path / f"in/{no}.parquet", [collision(no, file_id=no)])
+    result = application.score_event_files(spark, tiny, str(tmp_path / "in"), out)
+    assert_rows(result.groupBy("status", "n_rows", "n_added").count(), [("scored", 1, 5, n_files)])
+    written = (only_run(out, "applications") / "scored_collisions.parquet").rglob("part-*.parquet")
+    assert len(list(written)) <= spark.sparkContext.defaultParallelism + 1
