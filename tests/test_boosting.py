@@ -294,3 +294,19 @@ def test_carried_leaves_are_those_of_the_tree_and_levels_take_under_half_of_dens
             assert not np.isin(walked[carried < 0], sapling.open_leaves).any()
         grown = current.grow(measured, grown)
         forks = {(0, 0): grown[0, 0].forks}
+
+
+def test_a_task_gets_its_fits_one_at_a_time_and_its_shard_only_once(spark, sample, monkeypatch):
+    grow_round, by_task = boosting.grow_round, []
+
+    def noted(pieces, current, binned):
+        by_task.extend(pieces.map(lambda piece: (piece[0] is not None, len(piece[1].fits))).glom().collect())
+        return grow_round(pieces, current, binned)
+
+    monkeypatch.setattr(boosting, "grow_round", noted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    first, *others = train(table(spark, sample), 3, *[replace(EXHAUSTIVE, n_rounds=1)] * 3)
+    assert by_task == [[(True, 1), (False, 1), (False, 1)]] * 4
+    assert all(nodes_of(other) == nodes_of(first) for other in others)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
