@@ -10,7 +10,7 @@ import pytest
 
 from sigsieve.config import BoostingSettings, Config, ConfigError
 from sigsieve.learning import boosting, shards
-from sigsieve.learning.binning import binned_events
+from sigsieve.learning.binning import binned_events, shard_layout
 from sigsieve.learning.growing import LARGEST_STEP
 from sigsieve.learning.histograms import Histogram, Pile
 from sigsieve.learning.margins import Fit, Round, measure_level
@@ -310,3 +310,16 @@ def test_a_task_gets_its_fits_one_at_a_time_and_its_shard_only_once(spark, sampl
     assert by_task == [[(True, 1), (False, 1), (False, 1)]] * 4
     assert all(nodes_of(other) == nodes_of(first) for other in others)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_full_blocks_share_a_task_and_give_the_same_trees(spark, monkeypatch):
+    assert [shard_layout(n * 2**18, 12, 100_000, 2**18) for n in (12, 24, 140)] == [(12, 1), (12, 2), (36, 4)]
+    events = spark.range(800_000, numPartitions=4).selectExpr(
+        "id AS row_id", "array(id % 7, id % 11) AS features", "int(id % 77 < 30) AS label", "0 AS fold", "1D AS weight"
+    )
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with binned_events(events, EXHAUSTIVE) as binned:
+        assert binned.blocks.glom().map(len).collect() == [2, 2]
+        shared = boosting.boost(binned, 2, [Fit(EXHAUSTIVE, (0, 1))] * 2)
+    (whole,) = train(events, 2, EXHAUSTIVE, shard_rows=ONE_SHARD, inputs=(0, 1))
+    assert list(map(nodes_of, shared)) == [nodes_of(whole)] * 2
