@@ -323,3 +323,16 @@ def test_full_blocks_share_a_task_and_give_the_same_trees(spark, monkeypatch):
         shared = boosting.boost(binned, 2, [Fit(EXHAUSTIVE, (0, 1))] * 2)
     (whole,) = train(events, 2, EXHAUSTIVE, shard_rows=ONE_SHARD, inputs=(0, 1))
     assert list(map(nodes_of, shared)) == [nodes_of(whole)] * 2
+
+
+def test_the_levels_of_a_continued_training_read_no_more_than_those_of_a_new_one(spark, sample, monkeypatch):
+    grow_round, n_bytes, settings = boosting.grow_round, [], replace(EXHAUSTIVE, n_rounds=1)
+
+    def noted(pieces, current, binned):
+        n_bytes.append(pieces.map(lambda piece: sum(values.nbytes for values in piece[0].values())).sum())
+        return grow_round(pieces, current, binned)
+
+    monkeypatch.setattr(boosting, "grow_round", noted)
+    (start,) = train(table(spark, sample), 3, settings)
+    train(table(spark, sample), 3, settings, start_from=start.forest)
+    assert n_bytes[1] == n_bytes[0]
