@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsieve.config import Config, require
-from sigsieve.functions.numeric import quoted
+from sigsieve.functions.numeric import elements, quoted, unfused
 from sigsieve.functions.probabilities import class_of
 from sigsieve.learning.binning import binned_events
 from sigsieve.learning.boosting import Boosted, boost
@@ -71,11 +71,13 @@ def progress(run: RunFolder, dataset: Dataset, config: Config, kind: str, start:
 
     The last digits of a scaler depend on the order in which tasks finish, so features enter only as a rounded sum.
     """
-    bounded = "ifnull(nanvl(abs(atan(x)), 2), 2)"
-    n_events, identities, size = dataset.events.agg(
+    # `least` skips nulls and ranks NaN last, so every kind of missing value counts as 2.
+    terms = [f"least(abs({x}) / (1 + abs({x})), 2)" for x in elements("features", len(dataset.scaler.names))]
+    sized = dataset.events.withColumn("size", unfused(F.expr(" + ".join(["0D", *terms]))))
+    n_events, identities, size = sized.agg(
         F.count("*"),
         F.bit_xor(F.xxhash64("row_id", "label", "split", "weight")),
-        F.sum(F.expr(f"aggregate(features, 0D, (total, x) -> total + {bounded}) * (1 + pmod(hash(row_id), 16))")),
+        F.sum(F.expr("size * (1 + pmod(hash(row_id), 16))")),
     ).first()
     described = f"{config.to_json()} {dataset.scaler.names} {n_events} {identities} {size or 0:.9g}"
     digest = hashlib.sha256(b"".join([described.encode(), *start])).hexdigest()
