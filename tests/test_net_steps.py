@@ -2,6 +2,7 @@ import tracemalloc
 
 import numpy as np
 
+from sigsieve.learning.averaging import Adam
 from sigsieve.models.nets import Net
 
 
@@ -20,3 +21,13 @@ def test_scoring_holds_only_two_layers_outputs_at_a_time():
         wanted = inputs @ weights.T + bias
         inputs = np.maximum(wanted, 0)
     assert np.array_equal(margins, wanted) and peak < 3 * 1000 * 140 * 4
+
+
+def test_a_step_in_place_is_exactly_adam_s_and_copies_no_whole_vector():
+    parameters, mean, mean_square, gradient = np.random.default_rng(0).random((4, 200_000), np.float32)
+    start = Adam(parameters, mean, mean_square, 2.0).copy()
+    end, peak = peak_bytes(lambda: start.step_in_place(gradient, 0.01))
+    mean, mean_square = 0.9 * mean + (1 - 0.9) * gradient, 0.999 * mean_square + (1 - 0.999) * gradient**2
+    move = mean / (np.sqrt(mean_square / (1 - 0.999**3)) + 1e-8)
+    wanted = [parameters - 0.01 / (1 - 0.9**3) * move, mean, mean_square]
+    assert np.array_equal([end.parameters, end.mean, end.mean_square], wanted) and peak < parameters.nbytes
