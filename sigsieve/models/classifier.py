@@ -19,7 +19,7 @@ from sigsieve.functions.probabilities import signal_score
 from sigsieve.models.arrays import log_softmax, n_margins, softmax, to_lists, to_matrix
 from sigsieve.models.trees import Forest
 from sigsieve.operators.scaling import Scaler
-from sigsieve.runtime import ship_library
+from sigsieve.runtime import settle_worker, ship_library
 
 # Maps a matrix of standardised inputs, one row per event, to a matrix of class margins. A `Forest` and a `Net` are
 # such functions, and so is any picklable function of the user's. Events with an input that isn't finite are passed
@@ -135,6 +135,7 @@ class Classifier:
         width, accepts_missing = len(self.input_names), getattr(self.predictor, "accepts_missing", False)
 
         def score(batch: pa.Array) -> pa.Array:
+            settle_worker()
             inputs = to_matrix(batch, width)
             scored = batch.is_valid().to_numpy(zero_copy_only=False, writable=True)
             if not accepts_missing:

@@ -21,6 +21,10 @@ NODE = np.dtype(
      ("value", "f8"), ("gain", "f8"), ("cover", "f8")]
 )
 _BRANCHES = ("no", "yes", "missing")
+# Up to these depths, trying every split on all events is faster than looking up each event's own.
+_TOP_LEVELS, _TOP_LEVELS_OF_BYTES = 4, 6
+# Below this many events, the calls for so many splits cost more than they save.
+_LEAST_TOP_EVENTS = 4096
 
 # Tells which of some values of inputs stand for missing ones.
 Gaps = Callable[[np.ndarray], np.ndarray]
@@ -60,16 +64,32 @@ class Tree:
             place += branch
             return pick(leads_to, place)
 
-        leaves = np.zeros(n_events, np.intp)
+        leaves, reached, n_top = np.zeros(n_events, np.intp), [], 1
+        if not is_missing and n_events >= _LEAST_TOP_EVENTS:
+            n_top = _TOP_LEVELS_OF_BYTES if columns.itemsize == 1 else _TOP_LEVELS
+            numbers = self._top(columns, 0, n_top, reached)
         for some in cache_slices(n_events if self.depth else 0):
-            events, place = np.arange(some.start, some.stop), step(np.intp(0), columns[self.nodes["feature"][0], some])
-            for _ in range(1, self.depth):
+            events, at_root = np.arange(some.start, some.stop), columns[self.nodes["feature"][0], some]
+            place = pick(4 * np.array(reached), numbers[some]) if reached else step(np.intp(0), at_root)
+            for _ in range(n_top, self.depth):
                 at = pick(row_starts, place)
                 at += events
                 place = step(place, pick(inputs, at))
             leaves[some] = place >> 2
         return leaves
 
+    def _top(self, columns: np.ndarray, node_no: int, n_levels: int, reached: list[int]) -> np.ndarray | np.uint8:
+        """Where each event is `n_levels` below a node, as a position in `reached`, to which those nodes are added."""
+        feature, threshold, yes, no, *_ = self.nodes[node_no].item()
+        if not n_levels or feature == LEAF:
+            reached.append(node_no)
+            return np.uint8(len(reached) - 1)
+        if_no, if_yes = (self._top(columns, child, n_levels - 1, reached) for child in (no, yes))
+        numbers = (columns[feature] < columns.dtype.type(threshold)).view(np.uint8)
+        numbers *= if_yes - if_no
+        numbers += if_no
+        return numbers
+
     def values(self, columns: np.ndarray, is_missing: Gaps | None = None) -> np.ndarray:
         return pick(self.nodes["value"], self.leaves(columns, is_missing))
 

@@ -1,8 +1,30 @@
+import numpy as np
+import pytest
+
+from sigsieve.models import trees
+from sigsieve.models.trees import LEAF, NODE, Tree
 from sigsieve.operators.input_shapes import input_densities
 from sigsieve.sources.tables import small_table
 from tests.helpers import INF, NAN, assert_rows, plan_of
 
 
+@pytest.mark.parametrize("kind", [np.uint8, np.float64])
+@pytest.mark.parametrize("n_splits", [0, 1, 11, 200])
+def test_many_events_pass_the_top_of_a_tree_without_lookups(monkeypatch, kind, n_splits):
+    rng, nodes, splits = np.random.default_rng(0), np.zeros(2 * n_splits + 1, NODE), np.arange(n_splits)
+    nodes["feature"] = [*rng.integers(9, size=n_splits), *[LEAF] * (n_splits + 1)]
+    nodes["threshold"], nodes["yes"][splits] = rng.integers(20, 44, len(nodes)), 2 * splits + 1
+    nodes["no"][splits] = nodes["missing"][splits] = 2 * splits + 2
+    tree, columns, wanted = Tree(0, 0, nodes), rng.integers(64, size=(9, 5000)).astype(kind), np.zeros(5000, int)
+    for _ in range(tree.depth):
+        at = nodes[wanted]
+        below = np.where(columns[at["feature"], np.arange(5000)] < at["threshold"], at["yes"], at["no"])
+        wanted = np.where(at["feature"] == LEAF, wanted, below)
+    lookups = []
+    monkeypatch.setattr(trees, "pick", lambda values, at: lookups.append(at) or values[at])
+    assert np.array_equal(tree.leaves(columns), wanted) and len(lookups) <= 1 + 4 * max(tree.depth - 4, 0)
+
+
 def test_inputs_are_counted_without_a_row_for_each_value(spark):
     features = [[0.0, 1.0], [-0.0, 0.05], [0.999, None], [NAN, INF], [-0.1, 1.1], [0.5], [], None]
     rows = [(0, "train", values) for values in features] + [(1, "test", [2.0, 0.3]), (2, "test", [0.1, 0.1])]
